@@ -1,5 +1,7 @@
 """Expressions over advert codes, sellers and prices."""
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -50,3 +52,17 @@ def asking_price(column: str = "price") -> Column:
 def positive(column: str) -> Column:
     """The value, or null where it is zero or negative."""
     return F.when(F.col(column) > 0, F.col(column))
+
+
+def price_band(percent: float, shift: float = 0.0) -> Column:
+    """A logarithmic band of prices, over twice as wide as a gap of ``percent`` of the dearer one.
+
+    Prices of zero or less share one band.
+    """
+    width = -2.01 * math.log1p(-percent / 100)
+    return default_if_null(F.floor(F.log("price") / width + shift), 0)
+
+
+def price_bands_in_reach(percent: float) -> Column:
+    """The one or two bands that hold all prices within ``percent`` of the row's price."""
+    return F.array_distinct(F.array(price_band(percent, -0.499), price_band(percent, 0.499)))

@@ -16,6 +16,14 @@ def prefixed(rows: DataFrame, prefix: str, keep: Sequence[str] = ()) -> DataFram
     return rows.toDF(*(name if name in keep else prefix + name for name in rows.columns))
 
 
+def with_both_sides(pairs: DataFrame, details: DataFrame, first: str, second: str) -> DataFrame:
+    """Add each side's ``details``, keyed by their first column, as ``first_*`` and ``second_*``."""
+    values = details.columns[1:]
+    for key, prefix in ((first, "first_"), (second, "second_")):
+        pairs = pairs.join(details.toDF(key, *(prefix + name for name in values)), key)
+    return pairs
+
+
 def attach(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
     """Join per-key facts, usually an aggregate, onto ``rows``; a null key matches a null key.
 

@@ -17,11 +17,16 @@ _BANDS_PER_E_FOLD = 256
 
 
 def quantiles(
-    rows: DataFrame, keys: Sequence[str], value: Column, fractions: Mapping[str, float]
+    rows: DataFrame,
+    keys: Sequence[str],
+    value: Column,
+    fractions: Mapping[str, float],
+    count: str | None = None,
 ) -> DataFrame:
     """One row per key that has a non-null ``value``, with one column per named fraction.
 
-    A quantile that falls between two values is interpolated linearly.
+    A quantile that falls between two values is interpolated linearly. If ``count`` is given,
+    a column of that name holds the key's number of values.
     """
     band = F.floor(F.signum("_value") * F.log1p(F.abs("_value")) * _BANDS_PER_E_FOLD)
     values = (
@@ -58,7 +63,10 @@ def quantiles(
         weight = F.max(rank - F.floor(rank))
         return F.when(low == high, low).otherwise(low * (1 - weight) + high * weight)
 
-    return ordered.groupBy(*keys).agg(*(interpolate(r).alias(name) for name, r in ranks.items()))
+    results = [interpolate(rank).alias(name) for name, rank in ranks.items()]
+    if count:
+        results.append(F.max("_total").alias(count))
+    return ordered.groupBy(*keys).agg(*results)
 
 
 def medians(rows: DataFrame, keys: Sequence[str], **values: Column) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -43,6 +43,15 @@ class Calendar:
         """The greatest scrape date; null if there is none."""
         return date_literal(max(self.dates, default=None))
 
+    def covers(self, column: str = DATE) -> Column:
+        """Whether the column holds one of these dates."""
+        return F.col(column).isin([date_literal(day) for day in self.dates])
+
+    def spread(self, before: int = 0, after: int = 0) -> "Calendar":
+        """These dates together with the given numbers of days around each."""
+        steps = [timedelta(days) for days in range(-before, after + 1)]
+        return Calendar(tuple(sorted({day + step for day in self.dates for step in steps})))
+
     def earlier_by(self, days: int) -> "Calendar":
         """The calendar as it stood ``days`` before its last date."""
         return Calendar(tuple(day for day in self.dates if (self.dates[-1] - day).days >= days))
@@ -83,9 +92,19 @@ def lifespans(rows: DataFrame, key: str = CODE) -> DataFrame:
     )
 
 
-def first_rows(rows: DataFrame) -> DataFrame:
-    """Each advert's earliest snapshot."""
-    return keep_one_per_key(rows.where(F.col(CODE).isNotNull()), [CODE], [DATE])
+def both_ends(rows: DataFrame) -> DataFrame:
+    """Each advert's first and last date, and those two snapshots as ``opening`` and ``closing``."""
+    values = F.struct(*(name for name in rows.columns if name != DATE))
+    return (
+        rows.where(F.col(CODE).isNotNull())
+        .groupBy(CODE)
+        .agg(
+            F.min(DATE).alias("first_date"),
+            F.max(DATE).alias("last_date"),
+            F.min_by(values, DATE).alias("opening"),
+            F.max_by(values, DATE).alias("closing"),
+        )
+    )
 
 
 def last_rows(rows: DataFrame) -> DataFrame:

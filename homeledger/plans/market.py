@@ -1,5 +1,6 @@
 """What every job starts from: the sources, the data derived from them, and a place for output."""
 
+from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -7,10 +8,11 @@ from pyspark.sql import functions as F
 
 from homeledger.columns import CODE, DATE, LOAD_ID, ROW_ID
 from homeledger.functions.adverts import LISTING_URL_PREFIX
+from homeledger.operators.ranking import keep_one_per_key
 from homeledger.operators.series import Calendar, lifespans
 from homeledger.plans.memberships import group_members, unordered_pairs, with_status
 from homeledger.plans.run import TRIAL_RUN, Run
-from homeledger.plans.snapshots import date_adverts, keep_winners
+from homeledger.plans.snapshots import date_adverts, winner_order
 from homeledger.plans.staging import MEMBERSHIP_FEEDS, stage
 from homeledger.plans.stock import distinct_stock
 from homeledger.sources.landed import Sources
@@ -18,6 +20,8 @@ from homeledger.sources.schemas import ADVERTS
 from homeledger.sources.scratch import fresh_folder, materialize
 from homeledger.sources.stored import StoredTable
 
+Columns = Sequence[Column | str]
+
 
 class Market:
     """The scraped market as one job sees it, derived from the landed sources on demand.
@@ -45,6 +49,10 @@ class Market:
         """The market over a folder of source tables; a ready-made one is passed through."""
         return source if isinstance(source, Market) else Market(Sources.in_folder(spark, source))
 
+    def renewed(self, run: Run) -> "Market":
+        """A market for another run, which sees whatever has landed since this one was opened."""
+        return Market(self.sources, self.output, run, self.url_prefix)
+
     def table(self, layer: str, name: str, **layout) -> StoredTable:
         return StoredTable(self.spark, f"{self.output}/{layer}/{name}", **layout)
 
@@ -104,6 +112,14 @@ class Market:
         last_loads = self.staged("loads").where(F.col(DATE) == self.calendar.last)
         return _winning(self._sightings(last_loads), columns)
 
+    def earliest(self, *columns: Column | str) -> DataFrame:
+        """Like ``snapshots``, with only each advert's first one and none without a code."""
+        return self._one_per_advert(F.asc(DATE), columns)
+
+    def latest(self, *columns: Column | str) -> DataFrame:
+        """Like ``snapshots``, with only each advert's last one and none without a code."""
+        return self._one_per_advert(F.desc(DATE), columns)
+
     def homes(self, *columns: Column | str) -> DataFrame:
         """Like ``snapshots``, with one advert per home and none without a code."""
         return self._one_per_home(self.snapshots(*columns))
@@ -120,6 +136,10 @@ class Market:
     def _sightings(self, loads: DataFrame) -> DataFrame:
         return date_adverts(self.staged("adverts"), self.staged("result_pages"), loads)
 
+    def _one_per_advert(self, by_date: Column, columns: Columns) -> DataFrame:
+        coded = self.sightings.dropna(subset=CODE)
+        return _winning(coded, columns, [CODE], [by_date])
+
     def _one_per_home(self, snapshots: DataFrame) -> DataFrame:
         stored = materialize(snapshots)
         return distinct_stock(stored, stored.select(CODE, DATE), self.memberships)
@@ -155,14 +175,21 @@ class RefreshedMarket(Market):
     def live(self, *columns: Column | str) -> DataFrame:
         return self.snapshots(*columns).where(F.col(DATE) == self.calendar.last)
 
+    def _one_per_advert(self, by_date: Column, columns: Columns) -> DataFrame:
+        return keep_one_per_key(self.snapshots(*columns).dropna(subset=CODE), [CODE], [by_date])
+
 
 # What a job reads: a folder that holds the source tables, or a configured market.
 Source = str | Market
 
 
-def _winning(sightings: DataFrame, columns: tuple[Column | str, ...]) -> DataFrame:
-    if not columns:
-        return keep_winners(sightings).drop(LOAD_ID)
-    wanted = sightings.select(CODE, DATE, *columns).columns
+def _winning(
+    sightings: DataFrame,
+    columns: Columns,
+    keys: Sequence[str] = (CODE, DATE),
+    first_by: Sequence[Column] = (),
+) -> DataFrame:
+    wanted = sightings.select(CODE, DATE, *columns).columns if columns else [*ADVERTS, DATE]
     tie_breaks = [name for name in (LOAD_ID, ROW_ID) if name not in wanted]
-    return keep_winners(sightings.select(CODE, DATE, *columns, *tie_breaks)).drop(*tie_breaks)
+    rows = sightings.select(CODE, DATE, *columns, *tie_breaks) if columns else sightings
+    return keep_one_per_key(rows, keys, [*first_by, *winner_order()]).drop(*tie_breaks)

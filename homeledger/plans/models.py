@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 from homeledger.columns import DATE
 from homeledger.functions.adverts import listing_url
 from homeledger.operators.ranking import repeat_rows
-from homeledger.operators.series import first_rows, last_rows
 from homeledger.plans import flow, review_queue, stock
 from homeledger.plans.market import Market
 from homeledger.plans.memberships import with_status
@@ -59,14 +58,14 @@ def _latest_stock(market: Market) -> DataFrame:
 
 
 def _added(market: Market) -> DataFrame:
-    events = market.run.stamp(first_rows(market.snapshots(*flow.EVENT_COLUMNS)))
+    events = market.run.stamp(market.earliest(*flow.EVENT_COLUMNS))
     histories = flow.member_histories(market.membership_status)
     added = flow.additions(events, histories, market.calendar)
     return added.withColumn("lookup_link", listing_url(prefix=market.url_prefix))
 
 
 def _removed(market: Market) -> DataFrame:
-    events = market.run.stamp(last_rows(market.snapshots(*flow.EVENT_COLUMNS)))
+    events = market.run.stamp(market.latest(*flow.EVENT_COLUMNS))
     histories = flow.member_histories(market.membership_status)
     return repeat_rows(flow.removals(events, histories, market.calendar), "copies")
 

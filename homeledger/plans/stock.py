@@ -35,10 +35,15 @@ def daily_stock(snapshots: DataFrame, presence: DataFrame, memberships: DataFram
     return repeat_rows(counted, "copies").selectExpr(*snapshots.columns)
 
 
+def followers(presence: DataFrame, memberships: DataFrame) -> DataFrame:
+    """Code and date of the snapshots that the stock leaves out as copies of another advert."""
+    return _member_copies(presence, memberships).where(F.col("copies") == 0).drop("copies")
+
+
 def distinct_stock(snapshots: DataFrame, presence: DataFrame, memberships: DataFrame) -> DataFrame:
     """The rows of ``daily_stock`` that have a code, each once."""
-    followers = _member_copies(presence, memberships).where(F.col("copies") == 0)
-    return snapshots.dropna(subset=CODE).join(followers, [CODE, DATE], "left_anti")
+    coded = snapshots.dropna(subset=CODE)
+    return coded.join(followers(presence, memberships), [CODE, DATE], "left_anti")
 
 
 def group_representatives(status: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ Nothing is deleted here; ``superseded_folders`` lists what a retention job may d
 """
 
 import json
-from collections.abc import Iterable
+from collections.abc import Iterator, Sequence
 from dataclasses import asdict, dataclass
 from uuid import uuid4
 
@@ -25,9 +25,13 @@ from homeledger.sources import files
 class Version:
     number: int = 0
     schema: dict | None = None
-    folders: Iterable[str] = ()
+    folders: Sequence[str] = ()
     label: str | None = None
 
+    @property
+    def columns(self) -> list[str]:
+        return StructType.fromJson(self.schema).names if self.schema else []
+
 
 class StoredTable:
     """A table under ``path``, with one writer at a time.
@@ -52,11 +56,14 @@ class StoredTable:
 
     def version(self) -> Version:
         """The current version; number 0 if nothing has been published."""
-        names = files.list_names(self.spark, f"{self.path}/_versions")
-        newest = max((name for name in names if name.endswith(".json")), default=None)
-        if newest is None:
-            return Version()
-        return Version(**json.loads(files.read_text(self.spark, f"{self.path}/_versions/{newest}")))
+        return next(self.versions(), Version())
+
+    def versions(self) -> Iterator[Version]:
+        """All published versions, newest first."""
+        folder = f"{self.path}/_versions"
+        for name in reversed(files.list_names(self.spark, folder)):
+            if name.endswith(".json"):
+                yield Version(**json.loads(files.read_text(self.spark, f"{folder}/{name}")))
 
     def exists(self) -> bool:
         return self.version().number > 0
