@@ -59,3 +59,10 @@ def append_scrape(table: StoredTable, snapshots: DataFrame) -> ColumnChanges:
         table.replace(history)
     table.replace_partitions(snapshots)
     return ColumnChanges(added, removed)
+
+
+def column_fill(rows: DataFrame) -> DataFrame:
+    """Each column's number of non-null values beside the number of rows, to check a schema change."""
+    counts = rows.selectExpr("count(*) AS row_count", *(f"count(`{c}`) AS `{c}`" for c in rows.columns))
+    filled = counts.unpivot("row_count", rows.columns, "column_name", "filled")
+    return filled.select("column_name", "row_count", "filled")

@@ -43,9 +43,13 @@ class Calendar:
         """The greatest scrape date; null if there is none."""
         return date_literal(max(self.dates, default=None))
 
+    @property
+    def array(self) -> Column:
+        return F.expr(f"array({self._literals})").cast("array<date>")
+
     def covers(self, column: str = DATE) -> Column:
         """Whether the column holds one of these dates."""
-        return F.col(column).isin([date_literal(day) for day in self.dates])
+        return F.expr(f"{column} IN ({self._literals})") if self.dates else F.lit(False)
 
     def spread(self, before: int = 0, after: int = 0) -> "Calendar":
         """These dates together with the given numbers of days around each."""
@@ -58,8 +62,7 @@ class Calendar:
 
     def frame(self, spark: SparkSession) -> DataFrame:
         """One row per scrape date, with its ``scrape_no`` and the scrape date that follows it."""
-        dates = F.expr(f"array({', '.join(repr(str(day)) for day in self.dates)})")
-        dates = dates.cast("array<date>")
+        dates = self.array
         numbered = spark.range(0, 1, 1, 1).select(F.posexplode(dates).alias("scrape_no", DATE))
         return numbered.withColumn("next_scrape_date", F.get(dates, F.col("scrape_no") + 1))
 
@@ -67,6 +70,10 @@ class Calendar:
         """``rows`` with the columns of ``frame``, so that days without a scrape leave no gap."""
         return rows.join(F.broadcast(self.frame(rows.sparkSession)), DATE)
 
+    @property
+    def _literals(self) -> str:
+        return ", ".join(f"DATE '{day}'" for day in self.dates)
+
 
 def advert_history() -> WindowSpec:
     """An advert's snapshots in date order: at most one row per day, so never a large window."""

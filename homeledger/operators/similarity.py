@@ -17,6 +17,12 @@ _HASHES_PER_BAND = 7
 _MISS_CHANCE = 0.003
 
 
+def jaccard(one: str, other: str) -> Column:
+    """Shared elements over elements in either, for two non-empty arrays without repeats."""
+    shared = F.array_size(F.array_intersect(one, other))
+    return shared / (F.array_size(one) + F.array_size(other) - shared)
+
+
 def similar_pairs(sets: DataFrame, threshold: float) -> DataFrame:
     """(first, second, similarity) for the (id, sorted non-empty array of hashes) rows of ``sets``.
 
@@ -35,8 +41,7 @@ def similar_pairs(sets: DataFrame, threshold: float) -> DataFrame:
         details = originals.drop("keys").toDF(f"{side}_id", f"{side}_hashes", f"{side}_content")
         candidates = candidates.join(details, f"{side}_id")
 
-    shared = F.size(F.array_intersect("first_hashes", "second_hashes"))
-    similarity = shared / (F.size("first_hashes") + F.size("second_hashes") - shared)
+    similarity = jaccard("first_hashes", "second_hashes")
     alike = candidates.select("first_content", "second_content", similarity.alias("similarity"))
     alike = alike.where(F.col("similarity") >= threshold)
     equal = originals.select("content", "content", F.lit(1.0))

@@ -49,9 +49,9 @@ class Market:
         """The market over a folder of source tables; a ready-made one is passed through."""
         return source if isinstance(source, Market) else Market(Sources.in_folder(spark, source))
 
-    def renewed(self, run: Run) -> "Market":
-        """A market for another run, which sees whatever has landed since this one was opened."""
-        return Market(self.sources, self.output, run, self.url_prefix)
+    def renewed(self) -> "Market":
+        """A market for the next run, which sees whatever has landed since this one was opened."""
+        return Market(self.sources, self.output, self.run.following(), self.url_prefix)
 
     def table(self, layer: str, name: str, **layout) -> StoredTable:
         return StoredTable(self.spark, f"{self.output}/{layer}/{name}", **layout)
@@ -61,6 +61,12 @@ class Market:
             self._staged[source] = stage(source, self.sources.read(source))
         return self._staged[source]
 
+    def publish_view(self, source: str) -> DataFrame:
+        """Make a staged source available to SQL as ``stg_<source>``, stamped and storing nothing."""
+        view = self.run.stamp(self.staged(source))
+        view.createOrReplaceTempView(f"stg_{source}")
+        return view
+
     @cached_property
     def memberships(self) -> DataFrame:
         """The rows of both membership feeds, blanks and repeated uploads included."""

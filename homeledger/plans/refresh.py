@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from homeledger.columns import RUN_ID
 from homeledger.plans.market import Market, RefreshedMarket, Source
 from homeledger.plans.models import WAVES, Model
-from homeledger.plans.staging import STAGED_SOURCES, publish_view
+from homeledger.plans.staging import STAGED_SOURCES
 from homeledger.sources.stored import StoredTable
 
 log = logging.getLogger(__name__)
@@ -60,7 +60,7 @@ def refresh(
     With ``resume``, tables that this run id has already published are kept as they are.
     """
     for source in STAGED_SOURCES:
-        publish_view(source, market.run.stamp(market.staged(source)))
+        market.publish_view(source)
     refreshed = RefreshedMarket(market.sources, market.output, market.run, market.url_prefix)
     outcomes: dict[str, Outcome] = {}
 

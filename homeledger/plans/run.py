@@ -12,14 +12,21 @@ from homeledger.columns import RUN_ID, RUN_TIME
 
 @dataclass(frozen=True)
 class Run:
-    """A run's id and its start, as a UTC time without zone."""
+    """A run's id and its start, as a UTC time without zone.
+
+    A ``pinned`` run was chosen by the caller, so a job that refreshes repeatedly keeps using it.
+    """
 
     run_id: str
     started_at: datetime
+    pinned: bool = True
 
     @classmethod
     def now(cls) -> "Run":
-        return cls(str(uuid4()), datetime.now(UTC).replace(tzinfo=None))
+        return cls(str(uuid4()), datetime.now(UTC).replace(tzinfo=None), pinned=False)
+
+    def following(self) -> "Run":
+        return self if self.pinned else Run.now()
 
     def stamp(self, rows: DataFrame) -> DataFrame:
         """``rows`` with this run's time and id as the last columns, replacing an older stamp."""

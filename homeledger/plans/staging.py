@@ -52,9 +52,3 @@ VERDICT_FEEDS = (*MEMBERSHIP_FEEDS, "reviewed_distinct")
 def stage(source: str, raw: DataFrame) -> DataFrame:
     """Rows of the named source, in their staged form."""
     return _STAGES[source](raw)
-
-
-def publish_view(source: str, staged: DataFrame) -> DataFrame:
-    """Make a staged source available to SQL as ``stg_<source>``, storing nothing."""
-    staged.createOrReplaceTempView(f"stg_{source}")
-    return staged.sparkSession.table(f"stg_{source}")

@@ -7,7 +7,7 @@ from homeledger.columns import CODE, DATE, GROUP, PARENT_ID, POSITION, ROW_ID, R
 from homeledger.plans import models
 from homeledger.plans.flow import flow_from_lifespans
 from homeledger.plans.market import Market, Source
-from homeledger.plans.staging import MEMBERSHIP_FEEDS, publish_view
+from homeledger.plans.staging import MEMBERSHIP_FEEDS
 
 # The wide tables are published whole; their jobs hand back these columns.
 _STAMP = (RUN_TIME, RUN_ID)
@@ -16,46 +16,43 @@ _HOME = (*_OFFER, "bathrooms", "municipality")
 _SNAPSHOT = (*_HOME, *POSITION, "description", "price_by_area", ROW_ID, DATE, *_STAMP)
 
 
-def _view(market: Market, source: str) -> DataFrame:
-    return publish_view(source, market.run.stamp(market.staged(source)))
-
-
 def stage_adverts(spark: SparkSession, source: Source) -> DataFrame:
     """Publish every raw advert row as ``stg_adverts``, with its code as text."""
     details = ("municipality", *POSITION, "description", "drop_date")
     lineage = (PARENT_ID, "_dlt_list_idx", ROW_ID)
-    return _view(Market.open(spark, source), "adverts").select(*_OFFER, *details, *lineage, *_STAMP)
+    view = Market.open(spark, source).publish_view("adverts")
+    return view.select(*_OFFER, *details, *lineage, *_STAMP)
 
 
 def stage_result_pages(spark: SparkSession, source: Source) -> DataFrame:
     """Publish the paging details of every fetched page as ``stg_result_pages``."""
-    return _view(Market.open(spark, source), "result_pages")
+    return Market.open(spark, source).publish_view("result_pages")
 
 
 def stage_loads(spark: SparkSession, source: Source) -> DataFrame:
     """Publish the load records as ``stg_loads``, each with the UTC date it gives its adverts."""
-    return _view(Market.open(spark, source), "loads")
+    return Market.open(spark, source).publish_view("loads")
 
 
 def stage_reviewed_duplicates(spark: SparkSession, source: Source) -> DataFrame:
     """Publish the hand-checked memberships as ``stg_reviewed_duplicates``, with a hash key."""
-    return _view(Market.open(spark, source), "reviewed_duplicates")
+    return Market.open(spark, source).publish_view("reviewed_duplicates")
 
 
 def stage_additional_duplicates(spark: SparkSession, source: Source) -> DataFrame:
     """Publish the second feed's memberships as ``stg_additional_duplicates``, with a hash key."""
-    return _view(Market.open(spark, source), "additional_duplicates")
+    return Market.open(spark, source).publish_view("additional_duplicates")
 
 
 def stage_reviewed_distinct(spark: SparkSession, source: Source) -> DataFrame:
     """Publish the "different homes" verdicts as ``stg_reviewed_distinct``, with a hash key."""
-    return _view(Market.open(spark, source), "reviewed_distinct")
+    return Market.open(spark, source).publish_view("reviewed_distinct")
 
 
 def duplicate_memberships(spark: SparkSession, source: Source) -> DataFrame:
     """List the memberships of both feeds. One that was uploaded twice is listed twice."""
     market = Market.open(spark, source)
-    reviewed, additional = (_view(market, feed) for feed in MEMBERSHIP_FEEDS)
+    reviewed, additional = map(market.publish_view, MEMBERSHIP_FEEDS)
     return reviewed.unionByName(additional)
 
 
@@ -67,7 +64,7 @@ def daily_snapshots(spark: SparkSession, source: Source) -> DataFrame:
 def verified_distinct_pairs(spark: SparkSession, source: Source) -> DataFrame:
     """Store the pairs of adverts that were checked and found to be different homes."""
     market = Market.open(spark, source)
-    _view(market, "reviewed_distinct")
+    market.publish_view("reviewed_distinct")
     return models.DISTINCT_PAIRS.publish(market)
 
 

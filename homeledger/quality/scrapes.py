@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from homeledger.columns import CODE, DATE, LOAD_ID, PARENT_ID, ROW_ID, UPLOAD_ID
 from homeledger.functions.adverts import default_if_null
 from homeledger.operators.joins import flag_presence
-from homeledger.operators.series import count_by_date, fill_date_spine
+from homeledger.operators.series import Calendar, count_by_date, fill_date_spine
 from homeledger.plans.market import Market, Source
 from homeledger.plans.stock import followers
 from homeledger.sources.scratch import materialize
@@ -15,6 +15,13 @@ from homeledger.sources.scratch import materialize
 THIN_PERCENT = 80
 
 
+def full_scrapes(snapshots: DataFrame) -> Calendar:
+    """The dates that are not thin against the median date, on which absence really means gone."""
+    counts = count_by_date(snapshots, "adverts")
+    usual = counts.select(F.median("adverts")).scalar()
+    return Calendar.of(counts.where(F.col("adverts") * 100 >= usual * THIN_PERCENT))
+
+
 def scrape_calendar(spark: SparkSession, source: Source) -> DataFrame:
     """Count adverts and unique homes on every calendar day, marking missing and thin scrapes."""
     market = Market.open(spark, source)

@@ -74,6 +74,11 @@ ADVERTS = {
     "_dlt_id": "string",
 }
 
+# The advert columns that flag an amenity, by the amenity's name.
+AMENITIES = {
+    name.removeprefix("features__has_"): name for name in ADVERTS if name.startswith("features__")
+}
+
 # One fetched page of one search in one load.
 RESULT_PAGES = {
     "total": "bigint",

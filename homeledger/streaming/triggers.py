@@ -1,7 +1,6 @@
 """Starting the full refresh from a stream of messages."""
 
 import logging
-from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +9,6 @@ from homeledger.functions.text import decode_base64
 from homeledger.plans.market import Market, Source
 from homeledger.plans.models import QUEUE, SNAPSHOTS
 from homeledger.plans.refresh import refresh
-from homeledger.plans.run import Run
 from homeledger.sources.scratch import materialize
 from homeledger.streaming.running import run_batches
 
@@ -22,17 +20,12 @@ _OUTCOME_SCHEMA = (
 )
 
 
-def triggered_refresh(
-    spark: SparkSession,
-    source: Source,
-    every: str | None = None,
-    new_run: Callable[[], Run] | None = None,
-) -> DataFrame:
+def triggered_refresh(spark: SparkSession, source: Source, every: str | None = None) -> DataFrame:
     """Refresh the warehouse when a message asks for it, and record what became of each message.
 
     A message whose data is not Base64 of UTF-8 is rejected. Messages waiting together share one
     refresh. If that fails, a failure notice is stored and the stream stops with the messages still
-    unhandled, so that a restart takes them up again. ``new_run`` gives each refresh its own stamp.
+    unhandled, so that a restart takes them up again.
     """
     market = Market.open(spark, source)
     handled = market.table("operations", "refresh_messages")
@@ -42,7 +35,7 @@ def triggered_refresh(
         messages = materialize(unhandled.withColumn("payload", decode_base64("data")).drop("data"))
         rows = {}
         if _log_messages(messages):
-            rows = _refresh_with_notice(market.renewed(new_run() if new_run else market.run))
+            rows = _refresh_with_notice(market.renewed())
         accepted = F.col("payload").isNotNull()
         outcome = {
             "outcome": F.when(accepted, "refreshed").otherwise("rejected"),
