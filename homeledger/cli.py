@@ -15,6 +15,7 @@ from homeledger.plans.market import Market, RefreshedMarket
 from homeledger.plans.refresh import refresh
 from homeledger.plans.run import Run
 from homeledger.sources.landed import Sources
+from homeledger.sources.scratch import scratch_scope
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -34,8 +35,9 @@ def main(argv: Sequence[str] | None = None) -> None:
 
     market = _market(spark, args, RefreshedMarket if args.from_refresh else Market)
     options = {name: _option_value(value) for name, value in args.option}
-    result = catalog.jobs()[args.job](spark, market, **options)
-    table = market.table("results", args.job).replace(result, market.run.run_id)
+    with scratch_scope(spark):
+        result = catalog.jobs()[args.job](spark, market, **options)
+        table = market.table("results", args.job).replace(result, market.run.run_id)
     table.read().show()
     print(f"Stored in {table.path}")
 

@@ -9,6 +9,8 @@ import re
 from functools import cache
 from pathlib import Path
 
+_USES = re.compile(r"^-- uses: (.+)\n", re.MULTILINE)
+
 
 @cache
 def _files() -> dict[str, Path]:
@@ -27,12 +29,12 @@ def definition(name: str) -> str:
 def self_contained(statement: str) -> str:
     """``statement`` preceded by the definitions it uses, as common table expressions."""
     used = ",\n".join(f"{name} AS (\n{text})" for name, text in _used_by(statement).items())
-    return f"WITH {used}\nSELECT * FROM (\n{statement})" if used else statement
+    return _USES.sub("", f"WITH {used}\nSELECT * FROM (\n{statement})") if used else statement
 
 
 def _used_by(statement: str) -> dict[str, str]:
     used = {}
-    for names in re.findall(r"^-- uses: (.+)$", statement, re.MULTILINE):
+    for names in _USES.findall(statement):
         for name in names.split(", "):
             text = _files()[name].read_text()
             used |= _used_by(text) | {name: text}

@@ -1,50 +1,38 @@
 """Sorting the homes for sale into segments."""
 
-from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from homeledger.columns import CODE
 from homeledger.functions.adverts import asking_price
-from homeledger.learning.training import side_by_side
+from homeledger.learning.training import assign_clusters
 from homeledger.plans.market import Market, Source
 from homeledger.sources.scratch import materialize
 
 _MEASURES = ("log_price", "log_size", "rooms", "bathrooms")
-_STARTS = 4
 
 
 def market_segments(spark: SparkSession, source: Source, segments: int = 6) -> DataFrame:
     """Cluster current homes for sale by price, size and layout; segment 0 is the cheapest."""
-    current = Market.open(spark, source).live_homes("operation", "price", "size", "rooms", "bathrooms")
-    logs = {"log_price": F.log(asking_price()), "log_size": F.log("size")}
-    for_sale = current.where(F.col("operation") == "sale").withColumns(logs)
-    homes = materialize(for_sale.select(CODE, *_MEASURES).dropna())
-    if homes.isEmpty():
-        return homes.select(CODE, F.lit(0).cast("long").alias("segment"))
-
-    points = _standardised(homes)
-    model = best_kmeans(points, segments)
-    prices = [centre[0] for centre in model.clusterCenters()]
-    by_price = sorted(range(len(prices)), key=prices.__getitem__)
-    segment = F.array_position(F.lit(by_price), F.col("prediction")) - 1
-    return model.transform(points).select(CODE, segment.alias("segment"))
-
-
-def best_kmeans(points: DataFrame, clusters: int) -> KMeansModel:
-    """The tightest k-means clustering of ``features`` over a few starts, since one can be unlucky."""
-
-    def fit(seed: int) -> KMeansModel:
-        return KMeans(k=clusters, seed=seed, maxIter=60, tol=0.01).fit(points)
-
-    return min(side_by_side(fit, range(_STARTS)), key=lambda model: model.summary.trainingCost)
-
-
-def _standardised(homes: DataFrame) -> DataFrame:
+    market = Market.open(spark, source)
+    homes = materialize(
+        market.live_homes("operation", "price", "size", "rooms", "bathrooms")
+        .where(F.col("operation") == "sale")
+        .withColumns({"log_price": F.log(asking_price()), "log_size": F.log("size")})
+        .select(CODE, *_MEASURES)
+        .dropna()
+    )
+    points = homes.select(CODE, _standardised(homes).alias("point"))
+    return assign_clusters(points, segments).select(CODE, F.col("cluster").alias("segment"))
+
+
+def _standardised(homes: DataFrame) -> Column:
+    """The measures as an array, each with mean 0 and variance 1, or 0 if it never varies."""
     summaries = [F.struct(F.avg(m), F.stddev_pop(m), F.min(m) < F.max(m)) for m in _MEASURES]
-    scaled = [
-        (F.col(name) - mean) / deviation if varies else F.lit(0.0)
-        for name, (mean, deviation, varies) in zip(_MEASURES, homes.agg(*summaries).first(), strict=True)
-    ]
-    return homes.select(CODE, array_to_vector(F.array(*scaled)).alias("features"))
+    spreads = zip(_MEASURES, homes.agg(*summaries).first(), strict=True)
+    return F.array(
+        *(
+            (F.col(name) - mean) / deviation if varies else F.lit(0.0)
+            for name, (mean, deviation, varies) in spreads
+        )
+    )

@@ -3,13 +3,12 @@
 import re
 
 from pyspark.ml.feature import StopWordsRemover
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from homeledger.columns import CODE
 from homeledger.functions.text import lower_words, single_line
-from homeledger.learning.segments import best_kmeans
+from homeledger.learning.training import assign_clusters
 from homeledger.plans.market import Market, Source
 from homeledger.sources.scratch import materialize
 
@@ -85,9 +84,7 @@ def _mentions(homes: DataFrame, language: str) -> DataFrame:
 
 
 def _cluster_phrases(mentions: DataFrame, vocabulary: DataFrame, themes: int) -> DataFrame:
-    """The vocabulary with a cluster number in ``prediction``."""
-    if vocabulary.isEmpty():
-        return vocabulary.withColumn("prediction", F.lit(0))
+    """The vocabulary with a cluster number in ``cluster``."""
     sides = [F.xxhash64(F.lit(side), side) for side in ("far_left", "left", "right")]
     slots = F.array(*(F.pmod(side, F.lit(_CONTEXT_SLOTS)) for side in sides))
     # Square roots of shares make Euclidean distance a fair measure between two distributions.
@@ -95,7 +92,7 @@ def _cluster_phrases(mentions: DataFrame, vocabulary: DataFrame, themes: int) ->
         F.sequence(F.lit(0).cast("long"), F.lit(_CONTEXT_SLOTS - 1)),
         lambda slot: F.sqrt(F.coalesce(F.try_element_at("counts", slot), F.lit(0)) / F.col("total")),
     )
-    profiles = materialize(
+    profiles = (
         mentions.join(F.broadcast(vocabulary), "phrase")
         .select("phrase", "homes", F.explode(slots).alias("slot"))
         .groupBy("phrase", "homes", "slot")
@@ -105,14 +102,12 @@ def _cluster_phrases(mentions: DataFrame, vocabulary: DataFrame, themes: int) ->
             F.map_from_entries(F.collect_list(F.struct("slot", "count"))).alias("counts"),
             F.sum("count").alias("total"),
         )
-        .select("phrase", "homes", array_to_vector(profile).alias("features"))
-        .repartition(1)
-        .sortWithinPartitions("phrase")
+        .select("phrase", "homes", profile.alias("point"))
     )
-    return best_kmeans(profiles, themes).transform(profiles).drop("features")
+    return assign_clusters(materialize(profiles), themes).drop("point")
 
 
 def _name_themes(clustered: DataFrame) -> DataFrame:
     commonest = F.slice(F.sort_array(F.collect_list(F.struct(-F.col("homes"), "phrase"))), 1, 3)
-    names = clustered.groupBy("prediction").agg(F.array_join(commonest["phrase"], " / ").alias("theme"))
-    return clustered.join(names, "prediction").select("theme", "phrase", "homes")
+    names = clustered.groupBy("cluster").agg(F.array_join(commonest["phrase"], " / ").alias("theme"))
+    return clustered.join(names, "cluster").select("theme", "phrase", "homes")

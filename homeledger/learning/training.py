@@ -1,25 +1,29 @@
-"""What the learning jobs share: folds, a classifier, and a record of each trained model."""
+"""What the learning jobs share: folds, a classifier, k-means and a record of each trained model."""
 
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from functools import reduce
+from contextvars import copy_context
 from typing import TypeVar
 from uuid import uuid4
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from homeledger.functions.adverts import default_if_null
+from homeledger.operators.joins import union_all
 from homeledger.plans.market import Market
+from homeledger.sources.scratch import materialize
 
 T = TypeVar("T")
 Fitted = TypeVar("Fitted")
 
 FOLDS = 3
+KMEANS_STARTS = 4
 
 
 def indicator(condition: Column | str) -> Column:
@@ -35,7 +39,8 @@ def clipped(value: Column, low: float, high: float, missing: float = 0.0) -> Col
 def side_by_side(task: Callable[[T], Fitted], inputs: Iterable[T]) -> list[Fitted]:
     """Run independent fits at the same time, since each alone leaves the cluster idle between steps."""
     with ThreadPoolExecutor() as pool:
-        return list(pool.map(task, inputs))
+        fits = [pool.submit(copy_context().run, task, each) for each in inputs]
+    return [fit.result() for fit in fits]
 
 
 def cross_fit(
@@ -48,7 +53,7 @@ def cross_fit(
     fold = F.pmod(F.xxhash64(*key), F.lit(FOLDS))
     final, *partial = side_by_side(fit, [rows, *(rows.where(fold != n) for n in range(FOLDS))])
     held_out = [predict(model, rows.where(fold == n)) for n, model in enumerate(partial)]
-    return final, reduce(DataFrame.unionByName, held_out)
+    return final, union_all(held_out)
 
 
 def fit_classifier(examples: DataFrame, features: Sequence[str]) -> PipelineModel:
@@ -91,6 +96,28 @@ def classifier_quality(scored: DataFrame) -> DataFrame:
     )
 
 
+def assign_clusters(rows: DataFrame, clusters: int) -> DataFrame:
+    """Add the k-means ``cluster`` of the array ``point``, numbered along the first coordinate.
+
+    The tightest of a few starts is taken, since a single one can be unlucky.
+    """
+    features = array_to_vector("point")
+    points = rows.groupBy("point").count().sortWithinPartitions("point")
+    points = materialize(points).withColumn("features", features)
+    if len(points.take(2)) < 2:
+        return rows.withColumn("cluster", F.lit(0).cast("long"))
+
+    def fit(seed: int) -> KMeansModel:
+        return KMeans(k=clusters, weightCol="count", seed=seed, maxIter=60, tol=0.01).fit(points)
+
+    model = min(side_by_side(fit, range(KMEANS_STARTS)), key=lambda m: m.summary.trainingCost)
+    centres = model.clusterCenters()
+    in_order = sorted(range(len(centres)), key=lambda number: centres[number][0])
+    cluster = F.array_position(F.lit(in_order), F.col("prediction")) - 1
+    assigned = model.transform(rows.withColumn("features", features))
+    return assigned.select(*rows.columns, cluster.alias("cluster"))
+
+
 def new_model_path(market: Market, name: str) -> str:
     return f"{market.output}/models/{name}/fit-{uuid4().hex}"
 

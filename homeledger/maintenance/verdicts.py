@@ -1,7 +1,6 @@
 """Taking in verdict uploads as they come."""
 
 from collections.abc import Callable, Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,7 +8,7 @@ from pyspark.sql import functions as F
 from homeledger.columns import CODE, GROUP, ROW_ID, UPLOAD_ID
 from homeledger.functions.adverts import code_to_string
 from homeledger.maintenance.merging import KeyedTable, append_new
-from homeledger.operators.joins import attach
+from homeledger.operators.joins import attach, union_all
 from homeledger.plans.market import Market
 from homeledger.plans.memberships import group_members, unordered_pairs
 from homeledger.plans.review_queue import MATCH_COLUMNS, open_pairs, queue_of, still_open
@@ -26,7 +25,7 @@ def uploads(read: Callable[[str], DataFrame], feeds: Sequence[str] = VERDICT_FEE
         rows = read(feed)
         return rows.select(*map(code_to_string, rows.columns), F.lit(feed).alias("feed"))
 
-    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), map(tagged, feeds))
+    return union_all(map(tagged, feeds))
 
 
 def split_newest(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -77,11 +76,12 @@ class ReviewLoop:
         self.market = market
         self.verdicts = market.table(layer, "verdicts")
         self.queue = market.table(layer, "queue")
-        self._open: DataFrame | None = None
+        self.open_pairs = market.table(layer, "open_pairs")
+        self._matched = False
 
     def start_from(self, rows: DataFrame) -> DataFrame:
         """Make these rows of ``uploads`` the only stored verdicts; returns their queue."""
-        self._open = None
+        self._matched = False
         return self._requeue(self.verdicts.replace(rows.distinct()).read())
 
     def take_in(self, rows: DataFrame) -> DataFrame:
@@ -91,9 +91,10 @@ class ReviewLoop:
     def _requeue(self, verdicts: DataFrame) -> DataFrame:
         memberships = verdicts.where(F.col("feed").isin(*MEMBERSHIP_FEEDS))
         members, different = materialize(group_members(memberships)), unordered_pairs(verdicts)
-        if self._open is None:
-            pairs = open_pairs(self.market.live(*MATCH_COLUMNS), members, different)
+        if self._matched:
+            pairs = still_open(self.open_pairs.read(), members, different)
         else:
-            pairs = still_open(self._open, members, different)
-        self._open = materialize(pairs)
-        return self.queue.replace(queue_of(self._open, memberships)).read()
+            pairs = open_pairs(self.market.live(*MATCH_COLUMNS), members, different)
+        pairs = self.open_pairs.replace(pairs).read()
+        self._matched = True
+        return self.queue.replace(queue_of(pairs, memberships)).read()

@@ -29,7 +29,7 @@ def close_price_pairs(
     equal_on: Sequence[str] = (),
     differ_on: Sequence[str] = (),
 ) -> DataFrame:
-    """Pairs of stored offers by different agencies, close in position and within ``percent`` in price."""
+    """Pairs of stored offers that are close in position, and within ``percent`` in price."""
     top_price = F.greatest("first_price", "second_price")
     gap = F.abs(price_difference())
     close = (gap == 0) | (gap * (100 / percent) <= top_price)
@@ -38,7 +38,7 @@ def close_price_pairs(
         adverts.withColumn("band", price_band(percent)),
         max_km,
         equal_on=["band", *equal_on],
-        differ_on=["agency", *differ_on],
+        differ_on=differ_on,
         condition=(F.col(f"first_{CODE}") < F.col(f"second_{CODE}")) & close,
     ).withColumnsRenamed({f"first_{CODE}": FIRST, f"second_{CODE}": SECOND})
 
@@ -49,7 +49,7 @@ def near_price_pairs(
     """List the live pairs that the match rule misses only because their prices differ a little."""
     live = offers(Market.open(spark, source).live(*MATCH_COLUMNS))
     priced = materialize(live.where(F.col("price") > 0))
-    return close_price_pairs(priced, percent, max_km, differ_on=["price"]).select(
+    return close_price_pairs(priced, percent, max_km, differ_on=["agency", "price"]).select(
         *PAIR,
         "first_price",
         "second_price",

@@ -1,16 +1,21 @@
-"""How well variants of the match rule agree with the verdicts given so far."""
+"""How well variants of the match rule agree with the verdicts given so far.
+
+The pairs inside a duplicate group are never listed. They are counted group by group, and the few
+that this gets wrong are listed with a weight that puts the count right: pairs that share several
+groups, and pairs that were also judged different and so say nothing.
+"""
 
 from itertools import product
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from homeledger.columns import CODE, DATE, FIRST, GROUP, PAIR, POSITION, SECOND
+from homeledger.columns import CODE, DATE, GROUP, PAIR, POSITION
 from homeledger.functions.adverts import default_if_null, price_difference
 from homeledger.functions.geo import pair_distance_km
 from homeledger.matching.candidates import close_price_pairs
-from homeledger.operators.joins import with_both_sides
-from homeledger.operators.sets import count_sharing_pairs, set_profiles
+from homeledger.operators.joins import union_all, with_both_sides
+from homeledger.operators.sets import pairs_in_several_sets
 from homeledger.plans.market import Market, Source
 from homeledger.plans.memberships import with_verdict
 from homeledger.plans.review_queue import MATCH_COLUMNS, offers
@@ -20,75 +25,79 @@ DISTANCES_KM = (0.25, 0.5, 1.0, 2.0)
 PRICE_PERCENTS = (0, 2, 5)
 
 _EVIDENCE = ("first_price", "second_price", "distance_km")
+_PAIRS_AMONG = "count * (count - 1) DIV 2"
 
 
 def match_rule_evaluation(spark: SparkSession, source: Source) -> DataFrame:
-    """Precision and recall of the rule for each distance limit and price tolerance.
+    """Precision and recall of the rule per distance limit and price tolerance.
 
-    Each advert is taken as last seen. A pair that is both grouped and judged different says
-    nothing, so it is taken back out of the grouped pairs with a weight of minus one.
+    Each advert is taken as it was last seen.
     """
     market = Market.open(spark, source)
     latest = materialize(market.latest(*MATCH_COLUMNS).drop(DATE))
     members = materialize(market.members.join(latest, CODE, "left_semi"))
-    different = market.different
-    for code in PAIR:
-        different = different.join(latest.select(F.col(CODE).alias(code)), code, "left_semi")
+    different = materialize(with_both_sides(market.different, latest.select(CODE), *PAIR))
 
     conflict = (F.col("verdict") == "conflict").cast("long")
-    judged = materialize(
-        with_verdict(materialize(different), members, market.different).select(
-            *PAIR, (-conflict).alias("same"), (1 - conflict).alias("different")
-        )
+    judged = with_verdict(different, members, different).select(
+        *PAIR, (-conflict).alias("same"), (1 - conflict).alias("different")
     )
-    judged_matches = (
-        with_both_sides(judged, offers(latest), FIRST, SECOND)
+    recounted = pairs_in_several_sets(members).toDF(*PAIR, "sets")
+    recounted = recounted.select(*PAIR, (1 - F.col("sets")).alias("same"))
+    listed = materialize(union_all([judged, recounted]))
+    listed_matches = (
+        with_both_sides(listed, offers(latest), *PAIR)
         .where(F.col("first_agency") != F.col("second_agency"))
         .withColumn("distance_km", pair_distance_km())
         .select(*_EVIDENCE, "same", "different")
     )
-    all_same = count_sharing_pairs(members).union(judged.select("same")).toDF("all_same")
-    evidence = judged_matches
-    for more in (_grouped_matches(offers(latest), members), all_same):
-        evidence = evidence.unionByName(more, allowMissingColumns=True)
-    return _score_rules(evidence)
-
-
-def _grouped_matches(adverts: DataFrame, members: DataFrame) -> DataFrame:
-    """Grouped pairs within the loosest rule. Identical offers in the same groups pair as one."""
-    twins = (
-        adverts.join(set_profiles(members), CODE)
-        .groupBy("profile", "price", "agency", *POSITION)
-        .agg(F.min(CODE).alias(CODE), F.count("*").alias("weight"))
-    )
-    seats = materialize(twins.drop("profile").join(members, CODE))
-    pairs = close_price_pairs(seats, max(PRICE_PERCENTS), max(DISTANCES_KM), equal_on=[GROUP])
-    same = (F.col("first_weight") * F.col("second_weight")).alias("same")
-    return pairs.select(*PAIR, *_EVIDENCE, same).distinct().drop(*PAIR)
+    evidence = [
+        _grouped_matches(offers(latest).join(members, CODE)),
+        listed_matches,
+        members.groupBy(GROUP).count().select(F.expr(_PAIRS_AMONG).alias("all_same")),
+        listed.select(F.col("same").alias("all_same")),
+    ]
+    return _score_rules(union_all(evidence))
 
 
-def _score_rules(evidence: DataFrame) -> DataFrame:
-    rules = [
-        F.struct(F.lit(km).alias("max_km"), F.lit(percent).cast("long").alias("price_percent"))
-        for km, percent in product(DISTANCES_KM, PRICE_PERCENTS)
-    ]
-    allowed_gap = F.col("price_percent") * F.greatest("first_price", "second_price")
-    matches = (F.col("distance_km") < F.col("max_km")) & (
-        100 * F.abs(price_difference()) <= allowed_gap
+def _grouped_matches(seats: DataFrame) -> DataFrame:
+    """Weighted rows that add up to each group's pairs within the loosest rule.
+
+    Pairs of different agencies are all pairs less those of one agency. Counted that way, adverts
+    with one price on one spot are a single pile, however many agencies they come from.
+    """
+    scopes = F.array(F.lit("all"), F.concat(F.lit("only "), "agency"))
+    piles = materialize(
+        seats.withColumn("scope", F.explode(scopes))
+        .groupBy(GROUP, "scope", "price", *POSITION)
+        .agg(F.min(CODE).alias(CODE), F.count("*").alias("count"))
     )
+    between = close_price_pairs(piles, max(PRICE_PERCENTS), max(DISTANCES_KM), [GROUP, "scope"])
+    between = between.select(*_EVIDENCE, "scope", F.expr("first_count * second_count AS pairs"))
+    within = piles.select("price", "price", F.lit(0.0), "scope", F.expr(_PAIRS_AMONG))
+    sign = F.when(F.col("scope") == "all", 1).otherwise(-1)
+    return between.union(within).select(*_EVIDENCE, (sign * F.col("pairs")).alias("same"))
+
 
-    def matching(weight: str) -> Column:
-        return default_if_null(F.sum(F.when(matches, F.col(weight))), 0)
+def _score_rules(evidence: DataFrame) -> DataFrame:
+    def total(weight: Column | str) -> Column:
+        return default_if_null(F.sum(weight), 0)
 
-    hits, false_alarms, all_same = matching("same"), matching("different"), F.sum("all_same")
-    return (
-        evidence.select("*", F.inline(F.array(*rules)))
-        .groupBy("max_km", "price_percent")
-        .agg(
+    def score(max_km: float, percent: int) -> Column:
+        top_price = F.greatest("first_price", "second_price")
+        close_price = 100 * F.abs(price_difference()) <= percent * top_price
+        matches = (F.col("distance_km") < max_km) & close_price
+        hits = total(F.when(matches, F.col("same")))
+        false_alarms = total(F.when(matches, F.col("different")))
+        return F.struct(
+            F.lit(max_km).alias("max_km"),
+            F.lit(percent).cast("long").alias("price_percent"),
             hits.alias("true_positives"),
             false_alarms.alias("false_positives"),
-            (all_same - hits).alias("false_negatives"),
+            (total("all_same") - hits).alias("false_negatives"),
             F.try_divide(hits, hits + false_alarms).alias("precision"),
-            F.try_divide(hits, all_same).alias("recall"),
+            F.try_divide(hits, total("all_same")).alias("recall"),
         )
-    )
+
+    scores = [score(*rule) for rule in product(DISTANCES_KM, PRICE_PERCENTS)]
+    return evidence.agg(F.array(*scores).alias("scores")).select(F.inline("scores"))

@@ -1,6 +1,7 @@
 """Joins that keep a hot key from landing in one task."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +12,11 @@ _MOST_SLICES = 1_024
 _MOST_TILED_KEYS = 10_000
 
 
+def union_all(parts: Iterable[DataFrame]) -> DataFrame:
+    """All rows of all parts, matched by column name; a column that a part lacks is null there."""
+    return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), parts)
+
+
 def prefixed(rows: DataFrame, prefix: str, keep: Sequence[str] = ()) -> DataFrame:
     """``rows`` with ``prefix`` before every column name not in ``keep``."""
     return rows.toDF(*(name if name in keep else prefix + name for name in rows.columns))

@@ -1,6 +1,5 @@
 """Shortest chains between items that overlapping sets connect."""
 
-from functools import reduce
 from itertools import count
 
 from pyspark.sql import DataFrame
@@ -8,7 +7,7 @@ from pyspark.sql import functions as F
 
 from homeledger.operators import graph_tasks
 from homeledger.operators.graph import TASK_ROWS, solve_by_component
-from homeledger.operators.joins import attach
+from homeledger.operators.joins import attach, union_all
 from homeledger.operators.sets import count_over_group
 from homeledger.sources.scratch import materialize
 
@@ -51,7 +50,7 @@ def _search(members: DataFrame, pairs: DataFrame) -> DataFrame:
         found.append(met.withColumn("hops", F.lit(hops).cast("long")))
         fronts = fronts.join(met, _PAIR, "left_anti")
         if fronts.isEmpty():
-            return reduce(DataFrame.union, found)
+            return union_all(found)
 
 
 def _advance(fronts: DataFrame, links: DataFrame) -> DataFrame:

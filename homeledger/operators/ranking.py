@@ -28,6 +28,11 @@ def keep_one_per_key(rows: DataFrame, keys: Sequence[str], order: Order) -> Data
     return rows.withColumn("_rank", rank).where(F.col("_rank") == 1).drop("_rank")
 
 
+def drop_copies(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``distinct`` for rows that are copies if their keys are equal; far cheaper on wide rows."""
+    return keep_one_per_key(rows, keys, keys)
+
+
 def number_rows(rows: DataFrame, order: Order, name: str) -> DataFrame:
     """Number all rows from 1 in ``order``, which must have no ties.
 

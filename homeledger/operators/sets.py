@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from homeledger.operators.joins import TILE_ROWS, attach, prefixed, tiled_join, with_both_sides
+from homeledger.operators.joins import TILE_ROWS, attach, prefixed, tiled_join
 from homeledger.operators.ranking import keep_one_per_key
 from homeledger.sources.scratch import materialize
 
@@ -55,38 +55,13 @@ def pairs_by_set(rows: DataFrame, item: str, group: str, tile_rows: int = TILE_R
     return pairs.where(F.col(f"first_{item}") < F.col(f"second_{item}"))
 
 
-def set_profiles(members: DataFrame) -> DataFrame:
-    """Each item's number of ``sets``, and a 128-bit ``profile`` shared by items in the same sets."""
-    item, group = members.columns
-    halves = [F.bit_xor(F.xxhash64(F.lit(seed), group)).alias(f"half_{seed}") for seed in (0, 1)]
-    return members.groupBy(item).agg(F.struct(*halves).alias("profile"), F.count("*").alias("sets"))
-
-
-def count_sharing_pairs(members: DataFrame) -> DataFrame:
-    """One row with the number of item pairs that share a set, worked out without listing them.
+def pairs_in_several_sets(members: DataFrame) -> DataFrame:
+    """(lesser item, greater item, sets) for the pairs that share more than one set.
 
-    The sizes of the sets count a pair once per common set. A pair counted too often shares a set
-    that is the largest of neither item, so only those lesser sets are searched for the excess, and
-    items with one profile are searched as one.
+    Such a pair shares a set that is the largest of neither item, so the largest are not searched.
     """
     item, group = members.columns
-    pairs_among = F.expr("weight * (weight - 1) DIV 2")
-    by_set = members.groupBy(group).agg(F.count("*").alias("weight")).select(pairs_among)
-    profiles = materialize(
-        set_profiles(members)
-        .where(F.col("sets") > 1)
-        .groupBy("profile", "sets")
-        .agg(F.min(item).alias(item), F.count("*").alias("weight"))
-    )
-    lesser = members.join(profiles, item, "left_semi").join(
-        largest_set(members), [item, group], "left_anti"
-    )
-    ends = [f"first_{item}", f"second_{item}"]
-    suspects = pairs_by_set(materialize(lesser), item, group).select(ends).distinct()
-    overlaps = shared_sets(suspects, members).groupBy(ends).agg(F.count("*").alias("sets"))
-    excess = 1 - F.col("sets")
-    between = with_both_sides(overlaps, profiles.select(item, "weight"), *ends)
-    terms = by_set.union(profiles.select(excess * pairs_among)).union(
-        between.select(excess * F.col("first_weight") * F.col("second_weight"))
-    )
-    return terms.toDF("pairs").agg(F.coalesce(F.sum("pairs"), F.lit(0)).alias("pairs"))
+    lesser = materialize(members.join(largest_set(members), [item, group], "left_anti"))
+    suspects = pairs_by_set(lesser, item, group).drop(group).distinct()
+    shared = shared_sets(suspects, members).groupBy(suspects.columns).agg(F.count("*").alias("sets"))
+    return shared.where(F.col("sets") > 1)

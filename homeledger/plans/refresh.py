@@ -4,6 +4,7 @@ import logging
 import time
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from dataclasses import asdict, dataclass
 from datetime import UTC, datetime
 
@@ -15,6 +16,7 @@ from homeledger.columns import RUN_ID
 from homeledger.plans.market import Market, RefreshedMarket, Source
 from homeledger.plans.models import WAVES, Model
 from homeledger.plans.staging import STAGED_SOURCES
+from homeledger.sources.scratch import scratch_scope
 from homeledger.sources.stored import StoredTable
 
 log = logging.getLogger(__name__)
@@ -69,9 +71,10 @@ def refresh(
             return Outcome(model.name, model.layer, "skipped", None, 0.0, f"needs {missing[0]}")
         return _build(model, refreshed if model.needs else market, resume)
 
-    with ThreadPoolExecutor(max(map(len, waves))) as pool:
+    with scratch_scope(market.spark), ThreadPoolExecutor() as pool:
         for wave in waves:
-            for outcome in list(pool.map(attempt, wave)):
+            attempts = [pool.submit(copy_context().run, attempt, model) for model in wave]
+            for outcome in (running.result() for running in attempts):
                 log.info("%s", outcome)
                 outcomes[outcome.table_name] = outcome
 

@@ -8,6 +8,7 @@ from homeledger.functions.adverts import asking_price, default_if_null, positive
 from homeledger.functions.geo import valid_position
 from homeledger.functions.text import digest
 from homeledger.operators.joins import attach
+from homeledger.operators.ranking import drop_copies
 from homeledger.plans.market import Market, Source
 from homeledger.plans.snapshots import flag_dated, keep_winners, page_loads
 from homeledger.sources.schemas import ADVERTS
@@ -35,15 +36,13 @@ def validate_adverts(spark: SparkSession, source: Source) -> DataFrame:
     whole, with their rules, so that they can be repaired and loaded again.
     """
     market = Market.open(spark, source)
-    adverts = market.staged("adverts").distinct()
-    dated = flag_dated(adverts, market.staged("result_pages"), market.staged("loads"))
-    checked = dated.withColumn("broken_rules", broken_rules()).withColumn(
-        "standing", F.when(F.size("broken_rules") == 0, "clean").otherwise("quarantined")
-    )
-    # One write with a folder for each standing stores every row exactly once, even after a stop.
-    table = market.table("quality", "checked_adverts", partition_by="standing").replace(checked)
-    quarantine = table.read().where(F.col("standing") == "quarantined")
-    return quarantine.select(ROW_ID, F.explode("broken_rules").alias("rule"), CODE)
+    dated = flag_dated(*map(market.staged, ("adverts", "result_pages", "loads")))
+    checked = dated.withColumn("broken_rules", broken_rules())
+    clean = checked.where(F.size("broken_rules") == 0).drop("dated", "broken_rules")
+    broken = checked.where(F.size("broken_rules") > 0).drop("dated")
+    market.table("quality", "clean_adverts").replace(drop_copies(clean, [ROW_ID]))
+    quarantine = market.table("quality", "quarantined_adverts").replace(drop_copies(broken, [ROW_ID]))
+    return quarantine.read().select(ROW_ID, F.explode("broken_rules").alias("rule"), CODE)
 
 
 def advert_lineage_audit(spark: SparkSession, source: Source) -> DataFrame:

@@ -5,6 +5,8 @@ from pyspark.sql import SparkSession
 _JOB_DEFAULTS = {
     # Split an oversized join partition even when the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Code generated for 70-column rows can pass the size that the JVM is willing to compile.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 

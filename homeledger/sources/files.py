@@ -5,26 +5,27 @@ from uuid import uuid4
 from pyspark.sql import SparkSession
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str):
+    """Hadoop's file system and path objects for ``path``."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def is_file(spark: SparkSession, path: str) -> bool:
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     return system.isFile(location)
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """Sorted names of a folder's entries; none if there is no such folder."""
-    system, location = _locate(spark, folder)
+    system, location = locate(spark, folder)
     if not system.exists(location):
         return []
     return sorted(entry.getPath().getName() for entry in system.listStatus(location))
 
 
 def read_text(spark: SparkSession, path: str) -> str:
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     stream = system.open(location)
     try:
         return bytes(stream.readAllBytes()).decode()
@@ -34,7 +35,7 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 def publish_text(spark: SparkSession, path: str, text: str) -> None:
     """Create ``path`` so that readers find all of ``text`` or no file. Never replaces a file."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     draft = location.suffix(f".{uuid4().hex}.draft")
     stream = system.create(draft, False)
     try:

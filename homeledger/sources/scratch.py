@@ -1,11 +1,18 @@
 """Working space in the cluster's shared folder, where results outlive any one executor."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from homeledger.sources import files
+
+_scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named in ``spark.checkpoint.dir``. Only a local session may leave it unset."""
@@ -13,7 +20,7 @@ def shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach")
     return _local_folder()
 
@@ -34,7 +41,25 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts lineage in a way that survives lost executors. Unlike a checkpoint, the copy is
     columnar and has a known size, so later steps prune it and pick their joins on real numbers.
     """
-    spark = rows.sparkSession
-    path = fresh_folder(spark, "step")
+    spark, scope = rows.sparkSession, _scope_folder.get()
+    path = f"{scope}/{uuid4().hex}" if scope else fresh_folder(spark, "step")
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Keep all that is materialized inside the block in a new folder, and remove that at its end.
+
+    Store the results before the block ends. Outside any scope, copies stay in the shared folder,
+    because the DataFrame that a job returns may still read them.
+    """
+    own_folder = fresh_folder(spark, "scope")
+    system, location = files.locate(spark, own_folder)
+    system.mkdirs(location)
+    token = _scope_folder.set(own_folder)
+    try:
+        yield
+    finally:
+        _scope_folder.reset(token)
+        system.delete(location, True)

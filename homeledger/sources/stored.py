@@ -11,8 +11,10 @@ Nothing is deleted here; ``superseded_folders`` lists what a retention job may d
 """
 
 import json
+from bisect import bisect_left
 from collections.abc import Iterator, Sequence
 from dataclasses import asdict, dataclass
+from itertools import count
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +22,9 @@ from pyspark.sql.types import StructType
 
 from homeledger.sources import files
 
+# After this many appends, their small files are folded into one write.
+_MOST_APPENDS = 64
+
 
 @dataclass(frozen=True)
 class Version:
@@ -60,10 +65,14 @@ class StoredTable:
 
     def versions(self) -> Iterator[Version]:
         """All published versions, newest first."""
-        folder = f"{self.path}/_versions"
-        for name in reversed(files.list_names(self.spark, folder)):
-            if name.endswith(".json"):
-                yield Version(**json.loads(files.read_text(self.spark, f"{folder}/{name}")))
+
+        def unpublished(number: int) -> bool:
+            return not files.is_file(self.spark, self._version_file(number))
+
+        # The numbers have no gaps, so a search finds the newest without listing a long history.
+        beyond = next(2**power for power in count() if unpublished(2**power))
+        for number in range(bisect_left(range(1, beyond), True, key=unpublished), 0, -1):
+            yield Version(**json.loads(files.read_text(self.spark, self._version_file(number))))
 
     def exists(self) -> bool:
         return self.version().number > 0
@@ -89,6 +98,8 @@ class StoredTable:
         version = self.version()
         if label is not None and version.label == label:
             return self
+        if len({folder.partition("/")[0] for folder in version.folders}) >= _MOST_APPENDS:
+            return self.replace(self.read().unionByName(rows), label)
         return self._publish(version, rows, [*version.folders, *self._write(rows)], label)
 
     def replace_partitions(self, rows: DataFrame, label: str | None = None) -> "StoredTable":
@@ -103,9 +114,16 @@ class StoredTable:
 
     def superseded_folders(self) -> list[str]:
         """Folders that the current version does not use, including those of unfinished writes."""
-        used = {folder.partition("/")[0] for folder in self.version().folders}
-        names = files.list_names(self.spark, self.path)
-        return [f"{self.path}/{n}" for n in names if n.startswith("write=") and n not in used]
+        folders = [n for n in files.list_names(self.spark, self.path) if n.startswith("write=")]
+        folders = [part for folder in folders for part in self._partitions(folder) or [folder]]
+        return [f"{self.path}/{name}" for name in sorted({*folders} - {*self.version().folders})]
+
+    def _version_file(self, number: int) -> str:
+        return f"{self.path}/_versions/{number:08d}.json"
+
+    def _partitions(self, folder: str) -> list[str]:
+        names = files.list_names(self.spark, f"{self.path}/{folder}")
+        return [f"{folder}/{name}" for name in names if "=" in name]
 
     def _write(self, rows: DataFrame) -> list[str]:
         folder = f"write=w{uuid4().hex}"
@@ -116,12 +134,12 @@ class StoredTable:
         # Rebalancing gives full-sized files and still splits a large partition over many tasks.
         balanced = rows.hint("rebalance", self.partition_by)
         balanced.write.save(path, self.file_format, partitionBy=self.partition_by, **self.options)
-        return [f"{folder}/{name}" for name in files.list_names(self.spark, path) if "=" in name]
+        return self._partitions(folder)
 
     def _publish(
         self, previous: Version, rows: DataFrame, folders: list[str], label: str | None
     ) -> "StoredTable":
         version = Version(previous.number + 1, rows.schema.jsonValue(), folders, label)
-        path = f"{self.path}/_versions/{version.number:08d}.json"
+        path = self._version_file(version.number)
         files.publish_text(self.spark, path, json.dumps(asdict(version)))
         return self

@@ -2,5 +2,5 @@
 
 Each job works off whatever has landed and returns its stored result. Run again with the same
 output, it continues where it stopped; given ``every``, such as "5 minutes", it keeps running.
-There are no watermarks, because a load may be recorded days late and must still count.
+There are no watermarks, because rows of any date may land at any time and must still count.
 """

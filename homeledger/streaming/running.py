@@ -7,6 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from homeledger.plans.market import Market
 from homeledger.session import apply_defaults
+from homeledger.sources.scratch import scratch_scope
 
 # State grows with the data, so it is kept on disk rather than on the executors' heaps.
 _STATE_DEFAULTS = {
@@ -35,6 +36,7 @@ def run_batches(
     """Pass each batch's new or changed rows to ``handle``, which may see a batch again after a stop."""
 
     def handle_batch(batch: DataFrame, _batch_id: int) -> None:
-        handle(batch)
+        with scratch_scope(market.spark):
+            handle(batch)
 
     run_stream(stream.writeStream.outputMode("update").foreachBatch(handle_batch), market, name, every)

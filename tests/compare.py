@@ -1,6 +1,8 @@
-"""Comparing a job's rows with those of its SQL definition."""
+"""Building small DataFrames, and comparing results with each other or with SQL definitions."""
 
 import math
+from contextlib import redirect_stdout
+from io import StringIO
 
 import duckdb
 import pyarrow as pa
@@ -22,6 +24,19 @@ def defined_rows(folder, name):
     return run_sql(folder, f"-- uses: {name}\nSELECT * FROM {name}\n")
 
 
+def table(spark, rows, schema):
+    """A DataFrame of tuples. It is built through Arrow, so it needs no Python workers."""
+    names = [field.split()[0] for field in schema.split(",")]
+    columns = {name: [row[place] for row in rows] for place, name in enumerate(names)}
+    return spark.createDataFrame(pa.table(columns), schema)
+
+
+def plan_of(frame):
+    with redirect_stdout(StringIO()) as text:
+        frame.explain()
+    return text.getvalue()
+
+
 def tuples(frame, *columns):
     """A DataFrame's rows as tuples in a fixed order, nulls first."""
     return sorted(map(tuple, (frame.select(*columns) if columns else frame).collect()), key=_order)

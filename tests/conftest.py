@@ -3,6 +3,7 @@ import os
 import pytest
 
 from homeledger.session import local_session
+from tests.markets import awkward_market
 
 
 @pytest.fixture(scope="session")
@@ -23,3 +24,27 @@ def spark(tmp_path_factory):
 def data_dir():
     """The folder that holds the sample tables at each scale."""
     return os.environ["TEST_DATA_DIR"]
+
+
+@pytest.fixture(scope="session")
+def awkward(tmp_path_factory):
+    """A folder of small, dense and dirty source tables."""
+    return awkward_market(seed=1).write(tmp_path_factory.mktemp("awkward"))
+
+
+@pytest.fixture
+def configure(spark):
+    """Change session settings for the length of one test."""
+    before = {}
+
+    def change(settings):
+        for key, value in settings.items():
+            before.setdefault(key, spark.conf.get(key, None))
+            spark.conf.set(key, value)
+
+    yield change
+    for key, value in before.items():
+        if value is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, value)

@@ -86,6 +86,41 @@ def write_rows(table, rows, path):
     pq.write_table(pa.Table.from_pylist(rows, schema), path)
 
 
+def four_day_market():
+    """Twenty-two adverts, each there to show one rule of the warehouse."""
+    landing = Landing()
+    for code, days, price, latitude, agency in [
+        (101, [1, 2, 3, 4], 100_000, 37.0, "a"),
+        (102, [2, 3], 110_000, 37.1, "a"),  # comes and goes
+        (103, [1, 4], 120_000, 37.2, "a"),  # pauses
+        (201, [1, 2, 3, 4], 200_000, 38.100, "a"),
+        (202, [2, 3, 4], 200_000, 38.104, "b"),  # a second advert for 201's home
+        (203, [4], 200_000, 38.108, "c"),  # matches both 201 and 202
+        (301, [1, 2, 3, 4], 300_000, 38.3, "a"),
+        (302, [1, 2], 300_000, 38.3, "b"),  # its group's greatest code, and gone
+        (401, [2], 400_000, 38.4, "a"),  # gone after its group's first day
+        (402, [2, 3], 400_000, 38.4, "b"),
+        (501, [1, 2], 500_000, 38.5, "a"),
+        (502, [1, 2, 3], 500_000, 38.5, "b"),
+        (99, [3, 4], 150_000, 38.6, "a"),  # greater than 100 as text
+        (100, [4], 150_000, 38.6, "b"),
+        (601, [4], 600_000, 39.0, "a"),
+        (602, [4], 600_000, 39.0089, None),  # 0.9896 km from 601
+        (603, [4], 600_000, 38.991, "b"),  # 1.0008 km from 601
+        (701, [4], 700_000, 39.2, None),  # two private sellers never pair
+        (702, [4], 700_000, 39.2, None),
+        (801, [4], 800_000, 39.4, "a"),  # judged different from 802
+        (802, [4], 800_000, 39.4, "b"),
+    ]:
+        landing.advert(code, days, agency=agency, price=price, latitude=latitude, longitude=-9.0)
+    landing.advert(101, [2], hour=18, price=99_000)
+    stray_page = landing.add("result_pages", _dlt_load_id="never recorded")
+    landing.advert(104, [1], _dlt_parent_id=stray_page["_dlt_id"])
+    landing.group(1, 201, 202).group(2, 301, 302).group(3, 401, 402)
+    landing.group(4, 501, 502, feed="additional_duplicates")
+    return landing.group(5, 99, 100, feed="additional_duplicates").different(802, 801)
+
+
 # Ordinary land, the 180th meridian, both poles, and the crossing of equator and prime meridian.
 _TOWNS = [(38.7, -9.1), (-16.8, 179.998), (89.996, 20.0), (-89.999, -100.0), (0.0, 0.0)]
 _PRICES = [100_000.0] * 4 + [95_000.0, 98_000.0, 94_999.0, 250_000.0, 750.0, 1.0, 0.0, -5.0, None]
