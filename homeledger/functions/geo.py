@@ -31,9 +31,9 @@ def pair_distance_km() -> Column:
     return haversine_km("first_latitude", "first_longitude", "second_latitude", "second_longitude")
 
 
-def cartesian_km() -> dict[str, Column]:
+def cartesian_km(prefix: str = "") -> dict[str, Column]:
     """The position as x, y and z from the centre of the globe."""
-    lat, lon = F.radians("latitude"), F.radians("longitude")
+    lat, lon = F.radians(f"{prefix}latitude"), F.radians(f"{prefix}longitude")
     return {
         "x": EARTH_RADIUS_KM * F.cos(lat) * F.cos(lon),
         "y": EARTH_RADIUS_KM * F.cos(lat) * F.sin(lon),

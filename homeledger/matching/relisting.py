@@ -10,7 +10,7 @@ from homeledger.operators.graph import chain_roots
 from homeledger.operators.joins import attach, prefixed
 from homeledger.operators.ranking import keep_one_per_key
 from homeledger.operators.series import both_ends
-from homeledger.operators.spatial import nearby_join
+from homeledger.operators.spatial import gather_nearby
 from homeledger.plans.market import Market, Source
 from homeledger.plans.review_queue import MATCH_KM
 from homeledger.sources.scratch import materialize
@@ -60,20 +60,23 @@ def _predecessors(ends: DataFrame) -> DataFrame:
 
     # Periods as long as the greatest gap keep adverts of distant dates from being compared.
     period = F.floor(F.unix_date(DATE) / MAX_GAP_DAYS)
-    pairs = nearby_join(
+    advert = F.struct(CODE, "price")
+    withdrawn = old.groupBy(*search, period.alias("period")).agg(F.min(advert).alias("value"))
+    pairs = gather_nearby(
         new.select(search).distinct().withColumn("period", F.explode(F.array(period - 1, period))),
-        materialize(keep_one_per_key(old, search, [CODE]).withColumn("period", period)),
+        materialize(withdrawn.dropna(subset=_SAME)),
         MATCH_KM,
+        F.min,
         equal_on=[*_SAME, "period"],
         condition=gap.between(1, MAX_GAP_DAYS),
     )
     asked = [name if name in _SAME else f"first_{name}" for name in search]
-    latest = keep_one_per_key(pairs, asked, [F.desc(f"second_{DATE}"), f"second_{CODE}"])
+    latest = keep_one_per_key(pairs, asked, [F.desc(f"second_{DATE}"), "second_value"])
     return attach(prefixed(new, "first_", _SAME), latest, asked, "inner").select(
         F.col(f"first_{CODE}").alias(CODE),
-        F.col(f"second_{CODE}").alias("previous_code"),
+        F.col("second_value")[CODE].alias("previous_code"),
         F.col(f"first_{DATE}").alias("first_date"),
         gap.alias("gap_days"),
-        F.col("second_price").alias("old_price"),
+        F.col("second_value.price").alias("old_price"),
         F.col("first_price").alias("new_price"),
     )

@@ -1,8 +1,8 @@
 """Density-based clustering (DBSCAN) of points on the globe.
 
-Space is cut into cubes so small that all points of a cube are neighbours. Clusters are then found
-among cubes instead of points, and a block of points wholly within reach is counted in one step.
-Only blocks on the rim of a point's circle are opened.
+Points on one spot are handled as one, and space is cut into cubes so small that all spots of a
+cube are neighbours. Clusters are then found among cubes, whose graph is sparse however dense the
+points are.
 """
 
 import math
@@ -11,91 +11,57 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from homeledger.columns import POSITION
-from homeledger.functions.geo import (
-    ROUNDING_MARGIN,
-    Grid,
-    cartesian_km,
-    chord_km,
-    haversine_km,
-    valid_position,
-)
+from homeledger.functions.geo import ROUNDING_MARGIN, cartesian_km, chord_km, valid_position
 from homeledger.operators.graph import connected_components
-from homeledger.operators.joins import attach, tiled_join
-from homeledger.operators.sets import count_over_group
+from homeledger.operators.joins import attach
+from homeledger.operators.spatial import CROWD_ROWS, gather_nearby
 from homeledger.sources.scratch import materialize
 
-_AXES = ("x", "y", "z")
-_BLOCK = ["cell", "cube", "block"]
-_SITES_PER_PLAIN_CUBE = 16
 
-
-def dense_clusters(points: DataFrame, point_id: str, max_km: float, min_points: int) -> DataFrame:
+def dense_clusters(
+    points: DataFrame, point_id: str, max_km: float, min_points: int, crowd_rows: int = CROWD_ROWS
+) -> DataFrame:
     """Each point with its number of ``neighbours`` (itself included), ``role`` and ``cluster``.
 
     A cluster is named by its least core id; a border point takes the least name in reach, and noise
     has none. Points without a valid position are left out. ``points`` is read twice.
     """
     points = points.where(valid_position())
-    sites = materialize(_sites(points, point_id, max_km))
-    counts = _in_reach(sites, sites, max_km).groupBy(*POSITION).agg(F.sum("weight").alias("neighbours"))
-    sites = materialize(sites.join(counts, list(POSITION)))
-    cores = sites.where(F.col("neighbours") >= min_points)
-    touched = materialize(_in_reach(sites, cores, max_km).drop("weight").distinct())
+    spots = materialize(_counted_spots(points, point_id, max_km, crowd_rows))
+    is_core = F.col("neighbours") >= min_points
+    edge = chord_km(max_km) / math.sqrt(3) / ROUNDING_MARGIN
+    cube = F.concat_ws(" ", *(F.floor(coordinate / edge) for coordinate in cartesian_km().values()))
 
-    own_cubes = cores.select(*POSITION, F.col("cube").alias("own_cube"))
-    linked = connected_components(touched.join(own_cubes, list(POSITION)).select("own_cube", "cube"))
-    cubes = (
-        cores.groupBy("cube")
-        .agg(F.min("least_id").alias("least_id"))
-        .join(linked.toDF("cube", "component"), "cube", "left")
-        .withColumn("component", F.coalesce("component", "cube"))
-    )
-    cubes = materialize(cubes)
-    names = cubes.groupBy("component").agg(F.min("least_id").alias("cluster"))
-    clusters = (
-        touched.join(attach(cubes, names, ["component"]), "cube")
-        .groupBy(*POSITION)
-        .agg(F.min("cluster").alias("cluster"))
+    askers = spots.select(*POSITION, F.when(is_core, cube).alias("cube"))
+    cores = spots.where(is_core).select(*POSITION, cube.alias("cube"), F.col(point_id).alias("value"))
+    touches = gather_nearby(askers, cores, max_km, F.min, crowd_rows=crowd_rows)
+    touches = touches.toDF(*POSITION, "own_cube", "cube", "core_id")
+    touches = materialize(
+        touches.groupBy(*POSITION, "own_cube", "cube").agg(F.min("core_id").alias("core_id"))
     )
-    role = (
-        F.when(F.col("neighbours") >= min_points, "core")
-        .when(F.col("cluster").isNotNull(), "border")
-        .otherwise("noise")
+    role = F.when(is_core, "core").when(F.col("cluster").isNotNull(), "border").otherwise("noise")
+    labelled = spots.drop(point_id).join(_clusters_in_reach(touches), list(POSITION), "left")
+    return attach(points, labelled, POSITION).select(
+        point_id, "neighbours", role.alias("role"), "cluster"
     )
-    labelled = attach(points, sites.join(clusters, list(POSITION), "left"), POSITION)
-    return labelled.select(point_id, "neighbours", role.alias("role"), "cluster")
 
 
-def _sites(points: DataFrame, point_id: str, max_km: float) -> DataFrame:
-    """Distinct positions with their weight, cube and block. Fuller cubes have finer blocks."""
-    edge = chord_km(max_km) / math.sqrt(3) / ROUNDING_MARGIN
-    sites = (
-        points.groupBy(*POSITION)
-        .agg(F.count("*").alias("weight"), F.min(point_id).alias("least_id"))
-        .withColumns({**cartesian_km(), "cell": Grid(max_km).cell()})
-        .withColumn("cube", F.concat_ws(" ", *(F.floor(F.col(axis) / edge) for axis in _AXES)))
+def _counted_spots(points: DataFrame, point_id: str, max_km: float, crowd_rows: int) -> DataFrame:
+    """Each distinct position with its least id and the number of points in reach."""
+    spots = points.groupBy(*POSITION).agg(F.min(point_id).alias("id"), F.count("*").alias("value"))
+    spots = materialize(spots)
+    return (
+        gather_nearby(spots.drop("value"), spots.drop("id"), max_km, F.sum, crowd_rows=crowd_rows)
+        .toDF(*POSITION, point_id, "points")
+        .groupBy(*POSITION, point_id)
+        .agg(F.sum("points").alias("neighbours"))
     )
-    cuts = F.ceil(F.cbrt(F.col("cube_sites") / _SITES_PER_PLAIN_CUBE))
-    block = F.xxhash64(*(F.floor(F.col(axis) / edge * cuts) for axis in _AXES))
-    return count_over_group(sites, "cube", "cube_sites").withColumn("block", block)
-
-
-def _in_reach(sites: DataFrame, targets: DataFrame, max_km: float) -> DataFrame:
-    """Rows of (site position, target cube, weight) that add up to the targets under ``max_km``."""
-    bounds = [F.min(axis).alias(f"{axis}_min") for axis in _AXES]
-    bounds += [F.max(axis).alias(f"{axis}_max") for axis in _AXES]
-    blocks = targets.groupBy(*_BLOCK).agg(F.sum("weight").alias("weight"), *bounds)
-    probes = sites.select(*POSITION, *_AXES, F.explode(Grid(max_km).cells_in_reach()).alias("cell"))
 
-    gaps = [(F.col(f"{a}_min") - F.col(a), F.col(a) - F.col(f"{a}_max")) for a in _AXES]
-    nearest = F.sqrt(sum(F.greatest(*gap, F.lit(0.0)) ** 2 for gap in gaps))
-    farthest = F.sqrt(sum(F.least(*gap) ** 2 for gap in gaps))
-    reach = chord_km(max_km)
-    near = tiled_join(probes, blocks, ["cell"]).where(nearest < reach * ROUNDING_MARGIN)
-    inside = farthest * ROUNDING_MARGIN < reach
 
-    others = targets.select(*_BLOCK, "weight", *(F.col(c).alias(f"other_{c}") for c in POSITION))
-    rim = tiled_join(near.where(~inside).select(*POSITION, *_BLOCK), others, _BLOCK)
-    close = haversine_km(*POSITION, "other_latitude", "other_longitude") < max_km
-    result = [*POSITION, "cube", "weight"]
-    return near.where(inside).select(result).union(rim.where(close).select(result))
+def _clusters_in_reach(touches: DataFrame) -> DataFrame:
+    """Per position, the least cluster name among the core cubes that it touches."""
+    linked = connected_components(touches.select("own_cube", "cube").dropna())
+    placed = touches.join(linked.toDF("cube", "component"), "cube", "left")
+    placed = placed.withColumn("component", F.coalesce("component", "cube"))
+    names = placed.groupBy("component").agg(F.min("core_id").alias("cluster"))
+    return attach(placed, names, ["component"]).groupBy(*POSITION).agg(F.min("cluster").alias("cluster"))

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from homeledger.operators import graph_tasks
-from homeledger.operators.joins import attach
+from homeledger.operators.joins import attach, keys_over
 from homeledger.operators.ranking import keep_one_per_key
 from homeledger.sources.scratch import materialize
 
@@ -81,17 +81,17 @@ def solve_by_component(
     task_rows: int = TASK_ROWS,
 ) -> DataFrame:
     """Solve each small component inside one task, and those over ``task_rows`` rows with joins."""
-    sizes = members.select("component").union(pairs.select("component")).groupBy("component").count()
-    large = materialize(sizes.where(F.col("count") > task_rows))
+    rows = members.select("component").union(pairs.select("component"))
+    large = materialize(keys_over(rows, ["component"], task_rows))
 
-    def share(rows: DataFrame, how: str) -> DataFrame:
-        return rows.join(large, "component", how)
+    def share(how: str) -> list[DataFrame]:
+        return [side.join(large, "component", how) for side in (members, pairs)]
 
-    small_members, small_pairs = (share(r, "left_anti").groupBy("component") for r in (members, pairs))
+    small_members, small_pairs = (side.groupBy("component") for side in share("left_anti"))
     solved = small_members.cogroup(small_pairs).applyInArrow(in_task, schema)
     if large.isEmpty():
         return solved
-    return solved.unionByName(across_tasks(share(members, "left_semi"), share(pairs, "left_semi")))
+    return solved.unionByName(across_tasks(*share("left_semi")))
 
 
 def _simple_graph(edges: DataFrame) -> DataFrame:

@@ -60,6 +60,11 @@ def exclude_not_in(rows: DataFrame, column: str, keys: DataFrame) -> DataFrame:
     return attach(rows.where(decidable | (listed["rows"] == 0)), keys, [column], "left_anti")
 
 
+def keys_over(rows: DataFrame, keys: Sequence[str], limit: int) -> DataFrame:
+    """The keys that have more than ``limit`` rows."""
+    return rows.groupBy(*keys).agg(F.count("*").alias("_rows")).where(F.col("_rows") > limit).drop("_rows")
+
+
 def tiled_join(
     left: DataFrame, right: DataFrame, on: Sequence[str], tile_rows: int = TILE_ROWS
 ) -> DataFrame:

@@ -1,8 +1,8 @@
 """Exact quantiles of groups of any size.
 
-Spark's ``percentile`` holds a whole group's values in one task's memory. Here the values are
-counted into narrow bands, the band totals tell which band holds each wanted rank, and only those
-bands are put in order.
+Spark's ``percentile`` holds a whole group's values in one task's memory, so it is used only for
+groups that were counted and found small. The values of a large group are counted into narrow bands,
+the band totals tell which band holds each wanted rank, and only those bands are put in order.
 """
 
 from collections.abc import Mapping, Sequence
@@ -10,7 +10,10 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from homeledger.operators.joins import attach
+from homeledger.operators.joins import attach, keys_over
+from homeledger.sources.scratch import materialize
+
+SMALL_GROUP_ROWS = 100_000
 
 # Each band spans about 0.4% of its values' magnitude, so all doubles fit in 400,000 bands.
 _BANDS_PER_E_FOLD = 256
@@ -19,65 +22,68 @@ _BANDS_PER_E_FOLD = 256
 def quantiles(
     rows: DataFrame,
     keys: Sequence[str],
-    value: Column,
-    fractions: Mapping[str, float],
-    count: str | None = None,
+    wanted: Mapping[str, tuple[Column, float]],
+    small_rows: int = SMALL_GROUP_ROWS,
 ) -> DataFrame:
-    """One row per key that has a non-null ``value``, with one column per named fraction.
+    """Per key, one named column for each (value, fraction). ``rows`` is read more than once.
 
-    A quantile that falls between two values is interpolated linearly. If ``count`` is given,
-    a column of that name holds the key's number of values.
+    Nulls are skipped, and a key without any value has no row. A quantile that falls between two
+    values is interpolated linearly.
     """
+    values = [value.cast("double").alias(name) for name, (value, _) in wanted.items()]
+    fractions = {name: fraction for name, (_, fraction) in wanted.items()}
+    rows = rows.select(*keys, *values).dropna("all", subset=list(wanted))
+
+    def in_memory(small: DataFrame) -> DataFrame:
+        return small.groupBy(*keys).agg(*(F.percentile(n, f).alias(n) for n, f in fractions.items()))
+
+    large = keys_over(rows, keys, small_rows)
+    if large.isEmpty():
+        return in_memory(rows)
+    large = materialize(large)
+    banded = _by_bands(attach(rows, large, keys, "left_semi"), keys, fractions)
+    return in_memory(attach(rows, large, keys, "left_anti")).unionByName(banded)
+
+
+def medians(rows: DataFrame, keys: Sequence[str], **values: Column) -> DataFrame:
+    """The ``quantiles`` at one half, under the names given."""
+    return quantiles(rows, keys, {name: (value, 0.5) for name, value in values.items()})
+
+
+def _by_bands(rows: DataFrame, keys: Sequence[str], fractions: Mapping[str, float]) -> DataFrame:
+    series = [*keys, "_name"]
     band = F.floor(F.signum("_value") * F.log1p(F.abs("_value")) * _BANDS_PER_E_FOLD)
     values = (
-        rows.select(*keys, value.cast("double").alias("_value"))
-        .where(F.col("_value").isNotNull())
-        .groupBy(*keys, "_value")
+        rows.unpivot(list(keys), list(fractions), "_name", "_value")
+        .dropna(subset="_value")
+        .groupBy(*series, "_value")
         .agg(F.count("*").alias("_rows"))
         .withColumn("_band", band)
     )
-    ranks = {name: (F.col("_total") - 1) * fraction for name, fraction in fractions.items()}
-
-    def holds(rank: Column) -> Column:
-        return (F.col("_before") <= rank) & (rank < F.col("_before") + F.col("_rows"))
+    fraction = F.coalesce(*(F.when(F.col("_name") == name, f) for name, f in fractions.items()))
+    total = F.sum("_rows").over(Window.partitionBy(*series))
 
     def rows_before(partition: Sequence[str], order: str) -> Column:
         return F.sum("_rows").over(Window.partitionBy(*partition).orderBy(order)) - F.col("_rows")
 
-    wanted = [holds(bound(rank)) for rank in ranks.values() for bound in (F.floor, F.ceil)]
+    def holds(rank: Column) -> Column:
+        return (F.col("_before") <= rank) & (rank < F.col("_before") + F.col("_rows"))
+
+    holds_low, holds_high = holds(F.floor("_rank")), holds(F.ceil("_rank"))
     bands = (
-        values.groupBy(*keys, "_band")
+        values.groupBy(*series, "_band")
         .agg(F.sum("_rows").alias("_rows"))
-        .withColumn("_before", rows_before(keys, "_band"))
-        .withColumn("_total", F.sum("_rows").over(Window.partitionBy(*keys)))
-        .where(F.greatest(*wanted))
+        .withColumns({"_before": rows_before(series, "_band"), "_rank": (total - 1) * fraction})
+        .where(holds_low | holds_high)
         .drop("_rows")
     )
-    ordered = attach(values, bands, [*keys, "_band"], "inner").withColumn(
-        "_before", F.col("_before") + rows_before([*keys, "_band"], "_value")
-    )
-
-    def interpolate(rank: Column) -> Column:
-        low = F.max(F.when(holds(F.floor(rank)), F.col("_value")))
-        high = F.max(F.when(holds(F.ceil(rank)), F.col("_value")))
-        weight = F.max(rank - F.floor(rank))
-        return F.when(low == high, low).otherwise(low * (1 - weight) + high * weight)
-
-    results = [interpolate(rank).alias(name) for name, rank in ranks.items()]
-    if count:
-        results.append(F.max("_total").alias(count))
-    return ordered.groupBy(*keys).agg(*results)
-
-
-def medians(rows: DataFrame, keys: Sequence[str], **values: Column) -> DataFrame:
-    """The exact median of each named value per key, in one pass. Nulls are skipped."""
-    stacked = rows.select(*keys, F.posexplode(F.array(*values.values())).alias("_measure", "_item"))
-    middle = quantiles(stacked, [*keys, "_measure"], F.col("_item"), {"_median": 0.5})
-    if len(values) == 1:
-        return middle.drop("_measure").toDF(*keys, *values)
-    return middle.groupBy(*keys).agg(
-        *(
-            F.max(F.when(F.col("_measure") == index, F.col("_median"))).alias(name)
-            for index, name in enumerate(values)
-        )
+    low, high = (F.max(F.when(held, F.col("_value"))) for held in (holds_low, holds_high))
+    weight = F.max(F.col("_rank") % 1)
+    between = F.when(low == high, low).otherwise(low * (1 - weight) + high * weight)
+    return (
+        attach(values, bands, [*series, "_band"], "inner")
+        .withColumn("_before", F.col("_before") + rows_before([*series, "_band"], "_value"))
+        .groupBy(*keys)
+        .pivot("_name", list(fractions))
+        .agg(between)
     )

@@ -1,20 +1,35 @@
-"""Distance joins between rows that have a ``latitude`` and a ``longitude``."""
+"""Distance joins between rows that have a ``latitude`` and a ``longitude``.
 
-from collections.abc import Sequence
+Only rows in adjoining grid cells are compared. Each operator first checks whether any cell is
+crowded, and if so takes a longer way that does not compare all rows of the crowd with each other.
+Rows without a valid position are near nothing. Inputs are read more than once, so pass stored ones.
+"""
+
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from homeledger.columns import POSITION
-from homeledger.functions.geo import Grid, pair_distance_km, valid_position
-from homeledger.operators.joins import TILE_ROWS, attach, prefixed, tiled_join
+from homeledger.functions.geo import (
+    ROUNDING_MARGIN,
+    Grid,
+    cartesian_km,
+    chord_km,
+    pair_distance_km,
+    valid_position,
+)
+from homeledger.operators.joins import TILE_ROWS, attach, keys_over, prefixed, tiled_join
 from homeledger.operators.ranking import top_per_key
+from homeledger.operators.sets import count_over_group
 from homeledger.sources.scratch import materialize
 
-# A nearest-neighbour search narrows its radius in cells with more distinct positions than this.
-CROWDED_SITES = 500
+# Where only a summary per row is wanted, a cell counts as crowded above this many rows.
+CROWD_ROWS = 500
+
 _NARROWING = 8
 _NARROWEST_KM = 0.0001
+_AXES = ("x", "y", "z")
 
 
 def nearby_join(
@@ -23,30 +38,24 @@ def nearby_join(
     max_km: float,
     equal_on: Sequence[str] = (),
     differ_on: Sequence[str] = (),
-    condition: Column | None = None,
+    condition: Column | str = "true",
     tile_rows: int = TILE_ROWS,
 ) -> DataFrame:
     """All pairs of a ``first`` and a ``second`` row strictly under ``max_km`` apart.
 
     The rows must agree in ``equal_on``, share no non-null value in ``differ_on`` and meet
     ``condition``. Columns other than ``equal_on`` come back prefixed ``first_`` and ``second_``,
-    with ``distance_km``. Rows without a valid position pair with nothing.
+    with ``distance_km``.
 
-    Only rows in adjoining grid cells are compared. If a cell is crowded, rows first meet the
-    cell's distinct ``differ_on`` values and then only the rows behind the acceptable ones, so a
-    crowd that may not pair with itself is never compared with itself; the rest is tiled.
-    ``second`` is read more than once, so pass a stored table.
+    With crowds, a row first meets each cell's distinct ``differ_on`` values, and then only the rows
+    behind the acceptable ones, in tiles.
     """
-    grid = Grid(max_km)
-    key = [*equal_on, "_cell"]
-    probes = first.where(valid_position()).withColumn("_cell", F.explode(grid.cells_in_reach()))
-    targets = second.where(valid_position()).withColumn("_cell", grid.cell())
-    probes, targets = prefixed(probes, "first_", key), prefixed(targets, "second_", key)
+    probes, targets, key = _on_grid(first, second, max_km, equal_on)
     unlike = F.lit(True)
     for name in differ_on:
         unlike &= F.expr(f"(first_{name} = second_{name}) IS NOT TRUE")
 
-    if _crowded(targets, key, tile_rows).isEmpty():
+    if keys_over(targets, key, tile_rows).isEmpty():
         pairs = probes.join(targets, key).where(unlike)
     else:
         if differ_on:
@@ -56,11 +65,45 @@ def nearby_join(
             probes = tiled_join(probes, kinds, key, tile_rows).where(unlike).drop(*values)
             key = [*key, "_kind"]
         pairs = tiled_join(probes, targets, key, tile_rows)
+    return _closer_than(pairs.where(condition), max_km).drop("_cell", "_kind")
 
-    if condition is not None:
-        pairs = pairs.where(condition)
-    measured = pairs.drop("_cell", "_kind").withColumn("distance_km", pair_distance_km())
-    return measured.where(F.col("distance_km") < max_km)
+
+def gather_nearby(
+    first: DataFrame,
+    second: DataFrame,
+    max_km: float,
+    combine: Callable[[str], Column],
+    equal_on: Sequence[str] = (),
+    condition: Column | str = "true",
+    crowd_rows: int = CROWD_ROWS,
+) -> DataFrame:
+    """Like ``nearby_join``, for a caller that goes on to aggregate ``second_value`` with ``combine``.
+
+    The second position is not returned, and one row may stand for many ``second`` rows that agree
+    in their other columns. With crowds, those are cut into blocks. A block wholly within reach
+    comes back as one combined row, and only blocks on the rim of the circle are opened.
+    """
+    probes, targets, key = _on_grid(first, second, max_km, equal_on)
+    labels = [f"second_{c}" for c in second.columns if c not in (*equal_on, *POSITION, "value")]
+    result = [*probes.drop("_cell").columns, *labels, "second_value"]
+    if keys_over(targets, key, crowd_rows).isEmpty():
+        return _closer_than(probes.join(targets, key).where(condition), max_km).select(result)
+
+    targets = materialize(_in_blocks(targets, [*key, *labels], max_km))
+    box = [bound(axis).alias(f"{axis}_{bound.__name__}") for axis in _AXES for bound in (F.min, F.max)]
+    blocks = targets.groupBy(*key, *labels, "_block").agg(
+        combine("second_value").alias("second_value"), *box
+    )
+    gaps = [(F.col(f"{a}_min") - F.col(a), F.col(a) - F.col(f"{a}_max")) for a in _AXES]
+    nearest = F.sqrt(sum(F.greatest(*gap, F.lit(0.0)) ** 2 for gap in gaps))
+    farthest = F.sqrt(sum(F.least(*gap) ** 2 for gap in gaps))
+    inside = farthest * ROUNDING_MARGIN < chord_km(max_km)
+
+    touched = tiled_join(probes.withColumns(cartesian_km("first_")), blocks, key).where(condition)
+    touched = touched.where(nearest < chord_km(max_km) * ROUNDING_MARGIN)
+    rim = touched.where(~inside).select(*probes.columns, "_block")
+    opened = _closer_than(tiled_join(rim, targets.drop(*key), ["_block"]), max_km)
+    return touched.where(inside).select(result).union(opened.select(result))
 
 
 def nearest_neighbours(
@@ -69,43 +112,64 @@ def nearest_neighbours(
     count: int,
     max_km: float,
     equal_on: Sequence[str] = (),
-    crowded_sites: int = CROWDED_SITES,
+    crowd_rows: int = CROWD_ROWS,
 ) -> DataFrame:
     """For each point, its ``count`` nearest other points under ``max_km``, ties to the least id.
 
     Returns the point's columns, the neighbour's prefixed ``second_``, ``distance_km`` and
     ``position``. Points on the same spot share one search, and only the ``count + 1`` least ids
     of a spot can be anyone's answer, so a pile of points on one spot costs no more than a few.
+
+    Spots in a crowd first search a far smaller circle. Those that find too few there are sparse by
+    that very fact, so at every radius a target is compared with a bounded number of spots.
     """
-    site = [*equal_on, *POSITION]
-    points = points.where(valid_position()).dropna(subset=site)
-    targets = materialize(top_per_key(points, site, [point_id], count + 1))
-    sites = targets.where(F.col("position") == 1).select(*site)
-    targets = targets.drop("position")
+    spot, cell = [*equal_on, *POSITION], [*equal_on, "_cell"]
     order = ["distance_km", f"second_{point_id}"]
+    points = points.where(valid_position()).dropna(subset=spot)
+    ranked = materialize(top_per_key(points, spot, [point_id], count + 1))
 
     def search(asking: DataFrame, km: float) -> DataFrame:
-        # Where sites are crowded, most find enough neighbours in a far smaller circle. Those that
-        # do not are sparse by that very fact, so every radius compares a bounded number per target.
-        cell = [*equal_on, "_cell"]
-        placed = asking.withColumn("_cell", Grid(km).cell())
-        crowds = _crowded(placed, cell, crowded_sites)
-        settled = None
-        if km / _NARROWING >= _NARROWEST_KM and not crowds.isEmpty():
-            in_crowds = materialize(attach(placed, crowds, cell, "left_semi").drop("_cell"))
-            close = materialize(search(in_crowds, km / _NARROWING))
-            complete = close.where(F.col("position") == count + 1).select(*site)
-            settled = close.join(complete, site, "left_semi")
-            asking = asking.join(complete, site, "left_anti")
-        pairs = nearby_join(asking, targets, km, equal_on)
+        pairs = nearby_join(asking, ranked.drop("position"), km, equal_on)
         pairs = pairs.withColumnsRenamed({f"first_{name}": name for name in POSITION})
-        found = top_per_key(pairs, site, order, count + 1)
-        return found if settled is None else found.unionByName(settled)
+        return top_per_key(pairs, spot, order, count + 1)
 
-    others = points.join(search(sites, max_km).drop("position"), site)
+    def search_outwards(asking: DataFrame, km: float) -> DataFrame:
+        placed = asking.withColumn("_cell", Grid(km).cell())
+        crowds = keys_over(placed, cell, crowd_rows)
+        if km / _NARROWING < _NARROWEST_KM or crowds.isEmpty():
+            return search(asking, km)
+        in_crowds = materialize(attach(placed, crowds, cell, "left_semi").drop("_cell"))
+        close = materialize(search_outwards(in_crowds, km / _NARROWING))
+        satisfied = close.where(F.col("position") == count + 1).select(*spot)
+        rest = search(asking.join(satisfied, spot, "left_anti"), km)
+        return rest.unionByName(close.join(satisfied, spot, "left_semi"))
+
+    spots = ranked.where(F.col("position") == 1).select(*spot)
+    others = attach(points, search_outwards(spots, max_km).drop("position"), spot, "inner")
     others = others.where(F.col(point_id) != F.col(f"second_{point_id}"))
     return top_per_key(others, [point_id], order, count)
 
 
-def _crowded(rows: DataFrame, key: Sequence[str], limit: int) -> DataFrame:
-    return rows.groupBy(*key).count().dropna().where(F.col("count") > limit).drop("count")
+def _on_grid(
+    first: DataFrame, second: DataFrame, max_km: float, equal_on: Sequence[str]
+) -> tuple[DataFrame, DataFrame, list[str]]:
+    """``first`` once per cell in its reach, ``second`` in its own cell, and the key to join on."""
+    grid, key = Grid(max_km), [*equal_on, "_cell"]
+    first, second = (rows.where(valid_position()) for rows in (first, second))
+    probes = first.withColumn("_cell", F.explode(grid.cells_in_reach()))
+    targets = second.withColumn("_cell", grid.cell())
+    return prefixed(probes, "first_", key), prefixed(targets, "second_", key), key
+
+
+def _closer_than(pairs: DataFrame, max_km: float) -> DataFrame:
+    return pairs.withColumn("distance_km", pair_distance_km()).where(F.col("distance_km") < max_km)
+
+
+def _in_blocks(targets: DataFrame, alike: Sequence[str], max_km: float) -> DataFrame:
+    """Add x, y, z and ``_block``: a box of space that is smaller the more rows lie around it."""
+    scaled = [F.col(axis) / (max_km / 2) for axis in _AXES]
+    located = targets.withColumns(cartesian_km("second_"))
+    located = located.withColumn("_area", F.xxhash64(*alike, *map(F.floor, scaled)))
+    cuts = F.ceil(F.cbrt(F.col("_area_rows")) / 2)
+    box = F.xxhash64(cuts, *(F.floor(coordinate * cuts) for coordinate in scaled)).alias("box")
+    return count_over_group(located, "_area", "_area_rows").withColumn("_block", F.struct(box, *alike))

@@ -10,7 +10,7 @@ from homeledger.functions.adverts import asking_price, positive
 from homeledger.functions.geo import valid_position
 from homeledger.operators.density import dense_clusters
 from homeledger.operators.joins import attach
-from homeledger.operators.quantiles import medians, quantiles
+from homeledger.operators.quantiles import medians
 from homeledger.operators.series import last_rows
 from homeledger.plans.market import Market, Source
 from homeledger.plans.stock import latest_stock
@@ -78,17 +78,13 @@ def rental_yield(spark: SparkSession, source: Source, min_homes: int = 3) -> Dat
     """
     keys = ["municipality", "rooms"]
     homes = last_rows(Market.open(spark, source).homes(*keys, "operation", "price_by_area"))
-    deals = homes.dropna(subset=keys).where(F.col("operation").isin("sale", "rent"))
-    middle = quantiles(
-        deals, [*keys, "operation"], positive("price_by_area"), {"median": 0.5}, count="homes"
-    )
+    deals = materialize(homes.dropna(subset=keys).where(F.col("price_by_area") > 0))
+    sale, rent = (F.when(F.col("operation") == op, F.col("price_by_area")) for op in ("sale", "rent"))
     return (
-        middle.where(F.col("homes") >= min_homes)
-        .groupBy(*keys)
-        .pivot("operation", ["sale", "rent"])
-        .agg(F.max("homes").alias("homes"), F.max("median").alias("median"))
-        .dropna()
-        .select(*keys, "sale_homes", "rent_homes", "sale_median", "rent_median")
+        deals.groupBy(*keys)
+        .agg(F.count(sale).alias("sale_homes"), F.count(rent).alias("rent_homes"))
+        .where(F.least("sale_homes", "rent_homes") >= min_homes)
+        .join(medians(deals, keys, sale_median=sale, rent_median=rent), keys)
         .withColumn("gross_yield_percent", 12 * 100 * F.col("rent_median") / F.col("sale_median"))
     )
 

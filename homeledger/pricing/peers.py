@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from homeledger.columns import CODE, DATE, POSITION
-from homeledger.operators.joins import attach
-from homeledger.operators.quantiles import quantiles
+from homeledger.operators.joins import attach, keys_over
+from homeledger.operators.quantiles import medians, quantiles
 from homeledger.operators.ranking import top_per_key
 from homeledger.operators.spatial import nearest_neighbours
 from homeledger.plans.market import Market, Source
@@ -22,8 +22,8 @@ def best_value_homes(
     price = F.col("price_by_area")
     current = Market.open(spark, source).live_homes(*peers, "price_by_area")
     homes = materialize(current.dropna(subset=peers).where(price > 0))
-    middle = quantiles(homes, peers, price, {"peer_median": 0.5}, count="peers")
-    rated = attach(homes, middle.where(F.col("peers") >= min_peers), peers, "inner")
+    middle = medians(homes, peers, peer_median=price)
+    rated = attach(homes, middle.join(keys_over(homes, peers, min_peers - 1), peers), peers, "inner")
     rated = rated.withColumn("value_ratio", price / F.col("peer_median"))
     return top_per_key(rated, LOCAL_MARKET, ["value_ratio", CODE], shortlist).select(
         *LOCAL_MARKET, "position", CODE, "price_by_area", "peer_median", "value_ratio"
@@ -38,7 +38,7 @@ def price_outliers(spark: SparkSession, source: Source, fence: float = 3.0) -> D
     price, q1, q3 = F.col("price_by_area"), F.col("q1"), F.col("q3")
     snapshots = Market.open(spark, source).snapshots(*LOCAL_MARKET, "price_by_area")
     priced = materialize(snapshots.dropna(subset=[CODE, "price_by_area"]))
-    quartiles = quantiles(priced, LOCAL_MARKET, price, {"q1": 0.25, "q3": 0.75})
+    quartiles = quantiles(priced, LOCAL_MARKET, {"q1": (price, 0.25), "q3": (price, 0.75)})
     reach = fence * (q3 - q1)
     side = F.when(price < q1 - reach, "low").when(price > q3 + reach, "high")
     return (

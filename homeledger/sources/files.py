@@ -16,6 +16,11 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return system.isFile(location)
 
 
+def is_empty_folder(spark: SparkSession, path: str) -> bool:
+    system, location = locate(spark, path)
+    return system.isDirectory(location) and len(system.listStatus(location)) == 0
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """Sorted names of a folder's entries; none if there is no such folder."""
     system, location = locate(spark, folder)

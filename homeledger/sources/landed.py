@@ -14,9 +14,19 @@ CATALOG_PREFIX = "table:"
 # The most that one micro-batch takes in, however large the backlog is.
 BATCH_BYTES = 64 * 2**30
 
+# Types that a loader may have inferred instead of the declared one, and how to convert them.
+_CONVERSIONS = {
+    ("int", "bigint"): "bigint({})",
+    ("int", "double"): "double({})",
+    ("bigint", "double"): "double({})",
+    ("timestamp_ntz", "timestamp"): "timestamp(string({}) || 'Z')",
+}
+# Ids are only ever used as text, so they may also arrive as text.
+_IDS = ("property_code", "property_code_1", "property_code_2", "duplicate_group_id")
+
 
 class SourceSchemaError(ValueError):
-    """A source lacks a declared column, or holds it under another type."""
+    """A source lacks a declared column, or holds it under a type that cannot stand for it."""
 
 
 class Sources:
@@ -31,53 +41,54 @@ class Sources:
         self.files_per_batch = files_per_batch
 
     @classmethod
-    def in_folder(
-        cls, spark: SparkSession, folder: str, files_per_batch: int | None = None
-    ) -> "Sources":
+    def in_folder(cls, spark: SparkSession, folder: str) -> "Sources":
         """Sources that lie side by side as ``<folder>/<name>.parquet``."""
-        return cls(spark, {name: f"{folder}/{name}.parquet" for name in SCHEMAS}, files_per_batch)
+        return cls(spark, {name: f"{folder}/{name}.parquet" for name in SCHEMAS})
 
     def read(self, name: str) -> DataFrame:
         """The declared columns of a source. Extra columns are ignored; a missing one fails."""
         location = self.locations[name]
         if location.startswith(CATALOG_PREFIX):
-            table = self.spark.table(location.removeprefix(CATALOG_PREFIX))
-            _require_declared(name, table)
-            return table.selectExpr(*SCHEMAS[name])
-        if _deviations(name, self.spark.read.parquet(location)):
-            # The one file that Spark sampled may predate a column, so ask them all before failing.
-            _require_declared(name, self.spark.read.parquet(location, mergeSchema=True))
-        return self.spark.read.schema(ddl(SCHEMAS[name])).parquet(location)
+            return _as_declared(name, self.spark.table(location.removeprefix(CATALOG_PREFIX)))
+        return _as_declared(name, self._files(name))
 
     def stream(self, name: str) -> DataFrame:
         """A source as a stream of the files that land in it, checked like ``read``."""
-        location = self.locations[name]
-        reader = self.spark.readStream
+        location, reader = self.locations[name], self.spark.readStream
         if self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
         else:
             reader = reader.option("maxBytesPerTrigger", BATCH_BYTES)
-
         if location.startswith(CATALOG_PREFIX):
-            columns = self.read(name).columns
-            return reader.table(location.removeprefix(CATALOG_PREFIX)).selectExpr(*columns)
-        if files.list_names(self.spark, location):
-            self.read(name)
+            return _as_declared(name, reader.table(location.removeprefix(CATALOG_PREFIX)))
+
+        waiting = files.is_empty_folder(self.spark, location)
+        reader = reader.schema(ddl(SCHEMAS[name]) if waiting else self._files(name).schema)
         if files.is_file(self.spark, location):
             # A file stream watches a folder or a pattern, so spell the one file as a pattern.
             location = re.sub(r"[^/]+$", r"{\g<0>}", location)
-        return reader.schema(ddl(SCHEMAS[name])).parquet(location)
-
-
-def _deviations(name: str, found: DataFrame) -> list[str]:
-    types = dict(found.dtypes)
-    return [
-        f"{column} is {types.get(column, 'missing')}, expected {kind}"
-        for column, kind in SCHEMAS[name].items()
-        if types.get(column) != kind
-    ]
-
-
-def _require_declared(name: str, found: DataFrame) -> None:
-    if deviations := _deviations(name, found):
-        raise SourceSchemaError(f"Source {name}: {'; '.join(deviations)}")
+        return _as_declared(name, reader.parquet(location))
+
+    def _files(self, name: str) -> DataFrame:
+        """The files under their own schema: given ours, Spark would read a lost column as nulls."""
+        rows = self.spark.read.parquet(self.locations[name])
+        if set(rows.columns) >= SCHEMAS[name].keys():
+            return rows
+        # The one file that Spark sampled may predate a column, so ask them all before failing.
+        return self.spark.read.parquet(self.locations[name], mergeSchema=True)
+
+
+def _as_declared(name: str, rows: DataFrame) -> DataFrame:
+    types = dict(rows.dtypes)
+    columns, problems = [], []
+    for column, declared in SCHEMAS[name].items():
+        found = types.get(column, "missing")
+        if found == declared or (found == "string" and column in _IDS):
+            columns.append(column)
+        elif conversion := _CONVERSIONS.get((found, declared)):
+            columns.append(f"{conversion.format(column)} AS {column}")
+        else:
+            problems.append(f"{column} is {found}, expected {declared}")
+    if problems:
+        raise SourceSchemaError(f"Source {name}: {'; '.join(problems)}")
+    return rows.selectExpr(*columns)

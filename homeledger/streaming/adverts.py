@@ -30,8 +30,8 @@ def advert_stream(market: Market, *columns: Column | str) -> DataFrame:
 
 def current_lineage(market: Market) -> tuple[DataFrame, DataFrame]:
     """Pages and loads as they stand now, since both grow while a stream runs."""
-    pages, loads = (stage(name, market.sources.read(name)) for name in ("result_pages", "loads"))
-    return pages, loads
+    current = market.renewed()
+    return current.staged("result_pages"), current.staged("loads")
 
 
 def stream_daily_snapshots(
@@ -114,7 +114,7 @@ def stream_market_flow(spark: SparkSession, source: Source, every: str | None =
         adverts = state.read()
         calendar = Calendar.of(adverts.select(F.explode("dates").alias(DATE)))
         spans = adverts.dropna(subset=CODE).select(CODE, "first_date", "last_date")
-        report.replace(flow_from_lifespans(spans, market.memberships, calendar))
+        report.replace(flow_from_lifespans(spans, market.renewed().memberships, calendar))
 
     run_batches(state.stream(), update, market, "market_flow", every)
     return report.read(or_empty=f"{DATE} date, properties_added bigint, properties_removed bigint")

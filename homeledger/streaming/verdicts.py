@@ -11,7 +11,10 @@ from homeledger.streaming.running import run_batches
 
 
 def stream_review_queue(spark: SparkSession, source: Source, every: str | None = None) -> DataFrame:
-    """Keep the review queue current as verdicts land, so that nobody judges a pair twice."""
+    """Keep the review queue current as verdicts land, so that nobody judges a pair twice.
+
+    The adverts are taken as they are at the start, so restart the job after a new scrape.
+    """
     market = Market.open(spark, source)
     loop = ReviewLoop(market, "streaming/review")
     run_batches(uploads(market.sources.stream), loop.take_in, market, "review_queue", every)

@@ -85,18 +85,20 @@ def test_rows_are_repeated_any_number_of_times(spark):
 VALUES = st.one_of(st.none(), st.floats(-1e12, 1e12), st.sampled_from([0.0, -0.0, 1000.0, 1000.5]))
 
 
+@pytest.mark.parametrize("small_rows", [0, 4])
 @settings(max_examples=12, deadline=None, derandomize=True, database=None)
 @given(st.lists(st.tuples(st.sampled_from(["a", "b", None]), VALUES), min_size=1, max_size=80))
-def test_quantiles_agree_with_numpy(spark, rows):
+def test_quantiles_agree_with_numpy(spark, small_rows, rows):
     fractions = {"least": 0.0, "q1": 0.25, "median": 0.5, "p90": 0.9, "greatest": 1.0}
     frame = table(spark, rows, "key string, value double")
-    found = quantiles(frame, ["key"], F.col("value"), fractions, count="n")
+    wanted = {name: (F.col("value"), fraction) for name, fraction in fractions.items()}
+    found = quantiles(frame, ["key"], wanted, small_rows)
     groups = defaultdict(list)
     for key, value in rows:
         if value is not None:
             groups[key].append(value)
     assert {key: values for key, *values in found.collect()} == {
-        key: pytest.approx([*np.quantile(values, list(fractions.values())), len(values)], abs=1e-3)
+        key: pytest.approx(list(np.quantile(values, list(fractions.values()))), abs=1e-3)
         for key, values in groups.items()
     }
 

@@ -1,3 +1,4 @@
+from datetime import datetime
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 
 from homeledger.sources import files
 from homeledger.sources.landed import Sources, SourceSchemaError
-from homeledger.sources.schemas import MEMBERSHIPS
+from homeledger.sources.schemas import LOADS, MEMBERSHIPS
 from homeledger.sources.scratch import materialize, scratch_scope, shared_folder
 from homeledger.sources.stored import StoredTable
 from tests.compare import table, tuples
@@ -42,6 +43,20 @@ def test_a_column_of_another_type_fails(spark, tmp_path):
         feed_of(spark, tmp_path, ROW | {"property_code": 1.0}).read(FEED)
 
 
+def test_ids_may_arrive_as_text_or_narrow_integers(spark, tmp_path):
+    row = ROW | {"property_code": "007", "duplicate_group_id": pa.scalar(2, pa.int32())}
+    rows = feed_of(spark, tmp_path, row).read(FEED)
+    assert tuples(rows) == [("007", 2, "3", "4")] and rows.dtypes[1][1] == "bigint"
+
+
+def test_a_time_without_zone_is_taken_as_utc(spark, tmp_path, configure):
+    configure({"spark.sql.session.timeZone": "Asia/Tokyo"})
+    load = dict.fromkeys(LOADS, "x") | {"status": 0, "inserted_at": datetime(1970, 1, 1, 0, 0, 1, 5)}
+    pq.write_table(pa.Table.from_pylist([load]), tmp_path / "loads.parquet")
+    loads = Sources.in_folder(spark, str(tmp_path)).read("loads")
+    assert tuples(loads, F.unix_micros("inserted_at")) == [(1_000_005,)]
+
+
 def test_a_column_that_only_older_files_lack_is_null_there(spark, tmp_path):
     rows = feed_of(spark, tmp_path, WITHOUT_GROUP, ROW).read(FEED)
     assert tuples(rows, "duplicate_group_id") == [(None,), (2,)]

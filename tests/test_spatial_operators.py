@@ -3,9 +3,10 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from homeledger.operators.density import dense_clusters
-from homeledger.operators.spatial import nearby_join, nearest_neighbours
+from homeledger.operators.spatial import gather_nearby, nearby_join, nearest_neighbours
 from tests.compare import table, tuples
 from tests.graphs import components
 from tests.markets import distance_km
@@ -49,17 +50,33 @@ def test_nearby_join(points, tile_rows):
     )
 
 
-@pytest.mark.parametrize("crowded_sites", [1000, 10])
-def test_nearest_neighbours(points, crowded_sites):
+@pytest.mark.parametrize("crowd_rows", [1000, 10])
+def test_gathering_combines_rows_only_in_crowds_and_loses_none(points, crowd_rows):
+    pairs = [(a[0], b[2], b[0]) for a in POINTS for _, b in within(a, 1.0) if a[1] and a[1] == b[1]]
+    pairs = [pair for pair in pairs if pair[1] != "b"]
+    targets, not_b = points.withColumnRenamed("id", "value"), "second_seller IS DISTINCT FROM 'b'"
+    gathered = gather_nearby(points, targets, 1.0, F.min, ["kind"], not_b, crowd_rows)
+    rows = tuples(gathered, "first_id", "second_seller", "second_value")
+
+    def least_ids(found):
+        return {(a, seller): b for a, seller, b in sorted(found, key=lambda row: row[2])[::-1]}
+
+    assert least_ids(rows) == least_ids(pairs)
+    assert (len(rows) < len(pairs)) == (crowd_rows == 10)
+
+
+@pytest.mark.parametrize("crowd_rows", [1000, 10])
+def test_nearest_neighbours(points, crowd_rows):
     expected = []
     for a in POINTS:
         peers = [(d, b[0]) for d, b in within(a, 1.0) if b != a and a[1] and a[1] == b[1]]
         expected += [(a[0], place, b) for place, (_, b) in enumerate(sorted(peers)[:3], 1)]
-    nearest = nearest_neighbours(points, "id", 3, 1.0, ["kind"], crowded_sites)
+    nearest = nearest_neighbours(points, "id", 3, 1.0, ["kind"], crowd_rows)
     assert tuples(nearest, "id", "position", "second_id") == sorted(expected)
 
 
-def test_dense_clusters(points):
+@pytest.mark.parametrize("crowd_rows", [1000, 10])
+def test_dense_clusters(points, crowd_rows):
     near = {a[0]: [b[0] for _, b in within(a, 0.5)] for a in POINTS}
     cores = {a for a in near if len(near[a]) >= 5}
     names = components((a, b) for a in cores for b in near[a] if b in cores)
@@ -69,7 +86,7 @@ def test_dense_clusters(points):
         role = "core" if a in cores else "border" if cluster else "noise"
         expected.append((a, len(others), role, cluster))
     assert {row[2] for row in expected} == {"core", "border", "noise"}
-    assert tuples(dense_clusters(points, "id", 0.5, 5)) == sorted(expected)
+    assert tuples(dense_clusters(points, "id", 0.5, 5, crowd_rows)) == sorted(expected)
 
 
 def test_a_huge_crowd_of_one_seller_is_not_compared_with_itself(spark):
