@@ -36,7 +36,10 @@ def agency_league_table(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def _standings(agencies: DataFrame) -> DataFrame:
-    """Share and rank per distinct number of live adverts: n adverts allow under √(2n) + 1 of them."""
+    """Share and rank for each distinct number of live adverts.
+
+    With n live adverts there are at most √(2n) + 1 such numbers, so one small window ranks them.
+    """
     live, tied = F.col("live_adverts"), F.col("count")
     largest_first = Window.orderBy(live.desc())
     everyone = largest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

@@ -42,7 +42,7 @@ def agency_overlap(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def agency_networks(spark: SparkSession, source: Source) -> DataFrame:
-    """Group agency names that share phone numbers: one business, which matching takes for rivals."""
+    """Group agency names that share phone numbers: one business that matching takes for rivals."""
     phone = F.nullif(F.col(PHONE), F.lit("")).alias("phone")
     snapshots = Market.open(spark, source).snapshots(agency(), phone)
     named = snapshots.where(~F.col("agency").isin("", NONE_MARK))

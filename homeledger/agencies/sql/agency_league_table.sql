@@ -2,8 +2,8 @@
 WITH totals AS (
     SELECT agency, count(*) AS advert_days, count(DISTINCT property_code) AS adverts,
            count(*) FILTER (live) AS live_adverts,
-           count(DISTINCT property_code) FILTER (property_code IN (SELECT property_code FROM members))
-               AS grouped_adverts,
+           count(DISTINCT property_code)
+               FILTER (property_code IN (SELECT property_code FROM members)) AS grouped_adverts,
            count(DISTINCT municipality) AS municipalities,
            median(price) FILTER (price > 1 AND operation = 'sale') AS median_sale_price
     FROM snapshots

@@ -1,7 +1,6 @@
 """Run a job from the command line, or list the jobs."""
 
 import argparse
-import inspect
 import json
 import logging
 from collections.abc import Sequence

@@ -33,7 +33,7 @@ def verdict_conflicts(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def split_conflicting_groups(spark: SparkSession, source: Source) -> DataFrame:
-    """Regroup adverts so that no home holds a pair judged different, splitting only where needed."""
+    """Regroup adverts so that no home holds a pair judged different, splitting only as needed."""
     return separate(*_merged_and_contradicted(Market.open(spark, source))).toDF(CODE, "home_code")
 
 

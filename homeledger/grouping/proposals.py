@@ -16,7 +16,7 @@ from homeledger.sources.scratch import materialize
 
 
 def propose_duplicate_groups(spark: SparkSession, source: Source) -> DataFrame:
-    """Join known groups and open matches into homes, and store those that no verdict contradicts."""
+    """Join known groups and open matches into homes; store those that no verdict contradicts."""
     market = Market.open(spark, source)
     members, different = market.members, materialize(market.different)
     least_codes = members.groupBy(GROUP).agg(F.min(CODE).alias("least_code"))

@@ -12,7 +12,8 @@ WITH RECURSIVE linked AS (
 ), proposed AS (
     SELECT one AS property_code, min(other) AS home_code, count(*) AS codes,
            count(first_duplicate) > 0 AS barred
-    FROM reachable LEFT JOIN different_home_pairs ON one = first_duplicate AND other = second_duplicate
+    FROM reachable
+    LEFT JOIN different_home_pairs ON one = first_duplicate AND other = second_duplicate
     GROUP BY ALL
 )
 SELECT property_code, home_code, codes,

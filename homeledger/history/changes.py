@@ -39,7 +39,7 @@ def versions(snapshots: DataFrame, tracked: tuple[str, ...] = VERSIONED) -> Data
 
 
 def advert_version_history(spark: SparkSession, source: Source) -> DataFrame:
-    """Store one row per version of each advert: the daily table's content at a fraction of its size."""
+    """Store one row per version of each advert, with the dates between which it was valid."""
     market = Market.open(spark, source)
     history = versions(market.snapshots(*VERSIONED).dropna(subset=CODE))
     return market.table("history", "advert_versions").replace(history).read()

@@ -43,7 +43,7 @@ def period_estimates(sketches: DataFrame) -> DataFrame:
 
 
 def approx_distinct_adverts(spark: SparkSession, source: Source) -> DataFrame:
-    """Store a sketch per date and operation, and estimate each period's distinct adverts from them."""
+    """Estimate the distinct adverts per day, week, month and overall from stored daily sketches."""
     market = Market.open(spark, source)
     sketches = daily_sketches(market.snapshots("operation"))
     return period_estimates(market.table("history", "advert_sketches").replace(sketches).read())

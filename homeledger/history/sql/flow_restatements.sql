@@ -1,6 +1,6 @@
 -- uses: daily_market_flow
 WITH past AS (
-    SELECT * FROM snapshots WHERE dlt_scrape_date <= (SELECT max(dlt_scrape_date) - 7 FROM snapshots)
+    SELECT * FROM snapshots QUALIFY dlt_scrape_date <= max(dlt_scrape_date) OVER () - 7
 ), seats AS (
     SELECT property_code, duplicate_group_id, first_no, last_no,
            first_no > 1 AS arrived, last_no < (SELECT max(scrape_no) FROM past) AS departed

@@ -41,7 +41,7 @@ def balanced_market_flow(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def market_absorption(spark: SparkSession, source: Source) -> DataFrame:
-    """Per province, kind of deal and week: arrivals, departures, and how long the stock would last."""
+    """Per province, kind of deal and week: arrivals, departures, and weeks of supply left."""
     market = Market.open(spark, source)
     calendar = market.calendar
     segment = ["province", "operation"]

@@ -1 +1 @@
-"""Models learned from the adverts. Each predictive job also stores how well it did on unseen data."""
+"""Models learned from the adverts. Each predictive job also stores its quality on unseen data."""

@@ -63,7 +63,7 @@ def stock_forecast(spark: SparkSession, source: Source, weeks: int = 4) -> DataF
 
 
 def _daily_series(homes: DataFrame, scrapes: Calendar, today: Column) -> DataFrame:
-    """A ``value`` per series and ``day``, counted from today. A day without homes is a stock of 0."""
+    """A ``value`` per series and ``day``, counted from today. A day without homes has stock 0."""
     keys = [*LOCAL_MARKET, DATE]
     homes = homes.where(scrapes.covers())
     every_day = homes.select(*LOCAL_MARKET).distinct().withColumn(DATE, F.explode(scrapes.array))
@@ -100,7 +100,7 @@ def _projection(day: Column) -> Column:
 
 
 def _backtest(series: DataFrame) -> DataFrame:
-    """Each series' mean ``miss`` over the last week under each trend share, had it been forecast."""
+    """Each series' mean ``miss`` under each trend share, had the last week been forecast."""
     last_week = series.where(F.col("day") > -BACKTEST_DAYS)
     return (
         attach(last_week, _trends(series, -BACKTEST_DAYS), _SERIES, "inner")

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from homeledger.columns import CODE
+from homeledger.functions.adverts import default_if_null
 from homeledger.functions.text import lower_words, single_line
 from homeledger.learning.training import assign_clusters
 from homeledger.plans.market import Market, Source
@@ -90,7 +91,7 @@ def _cluster_phrases(mentions: DataFrame, vocabulary: DataFrame, themes: int) ->
     # Square roots of shares make Euclidean distance a fair measure between two distributions.
     profile = F.transform(
         F.sequence(F.lit(0).cast("long"), F.lit(_CONTEXT_SLOTS - 1)),
-        lambda slot: F.sqrt(F.coalesce(F.try_element_at("counts", slot), F.lit(0)) / F.col("total")),
+        lambda slot: F.sqrt(default_if_null(F.try_element_at("counts", slot), 0) / F.col("total")),
     )
     profiles = (
         mentions.join(F.broadcast(vocabulary), "phrase")
@@ -109,5 +110,6 @@ def _cluster_phrases(mentions: DataFrame, vocabulary: DataFrame, themes: int) ->
 
 def _name_themes(clustered: DataFrame) -> DataFrame:
     commonest = F.slice(F.sort_array(F.collect_list(F.struct(-F.col("homes"), "phrase"))), 1, 3)
-    names = clustered.groupBy("cluster").agg(F.array_join(commonest["phrase"], " / ").alias("theme"))
+    theme = F.array_join(commonest["phrase"], " / ").alias("theme")
+    names = clustered.groupBy("cluster").agg(theme)
     return clustered.join(names, "cluster").select("theme", "phrase", "homes")

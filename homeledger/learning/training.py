@@ -33,11 +33,12 @@ def indicator(condition: Column | str) -> Column:
 
 def clipped(value: Column, low: float, high: float, missing: float = 0.0) -> Column:
     """The value held within bounds, so that one typing error cannot steer a model."""
-    return F.least(F.greatest(default_if_null(value, missing), F.lit(low)), F.lit(high)).cast("double")
+    known = default_if_null(value, missing).cast("double")
+    return F.least(F.greatest(known, F.lit(low)), F.lit(high))
 
 
 def side_by_side(task: Callable[[T], Fitted], inputs: Iterable[T]) -> list[Fitted]:
-    """Run independent fits at the same time, since each alone leaves the cluster idle between steps."""
+    """Run independent fits at once, since each alone leaves the cluster idle between its steps."""
     with ThreadPoolExecutor() as pool:
         fits = [pool.submit(copy_context().run, task, each) for each in inputs]
     return [fit.result() for fit in fits]
@@ -73,7 +74,8 @@ def fit_classifier(examples: DataFrame, features: Sequence[str]) -> PipelineMode
 
 def classify(model: PipelineModel, rows: DataFrame) -> DataFrame:
     """``rows`` with ``score``, the model's chance that the label is 1."""
-    return model.transform(rows).select(*rows.columns, vector_to_array("probability")[1].alias("score"))
+    score = vector_to_array("probability")[1].alias("score")
+    return model.transform(rows).select(*rows.columns, score)
 
 
 def classifier_quality(scored: DataFrame) -> DataFrame:

@@ -99,12 +99,12 @@ class PriceModel:
         for depth in range(1, len(_AREAS) + 1):
             keys = _AREAS[:depth]
             level = self.areas.where(F.col("depth") == depth).select(*keys, "residuals", "homes")
-            rows = attach(rows, level, keys).withColumn("area_effect", effect).drop("residuals", "homes")
+            rows = attach(rows, level, keys).withColumn("area_effect", effect).select(rows.columns)
         return rows
 
 
 def asking_price_model(spark: SparkSession, source: Source) -> DataFrame:
-    """Store a price model, and estimate each current home by a model that was trained without it."""
+    """Store a price model, and estimate each current home by a model trained without it."""
     market = Market.open(spark, source)
     current = market.live_homes("price", *ATTRIBUTES)
     homes = materialize(current.where(F.col("operation").isin("sale", "rent")))
@@ -123,7 +123,9 @@ def asking_price_model(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def _estimate(model: PriceModel | None, homes: DataFrame) -> DataFrame:
-    return model.estimate(homes) if model else homes.withColumn("estimate", F.lit(None).cast("double"))
+    if model is None:
+        return homes.withColumn("estimate", F.lit(None).cast("double"))
+    return model.estimate(homes)
 
 
 def _features() -> dict[str, Column]:

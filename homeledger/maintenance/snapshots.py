@@ -62,7 +62,8 @@ def append_scrape(table: StoredTable, snapshots: DataFrame) -> ColumnChanges:
 
 
 def column_fill(rows: DataFrame) -> DataFrame:
-    """Each column's number of non-null values beside the number of rows, to check a schema change."""
-    counts = rows.selectExpr("count(*) AS row_count", *(f"count(`{c}`) AS `{c}`" for c in rows.columns))
+    """Each column's non-null values beside the number of rows, to check a change of columns."""
+    filled_counts = [f"count(`{name}`) AS `{name}`" for name in rows.columns]
+    counts = rows.selectExpr("count(*) AS row_count", *filled_counts)
     filled = counts.unpivot("row_count", rows.columns, "column_name", "filled")
     return filled.select("column_name", "row_count", "filled")

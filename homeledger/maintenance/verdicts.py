@@ -30,9 +30,10 @@ def uploads(read: Callable[[str], DataFrame], feeds: Sequence[str] = VERDICT_FEE
 
 def split_newest(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The rows of ``uploads`` before each feed's newest upload, and those of the newest."""
-    newest = rows.groupBy("feed").agg(F.max(UPLOAD_ID).alias(UPLOAD_ID))
-    one_per_feed, key = F.broadcast(newest), ["feed", UPLOAD_ID]
-    return attach(rows, one_per_feed, key, "left_anti"), attach(rows, one_per_feed, key, "left_semi")
+    key = ["feed", UPLOAD_ID]
+    one_per_feed = F.broadcast(rows.groupBy("feed").agg(F.max(UPLOAD_ID).alias(UPLOAD_ID)))
+    earlier = attach(rows, one_per_feed, key, "left_anti")
+    return earlier, attach(rows, one_per_feed, key, "left_semi")
 
 
 class MembershipRegister:

@@ -84,7 +84,7 @@ def matches_over_time(daily_offers: DataFrame, differ_on: Sequence[str] = ()) ->
 
 
 def candidate_pair_history(spark: SparkSession, source: Source) -> DataFrame:
-    """Apply the match rule within every scrape date, to find pairs that left before being judged."""
+    """Apply the match rule within every scrape date, to find pairs that left unjudged."""
     market = Market.open(spark, source)
     pairs = materialize(matches_over_time(offers(market.snapshots(*MATCH_COLUMNS))))
     return with_verdict(pairs, market.members, market.different)

@@ -7,7 +7,8 @@ WITH texts AS (
     SELECT *, count(*) OVER (PARTITION BY property_code) AS set_size
     FROM (
         SELECT DISTINCT property_code,
-               unnest([array_to_string(words[i:i + 2], ' ') FOR i IN range(1, len(words) - 1)]) AS run
+               unnest([array_to_string(words[i:i + 2], ' ') FOR i IN range(1, len(words) - 1)])
+                   AS run
         FROM texts
         WHERE len(words) >= 20
     )

@@ -33,7 +33,8 @@ def dense_clusters(
     cube = F.concat_ws(" ", *(F.floor(coordinate / edge) for coordinate in cartesian_km().values()))
 
     askers = spots.select(*POSITION, F.when(is_core, cube).alias("cube"))
-    cores = spots.where(is_core).select(*POSITION, cube.alias("cube"), F.col(point_id).alias("value"))
+    core_id = F.col(point_id).alias("value")
+    cores = spots.where(is_core).select(*POSITION, cube.alias("cube"), core_id)
     touches = gather_nearby(askers, cores, max_km, F.min, crowd_rows=crowd_rows)
     touches = touches.toDF(*POSITION, "own_cube", "cube", "core_id")
     touches = materialize(
@@ -64,4 +65,5 @@ def _clusters_in_reach(touches: DataFrame) -> DataFrame:
     placed = touches.join(linked.toDF("cube", "component"), "cube", "left")
     placed = placed.withColumn("component", F.coalesce("component", "cube"))
     names = placed.groupBy("component").agg(F.min("core_id").alias("cluster"))
-    return attach(placed, names, ["component"]).groupBy(*POSITION).agg(F.min("cluster").alias("cluster"))
+    named = attach(placed, names, ["component"])
+    return named.groupBy(*POSITION).agg(F.min("cluster").alias("cluster"))

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from homeledger.operators import graph_tasks
-from homeledger.operators.joins import attach, keys_over
+from homeledger.operators.joins import attach, keys_over, with_both_sides
 from homeledger.operators.ranking import keep_one_per_key
 from homeledger.sources.scratch import materialize
 
@@ -18,9 +18,9 @@ TASK_ROWS = 200_000
 def connected_components(edges: DataFrame) -> DataFrame:
     """(node, component) for each node linked to another; a component is named by its least node.
 
-    Each pass contracts the graph. Every partition merges what its own edges connect, towards
+    Each pass shrinks the graph. Every partition merges what its own edges connect, towards
     randomly ranked leaders, and the edges between different leaders form the next graph. The ranks
-    shrink even a long chain by a constant share per pass (Bögeholz et al., "In-database connected
+    shorten even a long chain by a constant share per pass (Bögeholz et al., "In-database connected
     component analysis", 2020), and rebalancing bounds the partitions even around a hub.
     """
     edges = _simple_graph(edges)
@@ -28,8 +28,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     while not edges.isEmpty():
         leaders = materialize(_elect_leaders(edges, seed=len(passes)))
         passes.append(leaders)
-        ends = edges.join(leaders.toDF("a", "leader_a"), "a").join(leaders.toDF("b", "leader_b"), "b")
-        edges = _simple_graph(ends.select("leader_a", "leader_b"))
+        ends = with_both_sides(edges, leaders, "a", "b")
+        edges = _simple_graph(ends.select("first_leader", "second_leader"))
     if not passes:
         return edges.toDF("node", "component")
 
@@ -57,7 +57,7 @@ def overlap_components(members: DataFrame) -> DataFrame:
 
 
 def chain_roots(parents: DataFrame) -> DataFrame:
-    """(node, root, depth) for the (node, parent) rows of a forest, doubling the stride each pass."""
+    """(node, root, depth) for a forest's (node, parent) rows, doubling the stride each pass."""
     links = materialize(parents.toDF("node", "root").withColumn("depth", F.lit(1).cast("long")))
     while True:
         onward = links.toDF("root", "further", "further_depth")
@@ -95,7 +95,7 @@ def solve_by_component(
 
 
 def _simple_graph(edges: DataFrame) -> DataFrame:
-    ordered = edges.toDF("a", "b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+    ordered = edges.toDF("a", "b").select(F.least("a", "b"), F.greatest("a", "b")).toDF("a", "b")
     return materialize(ordered.where(F.col("a") != F.col("b")).distinct())
 
 

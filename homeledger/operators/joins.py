@@ -62,7 +62,8 @@ def exclude_not_in(rows: DataFrame, column: str, keys: DataFrame) -> DataFrame:
 
 def keys_over(rows: DataFrame, keys: Sequence[str], limit: int) -> DataFrame:
     """The keys that have more than ``limit`` rows."""
-    return rows.groupBy(*keys).agg(F.count("*").alias("_rows")).where(F.col("_rows") > limit).drop("_rows")
+    sizes = rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
+    return sizes.where(F.col("_rows") > limit).drop("_rows")
 
 
 def tiled_join(

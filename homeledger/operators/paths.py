@@ -35,8 +35,8 @@ def hop_counts(members: DataFrame, pairs: DataFrame, task_rows: int = TASK_ROWS)
 def _search(members: DataFrame, pairs: DataFrame) -> DataFrame:
     """The two-ended search as joins, for all pairs at once. A hop is item to set to item."""
     edges = members.select(F.concat(F.lit("i"), "item"), F.concat(F.lit("s"), "set"))
-    edges = edges.toDF("node", "next")
-    links = materialize(count_over_group(edges.union(edges.select("next", "node")), "next", "degree"))
+    both_ways = edges.toDF("node", "next").unionByName(edges.toDF("next", "node"))
+    links = materialize(count_over_group(both_ways, "next", "degree"))
     starts = F.array(*(F.concat(F.lit("i"), end) for end in ("one", "other")))
     fronts = (
         pairs.select(*_PAIR, F.posexplode(starts).alias("end", "node"), F.lit(True).alias("newest"))

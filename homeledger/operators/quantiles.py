@@ -35,7 +35,8 @@ def quantiles(
     rows = rows.select(*keys, *values).dropna("all", subset=list(wanted))
 
     def in_memory(small: DataFrame) -> DataFrame:
-        return small.groupBy(*keys).agg(*(F.percentile(n, f).alias(n) for n, f in fractions.items()))
+        exact = [F.percentile(name, fraction).alias(name) for name, fraction in fractions.items()]
+        return small.groupBy(*keys).agg(*exact)
 
     large = keys_over(rows, keys, small_rows)
     if large.isEmpty():

@@ -46,7 +46,7 @@ def shared_sets(pairs: DataFrame, members: DataFrame) -> DataFrame:
 
 
 def pairs_by_set(rows: DataFrame, item: str, group: str, tile_rows: int = TILE_ROWS) -> DataFrame:
-    """Each two rows of a group side by side, prefixed ``first_`` and ``second_``, lesser item first.
+    """Each two rows of a group, prefixed ``first_`` and ``second_``, the lesser item first.
 
     Use this only where the pairs themselves are the result. A large group is tiled over many tasks.
     """
@@ -63,5 +63,5 @@ def pairs_in_several_sets(members: DataFrame) -> DataFrame:
     item, group = members.columns
     lesser = materialize(members.join(largest_set(members), [item, group], "left_anti"))
     suspects = pairs_by_set(lesser, item, group).drop(group).distinct()
-    shared = shared_sets(suspects, members).groupBy(suspects.columns).agg(F.count("*").alias("sets"))
-    return shared.where(F.col("sets") > 1)
+    shared = shared_sets(suspects, members).groupBy(suspects.columns).count()
+    return shared.where(F.col("count") > 1).withColumnRenamed("count", "sets")

@@ -77,7 +77,7 @@ def gather_nearby(
     condition: Column | str = "true",
     crowd_rows: int = CROWD_ROWS,
 ) -> DataFrame:
-    """Like ``nearby_join``, for a caller that goes on to aggregate ``second_value`` with ``combine``.
+    """Like ``nearby_join``, for a caller that then aggregates ``second_value`` with ``combine``.
 
     The second position is not returned, and one row may stand for many ``second`` rows that agree
     in their other columns. With crowds, those are cut into blocks. A block wholly within reach
@@ -90,7 +90,7 @@ def gather_nearby(
         return _closer_than(probes.join(targets, key).where(condition), max_km).select(result)
 
     targets = materialize(_in_blocks(targets, [*key, *labels], max_km))
-    box = [bound(axis).alias(f"{axis}_{bound.__name__}") for axis in _AXES for bound in (F.min, F.max)]
+    box = [F.expr(f"{end}({axis}) AS {axis}_{end}") for axis in _AXES for end in ("min", "max")]
     blocks = targets.groupBy(*key, *labels, "_block").agg(
         combine("second_value").alias("second_value"), *box
     )
@@ -172,4 +172,5 @@ def _in_blocks(targets: DataFrame, alike: Sequence[str], max_km: float) -> DataF
     located = located.withColumn("_area", F.xxhash64(*alike, *map(F.floor, scaled)))
     cuts = F.ceil(F.cbrt(F.col("_area_rows")) / 2)
     box = F.xxhash64(cuts, *(F.floor(coordinate * cuts) for coordinate in scaled)).alias("box")
-    return count_over_group(located, "_area", "_area_rows").withColumn("_block", F.struct(box, *alike))
+    counted = count_over_group(located, "_area", "_area_rows")
+    return counted.withColumn("_block", F.struct(box, *alike))

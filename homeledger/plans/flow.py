@@ -62,12 +62,15 @@ def removals(last_sightings: DataFrame, histories: DataFrame, calendar: Calendar
 
 def flow_from_events(added: DataFrame, removed: DataFrame, calendar: Calendar) -> DataFrame:
     """Rows of the two reports per scrape date."""
-    counts = [count_by_date(added, "properties_added"), count_by_date(removed, "properties_removed")]
+    counts = [
+        count_by_date(added, "properties_added"),
+        count_by_date(removed, "properties_removed"),
+    ]
     return fill_date_spine(calendar.frame(added.sparkSession), counts)
 
 
 def flow_from_lifespans(spans: DataFrame, memberships: DataFrame, calendar: Calendar) -> DataFrame:
-    """The same counts from each advert's first and last date alone, without building the reports."""
+    """The same counts from each advert's first and last date, without building the reports."""
     histories = materialize(member_histories(with_status(memberships, spans, calendar)))
     added = additions(spans.select(CODE, F.col("first_date").alias(DATE)), histories, calendar)
     removed = removals(spans.select(CODE, F.col("last_date").alias(DATE)), histories, calendar)

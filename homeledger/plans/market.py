@@ -62,7 +62,7 @@ class Market:
         return self._staged[source]
 
     def publish_view(self, source: str) -> DataFrame:
-        """Make a staged source available to SQL as ``stg_<source>``, stamped and storing nothing."""
+        """Offer a staged source to SQL as ``stg_<source>``, stamped and storing nothing."""
         view = self.run.stamp(self.staged(source))
         view.createOrReplaceTempView(f"stg_{source}")
         return view

@@ -69,12 +69,12 @@ def verified_distinct_pairs(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def membership_status(spark: SparkSession, source: Source) -> DataFrame:
-    """Store each membership with whether its advert is live, and when it was first and last seen."""
+    """Store each membership with whether its advert is live, and its first and last date."""
     return models.STATUS.publish(Market.open(spark, source))
 
 
 def duplicate_review_queue(spark: SparkSession, source: Source) -> DataFrame:
-    """Store the unjudged pairs of live adverts with one price, two agencies and under 1 km apart."""
+    """Store the unjudged pairs of live adverts: one price, two agencies, under 1 km apart."""
     return models.QUEUE.publish(Market.open(spark, source))
 
 

@@ -1 +1 @@
-"""Price statistics for the dashboard: over time, by area, and for single homes against their peers."""
+"""Price statistics for the dashboard: over time, by area, and for homes against their peers."""

@@ -72,14 +72,15 @@ def price_map_cells(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def rental_yield(spark: SparkSession, source: Source, min_homes: int = 3) -> DataFrame:
-    """Gross yield by municipality and rooms: a year's median rent over the median sale price, per m².
+    """Gross yield by municipality and rooms: a year's median rent per m² over the sale price.
 
     Every home that was ever on offer counts once, at its latest price.
     """
     keys = ["municipality", "rooms"]
     homes = last_rows(Market.open(spark, source).homes(*keys, "operation", "price_by_area"))
     deals = materialize(homes.dropna(subset=keys).where(F.col("price_by_area") > 0))
-    sale, rent = (F.when(F.col("operation") == op, F.col("price_by_area")) for op in ("sale", "rent"))
+    sale = F.when(F.col("operation") == "sale", F.col("price_by_area"))
+    rent = F.when(F.col("operation") == "rent", F.col("price_by_area"))
     return (
         deals.groupBy(*keys)
         .agg(F.count(sale).alias("sale_homes"), F.count(rent).alias("rent_homes"))

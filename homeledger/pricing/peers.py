@@ -22,8 +22,9 @@ def best_value_homes(
     price = F.col("price_by_area")
     current = Market.open(spark, source).live_homes(*peers, "price_by_area")
     homes = materialize(current.dropna(subset=peers).where(price > 0))
-    middle = medians(homes, peers, peer_median=price)
-    rated = attach(homes, middle.join(keys_over(homes, peers, min_peers - 1), peers), peers, "inner")
+    enough_peers = keys_over(homes, peers, min_peers - 1)
+    middle = medians(homes, peers, peer_median=price).join(enough_peers, peers)
+    rated = attach(homes, middle, peers, "inner")
     rated = rated.withColumn("value_ratio", price / F.col("peer_median"))
     return top_per_key(rated, LOCAL_MARKET, ["value_ratio", CODE], shortlist).select(
         *LOCAL_MARKET, "position", CODE, "price_by_area", "peer_median", "value_ratio"
@@ -51,7 +52,7 @@ def price_outliers(spark: SparkSession, source: Source, fence: float = 3.0) -> D
 def nearest_comparables(
     spark: SparkSession, source: Source, count: int = 5, max_km: float = 1.0
 ) -> DataFrame:
-    """For each current home, its nearest homes of the same type and deal, and how prices compare."""
+    """For each current home, the nearest of the same type and deal, and how prices compare."""
     kind = ["operation", "property_type"]
     homes = Market.open(spark, source).live_homes(*kind, "price_by_area", *POSITION)
     nearest = nearest_neighbours(homes.where(F.col("price_by_area") > 0), CODE, count, max_km, kind)

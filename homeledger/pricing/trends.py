@@ -20,7 +20,7 @@ PLAUSIBLE_RATIOS = (0.5, 2.0)
 
 
 def daily_price_trend(spark: SparkSession, source: Source) -> DataFrame:
-    """Per date, municipality and kind of deal: homes, typical prices, and the change on the week."""
+    """Per date, municipality and kind of deal: homes, typical prices, and the weekly change."""
     segment = ["municipality", "operation"]
     keys = [DATE, *segment]
     homes = materialize(Market.open(spark, source).homes(*segment, "price", "price_by_area"))

@@ -41,8 +41,9 @@ def validate_adverts(spark: SparkSession, source: Source) -> DataFrame:
     clean = checked.where(F.size("broken_rules") == 0).drop("dated", "broken_rules")
     broken = checked.where(F.size("broken_rules") > 0).drop("dated")
     market.table("quality", "clean_adverts").replace(drop_copies(clean, [ROW_ID]))
-    quarantine = market.table("quality", "quarantined_adverts").replace(drop_copies(broken, [ROW_ID]))
-    return quarantine.read().select(ROW_ID, F.explode("broken_rules").alias("rule"), CODE)
+    quarantine = market.table("quality", "quarantined_adverts")
+    set_aside = quarantine.replace(drop_copies(broken, [ROW_ID])).read()
+    return set_aside.select(ROW_ID, F.explode("broken_rules").alias("rule"), CODE)
 
 
 def advert_lineage_audit(spark: SparkSession, source: Source) -> DataFrame:
@@ -70,7 +71,10 @@ def advert_lineage_audit(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def same_day_conflicts(spark: SparkSession, source: Source) -> DataFrame:
-    """Show adverts whose sightings of one day disagree in price, size or text, and what was kept."""
+    """Show where one day's sightings of an advert disagree, and which price was kept.
+
+    They are compared in price, size and description.
+    """
     market = Market.open(spark, source)
     day = [DATE, CODE]
     sightings = materialize(
@@ -86,7 +90,8 @@ def same_day_conflicts(spark: SparkSession, source: Source) -> DataFrame:
         F.min("price").alias("min_price"),
         F.max("price").alias("max_price"),
     )
-    return summary.join(keep_winners(disputed).select(*day, F.col("price").alias("kept_price")), day)
+    kept = keep_winners(disputed).select(*day, F.col("price").alias("kept_price"))
+    return summary.join(kept, day)
 
 
 def column_fill_by_date(spark: SparkSession, source: Source) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from homeledger.columns import CODE, DATE, LOAD_ID, PARENT_ID, ROW_ID, UPLOAD_ID
+from homeledger.columns import DATE, LOAD_ID, PARENT_ID, ROW_ID, UPLOAD_ID
 from homeledger.functions.adverts import default_if_null
 from homeledger.operators.joins import flag_presence
 from homeledger.operators.series import Calendar, count_by_date, fill_date_spine

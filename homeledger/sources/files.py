@@ -17,8 +17,11 @@ def is_file(spark: SparkSession, path: str) -> bool:
 
 
 def is_empty_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder that holds nothing but markers such as ``_SUCCESS``."""
     system, location = locate(spark, path)
-    return system.isDirectory(location) and len(system.listStatus(location)) == 0
+    return system.isDirectory(location) and all(
+        entry.getPath().getName().startswith(("_", ".")) for entry in system.listStatus(location)
+    )
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:

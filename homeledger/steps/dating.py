@@ -60,7 +60,7 @@ def stamped_sightings(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def stored_sightings(spark: SparkSession, source: Source) -> DataFrame:
-    """Store the winning sightings by date, to trace a snapshot to its load later; read them back."""
+    """Store the winning sightings by date, so that a snapshot can be traced to its load later."""
     market = Market.open(spark, source)
     table = market.table("curated", "winning_sightings", partition_by=DATE)
     return table.replace(winning_sightings(spark, market), market.run.run_id).read()

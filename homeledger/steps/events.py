@@ -50,4 +50,5 @@ def opening_sightings(spark: SparkSession, source: Source) -> DataFrame:
     """The first sightings that open a home, those of the first scrape included."""
     market = Market.open(spark, source)
     events = market.spans.select(CODE, F.col("first_date").alias(DATE))
-    return flow.whole_group_events(events, member_histories(spark, market)).select(CODE, DATE, GROUP)
+    opening = flow.whole_group_events(events, member_histories(spark, market))
+    return opening.select(CODE, DATE, GROUP)

@@ -74,7 +74,8 @@ def judged_pair_distances(spark: SparkSession, source: Source) -> DataFrame:
 
 def judged_pair_price_gaps(spark: SparkSession, source: Source) -> DataFrame:
     """The first advert's last price minus the second's, for each pair judged different."""
-    return _judged_pairs(spark, source).select(*PAIR, price_difference().alias("price_differential"))
+    gap = price_difference().alias("price_differential")
+    return _judged_pairs(spark, source).select(*PAIR, gap)
 
 
 def _judged_pairs(spark: SparkSession, source: Source) -> DataFrame:

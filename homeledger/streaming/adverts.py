@@ -18,12 +18,13 @@ from homeledger.sources.scratch import materialize
 from homeledger.streaming.running import run_batches, run_stream
 
 _STATE_SCHEMA = (
-    f"{CODE} string, {DATE} date, {LOAD_ID} string, {ROW_ID} string, price double, dates array<date>"
+    f"{CODE} string, {DATE} date, {LOAD_ID} string, {ROW_ID} string, price double,"
+    " dates array<date>"
 )
 
 
 def advert_stream(market: Market, *columns: Column | str) -> DataFrame:
-    """Staged advert rows as they land: code, page and ``columns``, or everything if none is named."""
+    """Staged advert rows as they land: code, page and ``columns``, or all if none is named."""
     adverts = stage("adverts", market.sources.stream("adverts"))
     return adverts.select(CODE, PARENT_ID, *columns) if columns else adverts
 

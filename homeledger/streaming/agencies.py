@@ -14,7 +14,9 @@ from homeledger.streaming.running import run_batches
 
 WINDOW_DAYS = 7
 
-_WINDOW_SCHEMA = "window_start date, agency string, adverts long, advert_days long, max_price double"
+_WINDOW_SCHEMA = (
+    "window_start date, agency string, adverts bigint, advert_days bigint, max_price double"
+)
 
 
 def stream_agency_activity(

@@ -9,7 +9,9 @@ from homeledger.plans.market import Market, Source
 from homeledger.streaming.running import run_batches
 
 
-def stream_page_arrivals(spark: SparkSession, source: Source, every: str | None = None) -> DataFrame:
+def stream_page_arrivals(
+    spark: SparkSession, source: Source, every: str | None = None
+) -> DataFrame:
     """Keep each page's state current: full, short of adverts, empty, or itself still missing.
 
     Both streams feed one running aggregate per page, so either side may arrive first.

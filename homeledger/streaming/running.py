@@ -33,10 +33,11 @@ def run_batches(
     name: str,
     every: str | None,
 ) -> None:
-    """Pass each batch's new or changed rows to ``handle``, which may see a batch again after a stop."""
+    """Pass each batch's new or changed rows to ``handle``; after a stop it may get them again."""
 
     def handle_batch(batch: DataFrame, _batch_id: int) -> None:
         with scratch_scope(market.spark):
             handle(batch)
 
-    run_stream(stream.writeStream.outputMode("update").foreachBatch(handle_batch), market, name, every)
+    writer = stream.writeStream.outputMode("update").foreachBatch(handle_batch)
+    run_stream(writer, market, name, every)

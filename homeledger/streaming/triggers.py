@@ -44,7 +44,7 @@ def triggered_refresh(spark: SparkSession, source: Source, every: str | None = N
         }
         handled.append(messages.withColumns(outcome))
 
-    run_batches(market.sources.stream("refresh_messages"), handle, market, "refresh_messages", every)
+    run_batches(market.sources.stream("refresh_messages"), handle, market, "triggers", every)
     return handled.read(or_empty=_OUTCOME_SCHEMA)
 
 

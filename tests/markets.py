@@ -69,7 +69,8 @@ class Landing:
         return self
 
     def different(self, one, other, upload="1"):
-        self.add("reviewed_distinct", property_code_1=one, property_code_2=other, _dlt_load_id=upload)
+        pair = {"property_code_1": one, "property_code_2": other}
+        self.add("reviewed_distinct", _dlt_load_id=upload, **pair)
         return self
 
     def write(self, folder):
@@ -140,7 +141,7 @@ _MESSAGES = ["cmVmcmVzaA==", "", "w6k=", None, "cmVmcmVzaA", "//5nbw==", "AA==\n
 
 
 def awkward_market(seed, adverts=150):
-    """A dense little market with every kind of dirt: nulls, repeats, ties, chains and far places."""
+    """A dense little market with every kind of dirt: nulls, repeats, ties, chains, far places."""
     rng, landing = random.Random(seed), Landing()
     pages = _awkward_loads(rng, landing)
     codes = rng.sample(range(40, 40 + 3 * adverts), adverts)
@@ -182,7 +183,8 @@ def _awkward_loads(rng, landing):
     for (number, hour), times in sorted(recorded.items()):
         load_id = str(instant(number, hour).timestamp())
         for time in times:
-            landing.add("loads", load_id=load_id, status=rng.choice([0, 0, 1, None]), inserted_at=time)
+            status = rng.choice([0, 0, 1, None])
+            landing.add("loads", load_id=load_id, status=status, inserted_at=time)
         ids = [
             landing.add(
                 "result_pages",

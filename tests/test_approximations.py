@@ -24,7 +24,8 @@ def keyed(rows, width):
 
 def test_quantiles_are_within_one_percent_in_rank(spark, folder):
     statement = """-- uses: home_snapshots
-        SELECT province, operation, date_trunc('week', dlt_scrape_date)::DATE, percentile, list(price)
+        SELECT province, operation, date_trunc('week', dlt_scrape_date)::DATE, percentile,
+               list(price)
         FROM home_snapshots, unnest([10, 25, 50, 75, 90]) wanted(percentile)
         WHERE price > 1 GROUP BY ALL
     """
@@ -53,7 +54,9 @@ def test_distinct_counts_are_within_five_percent(spark, folder):
 
 def test_sketches_stay_small_and_accurate_for_a_million_adverts(spark):
     snapshots = spark.range(2_000_000).selectExpr(
-        f"string(id DIV 2) AS {CODE}", f"DATE '2024-01-01' + int(id % 3) AS {DATE}", "'sale' operation"
+        f"string(id DIV 2) AS {CODE}",
+        f"DATE '2024-01-01' + int(id % 3) AS {DATE}",
+        "'sale' AS operation",
     )
     sketches = daily_sketches(snapshots)
     assert all(len(codes) < 17_000 for (codes,) in tuples(sketches, "codes"))

@@ -18,8 +18,10 @@ def evaluate(spark, expression, schema, rows):
 
 def test_only_padded_standard_base64_of_utf8_is_decoded(spark):
     accepted = {"cmVmcmVzaA==": "refresh", "w6k=": "é", "": "", "YWJj" * 100_000: "abc" * 100_000}
-    rejected = [None, "cmVmcmVzaA", "run now", "//5nbw==", "YWJj\n", "YQ==YQ==", "A===", "====", "-_-_"]
-    decoded = evaluate(spark, decode_base64("x"), "x string", [(x,) for x in [*accepted, *rejected]])
+    badly_padded = ["cmVmcmVzaA", "YQ==YQ==", "A===", "===="]
+    rejected = [None, "run now", "-_-_", "YWJj\n", "//5nbw==", *badly_padded]
+    messages = [(data,) for data in [*accepted, *rejected]]
+    decoded = evaluate(spark, decode_base64("x"), "x string", messages)
     assert decoded == [*accepted.values(), *[None] * len(rejected)]
 
 
@@ -44,13 +46,15 @@ def test_a_key_needs_both_ids_and_depends_on_their_order(spark):
 def test_utc_dates_and_weeks(spark, configure):
     configure({"spark.sql.session.timeZone": "America/Anchorage"})
     times = [(instant(8, 0),), (instant(7, 23.99),), (instant(-20_000, 1),), (None,)]
-    assert evaluate(spark, utc_date("t"), "t timestamp", times) == [day(8), day(7), day(-20_000), None]
+    dates = evaluate(spark, utc_date("t"), "t timestamp", times)
+    assert dates == [day(8), day(7), day(-20_000), None]
     assert evaluate(spark, week_start(utc_date("t")), "t timestamp", times[:2]) == [day(8), day(1)]
 
 
 def test_haversine_at_the_extremes(spark):
-    rows = [(0.0, 179.5, 0.0, -179.5), (10.0, 20.0, -10.0, -160.0), (5.0, 5.0, 5.0, 5.0), (None, 0.0, 0.0, 0.0)]
-    distances = evaluate(spark, haversine_km(*"abcd"), "a double, b double, c double, d double", rows)
+    rows = [(0, 179.5, 0, -179.5), (10, 20, -10, -160), (5, 5, 5, 5), (None, 0, 0, 0)]
+    schema = "a double, b double, c double, d double"
+    distances = evaluate(spark, haversine_km(*"abcd"), schema, rows)
     assert distances == [pytest.approx(111.19493), pytest.approx(6371 * math.pi), 0, None]
 
 
@@ -83,7 +87,7 @@ def test_the_grid_reaches_every_point_at_full_distance(spark, km):
 def test_price_bands_reach_every_price_within_the_tolerance(spark):
     rng = random.Random(0)
     dear = [10 ** rng.uniform(-2, 9) for _ in range(10_000)]
-    rows = [(p, 0.95 * p) for p in dear] + [(0.95 * p, p) for p in dear] + [(0.0, 0.0), (-1.0, -1.0)]
+    rows = [(p, 0.95 * p) for p in dear] + [(0.95 * p, p) for p in dear] + [(0, 0), (-1, -1)]
     missed = (
         table(spark, rows, "price double, other double")
         .withColumn("reach", price_bands_in_reach(5))

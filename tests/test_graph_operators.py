@@ -33,7 +33,8 @@ def test_components_of_a_long_chain_a_hub_and_loose_ends(spark, configure, setti
 def test_chains_of_any_length_lead_to_their_root(spark):
     parents = [(str(n + 1), str(n)) for n in range(20)] + [("branch", "5"), ("b", "a")]
     roots = tuples(chain_roots(table(spark, parents, "node string, parent string")))
-    assert roots == sorted([(str(n), "0", n) for n in range(1, 21)] + [("branch", "0", 6), ("b", "a", 1)])
+    along_the_chain = [(str(n), "0", n) for n in range(1, 21)]
+    assert roots == sorted([*along_the_chain, ("branch", "0", 6), ("b", "a", 1)])
 
 
 def tangle(spark):
@@ -46,7 +47,8 @@ def tangle(spark):
     home = components(set_links(seats))
     pairs = {tuple(sorted(rng.sample(sorted(home.keys() - {"p"}), 2))) for _ in range(25)}
     pairs = sorted((a, b) for a, b in pairs | {("x", "y"), ("3", "c3")} if home[a] == home[b])
-    members = table(spark, [(*s, home[s[0]]) for s in sorted(seats)], "i string, s string, c string")
+    placed = [(item, group, home[item]) for item, group in sorted(seats)]
+    members = table(spark, placed, "i string, s string, c string")
     questions = table(spark, [(*p, home[p[0]]) for p in pairs], "a string, b string, c string")
     return seats, pairs, members, questions
 

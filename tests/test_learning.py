@@ -56,13 +56,15 @@ def test_price_estimates_halve_the_error_of_the_median_and_the_model_is_reusable
     assert (homes.estimate > 0).all() and homes[CODE].is_unique
     priced = homes[homes.price > 1]
     typical = priced.groupby("operation").price.transform("median")
-    error, naive_error = ((guess / priced.price - 1).abs().median() for guess in (priced.estimate, typical))
+    error = (priced.estimate / priced.price - 1).abs().median()
+    naive_error = (typical / priced.price - 1).abs().median()
     assert error <= naive_error / 2
     report = market.table("models", valuation.MODEL).read().first()
     assert report.median_relative_error == pytest.approx(error, abs=0.005)
 
     model = valuation.PriceModel.load(spark, current_model_path(market, valuation.MODEL))
-    again = model.estimate(market.live_homes(*valuation.ATTRIBUTES)).toPandas().merge(homes, on=CODE)
+    unpriced = market.live_homes(*valuation.ATTRIBUTES)
+    again = model.estimate(unpriced).toPandas().merge(homes, on=CODE)
     assert (again.estimate_x / again.estimate_y - 1).abs().median() < 0.1
 
 
@@ -127,8 +129,9 @@ def test_price_effects_are_null_when_a_term_cannot_be_told_apart(spark, tmp_path
 
 def test_segments_are_tight_settled_and_ordered_by_price(spark, sample):
     homes = homes_for_sale(sample).dropna(subset=["rooms", "bathrooms"])
-    homes = homes.merge(market_segments(spark, sample).toPandas(), on=CODE, how="outer", validate="1:1")
-    points = np.column_stack([np.log(homes.price), np.log(homes["size"]), homes.rooms, homes.bathrooms])
+    segments = market_segments(spark, sample).toPandas()
+    homes = homes.merge(segments, on=CODE, how="outer", validate="1:1")
+    points = np.column_stack([np.log(homes[["price", "size"]]), homes.rooms, homes.bathrooms])
     points = (points - points.mean(axis=0)) / points.std(axis=0)
     centres = np.array([points[homes.segment == segment].mean(axis=0) for segment in range(6)])
     squares = ((points[:, None] - centres) ** 2).sum(axis=2)
@@ -146,7 +149,8 @@ def test_the_forecast_continues_a_steady_trend_and_ignores_a_thin_scrape(spark,
             landing.advert(code, [number], municipality="Avel", operation="sale", price=price)
     forecast = stock_forecast(spark, landing.write(tmp_path), weeks=2)
     assert tuples(forecast, "forecast_date", "homes", "median_price") == [
-        (day(n), pytest.approx(60 + n), pytest.approx(100_000 * math.exp(n / 1000))) for n in (37, 44)
+        (day(n), pytest.approx(60 + n), pytest.approx(100_000 * math.exp(n / 1000)))
+        for n in (37, 44)
     ]
 
 

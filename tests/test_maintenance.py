@@ -104,5 +104,6 @@ def test_a_verdict_can_bring_a_thinned_pair_to_the_surface(spark, tmp_path):
 def test_validation_stores_every_distinct_row_exactly_once(spark, awkward):
     market = Market.open(spark, awkward)
     validate_adverts(spark, market)
-    clean, bad = (market.table("quality", f"{kind}_adverts").read() for kind in ("clean", "quarantined"))
-    assert tuples(clean.union(bad.drop("broken_rules"))) == tuples(market.staged("adverts").distinct())
+    clean = market.table("quality", "clean_adverts").read()
+    bad = market.table("quality", "quarantined_adverts").read().drop("broken_rules")
+    assert tuples(clean.union(bad)) == tuples(market.staged("adverts").distinct())

@@ -35,7 +35,8 @@ def test_each_stored_table_matches_its_definition(model, refreshed, awkward):
 
 def test_the_staging_views_can_be_queried(spark, refreshed):
     for source in STAGED_SOURCES:
-        assert spark.sql(f"SELECT {RUN_ID} FROM stg_{source}").count() == refreshed.staged(source).count()
+        view = spark.sql(f"SELECT {RUN_ID} FROM stg_{source}")
+        assert view.count() == refreshed.staged(source).count()
 
 
 @pytest.mark.parametrize(
@@ -47,7 +48,8 @@ def test_reports_can_run_from_the_stored_snapshots(name, spark, refreshed, awkwa
 
 def test_live_adverts_are_read_from_one_date_partition(refreshed, configure):
     configure({"spark.sql.maxMetadataStringLength": "1000"})
-    filters = plan_of(refreshed.live("price")).split("PartitionFilters")[1].split("PushedFilters")[0]
+    plan = plan_of(refreshed.live("price"))
+    filters = plan.split("PartitionFilters")[1].split("PushedFilters")[0]
     assert "2024-02-02" in filters
 
 
@@ -70,7 +72,8 @@ def test_a_stopped_run_leaves_whole_tables_and_resuming_completes_it(spark, tmp_
         refresh(second, waves=[[doomed if m is STATUS else m for m in wave] for wave in WAVES])
     assert run_ids(STATUS) == run_ids(FLOW) == [("first",)]
     assert STATUS.table(second).read().count() == 10
-    logged = dict(tuples(refresh_log(second).read().where(f"{RUN_ID} = 'second'"), "table_name", "status"))
+    entries = refresh_log(second).read().where(F.col(RUN_ID) == "second")
+    logged = dict(tuples(entries, "table_name", "status"))
     assert sorted(logged.values()) == ["error"] + ["skipped"] * 5 + ["success"] * 3
 
     snapshots_before = SNAPSHOTS.table(second).version()

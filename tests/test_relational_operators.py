@@ -11,7 +11,12 @@ from pyspark.sql import functions as F
 from homeledger.operators.joins import attach, exclude_not_in, flag_presence, tiled_join
 from homeledger.operators.quantiles import medians, quantiles
 from homeledger.operators.ranking import keep_one_per_key, number_rows, repeat_rows, top_per_key
-from homeledger.operators.sets import count_over_group, pairs_by_set, pairs_in_several_sets, shared_sets
+from homeledger.operators.sets import (
+    count_over_group,
+    pairs_by_set,
+    pairs_in_several_sets,
+    shared_sets,
+)
 from homeledger.sources.scratch import materialize
 from tests.compare import plan_of, table, tuples
 
@@ -63,7 +68,8 @@ def test_a_tiled_join_is_an_inner_join_with_the_hot_key_spread_over_all_tasks(sp
 
 def test_top_rows_are_cut_before_the_shuffle(spark):
     rows = spark.range(0, 100, 1, 4).selectExpr("nullif(id % 2, 0) AS key", "id")
-    best, first = top_per_key(rows, ["key"], [F.desc("id")], 2), keep_one_per_key(rows, ["key"], ["id"])
+    best = top_per_key(rows, ["key"], [F.desc("id")], 2)
+    first = keep_one_per_key(rows, ["key"], ["id"])
     assert all(", Partial" in plan_of(frame) for frame in (best, first))
     assert tuples(best) == [(None, 96, 2), (None, 98, 1), (1, 97, 2), (1, 99, 1)]
     assert tuples(first) == [(None, 0), (1, 1)]
@@ -104,7 +110,7 @@ def test_quantiles_agree_with_numpy(spark, small_rows, rows):
 
 
 def test_several_medians_skip_their_own_nulls(spark):
-    rows = table(spark, [(1, 1.0, None), (1, 2.0, 7.0), (2, 5.0, None)], "key long, a double, b double")
+    rows = table(spark, [(1, 1, None), (1, 2, 7), (2, 5, None)], "key long, a double, b double")
     assert tuples(medians(rows, ["key"], a=F.col("a"), b=F.col("b"))) == [(1, 1.5, 7), (2, 5, None)]
 
 

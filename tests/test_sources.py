@@ -51,7 +51,8 @@ def test_ids_may_arrive_as_text_or_narrow_integers(spark, tmp_path):
 
 def test_a_time_without_zone_is_taken_as_utc(spark, tmp_path, configure):
     configure({"spark.sql.session.timeZone": "Asia/Tokyo"})
-    load = dict.fromkeys(LOADS, "x") | {"status": 0, "inserted_at": datetime(1970, 1, 1, 0, 0, 1, 5)}
+    naive = datetime(1970, 1, 1, second=1, microsecond=5)
+    load = dict.fromkeys(LOADS, "x") | {"status": 0, "inserted_at": naive}
     pq.write_table(pa.Table.from_pylist([load]), tmp_path / "loads.parquet")
     loads = Sources.in_folder(spark, str(tmp_path)).read("loads")
     assert tuples(loads, F.unix_micros("inserted_at")) == [(1_000_005,)]
@@ -63,7 +64,8 @@ def test_a_column_that_only_older_files_lack_is_null_there(spark, tmp_path):
 
 
 def test_a_source_can_be_a_catalog_table(spark):
-    spark.createDataFrame(pa.Table.from_pylist([ROW | {"note": "x"}])).createOrReplaceTempView("seats")
+    seats = spark.createDataFrame(pa.Table.from_pylist([ROW | {"note": "extra"}]))
+    seats.createOrReplaceTempView("seats")
     assert tuples(Sources(spark, {FEED: "table:seats"}).read(FEED)) == [(1, 2, "3", "4")]
 
 

@@ -12,7 +12,7 @@ from tests.graphs import components
 from tests.markets import distance_km
 
 SCHEMA = "id string, kind string, seller string, latitude double, longitude double"
-UNPLACED = [("x", "flat", "a", None, 0.0), ("y", "flat", "b", 90.001, 0.0), ("z", "flat", "c", 0.0, 181.0)]
+UNPLACED = [("x", "flat", "a", None, 0), ("y", "flat", "b", 90.001, 0), ("z", "flat", "c", 0, 181)]
 
 
 def scatter():

@@ -71,7 +71,10 @@ def run_in_pieces(spark, name, root):
 @pytest.fixture(scope="class")
 def piecewise(spark, tmp_path_factory):
     with ThreadPoolExecutor(4) as pool:
-        yield {n: pool.submit(run_in_pieces, spark, n, tmp_path_factory.mktemp(n)) for n in STREAMED}
+        yield {
+            name: pool.submit(run_in_pieces, spark, name, tmp_path_factory.mktemp(name))
+            for name in STREAMED
+        }
 
 
 class TestInPieces:
@@ -97,10 +100,11 @@ def test_an_undated_row_is_quarantined_once(spark, tmp_path):
         arrivals.land("adverts", landing.rows["adverts"])
     market = arrivals.market()
     assert stream_daily_snapshots(spark, market).count() == 40
-    assert tuples(market.table("streaming", "undated_adverts").read(), "property_code") == [("104",)]
+    quarantine = market.table("streaming", "undated_adverts").read()
+    assert tuples(quarantine, "property_code") == [("104",)]
 
 
-def test_a_failed_refresh_is_noticed_and_its_message_handled_after_a_restart(spark, tmp_path, caplog):
+def test_a_failed_refresh_is_noticed_and_tried_again_after_a_restart(spark, tmp_path, caplog):
     def message(message_id, data):
         return [{"message_id": message_id, "publish_time": instant(5), "data": data}]
 

@@ -8,6 +8,7 @@ from homeledger.columns import CODE, DATE, GROUP, PAIR
 from homeledger.homes.current import unique_homes_latest_corrected
 from homeledger.homes.lifespans import home_entries_and_exits
 from homeledger.plans import tables
+from homeledger.plans.memberships import MEMBER
 from homeledger.plans.review_queue import SIDE_GROUPS
 from tests.compare import tuples
 from tests.markets import Landing, day, four_day_market
@@ -29,8 +30,9 @@ def test_the_latest_load_of_a_day_wins_and_undated_rows_are_dropped(spark, folde
 
 
 def test_membership_status(spark, folder):
-    status = {row.duplicate_property_code: row for row in tables.membership_status(spark, folder).collect()}
-    assert {code for code, row in status.items() if row.advert_live} == {"201", "202", "301", "99", "100"}
+    status = {row[MEMBER]: row for row in tables.membership_status(spark, folder).collect()}
+    live = {code for code, row in status.items() if row.advert_live}
+    assert live == {"201", "202", "301", "99", "100"}
     assert status["201"].ID == "d3688156c666687a36095e41c4d5a121edc06fb24d1d270857f23f290a86a869"
     assert (status["402"].first_scrape_date, status["402"].latest_scrape_date) == (day(2), day(3))
 
