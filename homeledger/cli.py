@@ -13,6 +13,7 @@ from homeledger.functions.adverts import LISTING_URL_PREFIX
 from homeledger.plans.market import Market, RefreshedMarket
 from homeledger.plans.refresh import refresh
 from homeledger.plans.run import Run
+from homeledger.session import application_session
 from homeledger.sources.landed import Sources
 from homeledger.sources.scratch import scratch_scope
 
@@ -26,7 +27,7 @@ def main(argv: Sequence[str] | None = None) -> None:
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("homeledger").setLevel(logging.INFO)
-    spark = SparkSession.builder.appName("homeledger").getOrCreate()
+    spark = application_session()
     if args.command == "refresh":
         for done in refresh(_market(spark, args, Market), resume=args.resume):
             print(f"{done.table_name:26}{done.status:9}{done.seconds:8.1f} s  {done.message}")

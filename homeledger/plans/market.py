@@ -6,13 +6,13 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from homeledger.columns import CODE, DATE, LOAD_ID, ROW_ID
+from homeledger.columns import CODE, DATE, LOAD_ID, PARENT_ID, ROW_ID
 from homeledger.functions.adverts import LISTING_URL_PREFIX
 from homeledger.operators.ranking import keep_one_per_key
 from homeledger.operators.series import Calendar, lifespans
 from homeledger.plans.memberships import group_members, unordered_pairs, with_status
 from homeledger.plans.run import TRIAL_RUN, Run
-from homeledger.plans.snapshots import date_adverts, winner_order
+from homeledger.plans.snapshots import date_adverts, date_pages, winner_order
 from homeledger.plans.staging import MEMBERSHIP_FEEDS, stage
 from homeledger.plans.stock import distinct_stock
 from homeledger.sources.landed import Sources
@@ -53,6 +53,12 @@ class Market:
         """A market for the next run, which sees whatever has landed since this one was opened."""
         return Market(self.sources, self.output, self.run.following(), self.url_prefix)
 
+    def fork(self, kind: type["Market"]) -> "Market":
+        """A market of that kind for the same run and source files, with nothing worked out yet."""
+        forked = kind(self.sources, self.output, self.run, self.url_prefix)
+        forked._staged = self._staged
+        return forked
+
     def table(self, layer: str, name: str, **layout) -> StoredTable:
         return StoredTable(self.spark, f"{self.output}/{layer}/{name}", **layout)
 
@@ -83,10 +89,15 @@ class Market:
         """The pairs judged to be different homes, lesser code first."""
         return unordered_pairs(self.staged("reviewed_distinct"))
 
+    @cached_property
+    def dated_pages(self) -> DataFrame:
+        """Stored, so that their real size decides whether the advert rows need a shuffle."""
+        return materialize(date_pages(self.staged("result_pages"), self.staged("loads")))
+
     @cached_property
     def sightings(self) -> DataFrame:
         """All advert rows that can be dated, superseded ones included."""
-        return self._sightings(self.staged("loads"))
+        return date_adverts(self.staged("adverts"), self.dated_pages)
 
     @cached_property
     def presence(self) -> DataFrame:
@@ -95,12 +106,13 @@ class Market:
 
     @cached_property
     def calendar(self) -> Calendar:
-        return Calendar.of(self._dated_codes)
+        used_pages = self.staged("adverts").select(PARENT_ID).distinct()
+        return Calendar.of(self.dated_pages.join(used_pages, PARENT_ID, "left_semi"))
 
     @cached_property
     def spans(self) -> DataFrame:
-        """Each advert's first and last date."""
-        return materialize(lifespans(self._dated_codes))
+        """Each advert's first and last date, for which no winning sighting has to be picked."""
+        return materialize(lifespans(self.sightings))
 
     @cached_property
     def membership_status(self) -> DataFrame:
@@ -115,8 +127,8 @@ class Market:
 
     def live(self, *columns: Column | str) -> DataFrame:
         """Like ``snapshots``, for the greatest scrape date only."""
-        last_loads = self.staged("loads").where(F.col(DATE) == self.calendar.last)
-        return _winning(self._sightings(last_loads), columns)
+        last_pages = materialize(self.dated_pages.where(F.col(DATE) == self.calendar.last))
+        return _winning(date_adverts(self.staged("adverts"), last_pages), columns)
 
     def earliest(self, *columns: Column | str) -> DataFrame:
         """Like ``snapshots``, with only each advert's first one and none without a code."""
@@ -134,21 +146,12 @@ class Market:
         """Like ``homes``, for the greatest scrape date only."""
         return self._one_per_home(self.live(*columns)).drop(DATE)
 
-    @property
-    def _dated_codes(self) -> DataFrame:
-        """Codes and dates, possibly repeated: minima and maxima need no winner to be picked."""
-        return self.sightings
-
-    def _sightings(self, loads: DataFrame) -> DataFrame:
-        return date_adverts(self.staged("adverts"), self.staged("result_pages"), loads)
-
     def _one_per_advert(self, by_date: Column, columns: Columns) -> DataFrame:
         coded = self.sightings.dropna(subset=CODE)
         return _winning(coded, columns, [CODE], [by_date])
 
     def _one_per_home(self, snapshots: DataFrame) -> DataFrame:
-        stored = materialize(snapshots)
-        return distinct_stock(stored, stored.select(CODE, DATE), self.memberships)
+        return distinct_stock(materialize(snapshots), self.memberships)
 
 
 class RefreshedMarket(Market):
@@ -165,9 +168,13 @@ class RefreshedMarket(Market):
     def presence(self) -> DataFrame:
         return self._stored.select(CODE, DATE)
 
-    @property
-    def _dated_codes(self) -> DataFrame:
-        return self.presence
+    @cached_property
+    def calendar(self) -> Calendar:
+        return Calendar.of(self._stored)
+
+    @cached_property
+    def spans(self) -> DataFrame:
+        return materialize(lifespans(self._stored))
 
     @cached_property
     def membership_status(self) -> DataFrame:

@@ -87,10 +87,5 @@ ADDED = Model("homes_added", "reporting", _added, _CURATED)
 REMOVED = Model("homes_removed", "reporting", _removed, _CURATED)
 FLOW = Model("daily_market_flow", "reporting", _flow, (ADDED.name, REMOVED.name))
 
-# Tables of one wave need only those of earlier waves.
-WAVES = (
-    (SNAPSHOTS, DISTINCT_PAIRS),
-    (STATUS, QUEUE),
-    (DAILY_STOCK, LATEST_STOCK, ADDED, REMOVED),
-    (FLOW,),
-)
+# Each table comes after those that it needs.
+MODELS = (SNAPSHOTS, DISTINCT_PAIRS, STATUS, QUEUE, DAILY_STOCK, LATEST_STOCK, ADDED, REMOVED, FLOW)

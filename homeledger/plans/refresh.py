@@ -3,10 +3,9 @@
 import logging
 import time
 from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextvars import copy_context
 from dataclasses import asdict, dataclass
-from datetime import UTC, datetime
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +13,7 @@ from pyspark.sql import functions as F
 
 from homeledger.columns import RUN_ID
 from homeledger.plans.market import Market, RefreshedMarket, Source
-from homeledger.plans.models import WAVES, Model
+from homeledger.plans.models import MODELS, Model
 from homeledger.plans.staging import STAGED_SOURCES
 from homeledger.sources.scratch import scratch_scope
 from homeledger.sources.stored import StoredTable
@@ -53,7 +52,7 @@ class RefreshError(RuntimeError):
 
 
 def refresh(
-    market: Market, resume: bool = False, waves: Sequence[Sequence[Model]] = WAVES
+    market: Market, resume: bool = False, models: Sequence[Model] = MODELS
 ) -> list[Outcome]:
     """Publish the staging views and replace all nine tables under ``market.output``.
 
@@ -63,27 +62,24 @@ def refresh(
     """
     for source in STAGED_SOURCES:
         market.publish_view(source)
-    refreshed = RefreshedMarket(market.sources, market.output, market.run, market.url_prefix)
-    outcomes: dict[str, Outcome] = {}
+    # Markets of its own, because what they work out lasts only as long as the scratch scope.
+    raw, refreshed = market.fork(Market), market.fork(RefreshedMarket)
+    attempts: dict[str, Future[Outcome]] = {}
 
     def attempt(model: Model) -> Outcome:
-        if missing := [name for name in model.needs if not outcomes[name].complete]:
+        if missing := [name for name in model.needs if not attempts[name].result().complete]:
             return Outcome(model.name, model.layer, "skipped", None, 0.0, f"needs {missing[0]}")
-        return _build(model, refreshed if model.needs else market, resume)
+        return _build(model, refreshed if model.needs else raw, resume)
 
-    with scratch_scope(market.spark), ThreadPoolExecutor() as pool:
-        for wave in waves:
-            attempts = [pool.submit(copy_context().run, attempt, model) for model in wave]
-            for outcome in (running.result() for running in attempts):
-                log.info("%s", outcome)
-                outcomes[outcome.table_name] = outcome
+    with scratch_scope(market.spark), ThreadPoolExecutor(len(models)) as pool:
+        for model in models:
+            attempts[model.name] = pool.submit(copy_context().run, attempt, model)
 
-    results = list(outcomes.values())
-    report = outcome_report(market, results).withColumn("finished_at", F.lit(datetime.now(UTC)))
-    refresh_log(market).append(report.coalesce(1))
-    if not all(outcome.complete for outcome in results):
-        raise RefreshError(results)
-    return results
+    outcomes = [finished.result() for finished in attempts.values()]
+    _log_outcomes(market, outcomes)
+    if not all(outcome.complete for outcome in outcomes):
+        raise RefreshError(outcomes)
+    return outcomes
 
 
 def refresh_log(market: Market) -> StoredTable:
@@ -91,11 +87,6 @@ def refresh_log(market: Market) -> StoredTable:
     return market.table("operations", "refresh_log")
 
 
-def outcome_report(market: Market, outcomes: Sequence[Outcome]) -> DataFrame:
-    rows = pa.Table.from_pylist([asdict(outcome) for outcome in outcomes])
-    return market.run.stamp(market.spark.createDataFrame(rows, _OUTCOME_SCHEMA))
-
-
 def full_refresh(spark: SparkSession, source: Source) -> DataFrame:
     """Rebuild the nine curated and reporting tables, and report each one's stored row count."""
     market = Market.open(spark, source)
@@ -105,6 +96,15 @@ def full_refresh(spark: SparkSession, source: Source) -> DataFrame:
     return latest.select("table_name", "layer", "status", "row_count", RUN_ID)
 
 
+def _log_outcomes(market: Market, outcomes: Sequence[Outcome]) -> None:
+    for outcome in outcomes:
+        log.info("%s", outcome)
+    rows = pa.Table.from_pylist([asdict(outcome) for outcome in outcomes])
+    report = market.spark.createDataFrame(rows, _OUTCOME_SCHEMA).coalesce(1)
+    timed = report.withColumn("finished_at", F.current_timestamp())
+    refresh_log(market).append(market.run.stamp(timed))
+
+
 def _build(model: Model, market: Market, resume: bool) -> Outcome:
     started = time.monotonic()
     table = model.table(market)

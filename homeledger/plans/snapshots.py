@@ -16,25 +16,20 @@ def page_loads(pages: DataFrame) -> DataFrame:
     return pages.select(F.col(ROW_ID).alias(PARENT_ID), F.col(UPLOAD_ID).alias(LOAD_ID))
 
 
-def _dated_pages(pages: DataFrame, loads: DataFrame) -> DataFrame:
-    return page_loads(pages).join(loads.dropna(subset=DATE), LOAD_ID, "left_semi").distinct()
+def date_pages(pages: DataFrame, loads: DataFrame) -> DataFrame:
+    """Each page that can be dated, with its load, once per date that the load was recorded on."""
+    dated = page_loads(pages).join(loads.dropna(subset=DATE), LOAD_ID)
+    return dated.select(PARENT_ID, DATE, LOAD_ID).distinct()
 
 
-def date_adverts(adverts: DataFrame, pages: DataFrame, loads: DataFrame) -> DataFrame:
-    """Sightings: advert rows with their load and its date, once per date the load was recorded on.
+def date_adverts(adverts: DataFrame, dated_pages: DataFrame) -> DataFrame:
+    """Sightings: the advert rows that can be dated, with their date and load."""
+    return adverts.join(dated_pages, PARENT_ID).selectExpr(*adverts.columns, DATE, LOAD_ID)
 
-    Pages are narrowed to the given loads first, so asking for one day joins only that day's pages.
-    """
-    load_dates = loads.select(LOAD_ID, DATE).dropna().distinct()
-    dated = adverts.join(_dated_pages(pages, loads), PARENT_ID).join(load_dates, LOAD_ID)
-    return dated.selectExpr(*adverts.columns, DATE, LOAD_ID)
 
-
-def flag_dated(adverts: DataFrame, pages: DataFrame, loads: DataFrame) -> DataFrame:
-    """Add ``dated``: whether the row's page and load are both known and give it a date."""
-    marks = _dated_pages(pages, loads).select(PARENT_ID, F.lit(True).alias("dated"))
-    marked = adverts.join(marks, PARENT_ID, "left")
-    return marked.selectExpr(*adverts.columns, "dated IS NOT NULL AS dated")
+def undated_adverts(adverts: DataFrame, dated_pages: DataFrame) -> DataFrame:
+    """The advert rows whose page or load is unknown, or whose load has no time."""
+    return adverts.join(dated_pages, PARENT_ID, "left_anti").selectExpr(*adverts.columns)
 
 
 def winner_order() -> list[Column]:

@@ -30,7 +30,7 @@ def daily_stock(snapshots: DataFrame, presence: DataFrame, memberships: DataFram
     The choice is made on ``presence``, the snapshots' codes and dates alone, so that the wide rows
     pass through a single join.
     """
-    exceptions = _member_copies(presence, memberships).where(F.col("copies") != 1)
+    exceptions = materialize(_member_copies(presence, memberships).where(F.col("copies") != 1))
     counted = snapshots.join(exceptions, [CODE, DATE], "left").fillna({"copies": 1})
     return repeat_rows(counted, "copies").selectExpr(*snapshots.columns)
 
@@ -40,10 +40,10 @@ def followers(presence: DataFrame, memberships: DataFrame) -> DataFrame:
     return _member_copies(presence, memberships).where(F.col("copies") == 0).drop("copies")
 
 
-def distinct_stock(snapshots: DataFrame, presence: DataFrame, memberships: DataFrame) -> DataFrame:
-    """The rows of ``daily_stock`` that have a code, each once."""
-    coded = snapshots.dropna(subset=CODE)
-    return coded.join(followers(presence, memberships), [CODE, DATE], "left_anti")
+def distinct_stock(snapshots: DataFrame, memberships: DataFrame) -> DataFrame:
+    """The rows of ``daily_stock`` that have a code, each once. ``snapshots`` is read repeatedly."""
+    left_out = followers(snapshots.select(CODE, DATE), memberships)
+    return snapshots.dropna(subset=CODE).join(left_out, [CODE, DATE], "left_anti")
 
 
 def group_representatives(status: DataFrame) -> DataFrame:

@@ -7,10 +7,10 @@ from homeledger.columns import CODE, DATE, LOAD_ID, PARENT_ID, ROW_ID
 from homeledger.functions.adverts import asking_price, default_if_null, positive
 from homeledger.functions.geo import valid_position
 from homeledger.functions.text import digest
-from homeledger.operators.joins import attach
+from homeledger.operators.joins import attach, flag_presence
 from homeledger.operators.ranking import drop_copies
 from homeledger.plans.market import Market, Source
-from homeledger.plans.snapshots import flag_dated, keep_winners, page_loads
+from homeledger.plans.snapshots import keep_winners, page_loads
 from homeledger.sources.schemas import ADVERTS
 from homeledger.sources.scratch import materialize
 
@@ -36,7 +36,7 @@ def validate_adverts(spark: SparkSession, source: Source) -> DataFrame:
     whole, with their rules, so that they can be repaired and loaded again.
     """
     market = Market.open(spark, source)
-    dated = flag_dated(*map(market.staged, ("adverts", "result_pages", "loads")))
+    dated = flag_presence(market.staged("adverts"), market.dated_pages, [PARENT_ID], "dated")
     checked = dated.withColumn("broken_rules", broken_rules())
     clean = checked.where(F.size("broken_rules") == 0).drop("dated", "broken_rules")
     broken = checked.where(F.size("broken_rules") > 0).drop("dated")

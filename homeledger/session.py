@@ -1,5 +1,7 @@
 """Spark session settings."""
 
+import os
+
 from pyspark.sql import SparkSession
 
 _JOB_DEFAULTS = {
@@ -18,8 +20,15 @@ def apply_defaults(spark: SparkSession, defaults: dict[str, str] = _JOB_DEFAULTS
             spark.conf.set(key, value)
 
 
+def application_session() -> SparkSession:
+    """The session that spark-submit has configured or, when started directly, a local one."""
+    if "PYSPARK_GATEWAY_PORT" in os.environ or SparkSession.getActiveSession():
+        return SparkSession.builder.getOrCreate()
+    return local_session(os.cpu_count(), {"spark.driver.memory": "4g"})
+
+
 def local_session(cores: int, settings: dict[str, str] | None = None) -> SparkSession:
-    """A session sized for one machine. On a cluster, use the one that spark-submit provides."""
+    """A session sized for one machine."""
     return (
         SparkSession.builder.master(f"local[{cores}]")
         .appName("homeledger")

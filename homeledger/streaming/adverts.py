@@ -12,7 +12,7 @@ from homeledger.operators.ranking import keep_one_per_key
 from homeledger.operators.series import Calendar
 from homeledger.plans.flow import flow_from_lifespans
 from homeledger.plans.market import Market, Source
-from homeledger.plans.snapshots import date_adverts, flag_dated, winner_order
+from homeledger.plans.snapshots import date_adverts, undated_adverts, winner_order
 from homeledger.plans.staging import stage
 from homeledger.sources.scratch import materialize
 from homeledger.streaming.running import run_batches, run_stream
@@ -29,10 +29,9 @@ def advert_stream(market: Market, *columns: Column | str) -> DataFrame:
     return adverts.select(CODE, PARENT_ID, *columns) if columns else adverts
 
 
-def current_lineage(market: Market) -> tuple[DataFrame, DataFrame]:
-    """Pages and loads as they stand now, since both grow while a stream runs."""
-    current = market.renewed()
-    return current.staged("result_pages"), current.staged("loads")
+def current_pages(market: Market) -> DataFrame:
+    """The dated pages as they stand now, since pages and loads grow while a stream runs."""
+    return market.renewed().dated_pages
 
 
 def stream_daily_snapshots(
@@ -44,10 +43,9 @@ def stream_daily_snapshots(
     quarantine = market.table("streaming", "undated_adverts")
 
     def merge(batch: DataFrame) -> None:
-        lineage = current_lineage(market)
-        merge_sightings(snapshots, date_adverts(batch, *lineage))
-        undated = flag_dated(batch, *lineage).where(~F.col("dated")).drop("dated")
-        append_new(quarantine, undated, [ROW_ID])
+        pages = current_pages(market)
+        merge_sightings(snapshots, date_adverts(batch, pages))
+        append_new(quarantine, undated_adverts(batch, pages), [ROW_ID])
 
     run_batches(advert_stream(market), merge, market, "daily_snapshots", every)
     return snapshots.read(or_empty=_STATE_SCHEMA).select(DATE, CODE, LOAD_ID, ROW_ID, "price")
@@ -68,7 +66,7 @@ class AdvertState:
         return advert_stream(self.market, ROW_ID, "price")
 
     def merge(self, batch: DataFrame) -> None:
-        sightings = date_adverts(batch, *current_lineage(self.market)).drop(PARENT_ID)
+        sightings = date_adverts(batch, current_pages(self.market)).drop(PARENT_ID)
         arrived = materialize(sightings).withColumn("dates", F.array(DATE))
         changed_codes = arrived.select(CODE).distinct()
         known = attach(self.table.read(_STATE_SCHEMA), changed_codes, [CODE], "left_semi")

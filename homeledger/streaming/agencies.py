@@ -9,7 +9,7 @@ from homeledger.operators.series import Calendar
 from homeledger.plans.market import Market, Source
 from homeledger.plans.snapshots import date_adverts
 from homeledger.sources.scratch import materialize
-from homeledger.streaming.adverts import advert_stream, current_lineage
+from homeledger.streaming.adverts import advert_stream, current_pages
 from homeledger.streaming.running import run_batches
 
 WINDOW_DAYS = 7
@@ -31,7 +31,7 @@ def stream_agency_activity(
     windows = market.table("streaming", "agency_activity", partition_by="window_start")
 
     def update(batch: DataFrame) -> None:
-        arrived = materialize(_top_prices(date_adverts(batch, *current_lineage(market))))
+        arrived = materialize(_top_prices(date_adverts(batch, current_pages(market))))
         dates = Calendar.of(arrived)
         known = advert_days.read(or_empty=arrived.schema).where(dates.covers())
         advert_days.replace_partitions(_top_prices(known.unionByName(arrived)))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from homeledger.catalog import jobs
 from homeledger.columns import PAIR, RUN_ID
 from homeledger.plans.market import Market, RefreshedMarket
-from homeledger.plans.models import FLOW, QUEUE, SNAPSHOTS, STATUS, WAVES
+from homeledger.plans.models import FLOW, MODELS, QUEUE, SNAPSHOTS, STATUS
 from homeledger.plans.refresh import RefreshError, refresh, refresh_log
 from homeledger.plans.run import Run
 from homeledger.plans.staging import STAGED_SOURCES
@@ -15,7 +15,6 @@ from homeledger.sources.landed import Sources
 from tests.compare import assert_same_rows, defined_rows, plan_of, tuples
 from tests.markets import four_day_market
 
-MODELS = [model for wave in WAVES for model in wave]
 WIDTHS = {"daily_snapshots": 73, "unique_homes_daily": 73, "unique_homes_latest": 76}
 
 
@@ -69,7 +68,7 @@ def test_a_stopped_run_leaves_whole_tables_and_resuming_completes_it(spark, tmp_
     second = market(four_day_market().different(601, 602), "second")
     doomed = replace(STATUS, build=failing_status)
     with pytest.raises(RefreshError, match="disk full"):
-        refresh(second, waves=[[doomed if m is STATUS else m for m in wave] for wave in WAVES])
+        refresh(second, models=[doomed if model is STATUS else model for model in MODELS])
     assert run_ids(STATUS) == run_ids(FLOW) == [("first",)]
     assert STATUS.table(second).read().count() == 10
     entries = refresh_log(second).read().where(F.col(RUN_ID) == "second")
