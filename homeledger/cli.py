@@ -1,9 +1,9 @@
 """Run a job from the command line, or list the jobs."""
 
 import argparse
-import json
+import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import datetime
 
 from pyspark.sql import SparkSession
@@ -17,6 +17,8 @@ from homeledger.session import application_session
 from homeledger.sources.landed import Sources
 from homeledger.sources.scratch import scratch_scope
 
+log = logging.getLogger(__name__)
+
 
 def main(argv: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(argv)
@@ -25,6 +27,9 @@ def main(argv: Sequence[str] | None = None) -> None:
             print(f"{name:32}{catalog.summary(name)}")
         return
 
+    if args.command == "refresh" and args.resume and not (args.run_id and args.run_time):
+        raise SystemExit("--resume needs the stopped run's --run-id and --run-time")
+
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("homeledger").setLevel(logging.INFO)
     spark = application_session()
@@ -34,9 +39,10 @@ def main(argv: Sequence[str] | None = None) -> None:
         return
 
     market = _market(spark, args, RefreshedMarket if args.from_refresh else Market)
-    options = {name: _option_value(value) for name, value in args.option}
+    job = catalog.jobs()[args.job]
+    options = {name: _option_value(job, name, value) for name, value in args.option}
     with scratch_scope(spark):
-        result = catalog.jobs()[args.job](spark, market, **options)
+        result = job(spark, market, **options)
         table = market.table("results", args.job).replace(result, market.run.run_id)
     table.read().show()
     print(f"Stored in {table.path}")
@@ -73,15 +79,18 @@ def _add_pairs(parser: argparse.ArgumentParser, flag: str, purpose: str) -> None
     )
 
 
-def _option_value(text: str) -> object:
-    try:
-        return json.loads(text)
-    except json.JSONDecodeError:
-        return text
+def _option_value(job: Callable, name: str, text: str) -> object:
+    """The text as the type of the job's parameter."""
+    parameters = inspect.signature(job).parameters
+    if name not in list(parameters)[2:]:
+        raise SystemExit(f"{job.__name__} has no option {name}")
+    kind = parameters[name].annotation
+    return kind(text) if kind in (int, float) else text
 
 
 def _market(spark: SparkSession, args: argparse.Namespace, kind: type[Market]) -> Market:
     locations = Sources.in_folder(spark, args.sources).locations | dict(args.source)
     now = Run.now()
     run = Run(args.run_id or now.run_id, args.run_time or now.started_at, pinned=bool(args.run_id))
+    log.info("Running with --run-id %s --run-time %s", run.run_id, run.started_at.isoformat())
     return kind(Sources(spark, locations), args.output, run, args.url_prefix)

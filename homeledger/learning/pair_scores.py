@@ -4,7 +4,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from homeledger.columns import DATE, PAIR, POSITION
+from homeledger.columns import CODE, DATE, PAIR, POSITION
 from homeledger.functions.geo import pair_distance_km
 from homeledger.functions.text import hashed_runs, lower_words
 from homeledger.learning import training
@@ -40,16 +40,18 @@ def duplicate_pair_scores(spark: SparkSession, source: Source) -> DataFrame:
     scored by the stored model. Features come from the two adverts alone, never from verdicts.
     """
     market = Market.open(spark, source)
-    adverts = market.latest(*_COMPARED, *POSITION, "description").drop(DATE)
+    candidates = materialize(candidate_pair_history(spark, market))
     adverts = materialize(
-        adverts.withColumn("words", lower_words("description"))
+        market.latest(*_COMPARED, *POSITION, "description")
+        .join(candidates.select(F.explode(F.array(*PAIR)).alias(CODE)), CODE, "left_semi")
+        .withColumn("words", lower_words("description"))
         .withColumn("runs", F.when(F.size("words") >= RUN_LENGTH, hashed_runs("words", RUN_LENGTH)))
-        .drop("description", "words")
+        .drop(DATE, "description", "words")
     )
     features = _pair_features()
     label = F.when(F.col("verdict") == "same", 1.0).when(F.col("verdict") == "distinct", 0.0)
     pairs = materialize(
-        with_both_sides(candidate_pair_history(spark, market), adverts, *PAIR)
+        with_both_sides(candidates, adverts, *PAIR)
         .withColumns({"label": label, **features})
         .select(*PAIR, "verdict", "label", *features)
     )

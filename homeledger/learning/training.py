@@ -2,7 +2,6 @@
 
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextvars import copy_context
 from typing import TypeVar
 from uuid import uuid4
 
@@ -11,12 +10,13 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from homeledger.functions.adverts import default_if_null
 from homeledger.operators.joins import union_all
 from homeledger.plans.market import Market
+from homeledger.session import for_other_thread
 from homeledger.sources.scratch import materialize
 
 T = TypeVar("T")
@@ -40,7 +40,7 @@ def clipped(value: Column, low: float, high: float, missing: float = 0.0) -> Col
 def side_by_side(task: Callable[[T], Fitted], inputs: Iterable[T]) -> list[Fitted]:
     """Run independent fits at once, since each alone leaves the cluster idle between its steps."""
     with ThreadPoolExecutor() as pool:
-        fits = [pool.submit(copy_context().run, task, each) for each in inputs]
+        fits = [pool.submit(for_other_thread(SparkSession.active(), task), each) for each in inputs]
     return [fit.result() for fit in fits]
 
 

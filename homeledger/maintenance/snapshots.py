@@ -2,19 +2,40 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from homeledger.columns import CODE, DATE, LOAD_ID, ROW_ID
 from homeledger.operators.ranking import keep_one_per_key
-from homeledger.operators.series import Calendar
+from homeledger.operators.series import Calendar, count_by_date, date_literal
+from homeledger.plans.market import Market, Source
+from homeledger.plans.models import SNAPSHOTS
 from homeledger.plans.snapshots import keep_winners, winner_order
 from homeledger.sources.stored import StoredTable
 
 
+def update_snapshots(spark: SparkSession, source: Source, since: str | None = None) -> DataFrame:
+    """Rebuild only the recent dates of the warehouse's fact table, and count its rows by date.
+
+    The dates from ``since`` on are rebuilt; by default from the last stored date, which may have
+    had another load since then.
+    """
+    market = Market.open(spark, source).fork(Market)
+    table = SNAPSHOTS.table(market)
+    stored_dates = Calendar.of(table.read(or_empty=f"{DATE} date")).dates
+    last_stored = max(stored_dates, default=date.min)
+    start = date_literal(date.fromisoformat(since) if since else last_stored)
+    append_scrape(table, market.run.stamp(market.snapshots_since(start)))
+    return count_by_date(table.read(), "adverts").withColumn("rebuilt", F.col(DATE) >= start)
+
+
 def merge_loads(table: StoredTable, sightings: DataFrame) -> None:
-    """Merge the sightings of whole loads, in any order. Only a later load replaces a stored row."""
+    """Merge the sightings of whole loads, in any order. Only a later load replaces a stored row.
+
+    The table keeps each row's load id, so the raw rows of earlier loads are not needed again.
+    """
     _merge(table, sightings, [F.desc(LOAD_ID), F.desc("_stored"), ROW_ID])
 
 
@@ -38,6 +59,8 @@ def _merge(table: StoredTable, sightings: DataFrame, order: Sequence[Column | st
 
 @dataclass(frozen=True)
 class ColumnChanges:
+    """The columns that a scrape brought to the table, and those it took away."""
+
     added: list[str]
     removed: list[str]
 

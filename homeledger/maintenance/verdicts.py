@@ -2,14 +2,14 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from homeledger.columns import CODE, GROUP, ROW_ID, UPLOAD_ID
 from homeledger.functions.adverts import code_to_string
 from homeledger.maintenance.merging import KeyedTable, append_new
 from homeledger.operators.joins import attach, union_all
-from homeledger.plans.market import Market
+from homeledger.plans.market import Market, Source
 from homeledger.plans.memberships import group_members, unordered_pairs
 from homeledger.plans.review_queue import MATCH_COLUMNS, open_pairs, queue_of, still_open
 from homeledger.plans.staging import MEMBERSHIP_FEEDS, VERDICT_FEEDS
@@ -66,6 +66,18 @@ class MembershipRegister:
         )
 
 
+def register_memberships(spark: SparkSession, source: Source, after: str = "") -> DataFrame:
+    """Merge the membership uploads into the stored register, and return the register.
+
+    Given ``after``, only uploads with a greater id are read.
+    """
+    market = Market.open(spark, source)
+    memberships = MembershipRegister(market)
+    landed = uploads(market.sources.read, MEMBERSHIP_FEEDS)
+    memberships.merge(landed.where(F.col(UPLOAD_ID) > after) if after else landed)
+    return memberships.register.read()
+
+
 class ReviewLoop:
     """A stored review queue that follows the verdicts received so far.
 

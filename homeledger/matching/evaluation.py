@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from homeledger.columns import CODE, DATE, GROUP, PAIR, POSITION
 from homeledger.functions.adverts import default_if_null, price_difference
-from homeledger.functions.geo import pair_distance_km
+from homeledger.functions.geo import ROUNDING_MARGIN, pair_distance_km
 from homeledger.matching.candidates import close_price_pairs
 from homeledger.operators.joins import union_all, with_both_sides
 from homeledger.operators.sets import pairs_in_several_sets
@@ -72,7 +72,8 @@ def _grouped_matches(seats: DataFrame) -> DataFrame:
         .groupBy(GROUP, "scope", "price", *POSITION)
         .agg(F.min(CODE).alias(CODE), F.count("*").alias("count"))
     )
-    between = close_price_pairs(piles, max(PRICE_PERCENTS), max(DISTANCES_KM), [GROUP, "scope"])
+    percent = max(PRICE_PERCENTS) * ROUNDING_MARGIN
+    between = close_price_pairs(piles, percent, max(DISTANCES_KM), [GROUP, "scope"])
     between = between.select(*_EVIDENCE, "scope", F.expr("first_count * second_count AS pairs"))
     within = piles.select("price", "price", F.lit(0.0), "scope", F.expr(_PAIRS_AMONG))
     sign = F.when(F.col("scope") == "all", 1).otherwise(-1)

@@ -6,7 +6,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from homeledger.columns import CODE, DATE, LOAD_ID, PARENT_ID, ROW_ID
+from homeledger.columns import CODE, DATE, LOAD_ID, PARENT_ID, ROW_ID, RUN_ID, RUN_TIME
 from homeledger.functions.adverts import LISTING_URL_PREFIX
 from homeledger.operators.ranking import keep_one_per_key
 from homeledger.operators.series import Calendar, lifespans
@@ -60,9 +60,11 @@ class Market:
         return forked
 
     def table(self, layer: str, name: str, **layout) -> StoredTable:
+        """The table of that name under ``output``, whether or not it has been written yet."""
         return StoredTable(self.spark, f"{self.output}/{layer}/{name}", **layout)
 
     def staged(self, source: str) -> DataFrame:
+        """A source in staged form, fixed to the files that had landed when first asked for."""
         if source not in self._staged:
             self._staged[source] = stage(source, self.sources.read(source))
         return self._staged[source]
@@ -116,6 +118,7 @@ class Market:
 
     @cached_property
     def membership_status(self) -> DataFrame:
+        """Every membership row with its advert's dates and whether it is live."""
         return with_status(self.memberships, self.spans, self.calendar)
 
     def snapshots(self, *columns: Column | str) -> DataFrame:
@@ -125,10 +128,14 @@ class Market:
         """
         return _winning(self.sightings, columns)
 
+    def snapshots_since(self, day: Column, *columns: Column | str) -> DataFrame:
+        """Like ``snapshots``, from a date on. Only the pages of those dates are joined."""
+        recent_pages = materialize(self.dated_pages.where(F.col(DATE) >= day))
+        return _winning(date_adverts(self.staged("adverts"), recent_pages), columns)
+
     def live(self, *columns: Column | str) -> DataFrame:
         """Like ``snapshots``, for the greatest scrape date only."""
-        last_pages = materialize(self.dated_pages.where(F.col(DATE) == self.calendar.last))
-        return _winning(date_adverts(self.staged("adverts"), last_pages), columns)
+        return self.snapshots_since(self.calendar.last, *columns)
 
     def earliest(self, *columns: Column | str) -> DataFrame:
         """Like ``snapshots``, with only each advert's first one and none without a code."""
@@ -178,15 +185,15 @@ class RefreshedMarket(Market):
 
     @cached_property
     def membership_status(self) -> DataFrame:
-        return self.table("curated", "membership_status").read()
+        return self.table("curated", "membership_status").read().drop(RUN_TIME, RUN_ID)
 
     def snapshots(self, *columns: Column | str) -> DataFrame:
         if columns:
             return self._stored.select(CODE, DATE, *columns)
         return self._stored.selectExpr(*ADVERTS, DATE)
 
-    def live(self, *columns: Column | str) -> DataFrame:
-        return self.snapshots(*columns).where(F.col(DATE) == self.calendar.last)
+    def snapshots_since(self, day: Column, *columns: Column | str) -> DataFrame:
+        return self.snapshots(*columns).where(F.col(DATE) >= day)
 
     def _one_per_advert(self, by_date: Column, columns: Columns) -> DataFrame:
         return keep_one_per_key(self.snapshots(*columns).dropna(subset=CODE), [CODE], [by_date])
@@ -202,6 +209,7 @@ def _winning(
     keys: Sequence[str] = (CODE, DATE),
     first_by: Sequence[Column] = (),
 ) -> DataFrame:
+    """The best sighting of each key, carrying no more than ``columns`` through the shuffle."""
     wanted = sightings.select(CODE, DATE, *columns).columns if columns else [*ADVERTS, DATE]
     tie_breaks = [name for name in (LOAD_ID, ROW_ID) if name not in wanted]
     rows = sightings.select(CODE, DATE, *columns, *tie_breaks) if columns else sightings

@@ -16,6 +16,8 @@ from homeledger.sources.stored import StoredTable
 
 @dataclass(frozen=True)
 class Model:
+    """A table of the warehouse. In a refresh, ``build`` reads the stored tables it ``needs``."""
+
     name: str
     layer: str
     build: Callable[[Market], DataFrame]
@@ -78,7 +80,7 @@ def _flow(market: Market) -> DataFrame:
 SNAPSHOTS = Model("daily_snapshots", "curated", _snapshots, partition_by=DATE)
 DISTINCT_PAIRS = Model("verified_distinct_pairs", "curated", _distinct_pairs)
 STATUS = Model("membership_status", "curated", _status, (SNAPSHOTS.name,))
-QUEUE = Model("duplicate_review_queue", "curated", _queue, (SNAPSHOTS.name, DISTINCT_PAIRS.name))
+QUEUE = Model("duplicate_review_queue", "curated", _queue, (SNAPSHOTS.name,))
 
 _CURATED = (SNAPSHOTS.name, STATUS.name)
 DAILY_STOCK = Model("unique_homes_daily", "reporting", _daily_stock, _CURATED, partition_by=DATE)

@@ -4,7 +4,6 @@ import logging
 import time
 from collections.abc import Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
-from contextvars import copy_context
 from dataclasses import asdict, dataclass
 
 import pyarrow as pa
@@ -15,6 +14,7 @@ from homeledger.columns import RUN_ID
 from homeledger.plans.market import Market, RefreshedMarket, Source
 from homeledger.plans.models import MODELS, Model
 from homeledger.plans.staging import STAGED_SOURCES
+from homeledger.session import for_other_thread
 from homeledger.sources.scratch import scratch_scope
 from homeledger.sources.stored import StoredTable
 
@@ -73,7 +73,7 @@ def refresh(
 
     with scratch_scope(market.spark), ThreadPoolExecutor(len(models)) as pool:
         for model in models:
-            attempts[model.name] = pool.submit(copy_context().run, attempt, model)
+            attempts[model.name] = pool.submit(for_other_thread(market.spark, attempt), model)
 
     outcomes = [finished.result() for finished in attempts.values()]
     _log_outcomes(market, outcomes)

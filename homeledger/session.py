@@ -1,7 +1,11 @@
-"""Spark session settings."""
+"""Spark sessions and their settings."""
 
 import os
+from collections.abc import Callable
+from contextvars import copy_context
+from functools import partial
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 _JOB_DEFAULTS = {
@@ -20,6 +24,11 @@ def apply_defaults(spark: SparkSession, defaults: dict[str, str] = _JOB_DEFAULTS
             spark.conf.set(key, value)
 
 
+def for_other_thread(spark: SparkSession, task: Callable) -> Callable:
+    """``task``, wrapped to run once in another thread under this one's job group and context."""
+    return inheritable_thread_target(spark)(partial(copy_context().run, task))
+
+
 def application_session() -> SparkSession:
     """The session that spark-submit has configured or, when started directly, a local one."""
     if "PYSPARK_GATEWAY_PORT" in os.environ or SparkSession.getActiveSession():

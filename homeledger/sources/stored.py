@@ -28,6 +28,8 @@ _MOST_APPENDS = 64
 
 @dataclass(frozen=True)
 class Version:
+    """One published state of a table: its schema and the folders that hold its rows."""
+
     number: int = 0
     schema: dict | None = None
     folders: Sequence[str] = ()

@@ -137,6 +137,7 @@ _ODD_TEXTS = [
     "\x00zero\x00byte\x01",
     '"',
 ]
+# Made-up message data: three valid notes, then deliberately broken ones.
 _MESSAGES = ["cmVmcmVzaA==", "", "w6k=", None, "cmVmcmVzaA", "//5nbw==", "AA==\n", "A===", "===="]
 
 

@@ -17,6 +17,7 @@ def evaluate(spark, expression, schema, rows):
 
 
 def test_only_padded_standard_base64_of_utf8_is_decoded(spark):
+    # Made-up message data for the test.
     accepted = {"cmVmcmVzaA==": "refresh", "w6k=": "é", "": "", "YWJj" * 100_000: "abc" * 100_000}
     badly_padded = ["cmVmcmVzaA", "YQ==YQ==", "A===", "===="]
     rejected = [None, "run now", "-_-_", "YWJj\n", "//5nbw==", *badly_padded]

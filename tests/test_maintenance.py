@@ -9,11 +9,14 @@ from homeledger.maintenance.snapshots import (
     column_fill,
     merge_loads,
     merge_sightings,
+    update_snapshots,
 )
 from homeledger.maintenance.verdicts import MembershipRegister, ReviewLoop, uploads
 from homeledger.plans.market import Market
+from homeledger.plans.models import SNAPSHOTS
 from homeledger.plans.staging import MEMBERSHIP_FEEDS
 from homeledger.quality.adverts import validate_adverts
+from homeledger.sources.landed import Sources
 from homeledger.sources.stored import StoredTable
 from tests.compare import table, tuples
 from tests.markets import Landing, day, four_day_market
@@ -29,6 +32,17 @@ def sightings(spark, load_id, *rows):
     return table(spark, [(day(n), code, row_id, load_id) for n, code, row_id in rows], schema)
 
 
+def test_updating_recent_dates_equals_a_full_rebuild(spark, tmp_path):
+    def market(landing, name):
+        return Market(Sources.in_folder(spark, landing.write(tmp_path / name)), f"{tmp_path}/out")
+
+    SNAPSHOTS.publish(market(four_day_market(), "before"))
+    later = market(four_day_market().advert(101, [4, 5], hour=20, price=5), "after")
+    rebuilt = update_snapshots(spark, later).where("rebuilt")
+    assert tuples(rebuilt, DATE, "adverts") == [(day(4), 15), (day(5), 1)]
+    assert tuples(SNAPSHOTS.table(later).read()) == tuples(SNAPSHOTS.build(later))
+
+
 def test_only_a_later_load_replaces_a_stored_row(spark, facts):
     merge_loads(facts, sightings(spark, "5", (1, "a", "m"), (2, "a", "n"), (2, None, "o")))
     first_day_files = {name for name in facts.read().inputFiles() if str(day(1)) in name}

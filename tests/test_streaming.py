@@ -106,6 +106,7 @@ def test_an_undated_row_is_quarantined_once(spark, tmp_path):
 
 def test_a_failed_refresh_is_noticed_and_tried_again_after_a_restart(spark, tmp_path, caplog):
     def message(message_id, data):
+        """A made-up trigger message."""
         return [{"message_id": message_id, "publish_time": instant(5), "data": data}]
 
     def stored(name, *columns):
