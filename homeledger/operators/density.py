@@ -33,15 +33,14 @@ def dense_clusters(
     cube = F.concat_ws(" ", *(F.floor(coordinate / edge) for coordinate in cartesian_km().values()))
 
     askers = spots.select(*POSITION, F.when(is_core, cube).alias("cube"))
-    core_id = F.col(point_id).alias("value")
-    cores = spots.where(is_core).select(*POSITION, cube.alias("cube"), core_id)
-    touches = gather_nearby(askers, cores, max_km, F.min, crowd_rows=crowd_rows)
-    touches = touches.toDF(*POSITION, "own_cube", "cube", "core_id")
-    touches = materialize(
-        touches.groupBy(*POSITION, "own_cube", "cube").agg(F.min("core_id").alias("core_id"))
-    )
+    cores = spots.where(is_core).select(*POSITION, cube.alias("cube"), F.col(point_id).alias("id"))
+    targets = cores.drop("id").withColumn("value", F.lit(True))
+    touches = gather_nearby(askers, targets, max_km, F.bool_or, crowd_rows=crowd_rows)
+    touches = touches.drop("second_value").toDF(*POSITION, "own_cube", "cube")
+    clusters = _clusters_in_reach(materialize(touches.distinct()), cores)
+
     role = F.when(is_core, "core").when(F.col("cluster").isNotNull(), "border").otherwise("noise")
-    labelled = spots.drop(point_id).join(_clusters_in_reach(touches), list(POSITION), "left")
+    labelled = spots.drop(point_id).join(clusters, list(POSITION), "left")
     return attach(points, labelled, POSITION).select(
         point_id, "neighbours", role.alias("role"), "cluster"
     )
@@ -59,11 +58,15 @@ def _counted_spots(points: DataFrame, point_id: str, max_km: float, crowd_rows:
     )
 
 
-def _clusters_in_reach(touches: DataFrame) -> DataFrame:
+def _clusters_in_reach(touches: DataFrame, cores: DataFrame) -> DataFrame:
     """Per position, the least cluster name among the core cubes that it touches."""
     linked = connected_components(touches.select("own_cube", "cube").dropna())
-    placed = touches.join(linked.toDF("cube", "component"), "cube", "left")
-    placed = placed.withColumn("component", F.coalesce("component", "cube"))
-    names = placed.groupBy("component").agg(F.min("core_id").alias("cluster"))
-    named = attach(placed, names, ["component"])
+    cubes = (
+        cores.groupBy("cube")
+        .agg(F.min("id").alias("id"))
+        .join(linked.toDF("cube", "component"), "cube", "left")
+        .withColumn("component", F.coalesce("component", "cube"))
+    )
+    names = cubes.groupBy("component").agg(F.min("id").alias("cluster"))
+    named = touches.join(attach(cubes, names, ["component"]), "cube")
     return named.groupBy(*POSITION).agg(F.min("cluster").alias("cluster"))

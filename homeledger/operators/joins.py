@@ -3,10 +3,10 @@
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A key with more rows than this on the right of a many-to-many join is cut into tiles.
+# The side of a tile: a key is cut up when its join yields more than this number squared.
 TILE_ROWS = 2_000
 _MOST_SLICES = 1_024
 _MOST_TILED_KEYS = 10_000
@@ -66,34 +66,47 @@ def keys_over(rows: DataFrame, keys: Sequence[str], limit: int) -> DataFrame:
     return sizes.where(F.col("_rows") > limit).drop("_rows")
 
 
+def shuffled_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
+    """An inner equi-join that yields far more rows than it reads.
+
+    Were one side broadcast, all that work would stay in the few tasks that read the other.
+    """
+    return left.join(right.hint("merge"), list(on))
+
+
 def tiled_join(
     left: DataFrame, right: DataFrame, on: Sequence[str], tile_rows: int = TILE_ROWS
 ) -> DataFrame:
     """Inner equi-join for keys that have many rows on both sides.
 
-    Such a key is small in bytes and large in work, so adaptive execution does not notice it. Both
-    its sides are cut into slices, and each pair of slices is joined as a key of its own. Only the
-    heaviest keys are listed, which bounds the broadcast: every other key is smaller than ten
-    thousand others, and is joined whole.
+    Such a key is small in bytes and large in work, so adaptive execution does not notice it. Each
+    of its sides is cut into slices according to its size, and each pair of slices is joined as a
+    key of its own. Only the heaviest keys are listed, which bounds the broadcast: every other key
+    is lighter than ten thousand others, and is joined whole. Both inputs are read twice.
     """
+    sides = [left.select(*on, F.lit(1).alias("_left")), right.select(*on, F.lit(1).alias("_right"))]
+    work = F.col("_left").cast("double") * F.col("_right")
     heavy = F.broadcast(
-        right.groupBy(*on)
-        .agg(F.ceil(F.count("*") / tile_rows).alias("_slices"))
-        .where(F.col("_slices") > 1)
-        .orderBy(F.desc("_slices"), *on)
+        union_all(sides)
+        .groupBy(*on)
+        .agg(F.count("_left").alias("_left"), F.count("_right").alias("_right"))
+        .where(work > tile_rows**2)
+        .orderBy(work.desc(), *on)
         .limit(_MOST_TILED_KEYS)
     )
-    slices = F.least(F.coalesce("_slices", F.lit(1)), F.lit(_MOST_SLICES))
 
-    def tiles(side: DataFrame, own: str, other: str) -> DataFrame:
+    def slices(side: str) -> Column:
+        return F.least(F.coalesce(F.ceil(F.col(side) / tile_rows), F.lit(1)), F.lit(_MOST_SLICES))
+
+    def tiles(rows: DataFrame, own: str, other: str) -> DataFrame:
+        """Each row in one slice of its own side, once for every slice of the other."""
         return (
-            side.join(heavy, list(on), "left")
-            .withColumn(own, F.pmod(F.xxhash64(*side.columns), slices))
-            .withColumn(other, F.explode(F.sequence(F.lit(0), slices - 1)))
-            .drop("_slices")
+            rows.join(heavy, list(on), "left")
+            .withColumn(f"{own}_slice", F.pmod(F.xxhash64(*rows.columns), slices(own)))
+            .withColumn(f"{other}_slice", F.explode(F.sequence(F.lit(0), slices(other) - 1)))
+            .drop(own, other)
         )
 
-    across, down = "_left_slice", "_right_slice"
-    # Were one side broadcast, all the work would stay in the few tasks that read the other.
-    shuffled = tiles(right, down, across).hint("merge")
-    return tiles(left, across, down).join(shuffled, [*on, across, down]).drop(across, down)
+    tile = ["_left_slice", "_right_slice"]
+    across, down = tiles(left, "_left", "_right"), tiles(right, "_right", "_left")
+    return shuffled_join(across, down, [*on, *tile]).drop(*tile)

@@ -43,7 +43,7 @@ def similar_pairs(sets: DataFrame, threshold: float) -> DataFrame:
 
     similarity = jaccard("first_hashes", "second_hashes")
     alike = candidates.select("first_content", "second_content", similarity.alias("similarity"))
-    alike = alike.where(F.col("similarity") >= threshold)
+    alike = materialize(alike.where(F.col("similarity") >= threshold))
     equal = originals.select("content", "content", F.lit(1.0))
 
     copies = sets.select("id", "content")

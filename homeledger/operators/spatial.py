@@ -19,7 +19,14 @@ from homeledger.functions.geo import (
     pair_distance_km,
     valid_position,
 )
-from homeledger.operators.joins import TILE_ROWS, attach, keys_over, prefixed, tiled_join
+from homeledger.operators.joins import (
+    TILE_ROWS,
+    attach,
+    keys_over,
+    prefixed,
+    shuffled_join,
+    tiled_join,
+)
 from homeledger.operators.ranking import top_per_key
 from homeledger.operators.sets import count_over_group
 from homeledger.sources.scratch import materialize
@@ -56,7 +63,7 @@ def nearby_join(
         unlike &= F.expr(f"(first_{name} = second_{name}) IS NOT TRUE")
 
     if keys_over(targets, key, tile_rows).isEmpty():
-        pairs = probes.join(targets, key).where(unlike)
+        pairs = shuffled_join(probes, targets, key).where(unlike)
     else:
         if differ_on:
             values = [f"second_{name}" for name in differ_on]
@@ -87,7 +94,8 @@ def gather_nearby(
     labels = [f"second_{c}" for c in second.columns if c not in (*equal_on, *POSITION, "value")]
     result = [*probes.drop("_cell").columns, *labels, "second_value"]
     if keys_over(targets, key, crowd_rows).isEmpty():
-        return _closer_than(probes.join(targets, key).where(condition), max_km).select(result)
+        pairs = shuffled_join(probes, targets, key).where(condition)
+        return _closer_than(pairs, max_km).select(result)
 
     targets = materialize(_in_blocks(targets, [*key, *labels], max_km))
     box = [F.expr(f"{end}({axis}) AS {axis}_{end}") for axis in _AXES for end in ("min", "max")]

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from homeledger.columns import CODE, DATE, GROUP
 from homeledger.functions.adverts import NONE_MARK, default_if_null
-from homeledger.operators.joins import exclude_not_in
+from homeledger.operators.joins import exclude_not_in, tiled_join, union_all
 from homeledger.operators.ranking import keep_one_per_key, repeat_rows
 from homeledger.plans.memberships import MEMBER
 from homeledger.sources.scratch import materialize
@@ -69,13 +69,18 @@ def latest_stock(live: DataFrame, status: DataFrame) -> DataFrame:
     A group is represented by its greatest code ever, so it drops out when that advert does.
     """
     groups = materialize(group_representatives(status))
-    counts = groups.select(F.col("live_top_code").alias(CODE), GROUP, "live_listings").join(
-        groups.select(F.col("top_code").alias(CODE), "all_time_listings"), CODE, "left"
-    )
     shown = exclude_not_in(live, CODE, materialize(hidden_members(status, groups)))
-    return shown.join(counts, CODE, "left").select(
+    return shown.join(_listing_counts(groups), CODE, "left").select(
         *live.columns,
         default_if_null(GROUP, NONE_MARK).alias(GROUP),
         default_if_null("live_listings", 1).alias("live_listings"),
         default_if_null("all_time_listings", 1).alias("all_time_listings"),
     )
+
+
+def _listing_counts(groups: DataFrame) -> DataFrame:
+    """Per code, each group that it is live top of beside the size of each group that it tops."""
+    live_tops = groups.select(F.col("live_top_code").alias(CODE), GROUP, "live_listings")
+    tops = groups.select(F.col("top_code").alias(CODE), "all_time_listings")
+    topping_none = live_tops.dropna(subset=CODE).join(tops, CODE, "left_anti")
+    return union_all([tiled_join(live_tops, tops, [CODE]), topping_none])
