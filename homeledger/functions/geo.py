@@ -1,6 +1,7 @@
 """Distances on the globe, and a grid that turns "closer than" into an equi-join."""
 
 import math
+from itertools import product
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -55,30 +56,24 @@ class Grid:
 
     def __init__(self, reach_km: float):
         self._reach = math.degrees(reach_km / EARTH_RADIUS_KM) * ROUNDING_MARGIN
+        self._height = 2 * self._reach * ROUNDING_MARGIN
 
     def cell(self) -> Column:
         """The id of the cell that holds the row's position."""
-        return self._cells(self._row(0), [0.0])[0]
+        return F.expr(self._cell_at(0.0, 0.0))
 
     def cells_in_reach(self) -> Column:
         """The ids of all cells that can hold a point within reach of the row's position."""
-        rows = [self._row(-self._reach), self._row(self._reach)]
-        cells = [cell for row in rows for cell in self._cells(row, [-0.5, 0.5])]
-        return F.array_distinct(F.array(*cells))
-
-    def _row(self, shift: float) -> Column:
-        return F.floor((F.col("latitude") + shift) / self._height)
-
-    @property
-    def _height(self) -> float:
-        return 2 * self._reach * ROUNDING_MARGIN
-
-    def _cells(self, row: Column, shifts: list[float]) -> list[Column]:
-        poleward = F.radians(F.least((F.abs(row + 0.5) + 0.5) * self._height, F.lit(90.0)))
-        sine = math.sin(math.radians(self._reach)) / F.cos(poleward)
-        columns = F.when(sine < 1, F.floor(math.pi / F.asin(sine) / ROUNDING_MARGIN)).otherwise(1)
-        place = (F.col("longitude") + 180) / 360 * columns
-        return [
-            F.shiftleft(row, 32) + F.pmod(F.floor(place + shift / ROUNDING_MARGIN), columns)
-            for shift in shifts
-        ]
+        half = 0.5 / ROUNDING_MARGIN
+        corners = [self._cell_at(north, east) for north, east in product((-half, half), repeat=2)]
+        return F.array_distinct(F.array(*map(F.expr, corners)))
+
+    def _cell_at(self, north: float, east: float) -> str:
+        """SQL for the cell id at an offset from the position, given as a share of a cell."""
+        row = f"floor(latitude / {self._height}D + {north}D)"
+        poleward = f"radians(least((abs({row} + 0.5D) + 0.5D) * {self._height}D, 90D))"
+        # The sine of the most that longitude can change within reach, at that latitude.
+        sine = f"(sin(radians({self._reach}D)) / cos({poleward}))"
+        columns = f"if({sine} < 1, floor(pi() / asin({sine}) / {ROUNDING_MARGIN}D), 1)"
+        column = f"pmod(floor((longitude + 180) / 360 * {columns} + {east}D), {columns})"
+        return f"shiftleft({row}, 32) + {column}"
