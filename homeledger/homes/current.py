@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from homeledger.columns import CODE, DATE, GROUP
 from homeledger.functions.adverts import NONE_MARK, agency, asking_price, positive
-from homeledger.homes.lifespans import with_home_id
 from homeledger.operators.joins import flag_presence
 from homeledger.operators.quantiles import medians
 from homeledger.operators.ranking import keep_one_per_key
 from homeledger.plans.market import Market, Source
+from homeledger.plans.memberships import with_home_id
 from homeledger.sources.scratch import materialize
 
 

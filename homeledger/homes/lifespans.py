@@ -3,18 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from homeledger.columns import CODE, DATE, GROUP
+from homeledger.columns import CODE, DATE
 from homeledger.functions.dates import days_between
 from homeledger.operators.series import both_ends
 from homeledger.plans.flow import EVENT_COLUMNS
 from homeledger.plans.market import Market, Source
-
-
-def with_home_id(adverts: DataFrame, members: DataFrame) -> DataFrame:
-    """One row per advert row and home; an advert in two groups belongs to both homes."""
-    home_id = F.coalesce(F.concat(F.lit("g"), GROUP), F.concat(F.lit("a"), CODE))
-    homed = adverts.dropna(subset=CODE).join(members, CODE, "left")
-    return homed.select(home_id.alias("home_id"), *adverts.columns)
+from homeledger.plans.memberships import with_home_id
 
 
 def home_spans(market: Market, *details: str) -> DataFrame:

@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from homeledger.columns import DATE
 from homeledger.functions.dates import week_start
-from homeledger.homes.lifespans import home_spans, with_home_id
+from homeledger.homes.lifespans import home_spans
 from homeledger.operators.series import fill_date_spine
 from homeledger.plans.market import Market, Source
+from homeledger.plans.memberships import with_home_id
 
 
 def balanced_market_flow(spark: SparkSession, source: Source) -> DataFrame:

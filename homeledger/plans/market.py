@@ -147,19 +147,16 @@ class Market:
 
     def homes(self, *columns: Column | str) -> DataFrame:
         """Like ``snapshots``, with one advert per home and none without a code."""
-        return self._one_per_home(self.snapshots(*columns))
+        return distinct_stock(self.snapshots(*columns), self.memberships)
 
     def live_homes(self, *columns: Column | str) -> DataFrame:
         """Like ``homes``, for the greatest scrape date only."""
-        return self._one_per_home(self.live(*columns)).drop(DATE)
+        return distinct_stock(self.live(*columns), self.memberships).drop(DATE)
 
     def _one_per_advert(self, by_date: Column, columns: Columns) -> DataFrame:
         coded = self.sightings.dropna(subset=CODE)
         return _winning(coded, columns, [CODE], [by_date])
 
-    def _one_per_home(self, snapshots: DataFrame) -> DataFrame:
-        return distinct_stock(materialize(snapshots), self.memberships)
-
 
 class RefreshedMarket(Market):
     """A market whose snapshots come from the tables that a refresh stored under ``output``.

@@ -17,6 +17,13 @@ def group_members(memberships: DataFrame) -> DataFrame:
     return memberships.select(CODE, GROUP).dropna().distinct()
 
 
+def with_home_id(adverts: DataFrame, members: DataFrame) -> DataFrame:
+    """One row per coded advert row and home: ``g<group>`` for each group, or else ``a<code>``."""
+    home_id = F.coalesce(F.concat(F.lit("g"), GROUP), F.concat(F.lit("a"), CODE))
+    homed = adverts.where(F.col(CODE).isNotNull()).join(members, CODE, "left")
+    return homed.select(home_id.alias("home_id"), *adverts.columns)
+
+
 def unordered_pairs(verdicts: DataFrame) -> DataFrame:
     """Each pair judged to be different homes once, lesser code first, for use in equi-joins."""
     one, other = F.col("property_code_1"), F.col("property_code_2")

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from homeledger.columns import CODE, DATE, GROUP
 from homeledger.functions.adverts import NONE_MARK, default_if_null
 from homeledger.operators.joins import exclude_not_in, tiled_join, union_all
-from homeledger.operators.ranking import keep_one_per_key, repeat_rows
-from homeledger.plans.memberships import MEMBER
+from homeledger.operators.ranking import drop_copies, keep_one_per_key, repeat_rows
+from homeledger.plans.memberships import MEMBER, with_home_id
 from homeledger.sources.scratch import materialize
 
 
@@ -41,9 +41,10 @@ def followers(presence: DataFrame, memberships: DataFrame) -> DataFrame:
 
 
 def distinct_stock(snapshots: DataFrame, memberships: DataFrame) -> DataFrame:
-    """The rows of ``daily_stock`` that have a code, each once. ``snapshots`` is read repeatedly."""
-    left_out = followers(snapshots.select(CODE, DATE), memberships)
-    return snapshots.dropna(subset=CODE).join(left_out, [CODE, DATE], "left_anti")
+    """The rows of ``daily_stock`` that have a code, each once, in a single pass for narrow rows."""
+    homed = with_home_id(snapshots, memberships.select(CODE, GROUP).distinct())
+    leaders = keep_one_per_key(homed, ["home_id", DATE], [CODE])
+    return drop_copies(leaders.drop("home_id"), [CODE, DATE])
 
 
 def group_representatives(status: DataFrame) -> DataFrame:

@@ -55,7 +55,8 @@ def nearest_comparables(
     """For each current home, the nearest of the same type and deal, and how prices compare."""
     kind = ["operation", "property_type"]
     homes = Market.open(spark, source).live_homes(*kind, "price_by_area", *POSITION)
-    nearest = nearest_neighbours(homes.where(F.col("price_by_area") > 0), CODE, count, max_km, kind)
+    priced = materialize(homes.where(F.col("price_by_area") > 0))
+    nearest = nearest_neighbours(priced, CODE, count, max_km, kind)
     return nearest.select(
         CODE,
         "position",
