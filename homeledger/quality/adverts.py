@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from homeledger.columns import CODE, DATE, LOAD_ID, PARENT_ID, ROW_ID
 from homeledger.functions.adverts import asking_price, default_if_null, positive
 from homeledger.functions.geo import valid_position
-from homeledger.functions.text import digest
 from homeledger.operators.joins import attach, flag_presence
 from homeledger.operators.ranking import drop_copies
 from homeledger.plans.market import Market, Source
@@ -77,13 +76,13 @@ def same_day_conflicts(spark: SparkSession, source: Source) -> DataFrame:
     """
     market = Market.open(spark, source)
     day = [DATE, CODE]
-    sightings = materialize(
-        market.sightings.dropna(subset=CODE)
-        .select(*day, LOAD_ID, ROW_ID, "price", "size", digest("description").alias("text"))
-        .distinct()
-    )
-    variants = sightings.select(*day, "price", "size", "text").distinct().groupBy(*day).count()
-    disputed = attach(sightings, variants.where(F.col("count") > 1), day, "left_semi")
+    sightings = market.sightings.where(F.col(CODE).isNotNull())
+    # The hash skips nulls, so their places are hashed as well.
+    compared = [F.col(name) for name in ("price", "size", "description")]
+    content = F.xxhash64(*compared, *(value.isNull() for value in compared))
+    disputes = sightings.groupBy(*day).agg((F.min(content) != F.max(content)).alias("disputed"))
+    disputed = attach(sightings, materialize(disputes.where("disputed")), day, "left_semi")
+    disputed = materialize(disputed.select(*day, LOAD_ID, ROW_ID, "price").distinct())
     summary = disputed.groupBy(*day).agg(
         F.count("*").alias("sightings"),
         F.count_distinct(LOAD_ID).alias("load_count"),

@@ -96,10 +96,8 @@ class StoredTable:
         return self._publish(self.version(), rows, self._write(rows), label)
 
     def append(self, rows: DataFrame, label: str | None = None) -> "StoredTable":
-        """Add ``rows``, unless the latest write already carries this ``label``."""
+        """Add ``rows`` to those already stored."""
         version = self.version()
-        if label is not None and version.label == label:
-            return self
         if len({folder.partition("/")[0] for folder in version.folders}) >= _MOST_APPENDS:
             return self.replace(self.read().unionByName(rows), label)
         return self._publish(version, rows, [*version.folders, *self._write(rows)], label)

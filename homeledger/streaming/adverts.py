@@ -15,7 +15,7 @@ from homeledger.plans.market import Market, Source
 from homeledger.plans.snapshots import date_adverts, undated_adverts, winner_order
 from homeledger.plans.staging import stage
 from homeledger.sources.scratch import materialize
-from homeledger.streaming.running import run_batches, run_stream
+from homeledger.streaming.running import run_appends, run_batches
 
 _STATE_SCHEMA = (
     f"{CODE} string, {DATE} date, {LOAD_ID} string, {ROW_ID} string, price double,"
@@ -122,17 +122,23 @@ def stream_market_flow(spark: SparkSession, source: Source, every: str | None =
 def stream_price_drop_alerts(
     spark: SparkSession, source: Source, every: str | None = None
 ) -> DataFrame:
-    """Append one alert per advertised price reduction, although every later scrape repeats it."""
+    """Append one alert per advertised price reduction, although every later scrape repeats it.
+
+    A running aggregate stands in for ``dropDuplicates``, because it combines the repeats before
+    the shuffle. A reduction is new when the first batch to show it is also the latest.
+    """
     market = Market.open(spark, source)
-    alerts = (
-        advert_stream(market)
-        .select(CODE, "drop_date", "price_drop_value")
-        .dropna()
+    new_alerts = (
+        advert_stream(market, "drop_date", "price_drop_value")
+        .where(F.col(CODE).isNotNull() & F.col("drop_date").isNotNull())
         .where(F.col("price_drop_value") > 0)
-        .dropDuplicates()
+        .withColumn("batch_time", F.current_timestamp())
+        .groupBy(CODE, "drop_date", "price_drop_value")
+        .agg((F.min("batch_time") == F.max("batch_time")).alias("new"))
+        .where("new")
+        .drop("new")
         .withColumn("lookup_link", listing_url(prefix=market.url_prefix))
     )
-    path = f"{market.output}/streaming/price_drop_alerts"
-    sink = alerts.writeStream.format("parquet").option("path", path)
-    run_stream(sink, market, "price_drop_alerts", every)
-    return spark.read.schema(alerts.schema).parquet(path)
+    alerts = market.table("streaming", "price_drop_alerts")
+    run_appends(new_alerts, alerts, market, "price_drop_alerts", every)
+    return alerts.read(or_empty=new_alerts.schema)

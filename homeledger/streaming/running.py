@@ -3,11 +3,11 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter
 
 from homeledger.plans.market import Market
 from homeledger.session import apply_defaults
 from homeledger.sources.scratch import scratch_scope
+from homeledger.sources.stored import StoredTable
 
 # State grows with the data, so it is kept on disk rather than on the executors' heaps.
 _STATE_DEFAULTS = {
@@ -18,14 +18,6 @@ _STATE_DEFAULTS = {
 }
 
 
-def run_stream(writer: DataStreamWriter, market: Market, name: str, every: str | None) -> None:
-    """Process all that has landed, or poll at the interval ``every`` until stopped."""
-    apply_defaults(market.spark, _STATE_DEFAULTS)
-    trigger = {"processingTime": every} if every else {"availableNow": True}
-    progress = f"{market.output}/streaming/_progress/{name}"
-    writer.trigger(**trigger).start(checkpointLocation=progress).awaitTermination()
-
-
 def run_batches(
     stream: DataFrame,
     handle: Callable[[DataFrame], object],
@@ -39,5 +31,35 @@ def run_batches(
         with scratch_scope(market.spark):
             handle(batch)
 
-    writer = stream.writeStream.outputMode("update").foreachBatch(handle_batch)
-    run_stream(writer, market, name, every)
+    _run(stream, handle_batch, market, name, every)
+
+
+def run_appends(
+    stream: DataFrame, table: StoredTable, market: Market, name: str, every: str | None
+) -> None:
+    """Append each batch's new or changed rows to ``table``, exactly once."""
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        label = f"batch {batch_id}"
+        if table.version().label == label:
+            # Stored just before a stop. The batch still has to run, to bring its state up to date.
+            batch.write.format("noop").mode("append").save()
+        else:
+            table.append(batch, label)
+
+    _run(stream, append, market, name, every)
+
+
+def _run(
+    stream: DataFrame,
+    sink: Callable[[DataFrame, int], None],
+    market: Market,
+    name: str,
+    every: str | None,
+) -> None:
+    """Process all that has landed, or poll at the interval ``every`` until stopped."""
+    apply_defaults(market.spark, _STATE_DEFAULTS)
+    trigger = {"processingTime": every} if every else {"availableNow": True}
+    writer = stream.writeStream.outputMode("update").foreachBatch(sink).trigger(**trigger)
+    progress = f"{market.output}/streaming/_progress/{name}"
+    writer.start(checkpointLocation=progress).awaitTermination()

@@ -134,10 +134,12 @@ class TestStoredTable:
         assert tuples(after) == [(day(1), 1), (day(2), 20), (day(3), 30)]
         assert ["2024-01-01" in name for name in before & set(after.inputFiles())] == [True]
 
-    def test_an_append_under_the_latest_label_is_not_repeated(self, stored, rows):
-        for label in ("a", "a", "b"):
-            stored.append(rows((1, 1)), label)
-        assert stored.read().count() == 2
+    def test_many_appends_are_folded_together_without_loss(self, stored, rows, monkeypatch):
+        monkeypatch.setattr("homeledger.sources.stored._MOST_APPENDS", 2)
+        for number in range(5):
+            stored.append(rows((1, number)), label=f"batch {number}")
+        assert tuples(stored.read(), "value") == [(number,) for number in range(5)]
+        assert (stored.version().label, len(stored.version().folders)) == ("batch 4", 1)
 
     def test_old_versions_are_listed_for_retention_but_not_deleted(self, stored, rows):
         old = stored.replace(rows((1, 1))).read()

@@ -1,6 +1,7 @@
 """Streams must reach the batch result whatever the arrival order, batch cuts and stops."""
 
 import logging
+import time
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
@@ -11,7 +12,11 @@ from homeledger.catalog import jobs
 from homeledger.plans.market import Market
 from homeledger.plans.staging import VERDICT_FEEDS
 from homeledger.sources.landed import Sources
-from homeledger.streaming.adverts import stream_daily_snapshots, stream_market_flow
+from homeledger.streaming.adverts import (
+    stream_daily_snapshots,
+    stream_market_flow,
+    stream_price_drop_alerts,
+)
 from homeledger.streaming.triggers import triggered_refresh
 from tests.compare import assert_same_rows, defined_rows, tuples
 from tests.markets import Landing, awkward_market, day, four_day_market, instant, write_rows
@@ -40,7 +45,9 @@ class Arrivals:
 
     def land(self, name, rows):
         self.files += 1
-        write_rows(name, rows, self.root / name / f"{self.files}.parquet")
+        unfinished = self.root / f"{self.files}.parquet"
+        write_rows(name, rows, unfinished)
+        unfinished.rename(self.root / name / unfinished.name)
 
     def market(self):
         """A market that knows only what is stored, as after a restart."""
@@ -93,6 +100,28 @@ def test_a_returning_advert_withdraws_its_removal(spark, tmp_path):
     assert tuples(stream_market_flow(spark, arrivals.market()))[0] == (day(1), 0, 0)
 
 
+def test_a_job_given_an_interval_follows_new_files_until_it_is_stopped(spark, tmp_path):
+    landing = Landing().advert(1, [1, 2], drop_date=instant(1), price_drop_value=500)
+    landing.advert(1, [3], drop_date=instant(3), price_drop_value=900)
+    arrivals = Arrivals(spark, landing, ["adverts"], tmp_path)
+    alerts = arrivals.market().table("streaming", "price_drop_alerts")
+    counts = []
+    with ThreadPoolExecutor(1) as pool:
+        job = pool.submit(stream_price_drop_alerts, spark, arrivals.market(), every="1 second")
+        try:
+            for number, row in enumerate(landing.rows["adverts"], 1):
+                arrivals.land("adverts", [row])
+                deadline = time.monotonic() + 120
+                while alerts.version().number < number:
+                    assert not job.done() and time.monotonic() < deadline
+                    time.sleep(0.1)
+                counts.append(alerts.read().count())
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+    assert counts == [1, 1, 2]
+
+
 def test_an_undated_row_is_quarantined_once(spark, tmp_path):
     landing = four_day_market()
     arrivals = Arrivals(spark, landing, ["adverts"], tmp_path)
