@@ -16,6 +16,17 @@ _JOB_DEFAULTS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 
+_LOCAL_DEFAULTS = {
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+    "spark.sql.session.timeZone": "UTC",
+    # On one machine most time goes into starting many small stages; these make each cheaper.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.buffer.pageSize": "2m",
+}
+
 
 def apply_defaults(spark: SparkSession, defaults: dict[str, str] = _JOB_DEFAULTS) -> None:
     """Fill in settings that the jobs count on, leaving alone any that the session already has."""
@@ -38,17 +49,6 @@ def application_session() -> SparkSession:
 
 def local_session(cores: int, settings: dict[str, str] | None = None) -> SparkSession:
     """A session sized for one machine."""
-    return (
-        SparkSession.builder.master(f"local[{cores}]")
-        .appName("homeledger")
-        .config("spark.ui.enabled", "false")
-        .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.sql.shuffle.partitions", str(cores))
-        .config("spark.sql.codegen.cache.maxEntries", "2000")
-        .config("spark.sql.sources.parallelPartitionDiscovery.threshold", "1000")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-        .config("spark.buffer.pageSize", "2m")
-        .config(map=settings or {})
-        .getOrCreate()
-    )
+    defaults = _LOCAL_DEFAULTS | {"spark.sql.shuffle.partitions": str(cores)}
+    builder = SparkSession.builder.master(f"local[{cores}]").appName("homeledger")
+    return builder.config(map=defaults | (settings or {})).getOrCreate()
