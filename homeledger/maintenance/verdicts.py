@@ -107,7 +107,7 @@ class ReviewLoop:
         if self._matched:
             pairs = still_open(self.open_pairs.read(), members, different)
         else:
-            pairs = open_pairs(self.market.live(*MATCH_COLUMNS), members, different)
+            pairs = open_pairs(self.market.fork().live(*MATCH_COLUMNS), members, different)
         pairs = self.open_pairs.replace(pairs).read()
         self._matched = True
         return self.queue.replace(queue_of(pairs, memberships)).read()

@@ -53,9 +53,12 @@ class Market:
         """A market for the next run, which sees whatever has landed since this one was opened."""
         return Market(self.sources, self.output, self.run.following(), self.url_prefix)
 
-    def fork(self, kind: type["Market"]) -> "Market":
-        """A market of that kind for the same run and source files, with nothing worked out yet."""
-        forked = kind(self.sources, self.output, self.run, self.url_prefix)
+    def fork(self, kind: type["Market"] | None = None) -> "Market":
+        """A market for the same run and source files, with nothing worked out yet.
+
+        Use one inside a ``scratch_scope``, so that this one keeps nothing that the scope removes.
+        """
+        forked = (kind or type(self))(self.sources, self.output, self.run, self.url_prefix)
         forked._staged = self._staged
         return forked
 

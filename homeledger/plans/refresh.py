@@ -62,7 +62,6 @@ def refresh(
     """
     for source in STAGED_SOURCES:
         market.publish_view(source)
-    # Markets of its own, because what they work out lasts only as long as the scratch scope.
     raw, refreshed = market.fork(Market), market.fork(RefreshedMarket)
     attempts: dict[str, Future[Outcome]] = {}
 

@@ -18,6 +18,7 @@ from homeledger.streaming.adverts import (
     stream_price_drop_alerts,
 )
 from homeledger.streaming.triggers import triggered_refresh
+from homeledger.streaming.verdicts import stream_review_queue
 from tests.compare import assert_same_rows, defined_rows, tuples
 from tests.markets import Landing, awkward_market, day, four_day_market, instant, write_rows
 
@@ -133,6 +134,12 @@ def test_an_undated_row_is_quarantined_once(spark, tmp_path):
     assert tuples(quarantine, "property_code") == [("104",)]
 
 
+def test_a_market_can_be_used_again_after_a_stream_has_cleaned_up(spark, tmp_path):
+    market = Market.open(spark, four_day_market().write(tmp_path))
+    assert stream_review_queue(spark, market).count() == 2
+    assert market.live("price").count() == 15
+
+
 def test_a_failed_refresh_is_noticed_and_tried_again_after_a_restart(spark, tmp_path, caplog):
     def message(message_id, data):
         """A made-up trigger message."""
