@@ -50,7 +50,7 @@ def dated_adverts(spark: SparkSession, source: Source) -> DataFrame:
 
 def winning_sightings(spark: SparkSession, source: Source) -> DataFrame:
     """The load and row that became each advert's snapshot on each date."""
-    return Market.open(spark, source).snapshots(LOAD_ID, ROW_ID)
+    return _unrefreshed(spark, source).snapshots(LOAD_ID, ROW_ID)
 
 
 def stamped_sightings(spark: SparkSession, source: Source) -> DataFrame:
@@ -84,4 +84,9 @@ def snapshots_per_date(spark: SparkSession, source: Source) -> DataFrame:
 
 def live_sightings(spark: SparkSession, source: Source) -> DataFrame:
     """The winning sightings of the last scrape date."""
-    return Market.open(spark, source).live(LOAD_ID, ROW_ID)
+    return _unrefreshed(spark, source).live(LOAD_ID, ROW_ID)
+
+
+def _unrefreshed(spark: SparkSession, source: Source) -> Market:
+    """The market over the raw rows, since the stored snapshots do not name their load."""
+    return Market.open(spark, source).fork(Market)
