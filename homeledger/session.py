@@ -13,9 +13,14 @@ _JOB_DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Code generated for 70-column rows can pass the size that the JVM is willing to compile.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # The standard encoding, which other engines read as an instant too.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 
+# Whole-stage code for wide rows is a little faster once compiled, but a run on one machine is
+# mostly over by then.
+_SHORT_RUN_DEFAULTS = {"spark.sql.codegen.maxFields": "50"}
+
 _LOCAL_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -28,8 +33,18 @@ _LOCAL_DEFAULTS = {
 }
 
 
-def apply_defaults(spark: SparkSession, defaults: dict[str, str] = _JOB_DEFAULTS) -> None:
-    """Fill in settings that the jobs count on, leaving alone any that the session already has."""
+def is_local(spark: SparkSession) -> bool:
+    """Whether everything runs in one process on this machine."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
+def prepare_session(spark: SparkSession) -> None:
+    """Fill in the settings that the jobs count on."""
+    apply_defaults(spark, _JOB_DEFAULTS | (_SHORT_RUN_DEFAULTS if is_local(spark) else {}))
+
+
+def apply_defaults(spark: SparkSession, defaults: dict[str, str]) -> None:
+    """Fill in settings, leaving alone any that the session already has."""
     for key, value in defaults.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)

@@ -5,7 +5,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from homeledger.session import apply_defaults
+from homeledger.session import prepare_session
 from homeledger.sources import files
 from homeledger.sources.schemas import SCHEMAS, ddl
 
@@ -35,7 +35,7 @@ class Sources:
     def __init__(
         self, spark: SparkSession, locations: Mapping[str, str], files_per_batch: int | None = None
     ):
-        apply_defaults(spark)
+        prepare_session(spark)
         self.spark = spark
         self.locations = dict(locations)
         self.files_per_batch = files_per_batch
