@@ -3,26 +3,46 @@
 import importlib
 import inspect
 import pkgutil
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from functools import cache
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
-import homeledger
+_JOB_PACKAGES = (
+    "agencies",
+    "grouping",
+    "history",
+    "homes",
+    "learning",
+    "maintenance",
+    "matching",
+    "plans",
+    "pricing",
+    "quality",
+    "steps",
+    "streaming",
+)
 
 
 @cache
 def jobs() -> dict[str, Callable[..., DataFrame]]:
     found = {}
-    for entry in pkgutil.walk_packages(homeledger.__path__, "homeledger."):
-        module = importlib.import_module(entry.name)
+    for module in _job_modules():
         for name, function in inspect.getmembers(module, inspect.isfunction):
             takes_source = list(inspect.signature(function).parameters)[:2] == ["spark", "source"]
-            if takes_source and function.__module__ == entry.name and not name.startswith("_"):
+            if takes_source and function.__module__ == module.__name__ and not name.startswith("_"):
                 found[name] = function
     return found
 
 
+def _job_modules() -> Iterator[ModuleType]:
+    for name in _JOB_PACKAGES:
+        package = importlib.import_module(f"homeledger.{name}")
+        for entry in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
+            yield importlib.import_module(entry.name)
+
+
 def summary(name: str) -> str:
     """The first line of a job's documentation."""
     return inspect.getdoc(jobs()[name]).splitlines()[0]

@@ -24,14 +24,18 @@ def local_leaders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     rank[indices] = np.concatenate([edges["a_rank"], edges["b_rank"]])
     by_rank = np.argsort(rank)
     a, b = np.split(np.argsort(by_rank)[indices], 2)
+    nodes = ends.dictionary.take(by_rank)
+    yield pa.record_batch({"node": nodes, "leader": nodes.take(least_reachable(a, b, len(rank)))})
+
 
-    leader = np.arange(len(rank))
+def least_reachable(a: np.ndarray, b: np.ndarray, nodes: int) -> np.ndarray:
+    """For each node numbered below ``nodes``, the least one that the edges (a, b) connect it to."""
+    leader = np.arange(nodes)
     while (leader[a] != leader[b]).any():
         np.minimum.at(leader, np.maximum(leader[a], leader[b]), np.minimum(leader[a], leader[b]))
         while (leader[leader] != leader).any():
             leader = leader[leader]
-    nodes = ends.dictionary.take(by_rank)
-    yield pa.record_batch({"node": nodes, "leader": nodes.take(leader)})
+    return leader
 
 
 def count_hops(members: pa.Table, pairs: pa.Table) -> pa.Table:

@@ -41,6 +41,11 @@ def attach(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "le
     return rows.join(lookup.withColumnsRenamed(keys), matches, how).drop(*keys.values())
 
 
+def broadcast_if_small(rows: DataFrame, most_rows: int) -> DataFrame:
+    """``rows``, marked for broadcast if a count shows that they are few. They are read twice."""
+    return F.broadcast(rows) if rows.count() <= most_rows else rows
+
+
 def flag_presence(rows: DataFrame, keys: DataFrame, on: Sequence[str], flag: str) -> DataFrame:
     """Add ``flag``: whether the row's key occurs in ``keys``. It is false for a null key."""
     marks = keys.select(*on).dropna().distinct().withColumn(flag, F.lit(True))
