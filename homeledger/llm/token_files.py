@@ -9,13 +9,13 @@ Documents follow each other without gaps, and only a shard's last sequence is pa
 and ``attention_mask`` are uncompressed fixed-size lists, so a trainer maps them straight into
 memory. ``doc_ids`` and ``doc_ends`` say which documents end in a sequence, and where.
 
-Each task attempt writes files under new names, and Spark commits the manifest rows of only one
-attempt. What a lost executor left behind is therefore never read.
+A shard is one range of ids, written by one task. Each attempt writes under a new name, and Spark
+commits the manifest row of only one. What a lost executor left behind is therefore never read.
 """
 
 from collections.abc import Iterator
 from functools import partial
-from itertools import chain, count, islice
+from itertools import chain
 from uuid import uuid4
 
 import numpy as np
@@ -31,7 +31,7 @@ from homeledger.sources import files
 from homeledger.sources.scratch import materialize
 
 _SHARD_SCHEMA = (
-    "task long, part long, file string, tokens long, sequences long, batch_sequences long, "
+    "shard long, file string, tokens long, sequences long, batch_sequences long, "
     "batch_offsets array<long>"
 )
 
@@ -44,7 +44,6 @@ def write_token_files(
     id_type: pa.DataType = pa.uint32(),
     sequence_length: int = 2048,
     batch_sequences: int = 512,
-    shard_batches: int = 128,
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> None:
@@ -60,13 +59,13 @@ def write_token_files(
     if "manifest" in files.list_names(spark, folder):
         raise FileExistsError(f"{folder} already holds token files")
 
-    def write_shards(documents: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def write_shard(documents: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         batches = _sequence_batches(documents, id_type, sequence_length, batch_sequences)
-        task = TaskContext.get().partitionId()
-        for part, first in zip(count(), batches):
-            file = f"shards/{task:06d}-{part:04d}-{uuid4().hex}.arrows"
-            sizes = _write_shard(f"{folder}/{file}", first, islice(batches, shard_batches - 1))
-            yield pa.RecordBatch.from_pylist([{"task": task, "part": part, "file": file, **sizes}])
+        if first := next(batches, None):
+            shard = TaskContext.get().partitionId()
+            file = f"shards/{shard:06d}-{uuid4().hex}.arrows"
+            sizes = _write_stream(f"{folder}/{file}", first, batches)
+            yield pa.RecordBatch.from_pylist([{"shard": shard, "file": file, **sizes}])
 
     # Sorting comes before encoding, because finding the ranges computes its input a second time.
     order = ["id", F.xxhash64("text")]
@@ -75,11 +74,11 @@ def write_token_files(
         .repartitionByRange(*order)
         .sortWithinPartitions(*order)
         .select("id", F.concat(encode(F.col("text")), repeated_id(end_id)).alias("ids"))
-        .mapInArrow(write_shards, _SHARD_SCHEMA)
+        .mapInArrow(write_shard, _SHARD_SCHEMA)
     )
-    tokens_before = F.sum("tokens").over(Window.orderBy("task", "part")) - F.col("tokens")
-    manifest = shards.withColumn("start", tokens_before).drop("task", "part")
-    manifest.write.parquet(f"{folder}/manifest")
+    # This window is over one row per shuffle partition.
+    tokens_before = F.sum("tokens").over(Window.orderBy("shard")) - F.col("tokens")
+    shards.withColumn("start", tokens_before).write.parquet(f"{folder}/manifest")
 
 
 def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -153,7 +152,7 @@ def _sequence_batch(
     return pa.record_batch(columns)
 
 
-def _write_shard(uri: str, first: pa.RecordBatch, rest: Iterator[pa.RecordBatch]) -> dict:
+def _write_stream(uri: str, first: pa.RecordBatch, rest: Iterator[pa.RecordBatch]) -> dict:
     store, path = open_store(uri)
     store.create_dir(path.rpartition("/")[0])
     tokens, sequences, offsets = 0, 0, [first.schema.serialize().size]
