@@ -124,7 +124,7 @@ def _parse_headers(read_line) -> dict[str, str]:
     headers, name = {}, None
     while line := read_line().rstrip(b"\r\n").decode(errors="replace"):
         if line[0] in " \t" and name in headers:
-            headers[name] += " " + line.strip()
+            headers[name] = f"{headers[name]} {line.strip()}".lstrip()
             continue
         name, _, value = line.partition(":")
         name, value = name.strip().lower(), value.strip(" \t")
