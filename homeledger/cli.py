@@ -11,6 +11,7 @@ from pyspark.sql import SparkSession
 from homeledger import catalog
 from homeledger.functions.adverts import LISTING_URL_PREFIX
 from homeledger.plans.market import Market, RefreshedMarket
+from homeledger.plans.models import offer_to_sql
 from homeledger.plans.refresh import refresh
 from homeledger.plans.run import Run
 from homeledger.session import application_session
@@ -34,8 +35,11 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("homeledger").setLevel(logging.INFO)
     spark = application_session()
     if args.command == "refresh":
-        for done in refresh(_market(spark, args, Market), resume=args.resume):
+        market = _market(spark, args, Market)
+        for done in refresh(market, resume=args.resume):
             print(f"{done.table_name:26}{done.status:9}{done.seconds:8.1f} s  {done.message}")
+        if args.sql_names:
+            offer_to_sql(market)
         return
 
     market = _market(spark, args, RefreshedMarket if args.from_refresh else Market)
@@ -62,6 +66,7 @@ def _parser() -> argparse.ArgumentParser:
     commands.add_parser("list", help="list the jobs")
     rebuild = commands.add_parser("refresh", parents=[common], help="rebuild the nine tables")
     rebuild.add_argument("--resume", action="store_true", help="keep what this run id completed")
+    rebuild.add_argument("--sql-names", action="store_true", help="name the tables in the catalog")
     run = commands.add_parser("run", parents=[common], help="run one job and store its result")
     run.add_argument("job", choices=catalog.jobs(), metavar="JOB")
     run.add_argument("--from-refresh", action="store_true", help="read the refreshed snapshots")

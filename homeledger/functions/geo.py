@@ -17,14 +17,25 @@ def valid_position() -> Column:
     return F.col("latitude").between(-90, 90) & F.col("longitude").between(-180, 180)
 
 
+def wrapped_position() -> dict[str, Column]:
+    """The position in range that any latitude and longitude lead to, going on around the globe."""
+    from_south_pole = F.pmod(F.col("latitude") + 90, F.lit(360))
+    far_side = F.when(from_south_pole > 180, 180).otherwise(0)
+    wrapped = {
+        "latitude": 90 - F.abs(from_south_pole - 180),
+        "longitude": F.pmod(F.col("longitude") + far_side + 180, F.lit(360)) - 180,
+    }
+    return {name: F.when(valid_position(), F.col(name)).otherwise(wrapped[name]) for name in wrapped}
+
+
 def haversine_km(lat1: str, lon1: str, lat2: str, lon2: str) -> Column:
     """Great-circle distance between two positions given in degrees."""
     north = F.pow(F.sin(F.radians(F.col(lat1) - F.col(lat2)) / 2), 2)
     east = F.pow(F.sin(F.radians(F.col(lon1) - F.col(lon2)) / 2), 2)
     term = north + F.cos(F.radians(lat1)) * F.cos(F.radians(lat2)) * east
-    # Rounding can push the term past 1 for antipodes; least() would turn a null into that bound.
+    # Rounding can push the term outside 0 to 1; least() would turn a null into that bound.
     known = (F.col(lat1) + F.col(lon1) + F.col(lat2) + F.col(lon2)).isNotNull()
-    return F.when(known, 2 * EARTH_RADIUS_KM * F.asin(F.sqrt(F.least(term, F.lit(1.0)))))
+    return F.when(known, 2 * EARTH_RADIUS_KM * F.asin(F.sqrt(F.least(F.abs(term), F.lit(1.0)))))
 
 
 def pair_distance_km() -> Column:

@@ -1,6 +1,7 @@
 """Taking in verdict uploads as they come."""
 
 from collections.abc import Callable, Sequence
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,8 +11,8 @@ from homeledger.functions.adverts import code_to_string
 from homeledger.maintenance.merging import KeyedTable, append_new
 from homeledger.operators.joins import attach, union_all
 from homeledger.plans.market import Market, Source
-from homeledger.plans.memberships import group_members, unordered_pairs
-from homeledger.plans.review_queue import MATCH_COLUMNS, open_pairs, queue_of, still_open
+from homeledger.plans.memberships import unordered_pairs
+from homeledger.plans.review_queue import MATCH_COLUMNS, review_queue
 from homeledger.plans.staging import MEMBERSHIP_FEEDS, VERDICT_FEEDS
 from homeledger.sources.scratch import materialize
 
@@ -81,33 +82,28 @@ def register_memberships(spark: SparkSession, source: Source, after: str = "") -
 class ReviewLoop:
     """A stored review queue that follows the verdicts received so far.
 
-    Verdicts only ever close pairs, so the adverts are matched once and each later upload just
-    filters the pairs that are still open.
+    The live adverts are picked out of the history once, and each upload thins their pairs anew.
     """
 
     def __init__(self, market: Market, layer: str):
         self.market = market
         self.verdicts = market.table(layer, "verdicts")
         self.queue = market.table(layer, "queue")
-        self.open_pairs = market.table(layer, "open_pairs")
-        self._matched = False
+        self.adverts = market.table(layer, "live_adverts")
 
     def start_from(self, rows: DataFrame) -> DataFrame:
         """Make these rows of ``uploads`` the only stored verdicts; returns their queue."""
-        self._matched = False
         return self._requeue(self.verdicts.replace(rows.distinct()).read())
 
     def take_in(self, rows: DataFrame) -> DataFrame:
         """Store the new rows among ``uploads``, and replace the queue; returns the new queue."""
         return self._requeue(append_new(self.verdicts, rows, _ROW_KEY).read())
 
+    @cached_property
+    def _live(self) -> DataFrame:
+        return self.adverts.replace(self.market.fork().live(*MATCH_COLUMNS)).read()
+
     def _requeue(self, verdicts: DataFrame) -> DataFrame:
         memberships = verdicts.where(F.col("feed").isin(*MEMBERSHIP_FEEDS))
-        members, different = materialize(group_members(memberships)), unordered_pairs(verdicts)
-        if self._matched:
-            pairs = still_open(self.open_pairs.read(), members, different)
-        else:
-            pairs = open_pairs(self.market.fork().live(*MATCH_COLUMNS), members, different)
-        pairs = self.open_pairs.replace(pairs).read()
-        self._matched = True
-        return self.queue.replace(queue_of(pairs, memberships)).read()
+        queue = review_queue(self._live, memberships, unordered_pairs(verdicts))
+        return self.queue.replace(queue).read()

@@ -10,7 +10,7 @@ WITH old_seats AS (
     SELECT DISTINCT first_duplicate, second_duplicate,
            coalesce(a.duplicate_group_id, '') AS one, coalesce(b.duplicate_group_id, '') AS other,
            (first_duplicate, second_duplicate, one, other) AS place
-    FROM daily_matches
+    FROM matches_anywhere
     ANTI JOIN old_distinct ON codes = [first_duplicate, second_duplicate]
     LEFT JOIN old_seats a ON a.property_code = first_duplicate
     LEFT JOIN old_seats b ON b.property_code = second_duplicate

@@ -15,7 +15,7 @@ SELECT row_number() OVER (
        a.bathrooms AS first_bathrooms, b.bathrooms AS second_bathrooms,
        a.line AS first_description, b.line AS second_description,
        a.link AS first_link, b.link AS second_link
-FROM daily_matches
+FROM matches_anywhere
 SEMI JOIN queued_pairs USING (first_duplicate, second_duplicate)
 JOIN shown a ON a.property_code = first_duplicate
 JOIN shown b ON b.property_code = second_duplicate

@@ -8,9 +8,11 @@ from pyspark.sql import DataFrame
 from homeledger.columns import DATE
 from homeledger.functions.adverts import listing_url
 from homeledger.operators.ranking import repeat_rows
-from homeledger.plans import flow, review_queue, stock
+from homeledger.plans import flow, stock
 from homeledger.plans.market import Market
 from homeledger.plans.memberships import with_status
+from homeledger.plans.review_queue import MATCH_COLUMNS, review_queue
+from homeledger.plans.sql_names import SqlName
 from homeledger.sources.stored import StoredTable
 
 
@@ -25,11 +27,12 @@ class Model:
     partition_by: str | None = None
 
     def table(self, market: Market) -> StoredTable:
-        return market.table(self.layer, self.name, partition_by=self.partition_by)
+        follow = SqlName(self.layer, self.name).follow
+        return market.table(self.layer, self.name, partition_by=self.partition_by, on_publish=follow)
 
-    def publish(self, market: Market) -> DataFrame:
+    def publish(self, market: Market, label: str | None = None) -> DataFrame:
         """Build the table, replace the stored one, and return it as read back."""
-        return self.table(market).replace(self.build(market), market.run.run_id).read()
+        return self.table(market).replace(self.build(market), label).read()
 
 
 def _snapshots(market: Market) -> DataFrame:
@@ -45,9 +48,8 @@ def _status(market: Market) -> DataFrame:
 
 
 def _queue(market: Market) -> DataFrame:
-    live = market.live(*review_queue.MATCH_COLUMNS)
-    pairs = review_queue.open_pairs(live, market.members, market.different)
-    return market.run.stamp(review_queue.queue_of(pairs, market.memberships))
+    live = market.live(*MATCH_COLUMNS)
+    return market.run.stamp(review_queue(live, market.memberships, market.different))
 
 
 def _daily_stock(market: Market) -> DataFrame:
@@ -91,3 +93,9 @@ FLOW = Model("daily_market_flow", "reporting", _flow, (ADDED.name, REMOVED.name)
 
 # Each table comes after those that it needs.
 MODELS = (SNAPSHOTS, DISTINCT_PAIRS, STATUS, QUEUE, DAILY_STOCK, LATEST_STOCK, ADDED, REMOVED, FLOW)
+
+
+def offer_to_sql(market: Market) -> None:
+    """Make the nine stored tables readable as ``<layer>.<name>``. Later writes keep them current."""
+    for model in MODELS:
+        SqlName(model.layer, model.name).register(model.table(market))

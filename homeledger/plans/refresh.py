@@ -1,5 +1,6 @@
 """Rebuilding the whole warehouse in one run, and finishing a run that was stopped."""
 
+import json
 import logging
 import time
 from collections.abc import Sequence
@@ -15,11 +16,13 @@ from homeledger.plans.market import Market, RefreshedMarket, Source
 from homeledger.plans.models import MODELS, Model
 from homeledger.plans.staging import STAGED_SOURCES
 from homeledger.session import for_other_thread
+from homeledger.sources import files
 from homeledger.sources.scratch import scratch_scope
 from homeledger.sources.stored import StoredTable
 
 log = logging.getLogger(__name__)
 
+_COMPLETE = ("success", "kept")
 _OUTCOME_SCHEMA = (
     "table_name string, layer string, status string, row_count bigint, seconds double,"
     " message string"
@@ -39,7 +42,7 @@ class Outcome:
 
     @property
     def complete(self) -> bool:
-        return self.status in ("success", "kept")
+        return self.status in _COMPLETE
 
 
 class RefreshError(RuntimeError):
@@ -58,31 +61,37 @@ def refresh(
 
     Everything is rebuilt, because a late load or a new verdict changes the whole history. A table
     that fails takes only its dependants with it; the outcomes are stored, and then the run fails.
-    With ``resume``, tables that this run id has already published are kept as they are.
+
+    With ``resume``, the latest refresh is continued if it had this run id: the tables that it
+    completed are kept, unless one that they were built from is written anew.
     """
     for source in STAGED_SOURCES:
         market.publish_view(source)
     raw, refreshed = market.fork(Market), market.fork(RefreshedMarket)
+    label = _begin(market, resume)
+    finished = _finished_tables(market, label, models) if resume else set()
     attempts: dict[str, Future[Outcome]] = {}
 
     def attempt(model: Model) -> Outcome:
-        if missing := [name for name in model.needs if not attempts[name].result().complete]:
+        needed = [attempts[name].result() for name in model.needs]
+        if missing := [outcome.table_name for outcome in needed if not outcome.complete]:
             return Outcome(model.name, model.layer, "skipped", None, 0.0, f"needs {missing[0]}")
-        return _build(model, refreshed if model.needs else raw, resume)
+        keep = model.name in finished and all(outcome.status == "kept" for outcome in needed)
+        return _build(model, refreshed if model.needs else raw, label, keep)
 
     with scratch_scope(market.spark), ThreadPoolExecutor(len(models)) as pool:
         for model in models:
             attempts[model.name] = pool.submit(for_other_thread(market.spark, attempt), model)
 
-    outcomes = [finished.result() for finished in attempts.values()]
-    _log_outcomes(market, outcomes)
+    outcomes = [done.result() for done in attempts.values()]
+    _log_outcomes(market, label, outcomes)
     if not all(outcome.complete for outcome in outcomes):
         raise RefreshError(outcomes)
     return outcomes
 
 
 def refresh_log(market: Market) -> StoredTable:
-    """Every table's outcome in every attempt, under the run id."""
+    """Every table's outcome in every attempt, under the run id and the refresh's label."""
     return market.table("operations", "refresh_log")
 
 
@@ -95,23 +104,49 @@ def full_refresh(spark: SparkSession, source: Source) -> DataFrame:
     return latest.select("table_name", "layer", "status", "row_count", RUN_ID)
 
 
-def _log_outcomes(market: Market, outcomes: Sequence[Outcome]) -> None:
+def _begin(market: Market, resume: bool) -> str:
+    """The label under which this refresh publishes, stored before it writes anything.
+
+    Refreshes are numbered, because a run id may be used again for newer data.
+    """
+    spark, starts = market.spark, f"{market.output}/operations/refresh_starts"
+    numbers = [int(name) for name in files.list_names(spark, starts) if name.isdecimal()]
+    number, start = max(numbers, default=0), json.dumps({"run_id": market.run.run_id})
+    if not (resume and number and files.read_text(spark, f"{starts}/{number:08d}") == start):
+        number += 1
+        files.publish_text(spark, f"{starts}/{number:08d}", start)
+    return f"refresh {number}"
+
+
+def _finished_tables(market: Market, label: str, models: Sequence[Model]) -> set[str]:
+    """The tables published under ``label``, less those whose last stored outcome is a failure.
+
+    A table without an outcome counts, since the application may have died before storing them.
+    """
+    columns = f"{_OUTCOME_SCHEMA}, label string, finished_at timestamp"
+    entries = refresh_log(market).read(or_empty=columns)
+    latest = entries.where(F.col("label") == label).groupBy("table_name")
+    statuses = latest.agg(F.max_by("status", "finished_at")).collect()
+    failed = {name for name, status in statuses if status not in _COMPLETE}
+    return {m.name for m in models if m.table(market).version().label == label} - failed
+
+
+def _log_outcomes(market: Market, label: str, outcomes: Sequence[Outcome]) -> None:
     for outcome in outcomes:
         log.info("%s", outcome)
     rows = pa.Table.from_pylist([asdict(outcome) for outcome in outcomes])
     report = market.spark.createDataFrame(rows, _OUTCOME_SCHEMA).coalesce(1)
-    timed = report.withColumn("finished_at", F.current_timestamp())
+    timed = report.withColumns({"label": F.lit(label), "finished_at": F.current_timestamp()})
     refresh_log(market).append(market.run.stamp(timed))
 
 
-def _build(model: Model, market: Market, resume: bool) -> Outcome:
+def _build(model: Model, market: Market, label: str, keep: bool) -> Outcome:
     started = time.monotonic()
-    table = model.table(market)
     try:
-        if resume and table.version().label == market.run.run_id:
-            status, row_count = "kept", table.read().count()
+        if keep:
+            status, row_count = "kept", model.table(market).read().count()
         else:
-            status, row_count = "success", model.publish(market).count()
+            status, row_count = "success", model.publish(market, label).count()
         message = f"{row_count} rows"
     except Exception as error:
         log.exception("Could not build %s", model.name)

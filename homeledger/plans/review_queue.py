@@ -2,16 +2,16 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from homeledger.columns import AGENCY, CODE, FIRST, GROUP, PAIR, POSITION, SECOND
 from homeledger.functions.adverts import agency
-from homeledger.functions.geo import valid_position
-from homeledger.operators.joins import attach
+from homeledger.functions.geo import Grid, valid_position, wrapped_position
+from homeledger.operators.joins import attach, flag_presence, keys_over, union_all
 from homeledger.operators.ranking import keep_one_per_key
 from homeledger.operators.sets import largest_set
-from homeledger.operators.spatial import nearby_join
+from homeledger.operators.spatial import CROWD_ROWS, gather_nearby, nearby_join
 from homeledger.plans.memberships import exclude_known_pairs, exclude_same_group
 from homeledger.sources.scratch import materialize
 
@@ -19,6 +19,8 @@ MATCH_KM = 1.0
 MATCH_COLUMNS = ("price", AGENCY, *POSITION)
 SIDE_GROUPS = ("first_duplicate_group_id", "second_duplicate_group_id")
 
+_FIRST_CODE, _SECOND_CODE = f"first_{CODE}", f"second_{CODE}"
+
 
 def offers(snapshots: DataFrame) -> DataFrame:
     """The snapshots that can match at all, with ``agency`` filled in for private sellers."""
@@ -33,40 +35,43 @@ def matching_pairs(
     differ_on: Sequence[str] = (),
 ) -> DataFrame:
     """Pairs of stored ``offers`` with the same price, different agencies and close positions."""
-    codes = {f"first_{CODE}": FIRST, f"second_{CODE}": SECOND}
+    codes = {_FIRST_CODE: FIRST, _SECOND_CODE: SECOND}
     return nearby_join(
         adverts,
         adverts,
         max_km,
         equal_on=["price", *equal_on],
         differ_on=["agency", *differ_on],
-        condition=F.col(f"first_{CODE}") < F.col(f"second_{CODE}"),
+        condition=F.col(_FIRST_CODE) < F.col(_SECOND_CODE),
     ).withColumnsRenamed(codes)
 
 
-def open_pairs(
-    live: DataFrame, members: DataFrame, different: DataFrame, max_km: float = MATCH_KM
+def review_queue(
+    live: DataFrame, memberships: DataFrame, different: DataFrame, crowd_rows: int = CROWD_ROWS
 ) -> DataFrame:
-    """Matching pairs of live adverts that no verdict covers.
+    """The matching pairs of ``live`` adverts that no verdict covers, thinned to one per group.
 
-    Each advert's largest group takes part in the join itself, so a huge group of known copies
-    never produces its own pairs only to have them dropped.
+    A position out of range counts as the place that it leads to. Each advert's largest group takes
+    part in the join itself, so a group never produces its own pairs only to have them dropped. And
+    where adverts crowd at one price, only the pairs that can survive the thinning are listed.
     """
-    adverts = materialize(attach(offers(live), largest_set(members), [CODE]))
-    pairs = materialize(matching_pairs(adverts, max_km, differ_on=[GROUP]).select(*PAIR))
-    return still_open(pairs, members, different)
-
+    groups = materialize(memberships.select(CODE, GROUP).distinct())
+    members = groups.dropna()
+    placed = offers(live.withColumns(wrapped_position())).select(CODE, "price", "agency", *POSITION)
+    adverts = materialize(attach(placed, largest_set(members), [CODE]))
 
-def still_open(pairs: DataFrame, members: DataFrame, different: DataFrame) -> DataFrame:
-    return exclude_known_pairs(exclude_same_group(pairs, members), different)
+    cells = adverts.select("price", Grid(MATCH_KM).cell().alias("cell"))
+    crowds = keys_over(cells, cells.columns, crowd_rows).select("price").distinct()
+    pairs = []
+    if not crowds.isEmpty():
+        crowded = attach(adverts, crowds, ["price"], "left_semi")
+        pairs.append(_decisive_pairs(crowded, groups, different, crowd_rows))
+        adverts = attach(adverts, crowds, ["price"], "left_anti")
+    pairs.append(matching_pairs(adverts, differ_on=[GROUP]).select(*PAIR))
 
-
-def with_side_groups(pairs: DataFrame, memberships: DataFrame) -> DataFrame:
-    """One row per pair and combination of its adverts' groups, null for an ungrouped advert."""
-    groups = memberships.select(CODE, GROUP).distinct()
-    for code, group in zip(PAIR, SIDE_GROUPS, strict=True):
-        pairs = pairs.join(groups.toDF(code, group), code, "left")
-    return pairs.select(*PAIR, *SIDE_GROUPS)
+    across_groups = exclude_same_group(materialize(union_all(pairs)), members)
+    open_pairs = exclude_known_pairs(across_groups, different)
+    return thin_pairs(materialize(_with_side_groups(open_pairs, groups)))
 
 
 def thin_pairs(grouped_pairs: DataFrame) -> DataFrame:
@@ -81,6 +86,61 @@ def thin_pairs(grouped_pairs: DataFrame) -> DataFrame:
     return kept.distinct()
 
 
-def queue_of(pairs: DataFrame, memberships: DataFrame) -> DataFrame:
-    """The review queue for the given open pairs."""
-    return thin_pairs(materialize(with_side_groups(pairs, memberships)))
+def _with_side_groups(pairs: DataFrame, groups: DataFrame) -> DataFrame:
+    """One row per pair and combination of its adverts' groups, null for an ungrouped advert."""
+    for code, group in zip(PAIR, SIDE_GROUPS, strict=True):
+        pairs = pairs.join(groups.toDF(code, group), code, "left")
+    return pairs.select(*PAIR, *SIDE_GROUPS)
+
+
+def _decisive_pairs(
+    adverts: DataFrame, groups: DataFrame, different: DataFrame, crowd_rows: int
+) -> DataFrame:
+    """A few of the matching pairs, some repeatedly, among which are all that the queue holds.
+
+    Pairs are listed in full only if both adverts are ungrouped, since those all stay, or if a
+    verdict may close them: both have been judged, or one has several groups.
+    """
+    judged = different.select(F.explode(F.array(*PAIR)).alias(CODE))
+    adverts = flag_presence(adverts, keys_over(groups, [CODE], 1), [CODE], "several")
+    adverts = materialize(flag_presence(adverts, judged, [CODE], "judged"))
+    simple = adverts.where(~F.col("several")).drop("several")
+
+    roles = F.array(F.when(F.col("judged"), "judged"), F.when(F.col(GROUP).isNull(), "ungrouped"))
+    by_role = simple.withColumn("role", F.explode(F.array_compact(roles)))
+    in_one_role = matching_pairs(by_role, equal_on=["role"], differ_on=[GROUP]).select(*PAIR)
+    codes = F.least(_FIRST_CODE, _SECOND_CODE), F.greatest(_FIRST_CODE, _SECOND_CODE)
+    with_several = _matches(adverts.where("several"), adverts).select(*codes).toDF(*PAIR)
+    return union_all([in_one_role, with_several, _leading_pairs(simple, crowd_rows)])
+
+
+def _leading_pairs(adverts: DataFrame, crowd_rows: int) -> DataFrame:
+    """Of the pairs that are certainly open, those that can come first for a group on either side.
+
+    Each advert learns only its least and greatest partner, from whole blocks of adverts at a time.
+    On the second side, a group is led by a member's least partner. On the first, it is led by its
+    least member that has a greater partner, and only that member's partners are then searched.
+    """
+
+    def extremes(name: str) -> Column:
+        return F.struct(F.min(f"{name}.least").alias("least"), F.max(f"{name}.most").alias("most"))
+
+    unjudged = ~(F.col("first_judged") & F.col("second_judged"))
+    apart = F.expr(f"first_agency <> second_agency AND (first_{GROUP} = second_{GROUP}) IS NOT TRUE")
+    own_code = F.struct(F.col(CODE).alias("least"), F.col(CODE).alias("most"))
+    partners = adverts.withColumn("value", own_code).drop(CODE)
+    reach = materialize(
+        gather_nearby(adverts, partners, MATCH_KM, extremes, ["price"], apart & unjudged, crowd_rows)
+        .groupBy(_FIRST_CODE, f"first_{GROUP}")
+        .agg(extremes("second_value").alias("partner"))
+    )
+    code = F.col(_FIRST_CODE)
+    as_second = reach.where(F.col("partner.least") < code).select("partner.least", code)
+    leaders = reach.where(F.col("partner.most") > code).groupBy(f"first_{GROUP}")
+    leading = adverts.join(leaders.agg(F.min(code).alias(CODE)), CODE, "left_semi")
+    greater = _matches(materialize(leading), adverts).where(unjudged & (code < F.col(_SECOND_CODE)))
+    return greater.groupBy(code).agg(F.min(_SECOND_CODE)).union(as_second).toDF(*PAIR)
+
+
+def _matches(first: DataFrame, second: DataFrame) -> DataFrame:
+    return nearby_join(first, second, MATCH_KM, equal_on=["price"], differ_on=["agency", GROUP])

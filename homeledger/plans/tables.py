@@ -104,5 +104,5 @@ def daily_market_flow(spark: SparkSession, source: Source) -> DataFrame:
     """Store how many homes entered and left the market on each scrape date; newest first."""
     market = Market.open(spark, source)
     counts = flow_from_lifespans(market.spans, market.memberships, market.calendar)
-    table = models.FLOW.table(market).replace(market.run.stamp(counts), market.run.run_id)
+    table = models.FLOW.table(market).replace(market.run.stamp(counts))
     return table.read().orderBy(F.desc(DATE))

@@ -41,6 +41,14 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
+def move(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file or folder another path, which must be free."""
+    (system, location), (_, target) = locate(spark, path), locate(spark, new_path)
+    system.mkdirs(target.getParent())
+    if system.exists(target) or not system.rename(location, target):
+        raise OSError(f"Could not move {path} to {new_path}")
+
+
 def publish_text(spark: SparkSession, path: str, text: str) -> None:
     """Create ``path`` so that readers find all of ``text`` or no file. Never replaces a file."""
     system, location = locate(spark, path)

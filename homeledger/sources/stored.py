@@ -6,13 +6,15 @@ that now make up the table::
 
     <table>/write=<id>/...          data, written by Spark and never changed
     <table>/_versions/00000007.json the highest number is current
+    <table>/_superseded/...         data of earlier runs, which Spark's readers do not see
 
-Nothing is deleted here; ``superseded_folders`` lists what a retention job may drop.
+After each write, a plain read of the table's folder therefore gives just the current rows, with
+``write`` as one more column. A writer deletes only what it wrote itself and has since replaced.
 """
 
 import json
 from bisect import bisect_left
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import asdict, dataclass
 from itertools import count
 from uuid import uuid4
@@ -44,7 +46,8 @@ class StoredTable:
     """A table under ``path``, with one writer at a time.
 
     A write may carry a ``label``, such as a run or batch id. It is published together with the
-    data, so a restarted job can tell whether that write took effect.
+    data, so a restarted job can tell whether that write took effect. ``on_publish`` is called with
+    each new version while the files of the one before are still in place.
     """
 
     def __init__(
@@ -52,14 +55,13 @@ class StoredTable:
         spark: SparkSession,
         path: str,
         partition_by: str | None = None,
-        file_format: str = "parquet",
-        options: dict[str, str] | None = None,
+        on_publish: Callable[["StoredTable"], None] | None = None,
     ):
         self.spark = spark
         self.path = path
         self.partition_by = partition_by
-        self.file_format = file_format
-        self.options = options or {}
+        self.on_publish = on_publish
+        self._own_writes: set[str] = set()
 
     def version(self) -> Version:
         """The current version; number 0 if nothing has been published."""
@@ -85,11 +87,11 @@ class StoredTable:
         if not version.number and or_empty is None:
             raise FileNotFoundError(f"No table has been published at {self.path}")
         schema = StructType.fromJson(version.schema) if version.number else or_empty
-        reader = self.spark.read.format(self.file_format).options(**self.options).schema(schema)
+        reader = self.spark.read.schema(schema)
         paths = [f"{self.path}/{folder}" for folder in version.folders]
         if not any("/" in folder for folder in version.folders):
-            return reader.load(paths)
-        return reader.load(paths, basePath=self.path).selectExpr(*schema.names)
+            return reader.parquet(*paths)
+        return reader.option("basePath", self.path).parquet(*paths).selectExpr(*schema.names)
 
     def replace(self, rows: DataFrame, label: str | None = None) -> "StoredTable":
         """Make ``rows`` the whole table."""
@@ -113,10 +115,9 @@ class StoredTable:
         return self._publish(version, rows, list(newest.values()), label)
 
     def superseded_folders(self) -> list[str]:
-        """Folders that the current version does not use, including those of unfinished writes."""
-        folders = [n for n in files.list_names(self.spark, self.path) if n.startswith("write=")]
-        folders = [part for folder in folders for part in self._partitions(folder) or [folder]]
-        return [f"{self.path}/{name}" for name in sorted({*folders} - {*self.version().folders})]
+        """What earlier runs wrote and the table no longer uses, unfinished writes included."""
+        history = f"{self.path}/_superseded"
+        return [f"{history}/{name}" for name in files.list_names(self.spark, history)]
 
     def _version_file(self, number: int) -> str:
         return f"{self.path}/_versions/{number:08d}.json"
@@ -128,12 +129,12 @@ class StoredTable:
     def _write(self, rows: DataFrame) -> list[str]:
         folder = f"write=w{uuid4().hex}"
         path = f"{self.path}/{folder}"
+        self._own_writes.add(folder)
         if not self.partition_by:
-            rows.write.save(path, self.file_format, **self.options)
+            rows.write.parquet(path)
             return [folder]
         # Rebalancing gives full-sized files and still splits a large partition over many tasks.
-        balanced = rows.hint("rebalance", self.partition_by)
-        balanced.write.save(path, self.file_format, partitionBy=self.partition_by, **self.options)
+        rows.hint("rebalance", self.partition_by).write.parquet(path, partitionBy=self.partition_by)
         return self._partitions(folder)
 
     def _publish(
@@ -142,4 +143,38 @@ class StoredTable:
         version = Version(previous.number + 1, rows.schema.jsonValue(), folders, label)
         path = self._version_file(version.number)
         files.publish_text(self.spark, path, json.dumps(asdict(version)))
+        if self.on_publish:
+            self.on_publish(self)
+        for folder in self._unused(version):
+            self._retire(folder, version)
         return self
+
+    def _unused(self, version: Version) -> Iterator[str]:
+        used_writes = {folder.partition("/")[0] for folder in version.folders}
+        for write in files.list_names(self.spark, self.path):
+            if write.startswith("write=") and write not in used_writes:
+                yield write
+            elif self.partition_by and len(used_writes) > 1 and write in used_writes:
+                yield from set(self._partitions(write)).difference(version.folders)
+
+    def _retire(self, folder: str, successor: Version) -> None:
+        path = f"{self.path}/{folder}"
+        if folder.partition("/")[0] in self._own_writes:
+            system, location = files.locate(self.spark, path)
+            system.delete(location, True)
+        else:
+            files.move(self.spark, path, f"{self.path}/_superseded/{successor.number:08d}/{folder}")
+
+
+def replace_folder(rows: DataFrame, path: str, file_format: str, **options: str) -> None:
+    """Make ``rows`` the only files in a plain folder, for readers that are people or other tools.
+
+    The folder is whole whenever it exists. The one that it replaces is kept beside it, under
+    ``_superseded``, since someone may have edited it.
+    """
+    spark, (parent, _, name), write_id = rows.sparkSession, path.rpartition("/"), uuid4().hex
+    draft = f"{parent}/_{name}-{write_id}"
+    rows.write.save(draft, file_format, **options)
+    if name in files.list_names(spark, parent):
+        files.move(spark, path, f"{parent}/_superseded/{name}-{write_id}")
+    files.move(spark, draft, path)

@@ -1,11 +1,11 @@
 """From the live adverts to the review queue."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from homeledger.columns import CODE, DATE, PAIR, POSITION
 from homeledger.functions.adverts import price_difference
-from homeledger.functions.geo import pair_distance_km
+from homeledger.functions.geo import pair_distance_km, valid_position
 from homeledger.operators.joins import with_both_sides
 from homeledger.operators.spatial import nearby_join
 from homeledger.plans.market import Market, Source
@@ -15,8 +15,7 @@ from homeledger.plans.review_queue import (
     MATCH_KM,
     matching_pairs,
     offers,
-    open_pairs,
-    queue_of,
+    review_queue,
 )
 from homeledger.sources.scratch import materialize
 
@@ -63,22 +62,27 @@ def matches_across_groups(spark: SparkSession, source: Source) -> DataFrame:
 def queued_pairs(spark: SparkSession, source: Source) -> DataFrame:
     """The open matches after thinning to one per group: the queue before it is stored."""
     market = Market.open(spark, source)
-    pairs = open_pairs(market.live(*MATCH_COLUMNS), market.members, market.different)
-    return queue_of(pairs, market.memberships)
+    return review_queue(market.live(*MATCH_COLUMNS), market.memberships, market.different)
 
 
 def judged_pair_distances(spark: SparkSession, source: Source) -> DataFrame:
-    """How far apart the adverts of each pair judged different last stood, at any distance."""
-    return _judged_pairs(spark, source).select(*PAIR, pair_distance_km().alias("distance_km"))
+    """How far apart the adverts of each scraped pair judged different last stood.
+
+    The distance is null if either position is unknown or out of range.
+    """
+    position = (F.when(valid_position(), F.col(name)).alias(name) for name in POSITION)
+    pairs = _judged_pairs(Market.open(spark, source), *position)
+    return pairs.select(*PAIR, pair_distance_km().alias("distance_km"))
 
 
 def judged_pair_price_gaps(spark: SparkSession, source: Source) -> DataFrame:
-    """The first advert's last price minus the second's, for each pair judged different."""
-    gap = price_difference().alias("price_differential")
-    return _judged_pairs(spark, source).select(*PAIR, gap)
+    """The first advert's last price minus the second's, for each scraped pair judged different.
 
+    The gap is null if either price is unknown.
+    """
+    pairs = _judged_pairs(Market.open(spark, source), F.col("price"))
+    return pairs.select(*PAIR, price_difference().alias("price_differential"))
 
-def _judged_pairs(spark: SparkSession, source: Source) -> DataFrame:
-    market = Market.open(spark, source)
-    latest = offers(market.latest(*MATCH_COLUMNS)).drop(DATE)
-    return with_both_sides(market.different, latest, *PAIR)
+
+def _judged_pairs(market: Market, *details: Column) -> DataFrame:
+    return with_both_sides(market.different, market.latest(*details).drop(DATE), *PAIR)

@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 
 from homeledger.catalog import jobs
 from homeledger.columns import PAIR, RUN_ID
+from homeledger.maintenance.snapshots import update_snapshots
 from homeledger.plans.market import Market, RefreshedMarket
-from homeledger.plans.models import FLOW, MODELS, QUEUE, SNAPSHOTS, STATUS
+from homeledger.plans.models import FLOW, MODELS, QUEUE, SNAPSHOTS, STATUS, offer_to_sql
 from homeledger.plans.refresh import RefreshError, refresh, refresh_log
 from homeledger.plans.run import Run
 from homeledger.plans.staging import STAGED_SOURCES
@@ -18,6 +19,14 @@ from tests.markets import four_day_market
 WIDTHS = {"daily_snapshots": 73, "unique_homes_daily": 73, "unique_homes_latest": 76}
 
 
+def failing_status(market):
+    stop = F.when(F.col("advert_live"), F.raise_error("disk full")).otherwise(F.col("ID"))
+    return STATUS.build(market).withColumn("ID", stop)
+
+
+DOOMED_MODELS = [replace(m, build=failing_status) if m is STATUS else m for m in MODELS]
+
+
 @pytest.fixture(scope="module")
 def refreshed(spark, awkward):
     market = Market.open(spark, awkward)
@@ -60,15 +69,10 @@ def test_a_stopped_run_leaves_whole_tables_and_resuming_completes_it(spark, tmp_
     def run_ids(model):
         return tuples(model.table(second).read().select(RUN_ID).distinct())
 
-    def failing_status(market):
-        stop = F.when(F.col("advert_live"), F.raise_error("disk full")).otherwise(F.col("ID"))
-        return STATUS.build(market).withColumn("ID", stop)
-
     refresh(market(four_day_market(), "first"))
     second = market(four_day_market().different(601, 602), "second")
-    doomed = replace(STATUS, build=failing_status)
     with pytest.raises(RefreshError, match="disk full"):
-        refresh(second, models=[doomed if model is STATUS else model for model in MODELS])
+        refresh(second, models=DOOMED_MODELS)
     assert run_ids(STATUS) == run_ids(FLOW) == [("first",)]
     assert STATUS.table(second).read().count() == 10
     entries = refresh_log(second).read().where(F.col(RUN_ID) == "second")
@@ -84,6 +88,54 @@ def test_a_stopped_run_leaves_whole_tables_and_resuming_completes_it(spark, tmp_
     assert SNAPSHOTS.table(second).read().count() == 40
 
 
+def test_resuming_under_a_reused_run_id_and_reading_by_name_and_by_folder(spark, tmp_path):
+    def market(landing, name):
+        sources = Sources.in_folder(spark, landing.write(tmp_path / name))
+        return Market(sources, str(tmp_path / "it's a warehouse"))
+
+    def assert_holds(rows, model, name):
+        expected = defined_rows(str(tmp_path / name), model.name)
+        assert_same_rows(rows.select(expected.column_names), expected)
+
+    def by_name(model):
+        return spark.sql(f"SELECT * FROM {model.layer}.{model.name}")
+
+    refresh(first := market(four_day_market(), "first"))
+    offer_to_sql(first)
+    second = market(four_day_market().advert(201, [5], price=1_000), "second")
+    with pytest.raises(RefreshError):
+        refresh(second, models=DOOMED_MODELS)
+    assert_holds(by_name(SNAPSHOTS), SNAPSHOTS, "second")
+    assert_holds(by_name(STATUS), STATUS, "first")
+
+    statuses = [outcome.status for outcome in refresh(second.renewed(), resume=True)]
+    assert sorted(statuses) == ["kept"] * 3 + ["success"] * 6
+    for model in MODELS:
+        assert_holds(by_name(model), model, "second")
+        assert_holds(spark.read.parquet(model.table(second).path), model, "second")
+        assert by_name(model).dtypes == model.table(second).read().dtypes
+        assert all(field.metadata["comment"] for field in by_name(model).schema)
+    assert spark.catalog.getTable("curated.daily_snapshots").description
+
+    update_snapshots(spark, market(four_day_market().advert(202, [5, 6]), "third"))
+    assert_holds(by_name(SNAPSHOTS), SNAPSHOTS, "third")
+
+
+def test_resuming_after_the_application_died_before_it_stored_any_outcome(
+    spark, tmp_path, monkeypatch
+):
+    def die(*_):
+        raise KeyboardInterrupt
+
+    market = Market.open(spark, four_day_market().write(tmp_path))
+    refresh(market, models=MODELS[:3])
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr("homeledger.plans.refresh._log_outcomes", die)
+        refresh(market, models=DOOMED_MODELS[:3])
+    resumed = refresh(market.renewed(), resume=True, models=MODELS[:3])
+    assert [outcome.status for outcome in resumed] == ["kept", "kept", "success"]
+
+
 def test_only_an_unpinned_run_is_followed_by_a_new_one():
     pinned, unpinned = Run("chosen", datetime(2024, 3, 1)), Run.now()
     assert pinned.following() == pinned

@@ -11,7 +11,7 @@ from homeledger.sources import files
 from homeledger.sources.landed import Sources, SourceSchemaError
 from homeledger.sources.schemas import LOADS, MEMBERSHIPS
 from homeledger.sources.scratch import materialize, scratch_scope, shared_folder
-from homeledger.sources.stored import StoredTable
+from homeledger.sources.stored import StoredTable, replace_folder
 from tests.compare import table, tuples
 from tests.markets import day
 
@@ -141,9 +141,31 @@ class TestStoredTable:
         assert tuples(stored.read(), "value") == [(number,) for number in range(5)]
         assert (stored.version().label, len(stored.version().folders)) == ("batch 4", 1)
 
-    def test_old_versions_are_listed_for_retention_but_not_deleted(self, stored, rows):
-        old = stored.replace(rows((1, 1))).read()
-        stored.replace(rows((1, 2)))
-        (folder,) = stored.superseded_folders()
-        assert Path(folder).name in old.inputFiles()[0]
-        assert tuples(old) == [(day(1), 1)]
+    def test_a_plain_read_sees_only_current_rows_and_an_earlier_run_s_are_set_aside(
+        self, spark, stored, rows
+    ):
+        stored.replace(rows((1, 1), (2, 2)))
+        next_run = StoredTable(spark, stored.path, partition_by="day")
+        next_run.replace_partitions(rows((2, 20)))
+        assert tuples(spark.read.parquet(stored.path), "value") == [(1,), (20,)]
+        next_run.replace(rows((3, 30)))
+        assert tuples(spark.read.parquet(stored.path), "value") == [(30,)]
+        set_aside = [tuples(spark.read.parquet(f), "value") for f in stored.superseded_folders()]
+        assert set_aside == [[(2,)], [(1,)]]
+
+    def test_a_writer_removes_its_own_replaced_writes_and_nothing_else(self, stored, rows):
+        stored.replace(rows((1, 1)))
+        Path(stored.path, "_notes.txt").touch()
+        (folder,) = stored.replace(rows((1, 2))).version().folders
+        left = sorted(path.name for path in Path(stored.path).iterdir())
+        assert left == ["_notes.txt", "_versions", folder.partition("/")[0]]
+
+
+def test_a_plain_folder_is_replaced_whole_or_not_at_all(spark, tmp_path):
+    folder = f"{tmp_path}/sheet"
+    replace_folder(spark.range(3), folder, "csv")
+    replace_folder(spark.range(5, 7), folder, "csv")
+    with pytest.raises(Exception, match="DIVIDE_BY_ZERO"):
+        replace_folder(spark.range(3).selectExpr("1 DIV id"), folder, "csv")
+    lines = "".join(file.read_text() for file in Path(folder).glob("*.csv")).split()
+    assert sorted(lines) == ["5", "6"]
