@@ -79,21 +79,39 @@ def solve_by_component(
     schema: str,
     across_tasks: Callable[[DataFrame, DataFrame], DataFrame],
     task_rows: int = TASK_ROWS,
+    task_pairs: int | None = None,
 ) -> DataFrame:
-    """Solve each small component inside one task, and those over ``task_rows`` rows with joins."""
+    """Solve each small component inside a task, and those over ``task_rows`` rows with joins.
+
+    Pairs that do not depend on each other can be dealt out by ``task_pairs``: each share of about
+    that many is solved apart, on its own copy of the component.
+    """
     rows = members.select("component").union(pairs.select("component"))
     large = materialize(keys_over(rows, ["component"], task_rows))
 
     def share(how: str) -> list[DataFrame]:
         return [side.join(large, "component", how) for side in (members, pairs)]
 
-    small_members, small_pairs = (side.groupBy("component") for side in share("left_anti"))
-    solved = small_members.cogroup(small_pairs).applyInArrow(in_task, schema)
+    small, keys = share("left_anti"), ["component"]
+    if task_pairs:
+        small, keys = _sliced(*small, task_pairs), ["component", "slice"]
+    solved = small[0].groupBy(keys).cogroup(small[1].groupBy(keys)).applyInArrow(in_task, schema)
     if large.isEmpty():
         return solved
     return solved.unionByName(across_tasks(*share("left_semi")))
 
 
+def _sliced(members: DataFrame, pairs: DataFrame, task_pairs: int) -> list[DataFrame]:
+    slices = F.ceil(F.count("*") / task_pairs).alias("slices")
+    counts = materialize(pairs.groupBy("component").agg(slices))
+    every = F.explode(F.sequence(F.lit(0), F.col("slices") - 1))
+    own = F.pmod(F.xxhash64(*pairs.columns), "slices")
+    return [
+        members.join(counts, "component").withColumn("slice", every).drop("slices"),
+        pairs.join(counts, "component").withColumn("slice", own).drop("slices"),
+    ]
+
+
 def _simple_graph(edges: DataFrame) -> DataFrame:
     ordered = edges.toDF("a", "b").select(F.least("a", "b"), F.greatest("a", "b")).toDF("a", "b")
     return materialize(ordered.where(F.col("a") != F.col("b")).distinct())

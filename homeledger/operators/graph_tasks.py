@@ -1,8 +1,11 @@
 """The parts of the graph operators that run inside one task, on a share of bounded size."""
 
 import sys
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator
+from hashlib import md5
+from itertools import count
+from math import inf
 
 import numpy as np
 import pyarrow as pa
@@ -39,61 +42,99 @@ def least_reachable(a: np.ndarray, b: np.ndarray, nodes: int) -> np.ndarray:
 
 
 def count_hops(members: pa.Table, pairs: pa.Table) -> pa.Table:
-    """Fewest sets between the items of each pair, searching from whichever end is cheaper."""
-    links = defaultdict(list)
+    """Fewest sets between the items of each pair, by the contraction and search of ``paths``."""
+    links = defaultdict(dict)
     for item, group in _rows(members, "item", "set"):
-        links["item", item].append(("set", group))
-        links["set", group].append(("item", item))
-
-    def hops(one: str, other: str) -> int | None:
-        ends = [({("item", one)}, set()), ({("item", other)}, set())]
-        steps = 0
-        while ends[0][0].isdisjoint(ends[1][0]):
-            ends.sort(key=lambda end: sum(len(links[node]) for node in end[0]))
-            front, behind = ends[0]
-            if not front:
-                return None
-            ends[0] = ({reached for node in front for reached in links[node]} - behind, front)
-            steps += 1
-        return steps // 2
-
-    counts = pa.array([hops(*pair) for pair in _rows(pairs, "one", "other")], pa.int64())
-    return pairs.select(["one", "other", "component"]).append_column("hops", counts)
+        links["i" + item]["s" + group] = links["s" + group]["i" + item] = 1
+    passes = _contract(links)
+    ends = (("i" + one, "i" + other) for one, other in _rows(pairs, "one", "other"))
+    hops = pa.array([_distance(links, passes, *pair) // 2 for pair in ends], pa.int64())
+    return pairs.select(["one", "other", "component"]).append_column("hops", hops)
+
+
+def _contract(links: dict[str, dict[str, int]]) -> dict[str, int]:
+    """Bypass the nodes with at most two neighbours; returns the pass in which each one went.
+
+    A bypassed node keeps its own links, but no link leads to it any more.
+    """
+    passes, waiting = {}, set(links)
+    for number in count():
+        if not waiting:
+            return passes
+        candidates, waiting = waiting, set()
+        for node in candidates:
+            if len(links[node]) > 2 or node in waiting:
+                continue
+            passes[node] = number
+            waiting.update(links[node])
+            for near in links[node]:
+                del links[near][node]
+            if len(links[node]) == 2:
+                (a, b), length = links[node], sum(links[node].values())
+                links[a][b] = links[b][a] = min(length, links[a].get(b, inf))
+
+
+def _distance(links: dict[str, dict[str, int]], passes: dict[str, int], *ends: str) -> int:
+    reached, fronts, best = [{end: 0} for end in ends], [{end} for end in ends], inf
+
+    def advance(side: int, nodes: set[str]) -> None:
+        nonlocal best
+        own, other = reached[side], reached[1 - side]
+        fronts[side] = fronts[side] - nodes
+        for node in nodes:
+            for near, length in links[node].items():
+                if own[node] + length < own.get(near, inf):
+                    own[near] = own[node] + length
+                    fronts[side].add(near)
+                    best = min(best, own[near] + other.get(near, inf))
+
+    for side in (0, 1):
+        while bypassed := [node for node in fronts[side] if node in passes]:
+            advance(side, {min(bypassed, key=passes.get)})
+    while all(fronts) and sum(min(map(reached[s].get, fronts[s])) for s in (0, 1)) < best:
+        side = min((0, 1), key=lambda s: sum(len(links[node]) for node in fronts[s]))
+        advance(side, fronts[side])
+    return best
 
 
 def separate(members: pa.Table, barred: pa.Table) -> pa.Table:
-    """Merge the items of each set in turn, skipping any merge that would unite a barred pair."""
-    parent, rivals, sets = {}, defaultdict(set), defaultdict(list)
-    for group, item in sorted(_rows(members, "set", "item")):
-        parent[item] = item
-        sets[group].append(item)
-    for one, other in _rows(barred, "one", "other"):
-        rivals[one].add(other)
-        rivals[other].add(one)
-
-    def find(item: str) -> str:
-        while parent[item] != item:
-            parent[item] = parent[parent[item]]
-            item = parent[item]
-        return item
-
-    def unite(one: str, other: str) -> None:
-        absorbed, root = sorted((one, other), key=lambda part: len(rivals[part]))
-        parent[absorbed] = root
-        for rival in rivals.pop(absorbed):
-            rivals[rival].discard(absorbed)
-            rivals[rival].add(root)
-            rivals[root].add(rival)
-
-    for items in sets.values():
-        apart = []
-        for part in map(find, items):
-            host = next((find(kept) for kept in apart if find(kept) not in rivals[part]), None)
-            if host is None:
-                apart.append(part)
-            elif host != part:
-                unite(part, host)
-    return pa.table({"item": list(parent), "part": [find(item) for item in parent]})
+    """The passes of ``separation`` on one component in memory, with the very same choices."""
+    seats, bars = set(_rows(members, "item", "set")), set(_rows(barred, "one", "other"))
+    items, merges = sorted({item for item, _ in seats}), []
+    for seed in count():
+        rivals, sets = defaultdict(set), defaultdict(set)
+        for one, other in bars:
+            rivals[one].add(other)
+            rivals[other].add(one)
+        for part, group in seats:
+            sets[group].add(part)
+        seats = {(p, s) for p, s in seats if len(rivals[p] & sets[s]) < len(sets[s]) - 1}
+        if not seats:
+            break
+        moves = _safe_moves(seats, rivals, seed)
+        merges += moves.items()
+        seats = {(moves.get(part, part), group) for part, group in seats}
+        bars = {(moves.get(one, one), moves.get(other, other)) for one, other in bars}
+    final = {}
+    for part, host in reversed(merges):
+        final[part] = final.get(host, host)
+    return pa.table({"item": items, "part": [final.get(item, item) for item in items]})
+
+
+def _safe_moves(seats: set[tuple], rivals: dict[str, set], seed: int) -> dict[str, str]:
+    sets_of = Counter(part for part, _ in seats)
+    rank = {p: (-sets, md5(f"{seed} {p}".encode()).hexdigest()) for p, sets in sets_of.items()}
+    hosts, offers = {}, {}
+    for part, group in seats:
+        hosts[group] = min(hosts.get(group, part), part, key=rank.get)
+    for part, group in seats:
+        if (host := hosts[group]) != part and host not in rivals[part]:
+            offers[part] = min(offers.get(part, host), host, key=rank.get)
+    return {
+        part: host
+        for part, host in offers.items()
+        if host not in offers and not any(r < part and offers.get(r) == host for r in rivals[part])
+    }
 
 
 def _rows(table: pa.Table, *columns: str) -> Iterator[tuple]:

@@ -1,25 +1,30 @@
-"""Shortest chains between items that overlapping sets connect."""
+"""Shortest chains between items that overlapping sets connect.
 
-from itertools import count
+Items and sets are the nodes of a graph. Those with at most two neighbours are bypassed first, many
+per pass, by weighted links, so chains and trees shrink in a logarithmic number of passes. What is
+left is searched from both ends of each pair, always advancing the cheaper one, so the search meets
+at a huge set rather than listing its members.
+"""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from homeledger.operators import graph_tasks
 from homeledger.operators.graph import TASK_ROWS, solve_by_component
 from homeledger.operators.joins import attach, union_all
-from homeledger.operators.sets import count_over_group
 from homeledger.sources.scratch import materialize
 
 _PAIR = ["one", "other", "component"]
+_TASK_PAIRS = 2_000
+
+# A pass shortens every chain by about a third. Whatever these leave is left to the search.
+_CONTRACTION_PASSES = 60
 
 
 def hop_counts(members: DataFrame, pairs: DataFrame, task_rows: int = TASK_ROWS) -> DataFrame:
     """Add ``hops`` to (one, other, component) pairs: two items of one set are one hop apart.
 
-    ``members`` holds (item, set, component), and each pair lies within its component. The search
-    runs from both ends and always advances the cheaper one, so it meets at a huge set rather than
-    listing its members.
+    ``members`` holds (item, set, component), and each pair is two items of its component.
     """
     links, questions = members.toDF("item", "set", "component"), pairs.toDF(*_PAIR)
     ends = questions.select(F.explode(F.array("one", "other")).alias("item"))
@@ -28,45 +33,88 @@ def hop_counts(members: DataFrame, pairs: DataFrame, task_rows: int = TASK_ROWS)
     asked = questions.select("component").distinct()
     needed = materialize(attach(on_a_path, asked, ["component"], "left_semi"))
     schema = "one string, other string, component string, hops bigint"
-    hops = solve_by_component(needed, questions, graph_tasks.count_hops, schema, _search, task_rows)
+    hops = solve_by_component(
+        needed, questions, graph_tasks.count_hops, schema, _by_joins, task_rows, _TASK_PAIRS
+    )
     return hops.toDF(*pairs.columns, "hops")
 
 
-def _search(members: DataFrame, pairs: DataFrame) -> DataFrame:
-    """The two-ended search as joins, for all pairs at once. A hop is item to set to item."""
-    edges = members.select(F.concat(F.lit("i"), "item"), F.concat(F.lit("s"), "set"))
-    both_ways = edges.toDF("node", "next").unionByName(edges.toDF("next", "node"))
-    links = materialize(count_over_group(both_ways, "next", "degree"))
-    starts = F.array(*(F.concat(F.lit("i"), end) for end in ("one", "other")))
-    fronts = (
-        pairs.select(*_PAIR, F.posexplode(starts).alias("end", "node"), F.lit(True).alias("newest"))
-        .join(links.select(F.col("next").alias("node"), "degree").distinct(), "node")
+def _by_joins(members: DataFrame, pairs: DataFrame) -> DataFrame:
+    """All pairs at once. A label is an end's distance to a node, and ``fresh`` until passed on."""
+    item, group = F.concat(F.lit("i"), "item"), F.concat(F.lit("s"), "set")
+    both_ways = members.select(item, group).union(members.select(group, item)).toDF("node", "next")
+    links = materialize(both_ways.withColumn("length", F.lit(1).cast("long")))
+    starts = F.posexplode(F.array(*(F.concat(F.lit("i"), end) for end in ("one", "other"))))
+    labels = pairs.select(*_PAIR, starts.alias("end", "node")).withColumns(
+        {"distance": F.lit(0).cast("long"), "fresh": F.lit(True)}
     )
-    found = []
-    for hops in count(1):
-        fronts = _advance(_advance(fronts, links), links)
-        meetings = fronts.where("newest").groupBy(*_PAIR, "node").count().where(F.col("count") == 2)
-        met = materialize(meetings.select(*_PAIR).distinct())
-        found.append(met.withColumn("hops", F.lit(hops).cast("long")))
-        fronts = fronts.join(met, _PAIR, "left_anti")
-        if fronts.isEmpty():
-            return union_all(found)
-
-
-def _advance(fronts: DataFrame, links: DataFrame) -> DataFrame:
-    """Move each pair's cheaper end one step. An end needs only its last two layers to go on."""
-    cost = [F.sum(F.when(F.col("end") == end, F.col("degree"))) for end in (0, 1)]
-    cheaper_end = (cost[1] < cost[0]).cast("int").alias("turn")
-    turns = attach(fronts, fronts.where("newest").groupBy(*_PAIR).agg(cheaper_end), _PAIR)
-    waiting = turns.where(F.col("end") != F.col("turn")).drop("turn")
-    moving = turns.where(F.col("end") == F.col("turn")).drop("turn")
-    leaving = moving.where("newest")
-    reached = (
-        leaving.drop("degree")
-        .join(links, "node")
-        .select(*_PAIR, "end", F.col("next").alias("node"), "newest", "degree")
-        .distinct()
-        .join(moving, [*_PAIR, "end", "node"], "left_anti")
+    for seed in range(_CONTRACTION_PASSES):
+        exits = materialize(_links_of_bypassed(links, seed))
+        if exits.isEmpty():
+            break
+        labels = _pass_on(labels, labels.join(exits, "node", "left_semi"), exits)
+        links = materialize(_bypass(links, exits))
+    return _search(labels, links)
+
+
+def _links_of_bypassed(links: DataFrame, seed: int) -> DataFrame:
+    """The links of the thin nodes that draw a lower lot than their thin neighbours."""
+
+    def lot(node: str) -> Column:
+        return F.struct(F.xxhash64(F.lit(seed), node), F.col(node).alias("node"))
+
+    thin = links.groupBy("node").count().where(F.col("count") <= 2).select("node")
+    own = attach(links, thin, ["node"], "left_semi")
+    beaten = own.where(lot("node") < lot("next")).select(F.col("next").alias("node")).distinct()
+    return own.join(beaten, "node", "left_anti")
+
+
+def _bypass(links: DataFrame, exits: DataFrame) -> DataFrame:
+    shortcuts = (
+        exits.toDF("node", "from", "first_leg")
+        .join(exits, "node")
+        .where(F.col("from") != F.col("next"))
+        .selectExpr("`from` AS node", "next", "first_leg + length AS length")
     )
-    left_behind = leaving.withColumn("newest", F.lit(False))
-    return materialize(waiting.unionByName(left_behind).unionByName(reached).hint("rebalance"))
+    for end in ("node", "next"):
+        links = links.join(exits.select(F.col("node").alias(end)), end, "left_anti")
+    return links.unionByName(shortcuts).groupBy("node", "next").agg(F.min("length").alias("length"))
+
+
+def _pass_on(labels: DataFrame, leaving: DataFrame, links: DataFrame) -> DataFrame:
+    """The labels once ``leaving`` have followed their links. A shorter distance is fresh again."""
+    onward = {"node": F.col("next"), "distance": F.col("distance") + F.col("length")}
+    arrived = leaving.join(links, "node").withColumns(onward).select(labels.columns)
+    return materialize(
+        union_all([labels, leaving.withColumn("fresh", F.lit(False)), arrived])
+        .groupBy(*_PAIR, "end", "node")
+        .agg(F.min(F.struct("distance", "fresh")).alias("best"))
+        .select(*_PAIR, "end", "node", "best.*")
+    )
+
+
+def _search(labels: DataFrame, links: DataFrame) -> DataFrame:
+    """Advance each pair's cheaper end until its fresh labels cannot beat its best meeting."""
+
+    def on_front(end: int, value: Column) -> Column:
+        return F.when(F.col("fresh") & (F.col("end") == end), value)
+
+    degrees = materialize(links.groupBy("node").count())
+    cost = [F.sum(on_front(end, F.coalesce("count", F.lit(0)))) for end in (0, 1)]
+    bound = sum(F.min(on_front(end, F.col("distance"))) for end in (0, 1))
+    through = F.when(F.count("*") == 2, F.sum("distance")).alias("through")
+    found = []
+    while not (found and labels.isEmpty()):
+        meetings = labels.groupBy(*_PAIR, "node").agg(through)
+        progress = materialize(
+            labels.join(degrees, "node", "left")
+            .groupBy(*_PAIR)
+            .agg((cost[1] < cost[0]).cast("int").alias("end"), bound.alias("bound"))
+            .join(meetings.groupBy(*_PAIR).agg(F.min("through").alias("best")), _PAIR)
+            .withColumn("done", F.expr("bound IS NULL OR (best <= bound) IS TRUE"))
+        )
+        found.append(progress.where("done").selectExpr(*_PAIR, "best DIV 2 AS hops"))
+        going = progress.where("NOT done")
+        leaving = labels.where("fresh").join(going, [*_PAIR, "end"], "left_semi")
+        labels = _pass_on(labels.join(going, _PAIR, "left_semi"), leaving, links)
+    return union_all(found)

@@ -53,12 +53,17 @@ def number_rows(rows: DataFrame, order: Order, name: str) -> DataFrame:
 
 
 def repeat_rows(rows: DataFrame, copies: str) -> DataFrame:
-    """Emit each row ``copies`` times, in chunks so that no count needs an array of its length."""
+    """Emit each row ``copies`` times, in chunks that are dealt over all shuffle partitions.
+
+    Their number is stated, because adaptive execution would judge the chunks by their few bytes.
+    """
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     starts = F.sequence(F.lit(1), F.col(copies), F.lit(_REPEAT_CHUNK))
     chunk = F.sequence("_start", F.least(F.col("_start") + (_REPEAT_CHUNK - 1), F.col(copies)))
     return (
         rows.where(F.col(copies) > 0)
         .withColumn("_start", F.explode(starts))
+        .repartition(partitions, *rows.columns, "_start")
         .withColumn("_copy", F.explode(chunk))
         .drop(copies, "_start", "_copy")
     )

@@ -17,7 +17,8 @@ def separate(members: DataFrame, barred: DataFrame, task_rows: int = TASK_ROWS)
 
     No part holds a pair of ``barred`` (one, other, component); each part is connected through its
     own items' sets; and two parts that share a set have a barred pair between them. A component
-    without barred pairs therefore stays whole, and is not searched at all.
+    without barred pairs therefore stays whole, and is not searched at all. Whether a component is
+    solved in one task or by joins makes no difference to its parts.
     """
     members = members.toDF("item", "set", "component")
     barred = barred.toDF("one", "other", "component")
@@ -63,7 +64,8 @@ def _safe_moves(seats: DataFrame, bars: DataFrame, seed: int) -> DataFrame:
     itself moving or a rival of its own got there first. Parts in many sets rank best, so that a
     hub absorbs its neighbours together rather than one per pass.
     """
-    rank = F.struct(-F.col("sets"), F.xxhash64(F.lit(seed), "part"), F.col("part").alias("host"))
+    lot = F.md5(F.concat(F.lit(f"{seed} "), "part"))
+    rank = F.struct(-F.col("sets"), lot, F.col("part").alias("host"))
     hosts = count_over_group(seats, "part", "sets").groupBy("set").agg(F.min(rank).alias("offer"))
     offers = materialize(
         attach(seats, hosts, ["set"])

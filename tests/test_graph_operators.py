@@ -2,10 +2,12 @@
 
 import random
 
+import pyarrow as pa
 import pytest
 
 from homeledger.grouping.conflicts import split_conflicting_groups
 from homeledger.operators.graph import chain_roots, connected_components
+from homeledger.operators.graph_tasks import count_hops
 from homeledger.operators.paths import hop_counts
 from homeledger.operators.separation import separate
 from tests.compare import defined_rows, table, tuples
@@ -61,10 +63,34 @@ def test_hop_counts(spark, task_rows):
     assert found == [(a, b, hops_from(a, linked)[b]) for a, b in pairs]
 
 
-@pytest.mark.parametrize("task_rows", [IN_TASKS, MIXED])
-def test_separation_keeps_its_three_laws(spark, task_rows):
+def test_hops_in_a_task_over_graphs_of_any_density():
+    for seed in range(150):
+        rng = random.Random(seed)
+        seats = {(str(rng.randrange(40)), str(rng.randrange(40))) for _ in range(50 + seed)}
+        linked = neighbours(set_links(seats))
+        wanted = [(a, b, n) for a in linked for b, n in hops_from(a, linked).items() if a < b]
+        assert hops_in_a_task(seats, [row[:2] for row in wanted]) == [row[2] for row in wanted]
+
+
+def test_hops_around_a_long_ring_take_no_walk_along_it():
+    size = 40_000
+    seats = [(str((n + step) % size), str(n)) for n in range(size) for step in (0, 1)]
+    pairs = [(n, (7 * n + 1) % size) for n in range(0, size, 4)]
+    found = hops_in_a_task(seats, [(str(a), str(b)) for a, b in pairs])
+    assert found == [min((a - b) % size, (b - a) % size) for a, b in pairs]
+
+
+def hops_in_a_task(seats, pairs):
+    members = pa.Table.from_pylist([{"item": item, "set": group} for item, group in seats])
+    questions = pa.Table.from_pylist([{"one": a, "other": b, "component": ""} for a, b in pairs])
+    return count_hops(members, questions)["hops"].to_pylist()
+
+
+def test_separation_keeps_its_three_laws_and_gives_one_answer_at_any_task_size(spark):
     seats, barred, members, questions = tangle(spark)
-    assert_lawful_split(dict(tuples(separate(members, questions, task_rows))), seats, barred)
+    in_tasks, mixed = (tuples(separate(members, questions, rows)) for rows in (IN_TASKS, MIXED))
+    assert in_tasks == mixed
+    assert_lawful_split(dict(in_tasks), seats, barred)
 
 
 def test_separation_does_not_depend_on_row_order(spark):

@@ -127,3 +127,10 @@ def test_set_questions_agree_with_brute_force(spark):
     assert tuples(listed, "first_item", "second_item", "home") == shared
     counts = Counter((a, b) for a, b, _ in shared)
     assert tuples(pairs_in_several_sets(members)) == [(*p, n) for p, n in counts.items() if n > 1]
+
+
+def test_the_repeats_of_one_small_group_are_written_by_many_tasks(spark):
+    group = spark.range(0, 300, 1, 1).withColumn("copies", F.lit(300))
+    shares = tuples(repeat_rows(group, "copies").groupBy(F.spark_partition_id()).count(), "count")
+    assert len(shares) == int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert max(shares)[0] < 300 * 300 / 3
