@@ -62,13 +62,18 @@ class Sources:
         if location.startswith(CATALOG_PREFIX):
             return _as_declared(name, reader.table(location.removeprefix(CATALOG_PREFIX)))
 
-        waiting = files.is_empty_folder(self.spark, location)
-        reader = reader.schema(ddl(SCHEMAS[name]) if waiting else self._files(name).schema)
+        schema = self._files(name).schema if self.has_landed(name) else ddl(SCHEMAS[name])
+        reader = reader.schema(schema)
         if files.is_file(self.spark, location):
             # A file stream watches a folder or a pattern, so spell the one file as a pattern.
             location = re.sub(r"[^/]+$", r"{\g<0>}", location)
         return _as_declared(name, reader.parquet(location))
 
+    def has_landed(self, name: str) -> bool:
+        """False while a source is a folder that still awaits its first file."""
+        location = self.locations[name]
+        return location.startswith(CATALOG_PREFIX) or not files.is_empty_folder(self.spark, location)
+
     def _files(self, name: str) -> DataFrame:
         """The files under their own schema: given ours, Spark would read a lost column as nulls."""
         rows = self.spark.read.parquet(self.locations[name])

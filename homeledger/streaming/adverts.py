@@ -1,6 +1,6 @@
-"""Tables that follow the stream of advert rows, with pages and loads as complete tables."""
+"""Tables that follow the stream of advert rows."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from homeledger.columns import CODE, DATE, LOAD_ID, PARENT_ID, ROW_ID
@@ -12,10 +12,11 @@ from homeledger.operators.ranking import keep_one_per_key
 from homeledger.operators.series import Calendar
 from homeledger.plans.flow import flow_from_lifespans
 from homeledger.plans.market import Market, Source
-from homeledger.plans.snapshots import date_adverts, undated_adverts, winner_order
+from homeledger.plans.snapshots import winner_order
 from homeledger.plans.staging import stage
 from homeledger.sources.scratch import materialize
-from homeledger.streaming.running import run_appends, run_batches
+from homeledger.streaming.dating import SightingStream
+from homeledger.streaming.running import run_appends
 
 _STATE_SCHEMA = (
     f"{CODE} string, {DATE} date, {LOAD_ID} string, {ROW_ID} string, price double,"
@@ -23,31 +24,14 @@ _STATE_SCHEMA = (
 )
 
 
-def advert_stream(market: Market, *columns: Column | str) -> DataFrame:
-    """Staged advert rows as they land: code, page and ``columns``, or all if none is named."""
-    adverts = stage("adverts", market.sources.stream("adverts"))
-    return adverts.select(CODE, PARENT_ID, *columns) if columns else adverts
-
-
-def current_pages(market: Market) -> DataFrame:
-    """The dated pages as they stand now, since pages and loads grow while a stream runs."""
-    return market.renewed().dated_pages
-
-
 def stream_daily_snapshots(
     spark: SparkSession, source: Source, every: str | None = None
 ) -> DataFrame:
-    """Keep the fact table current as advert rows land, quarantining those that cannot be dated."""
+    """Keep the fact table current as adverts land, quarantining rows until they can be dated."""
     market = Market.open(spark, source)
     snapshots = market.table("streaming", "daily_snapshots", partition_by=DATE)
-    quarantine = market.table("streaming", "undated_adverts")
-
-    def merge(batch: DataFrame) -> None:
-        pages = current_pages(market)
-        merge_sightings(snapshots, date_adverts(batch, pages))
-        append_new(quarantine, undated_adverts(batch, pages), [ROW_ID])
-
-    run_batches(advert_stream(market), merge, market, "daily_snapshots", every)
+    sightings = SightingStream(market, "daily_snapshots")
+    sightings.run(lambda batch: merge_sightings(snapshots, batch), every)
     return snapshots.read(or_empty=_STATE_SCHEMA).select(DATE, CODE, LOAD_ID, ROW_ID, "price")
 
 
@@ -59,15 +43,11 @@ class AdvertState:
     """
 
     def __init__(self, market: Market, name: str):
-        self.market = market
         self.table = KeyedTable(market.table("streaming", name), [CODE])
+        self.sightings = SightingStream(market, name, "price")
 
-    def stream(self) -> DataFrame:
-        return advert_stream(self.market, ROW_ID, "price")
-
-    def merge(self, batch: DataFrame) -> None:
-        sightings = date_adverts(batch, current_pages(self.market)).drop(PARENT_ID)
-        arrived = materialize(sightings).withColumn("dates", F.array(DATE))
+    def merge(self, sightings: DataFrame) -> None:
+        arrived = materialize(sightings.drop(PARENT_ID)).withColumn("dates", F.array(DATE))
         changed_codes = arrived.select(CODE).distinct()
         known = attach(self.table.read(_STATE_SCHEMA), changed_codes, [CODE], "left_semi")
         rows = known.unionByName(arrived)
@@ -85,7 +65,7 @@ def stream_advert_state(spark: SparkSession, source: Source, every: str | None =
     """Keep each advert's first and last sighting and latest price current as rows land."""
     market = Market.open(spark, source)
     state = AdvertState(market, "advert_state")
-    run_batches(state.stream(), state.merge, market, "advert_state", every)
+    state.sightings.run(state.merge, every)
     adverts = state.read()
     # Liveness is worked out on reading, or every new date would rewrite every advert.
     live = F.col("last_date") == adverts.select(F.max("last_date")).scalar()
@@ -115,7 +95,7 @@ def stream_market_flow(spark: SparkSession, source: Source, every: str | None =
         spans = adverts.dropna(subset=CODE).select(CODE, "first_date", "last_date")
         report.replace(flow_from_lifespans(spans, market.renewed().memberships, calendar))
 
-    run_batches(state.stream(), update, market, "market_flow", every)
+    state.sightings.run(update, every)
     return report.read(or_empty=f"{DATE} date, properties_added bigint, properties_removed bigint")
 
 
@@ -129,7 +109,7 @@ def stream_price_drop_alerts(
     """
     market = Market.open(spark, source)
     new_alerts = (
-        advert_stream(market, "drop_date", "price_drop_value")
+        stage("adverts", market.sources.stream("adverts"))
         .where(F.col(CODE).isNotNull() & F.col("drop_date").isNotNull())
         .where(F.col("price_drop_value") > 0)
         .withColumn("batch_time", F.current_timestamp())

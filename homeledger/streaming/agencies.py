@@ -7,10 +7,8 @@ from homeledger.columns import CODE, DATE
 from homeledger.functions.adverts import agency
 from homeledger.operators.series import Calendar
 from homeledger.plans.market import Market, Source
-from homeledger.plans.snapshots import date_adverts
 from homeledger.sources.scratch import materialize
-from homeledger.streaming.adverts import advert_stream, current_pages
-from homeledger.streaming.running import run_batches
+from homeledger.streaming.dating import SightingStream
 
 WINDOW_DAYS = 7
 
@@ -30,8 +28,8 @@ def stream_agency_activity(
     advert_days = market.table("streaming", "agency_advert_days", partition_by=DATE)
     windows = market.table("streaming", "agency_activity", partition_by="window_start")
 
-    def update(batch: DataFrame) -> None:
-        arrived = materialize(_top_prices(date_adverts(batch, current_pages(market))))
+    def update(sightings: DataFrame) -> None:
+        arrived = materialize(_top_prices(sightings.dropna(subset=CODE)))
         dates = Calendar.of(arrived)
         known = advert_days.read(or_empty=arrived.schema).where(dates.covers())
         advert_days.replace_partitions(_top_prices(known.unionByName(arrived)))
@@ -40,8 +38,7 @@ def stream_agency_activity(
         needed = advert_days.read().where(starts.spread(after=WINDOW_DAYS - 1).covers())
         windows.replace_partitions(_windows(needed).where(starts.covers("window_start")))
 
-    adverts = advert_stream(market, agency(), "price").dropna(subset=CODE)
-    run_batches(adverts, update, market, "agency_activity", every)
+    SightingStream(market, "agency_activity", agency(), "price").run(update, every)
     return windows.read(or_empty=_WINDOW_SCHEMA)
 
 

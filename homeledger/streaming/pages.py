@@ -5,18 +5,36 @@ from pyspark.sql import functions as F
 
 from homeledger.columns import LOAD_ID, PARENT_ID, ROW_ID, UPLOAD_ID
 from homeledger.maintenance.merging import KeyedTable
+from homeledger.operators.joins import attach
 from homeledger.plans.market import Market, Source
+from homeledger.sources.scratch import materialize
 from homeledger.streaming.running import run_batches
 
+# The stored arrivals are laid out by a hash of their page, so this must not change once they exist.
+_PAGE_BUCKETS = 16
+
 
 def stream_page_arrivals(
     spark: SparkSession, source: Source, every: str | None = None
 ) -> DataFrame:
     """Keep each page's state current: full, short of adverts, empty, or itself still missing.
 
-    Both streams feed one running aggregate per page, so either side may arrive first.
+    The ids that have arrived on either side are kept in a table, not in stream state. A batch
+    combines its own copies before any shuffle, and recounts just the pages that it touches.
     """
     market = Market.open(spark, source)
+    arrived = market.table("streaming", "page_arrivals", partition_by="bucket")
+    states = KeyedTable(market.table("streaming", "page_states"), ["page_id"])
+
+    def update(batch: DataFrame) -> None:
+        rows = materialize(batch.distinct())
+        buckets = [bucket for (bucket,) in rows.select("bucket").distinct().collect()]
+        stored = arrived.read(or_empty=rows.schema).where(F.col("bucket").isin(buckets))
+        known = attach(stored, rows.select("page_id").distinct(), ["page_id"], "left_semi")
+        new = materialize(attach(rows, known, ["page_id", "advert_id"], "left_anti"))
+        states.upsert(_page_states(known.unionByName(new)))
+        arrived.append(new)
+
     adverts = market.sources.stream("adverts").select(
         F.col(PARENT_ID).alias("page_id"), F.col(ROW_ID).alias("advert_id")
     )
@@ -25,23 +43,22 @@ def stream_page_arrivals(
         F.col(UPLOAD_ID).alias(LOAD_ID),
         (F.col("upper_range_position") - F.col("lower_range_position")).alias("expected"),
     )
+    bucket = F.pmod(F.xxhash64("page_id"), F.lit(_PAGE_BUCKETS))
+    both = adverts.unionByName(pages, allowMissingColumns=True).withColumn("bucket", bucket)
+    run_batches(both, update, market, "page_states", every)
+    return states.read(or_empty=_page_states(both).schema)
+
+
+def _page_states(arrivals: DataFrame) -> DataFrame:
     state = (
         F.when(F.col(LOAD_ID).isNull(), "orphan")
         .when(F.col("received") == 0, "empty")
         .when(F.col("received") < F.col("expected"), "short")
         .otherwise("full")
     )
-    states = (
-        adverts.unionByName(pages, allowMissingColumns=True)
-        .dropDuplicates(["page_id", "advert_id"])
-        .groupBy("page_id")
-        .agg(
-            F.max(LOAD_ID).alias(LOAD_ID),
-            F.max("expected").alias("expected"),
-            F.count("advert_id").alias("received"),
-        )
-        .withColumn("state", state)
+    counted = arrivals.groupBy("page_id").agg(
+        F.max(LOAD_ID).alias(LOAD_ID),
+        F.max("expected").alias("expected"),
+        F.count("advert_id").alias("received"),
     )
-    table = KeyedTable(market.table("streaming", "page_states"), ["page_id"])
-    run_batches(states, table.upsert, market, "page_states", every)
-    return table.read(or_empty=states.schema)
+    return counted.withColumn("state", state)

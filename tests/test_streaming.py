@@ -3,6 +3,7 @@
 import logging
 import time
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -31,6 +32,12 @@ STREAMED = {
     "stream_price_drop_alerts": ["adverts"],
     "stream_page_arrivals": ["adverts", "result_pages"],
 }
+DATED = [
+    "stream_daily_snapshots",
+    "stream_market_flow",
+    "stream_agency_activity",
+    "stream_advert_state",
+]
 
 
 class Arrivals:
@@ -91,6 +98,36 @@ class TestInPieces:
         assert_same_rows(*piecewise[name].result())
 
 
+def run_with_late_lineage(spark, name, root):
+    """Adverts land first, then pages, then loads; one load is recorded again after midnight."""
+    landing = awkward_market(seed=2, adverts=40)
+    arrivals = Arrivals(spark, landing, ["adverts", "result_pages", "loads"], root)
+    early = [load for load in landing.rows["loads"] if load["inserted_at"] != instant(10, 0.1)]
+    arrivals.land("adverts", landing.rows["adverts"])
+    assert jobs()[name](spark, arrivals.market()).count() == 0
+    arrivals.land("result_pages", landing.rows["result_pages"])
+    arrivals.land("loads", [load for load in early if load["inserted_at"] != instant(2)])
+    jobs()[name](spark, arrivals.market())
+    arrivals.land("loads", landing.rows["loads"])
+    return jobs()[name](spark, arrivals.market()).toArrow(), defined_rows(arrivals.folder, name)
+
+
+def test_adverts_that_land_before_their_pages_and_loads_still_count(spark, tmp_path_factory):
+    folders = [tmp_path_factory.mktemp(name) for name in DATED]
+    with ThreadPoolExecutor(4) as pool:
+        for found, expected in pool.map(partial(run_with_late_lineage, spark), DATED, folders):
+            assert_same_rows(found, expected)
+
+
+def test_a_load_record_written_in_place_releases_the_quarantined_rows(spark, tmp_path):
+    landing = Landing().advert(1, [1, 2])
+    late = landing.rows["loads"].pop()
+    market = Market.open(spark, landing.write(tmp_path))
+    assert stream_daily_snapshots(spark, market).count() == 1
+    write_rows("loads", [*landing.rows["loads"], late], tmp_path / "loads.parquet")
+    assert stream_daily_snapshots(spark, market).count() == 2
+
+
 def test_a_returning_advert_withdraws_its_removal(spark, tmp_path):
     landing = Landing().advert(1, [1, 2, 3]).advert(2, [1, 3])
     *earlier, comeback = landing.rows["adverts"]
@@ -130,7 +167,7 @@ def test_an_undated_row_is_quarantined_once(spark, tmp_path):
         arrivals.land("adverts", landing.rows["adverts"])
     market = arrivals.market()
     assert stream_daily_snapshots(spark, market).count() == 40
-    quarantine = market.table("streaming", "undated_adverts").read()
+    quarantine = market.table("streaming", "daily_snapshots_undated").read()
     assert tuples(quarantine, "property_code") == [("104",)]
 
 
