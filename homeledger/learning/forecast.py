@@ -1,6 +1,6 @@
 """Forecasting each local market's stock and asking price."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from homeledger.columns import DATE
@@ -10,10 +10,10 @@ from homeledger.operators.quantiles import medians
 from homeledger.operators.series import Calendar
 from homeledger.plans.market import Market, Source
 from homeledger.pricing.peers import LOCAL_MARKET
-from homeledger.quality.scrapes import full_scrapes
+from homeledger.quality.scrapes import scrape_trust
 from homeledger.sources.scratch import materialize
 
-TREND_DAYS = 28
+TREND_HALF_LIFE_DAYS = 14
 LEVEL_HALF_LIFE_DAYS = 2
 BACKTEST_DAYS = 7
 
@@ -21,19 +21,24 @@ BACKTEST_DAYS = 7
 TREND_SHARES = (0.0, 0.25, 0.5, 0.75, 1.0)
 
 _SERIES = [*LOCAL_MARKET, "measure"]
+_FIT = [*_SERIES, "trend_share"]
 
 
 def stock_forecast(spark: SparkSession, source: Source, weeks: int = 4) -> DataFrame:
     """Forecast unique homes and median price per municipality and kind of deal, week by week.
 
     A forecast is the recent level plus a share of the recent trend. That share is whichever would
-    have predicted the last week best over all municipalities; the trial's errors are stored. Thin
-    scrapes are left out, and prices are modelled on a log scale. The ``_error`` columns are each
-    series' typical miss, in homes and as a share of the price, widening like a random walk.
+    have predicted the last week best over all municipalities; the trial's errors are stored. Level
+    and trend are weighted medians over all dates, so they follow a lasting change but not one short
+    scrape. A date weighs less with age, and if its pages announce more adverts than arrived.
+
+    Prices are modelled on a log scale. The ``_error`` columns are each series' typical miss, in
+    homes and as a share of the price, widening like a random walk.
     """
     market = Market.open(spark, source)
     homes = materialize(market.homes(*LOCAL_MARKET, "price"))
-    series = materialize(_daily_series(homes, full_scrapes(homes), market.calendar.last))
+    trust = scrape_trust(market, market.calendar.last)
+    series = materialize(_daily_series(homes, market.calendar, trust))
 
     misses = materialize(_backtest(series))
     trial = misses.groupBy("measure", "trend_share").agg(F.avg("miss").alias("mean_absolute_error"))
@@ -41,7 +46,7 @@ def stock_forecast(spark: SparkSession, source: Source, weeks: int = 4) -> DataF
     least_error = F.min_by("trend_share", F.struct("mean_absolute_error", "trend_share"))
     best = trial.groupBy("measure").agg(least_error.alias("trend_share"))
 
-    trends = attach(_trends(series, 0), best, ["measure"]).fillna({"trend_share": 0.0})
+    trends = _trends(attach(series, best, ["measure"]).fillna({"trend_share": 0.0}), as_of=0)
     ahead = F.col("weeks_ahead")
     forecasts = (
         attach(trends, misses, [*_SERIES, "trend_share"])
@@ -62,49 +67,65 @@ def stock_forecast(spark: SparkSession, source: Source, weeks: int = 4) -> DataF
     )
 
 
-def _daily_series(homes: DataFrame, scrapes: Calendar, today: Column) -> DataFrame:
+def _daily_series(homes: DataFrame, scrapes: Calendar, trust: DataFrame) -> DataFrame:
     """A ``value`` per series and ``day``, counted from today. A day without homes has stock 0."""
     keys = [*LOCAL_MARKET, DATE]
-    homes = homes.where(scrapes.covers())
     every_day = homes.select(*LOCAL_MARKET).distinct().withColumn(DATE, F.explode(scrapes.array))
     daily = attach(every_day, homes.groupBy(keys).count(), keys)
     daily = attach(daily, medians(homes, keys, price=asking_price()), keys)
     return (
-        daily.select(
+        daily.join(trust, DATE, "left")
+        .select(
             *LOCAL_MARKET,
-            F.datediff(DATE, today).alias("day"),
+            F.datediff(DATE, scrapes.last).alias("day"),
+            default_if_null("trust", 1.0).alias("trust"),
             default_if_null("count", 0.0).alias("homes"),
             F.log("price").alias("log_price"),
         )
-        .unpivot([*LOCAL_MARKET, "day"], None, "measure", "value")
+        .unpivot([*LOCAL_MARKET, "day", "trust"], None, "measure", "value")
         .dropna(subset="value")
     )
 
 
 def _trends(series: DataFrame, as_of: int) -> DataFrame:
-    """Each series' smoothed level, the day that level belongs to, and its slope, as of a day."""
-    weight = F.pow(2.0, (F.col("day") - as_of) / LEVEL_HALF_LIFE_DAYS)
+    """The ``slope`` and the ``level`` at day 0 of each series and trend share, as of a day."""
+
+    def weight(half_life: int) -> Column:
+        return F.col("trust") * F.pow(2.0, (F.col("day") - as_of) / half_life)
+
+    def change(name: str) -> Column:
+        return F.col(name) - F.lag(name).over(Window.partitionBy(_FIT).orderBy("day"))
+
+    slope = _weighted_median("daily_change", weight(TREND_HALF_LIFE_DAYS))
     return (
-        series.where(F.col("day").between(as_of - TREND_DAYS + 1, as_of))
-        .groupBy(_SERIES)
-        .agg(
-            (F.sum(weight * F.col("value")) / F.sum(weight)).alias("level"),
-            (F.sum(weight * F.col("day")) / F.sum(weight)).alias("level_day"),
-            default_if_null(F.regr_slope("value", "day"), 0.0).alias("slope"),
-        )
+        series.where(F.col("day") <= as_of)
+        .withColumn("daily_change", change("value") / change("day"))
+        .withColumn("slope", default_if_null(slope, 0.0) * F.col("trend_share"))
+        .withColumn("carried_forward", F.col("value") - F.col("slope") * F.col("day"))
+        .withColumn("level", _weighted_median("carried_forward", weight(LEVEL_HALF_LIFE_DAYS)))
+        .select(*_FIT, "slope", "level")
+        .distinct()
     )
 
 
+def _weighted_median(value: str, weight: Column) -> Column:
+    """Over one fit's rows, which are at most one per day. Null values weigh nothing."""
+    fit, weight = Window.partitionBy(_FIT), F.when(F.col(value).isNotNull(), weight)
+    past_half = 2 * F.sum(weight).over(fit.orderBy(value)) >= F.sum(weight).over(fit)
+    return F.min(F.when(past_half, F.col(value))).over(fit)
+
+
 def _projection(day: Column) -> Column:
-    return F.col("level") + F.col("trend_share") * F.col("slope") * (day - F.col("level_day"))
+    return F.col("level") + F.col("slope") * day
 
 
 def _backtest(series: DataFrame) -> DataFrame:
     """Each series' mean ``miss`` under each trend share, had the last week been forecast."""
+    trials = series.withColumn("trend_share", F.explode(F.lit(list(TREND_SHARES))))
     last_week = series.where(F.col("day") > -BACKTEST_DAYS)
+    miss = F.abs(_projection(F.col("day")) - F.col("value"))
     return (
-        attach(last_week, _trends(series, -BACKTEST_DAYS), _SERIES, "inner")
-        .withColumn("trend_share", F.explode(F.lit(list(TREND_SHARES))))
-        .groupBy(*_SERIES, "trend_share")
-        .agg(F.avg(F.abs(_projection(F.col("day")) - F.col("value"))).alias("miss"))
+        attach(last_week, _trends(trials, -BACKTEST_DAYS), _SERIES, "inner")
+        .groupBy(_FIT)
+        .agg((F.sum(miss * F.col("trust")) / F.sum("trust")).alias("miss"))
     )

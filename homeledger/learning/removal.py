@@ -4,13 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from homeledger.columns import AGENCY, CODE, DATE
-from homeledger.functions.adverts import asking_price
+from homeledger.functions.adverts import asking_price, default_if_null
 from homeledger.learning import training
 from homeledger.learning.training import clipped, indicator
 from homeledger.operators.joins import flag_presence
 from homeledger.operators.series import Calendar, advert_history
 from homeledger.plans.market import Market, Source
-from homeledger.quality.scrapes import full_scrapes
+from homeledger.quality.scrapes import scrape_trust
 from homeledger.sources.scratch import materialize
 
 MODEL = "removal_risk"
@@ -20,7 +20,8 @@ HORIZON_DAYS = 7
 def removal_risk(spark: SparkSession, source: Source) -> DataFrame:
     """Give each advert of a week ago its chance of being gone now, beside whether it is.
 
-    The model learns from the history up to that cutoff alone, so the last week is a fair test.
+    The model learns from the history up to that cutoff alone, so the last week is a fair test. Every
+    date takes part, and a label weighs less the more of its scrape's announced adverts are missing.
     """
     market = Market.open(spark, source)
     past = market.calendar.earlier_by(HORIZON_DAYS)
@@ -28,7 +29,8 @@ def removal_risk(spark: SparkSession, source: Source) -> DataFrame:
     snapshots = past.number(market.snapshots(*details).where(F.col(DATE) <= past.last))
     history = materialize(_features(snapshots.dropna(subset=CODE)))
     features = [name for name in history.columns if name not in (CODE, DATE)]
-    model = training.fit_classifier(_examples(history, full_scrapes(history)), features)
+    examples = _examples(history, past, scrape_trust(market, past.last))
+    model = training.fit_classifier(examples, features, weight=default_if_null("trust", 1.0))
 
     scored = training.classify(model, history.where(F.col(DATE) == past.last))
     live = market.presence.where(F.col(DATE) == market.calendar.last)
@@ -68,9 +70,10 @@ def _features(snapshots: DataFrame) -> DataFrame:
     )
 
 
-def _examples(history: DataFrame, trusted: Calendar) -> DataFrame:
-    """Snapshots that had a full scrape exactly a week later, labelled 1 if they were not in it."""
+def _examples(history: DataFrame, scrapes: Calendar, trust: DataFrame) -> DataFrame:
+    """Snapshots that had a scrape exactly a week later, labelled 1 if they were not in it."""
     dated = history.withColumn("check_date", F.date_add(DATE, HORIZON_DAYS))
     stayed = history.select(CODE, F.col(DATE).alias("check_date"), F.lit(0.0).alias("label"))
-    checked = dated.where(trusted.covers("check_date")).join(stayed, [CODE, "check_date"], "left")
-    return checked.fillna({"label": 1.0})
+    checked = dated.where(scrapes.covers("check_date")).join(stayed, [CODE, "check_date"], "left")
+    weighed = checked.join(trust.withColumnRenamed(DATE, "check_date"), "check_date", "left")
+    return weighed.fillna({"label": 1.0})

@@ -2,114 +2,130 @@
 
 import re
 
-from pyspark.ml.feature import StopWordsRemover
+from pyspark.ml import Pipeline
+from pyspark.ml.clustering import KMeans, KMeansModel
+from pyspark.ml.feature import IDF, HashingTF, StopWordsRemover
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from homeledger.columns import CODE
-from homeledger.functions.adverts import default_if_null
 from homeledger.functions.text import lower_words, single_line
-from homeledger.learning.training import assign_clusters
+from homeledger.learning.training import KMEANS_STARTS, indicator, side_by_side
+from homeledger.operators.joins import attach
+from homeledger.operators.ranking import keep_one_per_key, top_per_key
 from homeledger.plans.market import Market, Source
 from homeledger.sources.scratch import materialize
 
-# A filter needs a phrase that enough homes use, but not one that nearly all do.
+# A phrase recurs if this many homes use it, and is boilerplate if over this share of them do.
 MIN_HOMES = 3
-MIN_SHARE, MAX_SHARE = 0.01, 0.6
+MAX_SHARE = 0.5
+
+# A phrase names a thing if this share of its mentions follow a word of the first list or precede
+# one of the second.
+_THING_SHARE = 0.2
+_BEFORE_THINGS, _AFTER_THINGS = ("a", "an", "the", "with"), ("is", "are")
+
+# A phrase marks a cluster that holds this share of its homes, this many standard deviations more
+# than chance would give.
+_MARKING_SHARE, _MARKING_DEVIATIONS = 0.4, 3
 
 _MARKUP = r"<[^<>]*>|&#?\w+;"
-_CONTEXT_SLOTS = 512
+_FEATURE_SLOTS = 2**15
 
 
-def description_themes(
-    spark: SparkSession,
-    source: Source,
-    themes: int = 16,
-    top_phrases: int = 500,
-    language: str = "english",
-) -> DataFrame:
+def description_themes(spark: SparkSession, source: Source, themes: int = 16) -> DataFrame:
     """Tag each current home with the selling themes in its description, and the phrases used.
 
-    Phrases are the runs of words between stop words and punctuation. The ``top_phrases`` most
-    widely used are clustered by the words around them, so that those which can stand in for each
-    other (views, nearby places, kinds of buyer) form one theme, named after its commonest phrases.
-    The list of themes and phrases is stored for the dashboard's filters.
+    Phrases are the runs of English words between stop words and punctuation, if they recur and name
+    things. Whole descriptions are clustered by k-means on the TF-IDF of all those phrases, which
+    are hashed so that there is no vocabulary to limit. A cluster's theme is the phrases that stand
+    out in it, named after the commonest, and a home is tagged only if it uses one of them. The list
+    of themes and phrases is stored for the dashboard's filters.
     """
     market = Market.open(spark, source)
     names = F.concat_ws(" ", "province", "municipality", "contact_info__commercial_name")
-    homes = market.live_homes("description", names.alias("names"))
-    mentions = materialize(_mentions(homes, language))
+    mentions = materialize(_mentions(market.live_homes("description", names.alias("names"))))
     described = mentions.select(F.count_distinct(CODE)).scalar()
-    users = F.col("homes")
-    vocabulary = materialize(
+    telling = (
         mentions.groupBy("phrase")
-        .agg(F.count_distinct(CODE).alias("homes"))
-        .where((users >= MIN_HOMES) & users.between(described * MIN_SHARE, described * MAX_SHARE))
-        .orderBy(users.desc(), "phrase")
-        .limit(top_phrases)
+        .agg(F.count("*").alias("homes"), F.avg("as_thing").alias("as_thing"))
+        .where(F.col("homes").between(MIN_HOMES, described * MAX_SHARE))
+        .where(F.col("as_thing") >= _THING_SHARE)
     )
-    catalogue = _name_themes(_cluster_phrases(mentions, vocabulary, themes))
+    uses = materialize(attach(mentions, telling.drop("as_thing"), ["phrase"], "inner"))
+    catalogue = _name_themes(_marking_phrases(uses, _cluster_homes(uses, themes)))
     catalogue = market.table("models", "description_themes").replace(catalogue).read()
     return (
-        mentions.join(F.broadcast(catalogue), "phrase")
+        uses.join(catalogue, "phrase")
         .groupBy(CODE, "theme")
         .agg(
-            F.array_join(F.sort_array(F.collect_set("phrase")), ", ").alias("phrases"),
-            F.count("*").alias("mentions"),
+            F.array_join(F.sort_array(F.collect_list("phrase")), ", ").alias("phrases"),
+            F.sum("mentions").alias("mentions"),
         )
     )
 
 
-def _mentions(homes: DataFrame, language: str) -> DataFrame:
-    """Every phrase of every description with its context, except names of places and sellers."""
-    stop_words = "|".join(map(re.escape, StopWordsRemover.loadDefaultStopWords(language)))
+def _mentions(homes: DataFrame) -> DataFrame:
+    """Each home's phrases, except names of places and sellers, and how they are used."""
+    stop_words = "|".join(map(re.escape, StopWordsRemover.loadDefaultStopWords("english")))
     letter = r"[\p{L}\p{M}]"
     word = rf"(?!(?:{stop_words})(?!{letter})){letter}{{3,}}+"
     text = single_line(F.regexp_replace(F.lower("description"), _MARKUP, " "))
-    token = rf"{word}(?: {word}){{0,3}}|{letter}+|\d|\S"
-    tokens = F.regexp_extract_all(F.regexp_replace(text, r"\d+", "0"), F.lit(token), 0)
-    # A context is the two tokens before a phrase and the one after it.
+    token = rf"{word}(?: {word})?|{letter}+|\S"
     in_context = F.arrays_zip(
-        F.concat(F.lit([".", ".", "."]), "tokens").alias("far_left"),
         F.concat(F.lit([".", "."]), "tokens").alias("left"),
         F.concat(F.lit(["."]), "tokens").alias("phrase"),
-        F.concat("tokens", F.lit(["."])).alias("right"),
+        F.col("tokens").alias("right"),
     )
+    as_thing = indicator(F.col("left").isin(*_BEFORE_THINGS) | F.col("right").isin(*_AFTER_THINGS))
     return (
-        homes.select(CODE, lower_words("names").alias("names"), tokens.alias("tokens"))
+        homes.withColumn("tokens", F.regexp_extract_all(text, F.lit(token), 0))
+        .select(CODE, lower_words("names").alias("names"), "tokens")
         .select(CODE, "names", F.inline(in_context))
         .where(F.col("phrase").rlike(f"^{word}"))
         .where(~F.arrays_overlap(F.split("phrase", " "), "names"))
-        .drop("names")
+        .groupBy(CODE, "phrase")
+        .agg(F.count("*").alias("mentions"), F.max(as_thing).alias("as_thing"))
     )
 
 
-def _cluster_phrases(mentions: DataFrame, vocabulary: DataFrame, themes: int) -> DataFrame:
-    """The vocabulary with a cluster number in ``cluster``."""
-    sides = [F.xxhash64(F.lit(side), side) for side in ("far_left", "left", "right")]
-    slots = F.array(*(F.pmod(side, F.lit(_CONTEXT_SLOTS)) for side in sides))
-    # Square roots of shares make Euclidean distance a fair measure between two distributions.
-    profile = F.transform(
-        F.sequence(F.lit(0).cast("long"), F.lit(_CONTEXT_SLOTS - 1)),
-        lambda slot: F.sqrt(default_if_null(F.try_element_at("counts", slot), 0) / F.col("total")),
-    )
-    profiles = (
-        mentions.join(F.broadcast(vocabulary), "phrase")
-        .select("phrase", "homes", F.explode(slots).alias("slot"))
-        .groupBy("phrase", "homes", "slot")
-        .count()
-        .groupBy("phrase", "homes")
-        .agg(
-            F.map_from_entries(F.collect_list(F.struct("slot", "count"))).alias("counts"),
-            F.sum("count").alias("total"),
-        )
-        .select("phrase", "homes", profile.alias("point"))
+def _cluster_homes(uses: DataFrame, clusters: int) -> DataFrame:
+    """Each home's ``cluster``, from the tightest of a few starts of spherical k-means."""
+    homes = materialize(uses.groupBy(CODE).agg(F.collect_list("phrase").alias("phrases")))
+    if len(homes.take(2)) < 2:
+        return homes.select(CODE, F.lit(0).alias("cluster"))
+    stages = [
+        HashingTF(inputCol="phrases", outputCol="uses", numFeatures=_FEATURE_SLOTS, binary=True),
+        IDF(inputCol="uses", outputCol="features"),
+    ]
+    # One more home without phrases keeps the weight of a phrase that all others use above zero.
+    blank = homes.limit(1).withColumn("phrases", F.slice("phrases", 1, 0))
+    weights = Pipeline(stages=stages).fit(homes.union(blank))
+    points = materialize(weights.transform(homes).select(CODE, "features").sortWithinPartitions(CODE))
+
+    def fit(seed: int) -> KMeansModel:
+        return KMeans(k=clusters, seed=seed, maxIter=12, distanceMeasure="cosine").fit(points)
+
+    model = min(side_by_side(fit, range(KMEANS_STARTS)), key=lambda m: m.summary.trainingCost)
+    return materialize(model.transform(points).select(CODE, F.col("prediction").alias("cluster")))
+
+
+def _marking_phrases(uses: DataFrame, clustered: DataFrame) -> DataFrame:
+    """The phrases that stand out in the cluster which uses them most, with that cluster."""
+    all_homes = clustered.select(F.count("*")).scalar()
+    shares = clustered.groupBy("cluster").agg((F.count("*") / all_homes).alias("share"))
+    counts = uses.join(clustered, CODE).groupBy("phrase", "homes", "cluster").count()
+    by_chance = F.col("homes") * F.col("share")
+    deviation = F.sqrt(by_chance * (1 - F.col("share")))
+    return (
+        attach(keep_one_per_key(counts, ["phrase"], [F.desc("count"), "cluster"]), shares, ["cluster"])
+        .where(F.col("count") >= _MARKING_SHARE * F.col("homes"))
+        .where(F.col("count") >= by_chance + _MARKING_DEVIATIONS * deviation)
     )
-    return assign_clusters(materialize(profiles), themes).drop("point")
 
 
-def _name_themes(clustered: DataFrame) -> DataFrame:
-    commonest = F.slice(F.sort_array(F.collect_list(F.struct(-F.col("homes"), "phrase"))), 1, 3)
-    theme = F.array_join(commonest["phrase"], " / ").alias("theme")
-    names = clustered.groupBy("cluster").agg(theme)
-    return clustered.join(names, "cluster").select("theme", "phrase", "homes")
+def _name_themes(marking: DataFrame) -> DataFrame:
+    commonest = top_per_key(marking, ["cluster"], [F.desc("count"), "phrase"], 3)
+    in_order = F.sort_array(F.collect_list(F.struct("position", "phrase")))["phrase"]
+    names = commonest.groupBy("cluster").agg(F.array_join(in_order, " / ").alias("theme"))
+    return attach(marking, names, ["cluster"]).select("theme", "phrase", "homes")

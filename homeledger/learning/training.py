@@ -57,7 +57,9 @@ def cross_fit(
     return final, union_all(held_out)
 
 
-def fit_classifier(examples: DataFrame, features: Sequence[str]) -> PipelineModel:
+def fit_classifier(
+    examples: DataFrame, features: Sequence[str], weight: Column | float = 1.0
+) -> PipelineModel:
     """Logistic regression of ``label`` on numeric features.
 
     One featureless example of each class is added as a prior, so that there is a model even before
@@ -67,9 +69,10 @@ def fit_classifier(examples: DataFrame, features: Sequence[str]) -> PipelineMode
     prior = examples.sparkSession.range(0, 2, 1, 1).select(F.col("id").cast("double"), *zeros)
     stages = [
         VectorAssembler(inputCols=list(features), outputCol="features"),
-        LogisticRegression(regParam=0.01, maxIter=30, tol=1e-4),
+        LogisticRegression(regParam=0.01, maxIter=30, tol=1e-4, weightCol="weight"),
     ]
-    return Pipeline(stages=stages).fit(examples.select("label", *features).union(prior))
+    weighed = examples.select("label", *features, F.lit(weight).alias("weight"))
+    return Pipeline(stages=stages).fit(weighed.union(prior.withColumn("weight", F.lit(1.0))))
 
 
 def classify(model: PipelineModel, rows: DataFrame) -> DataFrame:

@@ -1,12 +1,12 @@
 """Checks on whole scrapes. The reports read a short scrape as a wave of removals, so look here."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from homeledger.columns import DATE, LOAD_ID, PARENT_ID, ROW_ID, UPLOAD_ID
 from homeledger.functions.adverts import default_if_null
-from homeledger.operators.joins import flag_presence
-from homeledger.operators.series import Calendar, count_by_date, fill_date_spine
+from homeledger.operators.joins import attach, flag_presence
+from homeledger.operators.series import count_by_date, fill_date_spine
 from homeledger.plans.market import Market, Source
 from homeledger.plans.stock import followers
 from homeledger.sources.scratch import materialize
@@ -14,12 +14,8 @@ from homeledger.sources.scratch import materialize
 # A scrape is thin when it holds under this percentage of the previous scrape's adverts.
 THIN_PERCENT = 80
 
-
-def full_scrapes(snapshots: DataFrame) -> Calendar:
-    """The dates that are not thin against the median date, on which absence really means gone."""
-    counts = count_by_date(snapshots, "adverts")
-    usual = counts.select(F.median("adverts")).scalar()
-    return Calendar.of(counts.where(F.col("adverts") * 100 >= usual * THIN_PERCENT))
+# With this power, a scrape that lacks 2% of its adverts weighs 0.85, and one that lacks half 0.004.
+_TRUST_POWER = 8
 
 
 def scrape_calendar(spark: SparkSession, source: Source) -> DataFrame:
@@ -82,3 +78,27 @@ def load_completeness(spark: SparkSession, source: Source) -> DataFrame:
     )
     recorded = flag_presence(searches, finished, [LOAD_ID], "recorded")
     return recorded.withColumn("complete", default_if_null(complete, False))
+
+
+def scrape_trust(market: Market, until: Column) -> DataFrame:
+    """For each date up to ``until``, a weight ``trust`` for how surely absent means gone.
+
+    It follows the share of adverts received out of those that the pages' own totals announce, so a
+    market that really shrinks is trusted. A search that is missing between two dates that have it
+    counts as not received. No date has a weight of zero, and one without totals has no row.
+    """
+    loads = market.staged("loads").select(LOAD_ID, DATE).distinct().where(F.col(DATE) <= until)
+    received = F.least("received_adverts", "expected_adverts")
+    searches = materialize(
+        load_completeness(market.spark, market)
+        .where(F.col("expected_adverts") > 0)
+        .join(loads, LOAD_ID)
+        .groupBy("alert_name", DATE)
+        .agg(F.max(received).alias("received"), F.max("expected_adverts").alias("expected"))
+    )
+    due = searches.groupBy("alert_name").agg(
+        F.explode(F.sequence(F.min(DATE), F.max(DATE))).alias(DATE), F.avg("expected").alias("usual")
+    )
+    got, owed = F.sum(default_if_null("received", 0)), F.sum(F.coalesce("expected", "usual"))
+    trust = F.pow((got + 1) / (owed + 1), _TRUST_POWER).alias("trust")
+    return materialize(attach(due, searches, ["alert_name", DATE]).groupBy(DATE).agg(trust))

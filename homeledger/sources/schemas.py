@@ -128,6 +128,15 @@ REFRESH_MESSAGES = {
     "data": "string",
 }
 
+# One unique home in one weekly copy of the stock report, from before raw scrapes were kept.
+STOCK_ARCHIVE = {
+    "property_code": "bigint",
+    "scraped_at": "timestamp",
+    "municipality": "string",
+    "operation": "string",
+    "price": "double",
+}
+
 SCHEMAS = {
     "adverts": ADVERTS,
     "result_pages": RESULT_PAGES,
@@ -136,6 +145,7 @@ SCHEMAS = {
     "additional_duplicates": MEMBERSHIPS,
     "reviewed_distinct": DISTINCT_VERDICTS,
     "refresh_messages": REFRESH_MESSAGES,
+    "stock_archive": STOCK_ARCHIVE,
 }
 
 

@@ -12,13 +12,15 @@ from homeledger.columns import CODE
 from homeledger.learning import pair_scores, removal, valuation
 from homeledger.learning.forecast import stock_forecast
 from homeledger.learning.price_effects import feature_price_effects
+from homeledger.learning.seasons import seasonal_outlook
 from homeledger.learning.segments import market_segments
 from homeledger.learning.themes import description_themes
 from homeledger.learning.training import current_model_path
 from homeledger.plans.market import Market
+from homeledger.quality.scrapes import scrape_trust
 from homeledger.sources.schemas import AMENITIES
 from tests.compare import defined_rows, run_sql, tuples
-from tests.markets import Landing, day
+from tests.markets import Landing, day, instant
 
 
 @pytest.fixture
@@ -154,20 +156,89 @@ def test_the_forecast_continues_a_steady_trend_and_ignores_a_thin_scrape(spark,
     ]
 
 
-def test_interchangeable_phrases_form_a_theme_and_names_do_not(spark, tmp_path):
-    views, buyers = ["sea", "green hills", "old town"], ["students", "young families"]
-    landing = Landing().advert(100, [1])
-    for code in range(30):
-        town = ["Avel", "Brun"][code // 15]
-        text = f"In {town}.<br>A view of the {views[code % 3]}! Ideal for {buyers[code % 2]}."
-        landing.advert(code, [1], municipality=town, description=text)
+def test_the_forecast_follows_a_market_that_shrinks_and_one_that_opens(spark, tmp_path):
+    landing, sale = Landing(), {"operation": "sale", "price": 90_000}
+    for code in range(100):
+        landing.advert(code, range(1, 31 if code < 70 else 19), municipality="Avel", **sale)
+    for code in range(100, 105):
+        landing.advert(code, range(19, 31), municipality="Brun", **sale)
+    landing.advert(200, [1], municipality="Cora", **sale)
+    forecast = stock_forecast(spark, landing.write(tmp_path))
+    assert tuples(forecast, "municipality", "homes", "median_price") == [
+        (town, pytest.approx(homes), pytest.approx(90_000))
+        for town, homes in (("Avel", 70), ("Brun", 5), ("Cora", 0))
+        for _ in range(4)
+    ]
+
+
+def test_a_scrape_is_trusted_by_its_own_totals_and_not_by_its_size(spark, tmp_path):
+    landing = Landing()
+    for number, announced, received in [(1, 40, 40), (2, 40, 20), (3, 5, 5)]:
+        for code in range(received):
+            landing.advert(code, [number])
+        landing.rows["result_pages"][-1]["total"] = announced
     market = Market.open(spark, landing.write(tmp_path))
-    tags = description_themes(spark, market, themes=2)
-    assert tags.count() == 60
-    assert tuples(tags.where(f"{CODE} = '1'"), "theme", "phrases") == [
-        ("green hills / old town / sea", "green hills"),
-        ("students / young families", "young families"),
+    trust = dict(tuples(scrape_trust(market, market.calendar.last)))
+    assert trust[day(1)] == trust[day(3)] == 1 and 0 < trust[day(2)] < 0.01
+
+
+def test_removal_risk_learns_from_the_small_early_dates_of_a_growing_market(spark, tmp_path):
+    landing = Landing()
+    for code in range(400):
+        days = [1] if code < 30 else [1, 8] if code < 60 else [17, 18, 19, 26]
+        rented = code < 30 or code >= 300
+        landing.advert(code, days, operation="rent" if rented else "sale", price=1_000)
+    risk = dict(tuples(removal.removal_risk(spark, landing.write(tmp_path)), CODE, "risk"))
+    assert risk["100"] < 0.2 and risk["300"] > 0.8
+
+
+def test_the_outlook_recovers_seasons_and_drift_despite_a_short_copy(spark, tmp_path):
+    def homes(number):
+        return 200 * math.exp(number / 3_000 + 0.3 * math.sin(2 * math.pi * number / 365.25))
+
+    landing = Landing()
+    for number in range(-728, 1, 7):
+        for code in range(20 if number == -203 else round(homes(number))):
+            home = {"municipality": ["Avel", "AVEL "][code % 2], "price": 1e5 * 1.0001**number}
+            landing.add("stock_archive", property_code=code, scraped_at=instant(number), **home)
+    market = Market.open(spark, landing.write(tmp_path))
+    assert tuples(seasonal_outlook(spark, market), "forecast_date", "homes", "median_price") == [
+        (day(n), pytest.approx(homes(n), rel=0.01), pytest.approx(1e5 * 1.0001**n, rel=0.001))
+        for n in range(7, 365, 7)
+    ]
+
+
+def test_the_outlook_beats_no_change_on_the_held_out_quarter(spark, data_dir):
+    market = Market.open(spark, f"{data_dir}/sf0.1")
+    seasonal_outlook(spark, market)
+    trial = market.table("models", "seasonal_outlook").read().where("measure = 'homes'").first()
+    assert trial.mean_log_error < trial.no_change_log_error
+
+
+def test_planted_themes_are_recovered_from_under_shared_boilerplate(spark, tmp_path):
+    planted = [
+        {"sandy beach", "marina", "sea view", "promenade"},
+        {"primary school", "playground", "nursery", "quiet street"},
+        {"vineyard", "stables", "olive grove", "old well"},
     ]
+    rng, landing = random.Random(0), Landing().advert(999, [1])
+    for code in range(120):
+        town, things = ["Avel", "Brun", "Cora"][code % 3], rng.sample(sorted(planted[code % 3]), 3)
+        text = "The {} home has a {}.<br>Enjoy the {} and the {}!".format(town, *things)
+        text += " Call the office to book a viewing." + " Hurry, apply today." * (code % 4 == 0)
+        landing.advert(code, [1], municipality=town, description=text)
+    market = Market.open(spark, landing.write(tmp_path))
+    tags = tuples(description_themes(spark, market, themes=3), CODE, "theme")
+    catalogue = tuples(market.table("models", "description_themes").read(), "theme", "phrase")
+    assert len(tags) == 120
+    for code, theme in tags:
+        assert {phrase for name, phrase in catalogue if name == theme} == planted[int(code) % 3]
+
+
+def test_no_theme_tags_most_homes(spark, sample):
+    market = Market.open(spark, sample)
+    tagged = description_themes(spark, market).toPandas().theme.value_counts()
+    assert len(tagged) >= 8 and tagged.max() < market.live_homes("price").count() / 2
 
 
 @pytest.mark.parametrize(
@@ -179,4 +250,4 @@ def test_a_market_of_two_alike_adverts_is_no_error(name, spark, tmp_path):
     for code in (1, 2):
         landing.advert(code, [1, 9], agency=str(code), latitude=1, longitude=1, **home)
     rows = jobs()[name](spark, landing.write(tmp_path)).collect()
-    assert rows or name == "description_themes"
+    assert rows or name in ("description_themes", "seasonal_outlook")
