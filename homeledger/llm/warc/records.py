@@ -43,7 +43,7 @@ class Record:
         if not self.headers.get("content-length", "").isdecimal():
             raise WarcFormatError("A record has no valid Content-Length")
         self._stream = stream
-        self._unread = int(self.headers["content-length"])
+        self.unread = int(self.headers["content-length"])
 
     @cached_property
     def http_headers(self) -> dict[str, str]:
@@ -60,7 +60,7 @@ class Record:
         Crawlers often keep such headers over a body that they have decoded; that stays as it is.
         """
         codings = [self.http_headers.get(f"{kind}-encoding", "") for kind in ("transfer", "content")]
-        body = self._read(self._unread)
+        body = self._read(self.unread)
         for coding in codings:
             try:
                 body = _DECODERS.get(coding.lower(), bytes)(body)
@@ -69,21 +69,21 @@ class Record:
         return body
 
     def skip(self) -> None:
-        if self._unread:
-            self._stream.seek(self._unread - 1, io.SEEK_CUR)
-            self._unread = 1
+        if self.unread:
+            self._stream.seek(self.unread - 1, io.SEEK_CUR)
+            self.unread = 1
             self._read(1)
 
     def _line(self) -> bytes:
-        line = self._stream.readline(self._unread) if self._unread else b""
-        self._unread -= len(line)
+        line = self._stream.readline(self.unread) if self.unread else b""
+        self.unread -= len(line)
         return line
 
     def _read(self, size: int) -> bytes:
         data = self._stream.read(size)
         if len(data) < size:
             raise WarcFormatError("A record is cut short")
-        self._unread -= size
+        self.unread -= size
         return data
 
 
@@ -114,7 +114,8 @@ def _records(stream: BinaryIO, size: float = float("inf")) -> Iterator[Record]:
         record = Record(stream)
         end = stream.tell() + int(record.headers["content-length"]) + len(b"\r\n\r\n")
         yield record
-        if end >= size:
+        # A member that was read is followed to its end, where gzip verifies its checksum.
+        if end >= size and record.unread:
             return
         record.skip()
 
