@@ -22,7 +22,7 @@ from tokenizers.pre_tokenizers import ByteLevel
 
 from homeledger.llm.expressions import whole_text
 from homeledger.llm.tasks import broadcast_with_code, prepare_for_text
-from homeledger.llm.tokens import ID, binary_array, byte_view, encode_by_segment, join_runs
+from homeledger.llm.tokens import ID, Encoder, binary_array, byte_view, encode_by_segment, join_runs
 
 # The words within which byte-level vocabularies merge.
 _WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
@@ -36,7 +36,7 @@ _NONE = -1
 class ByteBpe:
     """Encoding and decoding with a byte-level BPE vocabulary in the ``tokenizers`` JSON format.
 
-    Both are column expressions, so they shuffle nothing and leave rows and other columns alone.
+    ``encode`` and ``decode`` give column expressions, so they leave rows and other columns alone.
     The file is read here and broadcast; its size is the vocabulary's.
     """
 
@@ -44,16 +44,7 @@ class ByteBpe:
         prepare_for_text(spark)
         definition = json.loads(Path(path).read_text("utf-8"))
         self._vocabulary = broadcast_with_code(spark, Vocabulary(definition))
-
-    def encode(self, text: Column | str) -> Column:
-        """The ids of the whole text; none for null. A special token's text gets that token's id."""
-        shared = self._vocabulary
-
-        @F.arrow_udf("binary")
-        def bpe_encode(texts: pa.Array) -> pa.Array:
-            return shared.value.encode(texts)
-
-        return bpe_encode(whole_text(text))
+        self.encode = Encoder(self._vocabulary)
 
     def decode(self, ids: Column | str) -> Column:
         """The text of the ids; empty for null. Unknown ids are skipped, broken UTF-8 is U+FFFD."""
@@ -65,6 +56,17 @@ class ByteBpe:
 
         return bpe_decode(F.coalesce(ids, F.lit(b"")))
 
+    def round_trip(self, text: Column | str) -> Column:
+        """The text's ``ids`` and what they are ``decoded`` to, from one Python worker, not two."""
+        shared = self._vocabulary
+
+        @F.arrow_udf("ids binary, decoded string")
+        def bpe_round_trip(texts: pa.Array) -> pa.Array:
+            ids = shared.value.encode(texts)
+            return pa.StructArray.from_arrays([ids, shared.value.decode(ids)], ["ids", "decoded"])
+
+        return bpe_round_trip(whole_text(text))
+
 
 class Vocabulary:
     """The tables of one tokenizer, and their use on a block of rows."""

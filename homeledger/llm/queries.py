@@ -24,6 +24,20 @@ from homeledger.sources.scratch import fresh_folder
 BYTE_VOCABULARY, PACKING_END_ID = "byte_bpe_50k.json", 1
 WORD_VOCABULARY, TOKEN_FILE_END_ID = "word_bpe_49k.json", 2
 
+# What ``archived_pages`` returns, as DuckDB SQL over ``pages``.
+ARCHIVED_PAGES_SQL = """
+WITH payloads AS (
+    SELECT page_id, strlen(coalesce(html, '')) AS payload_bytes,
+           sha1(coalesce(html, '')) AS payload_digest,
+           max(page_id) OVER (PARTITION BY coalesce(html, '')) AS last_page
+    FROM pages
+)
+SELECT page_id, payload_bytes, payload_digest,
+       if(payload_bytes >= 1000 AND page_id < last_page, 'revisit', 'response') AS record_type,
+       if(record_type = 'revisit', last_page, NULL) AS refers_to
+FROM payloads
+"""
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
@@ -51,12 +65,13 @@ def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
 def bpe_digests(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document encoded and decoded again: its number of ids, and the SHA-256 of both forms."""
     bpe = ByteBpe(spark, tokenizer_path(BYTE_VOCABULARY))
-    encoded = read_table(spark, sf_dir, "documents").select("doc_id", bpe.encode("text").alias("ids"))
-    return encoded.select(
+    docs = read_table(spark, sf_dir, "documents")
+    coded = docs.select("doc_id", bpe.round_trip("text").alias("both")).select("doc_id", "both.*")
+    return coded.select(
         "doc_id",
         id_count("ids").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2(bpe.decode("ids"), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 

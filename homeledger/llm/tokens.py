@@ -12,6 +12,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -21,8 +22,6 @@ from homeledger.llm.tasks import broadcast_with_code, prepare_for_text
 
 ID = np.dtype("<u4")
 
-Encoder = Callable[[Column], Column]
-
 
 def _byte_set(members: Iterable[int]) -> np.ndarray:
     return np.isin(np.arange(256), list(members))
@@ -56,19 +55,30 @@ def repeated_id(token_id: int, count: int = 1) -> Column:
     return F.lit(np.full(count, token_id, ID).tobytes())
 
 
-def library_encoder(spark: SparkSession, path: str) -> Encoder:
-    """Text to ids as the tokenizer in ``path`` gives them, adding no special tokens.
+class Encoder:
+    """Text to ids by a broadcast tokenizer, adding no special tokens. Call it on a column."""
 
-    A null text has no ids. The file is read here and broadcast; its size is the vocabulary's.
-    """
-    prepare_for_text(spark)
-    shared = broadcast_with_code(spark, _RememberingTokenizer(Path(path).read_text("utf-8")))
+    def __init__(self, tokenizer: Broadcast):
+        self._tokenizer = tokenizer
+
+    def __call__(self, text: Column | str) -> Column:
+        """The ids of the whole text; none for null. A special token's text gets that token's id."""
+
+        @F.arrow_udf("binary")
+        def encode(texts: pa.Array) -> pa.Array:
+            return self.encode_block(texts)
 
-    @F.arrow_udf("binary")
-    def encode(texts: pa.Array) -> pa.Array:
-        return shared.value.encode(texts)
+        return encode(whole_text(text))
 
-    return lambda text: encode(whole_text(text))
+    def encode_block(self, texts: pa.Array) -> pa.Array:
+        """The same for non-null texts, in a task that already runs Python."""
+        return self._tokenizer.value.encode(texts)
+
+
+def library_encoder(spark: SparkSession, path: str) -> Encoder:
+    """The tokenizer in ``path``, which is read here and broadcast; its size is the vocabulary's."""
+    prepare_for_text(spark)
+    return Encoder(broadcast_with_code(spark, _RememberingTokenizer(Path(path).read_text("utf-8"))))
 
 
 def encode_by_segment(texts: pa.Array, encode: Callable[[pa.Array], pa.Array]) -> pa.Array:
