@@ -4,7 +4,7 @@ Each document gets two histograms, of its character classes and of its language'
 language's references are their medians over the corpus, and the Jensen-Shannon distances to them
 decide. Symbol soup and shouting show in the first histogram, keyword lists in the second.
 
-Everything is built-in Spark expressions. The texts are read twice and never shuffled for judging.
+Everything is built-in Spark expressions. Judging scans the texts but never shuffles them.
 """
 
 from collections.abc import Callable
@@ -152,9 +152,15 @@ def _diverges(rules: QualityRules) -> Column:
 
 def _common_words(texts: DataFrame, count: int) -> DataFrame:
     """For each language, the hashes of the words that most of its documents use."""
-    words = F.array_distinct(split_words(F.col("text")))
-    uses = texts.select("language", F.explode(words).alias("word"))
-    documents = uses.groupBy("language", F.xxhash64("word").alias("word")).count()
+    # Copies that make up over a thousandth of the rows count once. That broadcasts under 1,000 rows.
+    texts = texts.withColumn("digest", F.xxhash64("language", "text"))
+    copies = texts.groupBy("digest").agg(F.count("*").alias("copies"))
+    crowds = F.broadcast(materialize(copies.where(F.col("copies") > texts.count() / 1_000)))
+    uses = texts.join(crowds, "digest", "left").select(
+        "language", "copies", F.explode(F.array_distinct(split_words(F.col("text")))).alias("word")
+    )
+    users = F.round(F.sum(1 / F.coalesce("copies", F.lit(1)))).alias("count")
+    documents = uses.groupBy("language", F.xxhash64("word").alias("word")).agg(users)
     leading = top_per_key(documents, ["language"], [F.desc("count"), "word"], count)
     common = leading.groupBy("language").agg(F.sort_array(F.collect_list("word")).alias("common"))
     return broadcast_if_small(materialize(common), _BROADCAST_LANGUAGES)
