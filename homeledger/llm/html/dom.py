@@ -45,10 +45,11 @@ _MOST_LEVELS = 100
 
 
 class Element:
-    """A block element or a run of text. ``label`` is what it must share with one that it matches."""
+    """A block element or a run of text. It can match only one with the same ``label``."""
 
     def __init__(self, tag: str, parent: "Element | None", name: str = "", furniture: bool = False):
-        self.tag, self.label, self.parent, self.furniture = tag, f"{tag} {name}", parent, furniture
+        self.tag, self.name, self.label = tag, name, f"{tag} {name}"
+        self.parent, self.furniture = parent, furniture
         self.children: list[Element] = []
         self.text, self.link_chars, self.slot = "", 0, None
         self.level = parent.level + 1 if parent else 0

@@ -2,7 +2,7 @@
 
 from collections.abc import Iterator
 from functools import partial
-from itertools import batched, groupby
+from itertools import batched, chain, groupby
 from operator import itemgetter
 
 import pyarrow as pa
@@ -48,10 +48,11 @@ def extract_main_text(
     sizes = hosted.groupBy("host").agg(F.ceil(needed).alias("cohorts"))
     large = broadcast_if_small(materialize(sizes.where(F.col("cohorts") > 1)), _BROADCAST_HOSTS)
     order = F.xxhash64("page", "html")
+    cohort = F.pmod(order, F.coalesce("cohorts", F.lit(1)))
     schema = f"page {hosted.schema['page'].dataType.simpleString()}, text string"
     return (
         hosted.join(large, "host", "left")
-        .select("page", "html", "host", F.pmod(order, F.coalesce("cohorts", F.lit(1))).alias("cohort"))
+        .select("page", "html", "host", cohort.alias("cohort"))
         .repartition("host", "cohort")
         .sortWithinPartitions("host", "cohort", order)
         .mapInArrow(partial(_extract_cohorts, 2 * cohort_pages), schema)
@@ -65,13 +66,14 @@ def host_of(url: Column) -> Column:
     return F.regexp_extract(F.lower(whole_text(url)), pattern, 1)
 
 
-def _extract_cohorts(most_pages: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    rows = (
-        row
-        for batch in batches
-        for row in zip(batch["page"], *(batch[name].to_pylist() for name in ("html", "host", "cohort")))
-    )
-    for (host, _), members in groupby(rows, itemgetter(2, 3)):
+def _extract_cohorts(
+    most_pages: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    def rows(batch: pa.RecordBatch) -> Iterator[tuple]:
+        pages, *others = batch.columns
+        return zip(pages, *(column.to_pylist() for column in others), strict=True)
+
+    for (host, _), members in groupby(chain.from_iterable(map(rows, batches)), itemgetter(2, 3)):
         for cohort in batched(members, most_pages):
             trees = [parse(html) for _, html, *_ in cohort]
             texts = main_texts(trees) if host else [main_texts([tree])[0] for tree in trees]

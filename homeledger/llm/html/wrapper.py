@@ -2,10 +2,13 @@
 
 The pages' trees are aligned one by one with a growing tree of slots, by simple tree matching (Yang,
 "Identifying syntactic differences between two programs", 1991). Text that stays the same in a slot
-is template. Of the slots that vary, the article is the one that holds most prose from page to page.
+is template. Of the slots that vary, the article is the one that holds most prose from page to page,
+and those that usually lie outside it, such as adverts, are left out even where it is missing.
 """
 
 from collections import Counter, defaultdict
+from collections.abc import Iterator
+from itertools import takewhile
 from typing import NamedTuple
 
 from homeledger.llm.html.dom import CONTAINERS, TEXT, Element
@@ -15,8 +18,9 @@ _MOST_ALIKE = 8
 # With more kinds of children than this, they are told apart by tag alone. This bounds the matching.
 _MOST_KINDS = 64
 # A text is template among varying ones if at least this many and this share of the pages have it.
-_MIN_PAGES, _MIN_SHARE = 4, 0.8
-_DECLARED_ARTICLE_WEIGHT = 4
+_MIN_PAGES, _MIN_SHARE = 6, 0.9
+# Prose counts this many times in each "article" or "main", and in an element with a headline.
+_LANDMARK_WEIGHT = 3
 
 
 class Shape(NamedTuple):
@@ -34,7 +38,7 @@ class Slot:
         self.label = label
         self.children: list[Slot] = []
         self.texts = Counter()
-        self.pages = self.chars = self.link_chars = self.prose = self.prose_pages = 0
+        self.pages = self.chars = self.link_chars = self.in_article = self.beside_article = 0
 
     def is_template(self, text: str) -> bool:
         pages = self.texts[text]
@@ -45,18 +49,18 @@ class Slot:
 
 def main_texts(pages: list[Element]) -> list[str]:
     """The article of each page, as its blocks joined by blank lines."""
-    wrapper, articles = Slot(pages[0].label), defaultdict(list)
+    wrapper, seen = Slot(pages[0].label), defaultdict(list)
     for page in pages:
         shape = fold([page])
         _merge(wrapper, shape, simple_tree_matching(wrapper, shape)[1])
-        if not _is_copy(page, articles):
+        if not _is_copy(page, seen):
             _count_texts(shape)
-    scores = [_score_containers(page) for page in pages]
-    texts = list(map(_article, pages, scores))
-    if len(pages) == 1:
-        return texts
-    # Where nothing varies, the other pages say nothing about what is template.
-    return [text or main_texts([page])[0] for page, text in zip(pages, texts, strict=True)]
+    for page, blocks in zip(pages, _articles(pages), strict=True):
+        used = {block.slot for block in blocks}
+        for slot in {leaf.slot for leaf in page.walk(with_furniture=False) if leaf.text}:
+            slot.in_article += slot in used
+            slot.beside_article += slot not in used
+    return ["\n\n".join(block.text for block in blocks) for blocks in _articles(pages)]
 
 
 def fold(elements: list[Element]) -> Shape:
@@ -65,7 +69,8 @@ def fold(elements: list[Element]) -> Shape:
     alike, groups = Counter(child.label for child in children), defaultdict(list)
     for child in children:
         is_layout = child.tag in CONTAINERS and alike[child.label] <= _MOST_ALIKE
-        groups[child.tag if len(alike) > _MOST_KINDS else child if is_layout else child.label] += [child]
+        own_group = child if is_layout else child.label
+        groups[child.tag if len(alike) > _MOST_KINDS else own_group].append(child)
     return Shape(elements[0].label, elements, list(map(fold, groups.values())))
 
 
@@ -127,13 +132,28 @@ def _count_texts(shape: Shape) -> None:
 
 
 def _is_content(leaf: Element) -> bool:
-    """Whether this is text that varies, in a slot that is not mostly links."""
-    if leaf.tag != TEXT or leaf.slot.is_template(leaf.text):
+    """Whether this is text that varies, in a slot that is neither mostly links nor a side slot."""
+    slot = leaf.slot
+    if leaf.tag != TEXT or slot.is_template(leaf.text) or slot.beside_article > 3 * slot.in_article:
         return False
-    is_link = 2 * leaf.link_chars > len(leaf.text) and 2 * leaf.slot.link_chars >= leaf.slot.chars
+    is_link = 2 * leaf.link_chars > len(leaf.text) and 2 * slot.link_chars >= slot.chars
     return not is_link or leaf.parent.tag == "h1"
 
 
+def _articles(pages: list[Element]) -> list[list[Element]]:
+    """Each page's blocks in its container whose slot has the highest mean score over all pages."""
+    scores, by_slot = list(map(_score_containers, pages)), defaultdict(list)
+    for of_page in scores:
+        for slot, best in {e.slot: of_page[e] for e in sorted(of_page, key=of_page.get)}.items():
+            by_slot[slot].append(best)
+    # One page without prose is added, so that a slot which few pages have counts for less.
+    mean = {slot: sum(values) / (len(values) + 1) for slot, values in by_slot.items()}
+    return [
+        _blocks_around(max(own, key=lambda e: (mean[e.slot], own[e])), page) if own else []
+        for page, own in zip(pages, scores, strict=True)
+    ]
+
+
 def _score_containers(page: Element) -> dict[Element, float]:
     """The varying prose in each container, at half weight for each container further in."""
     scores = {}
@@ -141,7 +161,8 @@ def _score_containers(page: Element) -> dict[Element, float]:
     def prose(element: Element, weight: int) -> float:
         if element.furniture or element.tag == TEXT:
             return weight * (len(element.text) - element.link_chars) if _is_content(element) else 0
-        weight = _DECLARED_ARTICLE_WEIGHT if element.tag in ("article", "main") else weight
+        if element.tag in ("article", "main") or any(c.tag == "h1" for c in element.children):
+            weight *= _LANDMARK_WEIGHT
         inside = sum(prose(child, weight) for child in element.children)
         if element.tag not in CONTAINERS or not inside:
             return inside
@@ -149,28 +170,22 @@ def _score_containers(page: Element) -> dict[Element, float]:
         return inside / 2
 
     prose(page, 1)
-    for slot, score in {e.slot: scores[e] for e in sorted(scores, key=scores.get)}.items():
-        slot.prose += score
-        slot.prose_pages += 1
     return scores
 
 
-def _article(page: Element, scores: dict[Element, float]) -> str:
-    if not scores:
-        return ""
-    region = max(scores, key=lambda e: (e.slot.prose / (e.slot.prose_pages + 1), scores[e]))
-    if declared := next((e for e in region.ancestry() if e.tag == "article"), None):
-        region = declared
-    elif region.tag == "section" and any(_is_further_section(e, region) for e in scores):
-        region = region.parent
-    blocks = list(filter(_is_content, region.walk(with_furniture=False)))
-    if not any(block.parent.tag == "h1" for block in blocks):
-        content = list(filter(_is_content, page.walk(with_furniture=False)))
-        earlier = content[: content.index(blocks[0])]
-        blocks[:0] = [leaf for leaf in earlier if leaf.parent.tag == "h1"][-1:]
-    return "\n\n".join(block.text for block in blocks)
-
-
-def _is_further_section(element: Element, section: Element) -> bool:
-    same_kind = element.parent is section.parent and element.label == section.label
-    return same_kind and element is not section
+def _blocks_around(best: Element, page: Element) -> list[Element]:
+    """The content of the article or run of like containers that ``best`` is in, with a headline."""
+    parts = [next((outer for outer in best.ancestry() if outer.tag == "article"), best)]
+    if parts[0].tag != "article" and (best.name or best.tag == "section"):
+        siblings = best.parent.children
+        if sum(sibling.label == best.label for sibling in siblings) > 1:
+            parts = [e for e in siblings if e.label == best.label or e.tag not in CONTAINERS]
+    blocks = [leaf for part in parts for leaf in _content(part)]
+    if any(block.parent.tag == "h1" for block in blocks):
+        return blocks
+    earlier = takewhile(lambda leaf: leaf is not blocks[0], _content(page))
+    return [leaf for leaf in earlier if leaf.parent.tag == "h1"][-1:] + blocks
+
+
+def _content(element: Element) -> Iterator[Element]:
+    return filter(_is_content, element.walk(with_furniture=False))

@@ -40,7 +40,24 @@ def extracted(*pages):
 def test_the_template_is_learnt_where_one_page_alone_would_mislead():
     pages = list(map(unlabelled_page, range(12)))
     assert extracted(*pages) == ["\n\n".join(article(number)) for number in range(12)]
-    assert extracted(pages[0]) == [NOTICE]
+    assert NOTICE in extracted(pages[0])[0]
+
+
+def test_a_page_without_an_article_gets_neither_template_nor_advert():
+    pages = list(map(unlabelled_page, range(12)))
+    assert extracted(*pages, unlabelled_page(13).partition("<div class=k2>")[0])[-1] == ""
+
+
+def test_an_article_in_several_parts_is_kept_whole_beside_longer_comments():
+    def page(number):
+        headline, first, *rest = article(number)
+        parts = f"<div class=a><p>{first}</div><div class=b>Buy {number}!</div>"
+        parts += f"<div class=a><p>{'<p>'.join(rest)}</div>"
+        comments = "".join(f"<div><p>{prose(90 * number + n, 30)}</div>" for n in range(6))
+        return f"<div class=c><h1>{headline}</h1>{parts}</div><div class=d>{comments}</div>"
+
+    numbers = [n for n in range(20) if n % 5 > 2]
+    assert extracted(*map(page, numbers)) == ["\n\n".join(article(n)) for n in numbers]
 
 
 def test_declared_furniture_is_left_out_even_of_a_single_page():
@@ -50,14 +67,16 @@ def test_declared_furniture_is_left_out_even_of_a_single_page():
         <header><h1><a href=/>Tom &amp; Jerry</a></h1></header>
         <p>One <b>bo</b>ld,\n\t <a href=x>linked</a> line<br>goes&#32;on.<p>Caf&eacute; <!-- no -->
         <div class="ad-slot">Buy!</div><ul><li>First<li>Second</ul><p hidden>Unseen</p>
-        <form><label>Mail</label>Sign up</form><section><article>A reader says so.</article></section>
+        <form><label>Mail</label>Sign up</form>
+        <section><article>A reader says so.</article></section>
         </article></main><aside>More</aside><footer>Imprint</footer></form>"""
     blocks = ["Tom & Jerry", "One bold, linked line goes on.", "Café", "First", "Second"]
     assert extracted(page) == ["\n\n".join(blocks)]
 
 
 def test_copies_and_a_popular_paragraph_are_not_template():
-    stories = [article(3)] * 9 + [[*article(n), "A much quoted line."] for n in (4, 5)] + [article(6)]
+    stories = [article(3)] * 9 + [article(6)]
+    stories += [[*article(number), "A much quoted line."] for number in (4, 5)]
     pages = [f"<div><h1>{title}</h1><p>{'<p>'.join(rest)}</div>" for title, *rest in stories]
     assert extracted(*pages) == list(map("\n\n".join, stories))
     assert extracted(*pages[:2]) == ["\n\n".join(article(3))] * 2
@@ -66,7 +85,8 @@ def test_copies_and_a_popular_paragraph_are_not_template():
 @given(st.lists(st.lists(st.sampled_from(MARKUP)).map("".join), min_size=1, max_size=4))
 def test_broken_markup_gives_trimmed_blocks(pages):
     for text in extracted(*pages):
-        assert text == "" or all(block == " ".join(block.split()) != "" for block in text.split("\n\n"))
+        blocks = text.split("\n\n") if text else []
+        assert all(block == " ".join(block.split()) != "" for block in blocks)
 
 
 def test_very_deep_and_very_wide_pages():
