@@ -25,7 +25,9 @@ from homeledger.llm.tasks import broadcast_with_code, prepare_for_text
 from homeledger.llm.tokens import ID, Encoder, binary_array, byte_view, encode_by_segment, join_runs
 
 # The words within which byte-level vocabularies merge.
-_WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+_WORDS = regex.compile(
+    r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+)
 
 # In a vocabulary file these bytes stand for themselves, and the others are numbered from U+0100.
 _PRINTABLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]

@@ -1,4 +1,4 @@
-"""Finding, in one text, the personal data that its form gives away and the strings that may be more.
+"""Finding the personal data in a text that its form gives away, and strings that may be more.
 
 A mention is a struct of ``start`` and ``end`` in code points, the same in UTF-8 bytes, ``kind``,
 ``value``, and the text just ``before`` and ``after`` it. Mentions sort by start and then by kind.

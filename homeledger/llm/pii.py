@@ -43,10 +43,10 @@ def find_personal_data(
 ) -> DataFrame:
     """One row per input row: its id and ``spans``, by start and then in the order of the kinds.
 
-    A span has ``start`` and ``end`` in code points and a ``kind``: email, ip, card or phone, which may
-    overlap each other, ``secret``, or ``identifier`` for what patterns and known values add. Null
-    and empty texts have no spans. A value counts once however often it is repeated, and rows with
-    null or equal ids each get the spans of their own text.
+    A span has ``start`` and ``end`` in code points and a ``kind``: email, ip, card or phone, which
+    may overlap each other; secret; or identifier, for what patterns and known values add. Null and
+    empty texts have no spans. A value counts once however often it is repeated, and rows with null
+    or equal ids each get the spans of their own text.
     """
     texts = _mentions_by_row(docs, docs[id_column], docs[text_column])
     rows = texts.select("key").join(_spans(texts, bootstrap), "key", "left")
@@ -67,7 +67,7 @@ def mask_personal_data(
     doc_id, text, name = docs[id_column], docs[text_column], free_name(docs, "found")
     spans = materialize(_spans(_mentions_by_row(docs, doc_id, text), bootstrap))
     spans = spans.select(F.struct("*").alias(name))
-    masked = splice(text, spans[name]["spans"], lambda s: F.format_string("[%s]", F.upper(s["kind"])))
+    masked = splice(text, spans[name]["spans"], _mask)
     joined = docs.join(spans, row_key(doc_id, text) == spans[name]["key"], "left")
     return joined.withColumn(text_column, masked).drop(name)
 
@@ -95,9 +95,14 @@ def reliable_patterns(edges: DataFrame, seeds: DataFrame, bootstrap: Bootstrap)
     return patterns
 
 
+def _mask(span: Column) -> Column:
+    return F.concat(F.lit("["), F.upper(span["kind"]), F.lit("]"))
+
+
 def _mentions_by_row(docs: DataFrame, doc_id: Column, text: Column) -> DataFrame:
     def all_mentions(whole: Column) -> Column:
-        return let(base_mentions(whole), lambda base: F.concat(base, identifier_mentions(whole, base)))
+        base = base_mentions(whole)
+        return let(base, lambda known: F.concat(known, identifier_mentions(whole, known)))
 
     def anonymous(mention: Column) -> Column:
         return F.struct(
@@ -139,7 +144,7 @@ def _shape(value: Column) -> Column:
 
 
 def _spans(texts: DataFrame, bootstrap: Bootstrap) -> DataFrame:
-    """(key, spans) for the rows that have any. A new identifier counts where a pattern frames it."""
+    """(key, spans) for the rows that have any. A new identifier counts only in a good frame."""
     mentions = texts.select("key", F.inline("mentions"))
     certain = mentions.where(F.col("kind").isNotNull())
     open_mentions = mentions.where(F.col("kind").isNull()).withColumn("kind", F.lit(DISCOVERED))

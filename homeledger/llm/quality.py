@@ -14,7 +14,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from homeledger.llm.expressions import (
-    indices,
     let,
     row_key,
     sorted_ngrams,
@@ -152,7 +151,7 @@ def _diverges(rules: QualityRules) -> Column:
 
 def _common_words(texts: DataFrame, count: int) -> DataFrame:
     """For each language, the hashes of the words that most of its documents use."""
-    # Copies that make up over a thousandth of the rows count once. That broadcasts under 1,000 rows.
+    # Copies that make up over a thousandth of the rows count once; there are under 1,000 such.
     texts = texts.withColumn("digest", F.xxhash64("language", "text"))
     copies = texts.groupBy("digest").agg(F.count("*").alias("copies"))
     crowds = F.broadcast(materialize(copies.where(F.col("copies") > texts.count() / 1_000)))

@@ -63,7 +63,7 @@ def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def bpe_digests(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every document encoded and decoded again: its number of ids, and the SHA-256 of both forms."""
+    """Every document encoded and decoded again: its number of ids and both forms' SHA-256."""
     bpe = ByteBpe(spark, tokenizer_path(BYTE_VOCABULARY))
     docs = read_table(spark, sf_dir, "documents")
     coded = docs.select("doc_id", bpe.round_trip("text").alias("both")).select("doc_id", "both.*")
@@ -103,7 +103,7 @@ def archived_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def personal_data_report(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every document's personal data as kind:start:end, with counts and a digest of the base kinds."""
+    """Every document's personal data as kind:start:end, with the base kinds' counts and digest."""
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("spans", lambda span: span["kind"].isin(*kinds))
@@ -121,6 +121,6 @@ def personal_data_report(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def deduplicated_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every document's text without the passages that stand earlier in the corpus, and what went."""
+    """Every document's text without passages that stand earlier in the corpus, and what went."""
     docs = read_table(spark, sf_dir, "documents").select("doc_id", "text")
     return remove_repeated_passages(docs, with_report=True)

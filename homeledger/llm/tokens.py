@@ -137,7 +137,7 @@ class _RememberingTokenizer:
     def splits_between_words(self) -> bool:
         """Whether the tokenizer itself breaks a text wherever it is cut into segments."""
         added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
-        probe = "It's a,b.c;d:e!f?  Two\n 30 é " + " ".join(f"{token} x  {token}" for token in added)
+        probe = "It's a,b.c;d:e!f?  Two\n 30 é " + " ".join(f"{t} x  {t}" for t in added)
         parts = self._encode_each(_cut_between_words(pa.array([probe]))[0].to_pylist())
         whole = self.tokenizer.encode(probe, add_special_tokens=False)
         cuts = np.cumsum([len(part) // ID.itemsize for part in parts])

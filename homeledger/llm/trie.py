@@ -57,7 +57,7 @@ def _subtree_pairs(leaves: DataFrame, budget: int, most_leaves: int) -> Iterator
             .where((F.bit_count(a.bitwiseXOR(b)) <= budget) & once)
             .select(a, b, small.alias("small"))
         )
-        ready, frontier = (pairs.where(F.col("small") == fits).select(a, b) for fits in (True, False))
+        ready, frontier = pairs.where("small").select(a, b), pairs.where("NOT small").select(a, b)
         subtrees = _below(leaves, ready).groupBy("node").agg(F.collect_list("leaf").alias("leaves"))
         yield (
             ready.join(prefixed(subtrees, "a_"), "a_node")
@@ -104,7 +104,8 @@ def _close_leaves(
             continue
 
         a_from, a_to, b_from, b_to, errors = pairs[:, ~unbranched]
-        a_split, b_split = _first_one(left, a_from, a_to, depth), _first_one(right, b_from, b_to, depth)
+        a_split = _first_one(left, a_from, a_to, depth)
+        b_split = _first_one(right, b_from, b_to, depth)
         may_differ, two_nodes = errors < budget, left[a_from] != right[b_from]
         children = np.hstack(
             [

@@ -49,16 +49,18 @@ def archive_pages(
 
     def record_id(page: str) -> Column:
         name = F.md5(F.concat_ws(" ", F.lit(date), "digest", F.col(page).cast("string")))
-        return F.regexp_replace(name, "(.{8})(.{4}).(.{3}).(.{3})(.+)", "<urn:uuid:$1-$2-3$3-8$4-$5>")
+        as_uuid = "<urn:uuid:$1-$2-3$3-8$4-$5>"
+        return F.regexp_replace(name, "(.{8})(.{4}).(.{3}).(.{3})(.+)", as_uuid)
 
     revisits = F.col("original").isNotNull() & ~F.col("original").eqNullSafe(F.col("id"))
     page = F.col("id").cast("string")
+    stand_in_url = F.concat_ws("", F.lit("urn:page:"), page)
     records = captures.join(broadcast_if_small(originals, _BROADCAST_DIGESTS), "digest", "left")
     columns = {
         "record_type": F.when(revisits, "revisit").otherwise("response"),
         "record_id": record_id("id"),
         "date": F.lit(date),
-        "target_uri": F.coalesce(F.nullif("url", F.lit("")), F.concat_ws("", F.lit("urn:page:"), page)),
+        "target_uri": F.coalesce(F.nullif("url", F.lit("")), stand_in_url),
         "payload_digest": F.concat(F.lit("sha1:"), "digest"),
         "refers_to": F.when(revisits, record_id("original")),
         "http_status": F.lit(200),
@@ -72,7 +74,7 @@ def archive_pages(
 
 
 def archive_inventory(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per archived page: ``page_id``, its full payload's size and SHA-1, and how it is kept.
+    """One row per archived page: its id, its full payload's size and SHA-1, and how it is kept.
 
     ``payload_bytes`` and ``payload_digest`` are measured on the stored payloads. A revisit takes
     them from the response that it names, whose page is ``refers_to``; all three are null if that
@@ -82,13 +84,17 @@ def archive_inventory(spark: SparkSession, folder: str) -> DataFrame:
 
     def records(record_type: str, *columns: str) -> DataFrame:
         rows = read_warc(spark, folder, ["record_type", "headers", *columns])
-        return rows.where(F.col("record_type") == record_type).select(page_id, "record_type", *columns)
+        of_type = rows.where(F.col("record_type") == record_type)
+        return of_type.select(page_id, "record_type", *columns)
 
-    measures = {"payload_bytes": F.length("payload").cast("long"), "payload_digest": F.sha1("payload")}
-    responses = records("response", "record_id", "payload").withColumns(measures).drop("payload")
-    responses = materialize(responses)
-    targets = responses.select("record_id", *measures, F.col("page_id").alias("refers_to")).distinct()
+    measures = {
+        "payload_bytes": F.length("payload").cast("long"),
+        "payload_digest": F.sha1("payload"),
+    }
+    stored = records("response", "record_id", "payload")
+    responses = materialize(stored.withColumns(measures).drop("payload"))
+    targets = responses.select("record_id", *measures, F.col("page_id").alias("refers_to"))
     revisits = records("revisit", "refers_to").withColumnRenamed("refers_to", "record_id")
-    resolved = revisits.join(materialize(targets), "record_id", "left")
+    resolved = revisits.join(materialize(targets.distinct()), "record_id", "left")
     inventory = resolved.unionByName(responses, allowMissingColumns=True)
     return inventory.select("page_id", *measures, "record_type", "refers_to")

@@ -9,7 +9,7 @@ from functools import cached_property
 from typing import BinaryIO
 
 _GZIP_MAGIC = b"\x1f\x8b"
-# A gzip header with one extra field, "sl", which gives the member's sizes so that it can be skipped.
+# A gzip header with one extra field, "sl", whose sizes let a reader skip the member.
 _SIZED_HEADER, _HEADER_BYTES = "<4s6x6sII", 24
 _SIZED_START, _SIZED_FIELD = b"\x1f\x8b\x08\x04", b"\x0c\x00sl\x08\x00"
 
@@ -22,7 +22,8 @@ class WarcFormatError(ValueError):
 
 def serialize(headers: Mapping[str, str], block: bytes) -> bytes:
     """One record. Line breaks in a header are percent-encoded, so they cannot forge another."""
-    lines = [f"{name}: {value}" for name, value in (*headers.items(), ("Content-Length", len(block)))]
+    fields = {**headers, "Content-Length": len(block)}
+    lines = [f"{name}: {value}" for name, value in fields.items()]
     head = "\r\n".join(line.replace("\r", "%0D").replace("\n", "%0A") for line in lines)
     return b"".join([b"WARC/1.1\r\n", head.encode(), b"\r\n\r\n", block, b"\r\n\r\n"])
 
@@ -59,11 +60,11 @@ class Record:
 
         Crawlers often keep such headers over a body that they have decoded; that stays as it is.
         """
-        codings = [self.http_headers.get(f"{kind}-encoding", "") for kind in ("transfer", "content")]
+        http_headers = self.http_headers
         body = self._read(self.unread)
-        for coding in codings:
+        for field in ("transfer-encoding", "content-encoding"):
             try:
-                body = _DECODERS.get(coding.lower(), bytes)(body)
+                body = _DECODERS.get(http_headers.get(field, "").lower(), bytes)(body)
             except (ValueError, OverflowError, zlib.error):
                 continue
         return body

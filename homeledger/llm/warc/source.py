@@ -251,5 +251,6 @@ def _record_bytes(row: dict) -> bytes:
         block = head.encode() + block
     # The block is built anew, so its old length and digest do not carry over.
     replaced = {"content-length", "warc-block-digest", *(f.lower() for f in fields if fields[f])}
-    fields |= {name: value for name, value in row.get("headers") or () if name.lower() not in replaced}
+    further = row.get("headers") or ()
+    fields |= {name: value for name, value in further if name.lower() not in replaced}
     return serialize({name: value for name, value in fields.items() if value is not None}, block)

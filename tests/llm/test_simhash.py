@@ -33,7 +33,7 @@ def expected():
     """Each row's id, fingerprint, component and least id, from comparing all pairs."""
     prints = [plain_simhash(text) for _, text in ROWS]
     group = components((a, b) for a, b in product({*prints}, repeat=2) if (a ^ b).bit_count() <= 2)
-    placed = [(doc_id, value, group[value]) for (doc_id, _), value in zip(ROWS, prints, strict=True)]
+    placed = [(row[0], value, group[value]) for row, value in zip(ROWS, prints, strict=True)]
     least = {g: doc_id for doc_id, _, g in sorted((p for p in placed if p[0] is not None))[::-1]}
     assert len(set(group.values())) < len(group), "some different fingerprints must link"
     return [(*row, least.get(row[2])) for row in placed]
