@@ -20,14 +20,14 @@ from homeledger.sources.scratch import materialize
 MIN_HOMES = 3
 MAX_SHARE = 0.5
 
-# A phrase names a thing if this share of its mentions follow a word of the first list or precede
-# one of the second.
-_THING_SHARE = 0.2
+# A phrase names a thing if this share of its mentions are short runs that follow a word of the
+# first list or precede one of the second.
+_THING_SHARE = 0.5
 _BEFORE_THINGS, _AFTER_THINGS = ("a", "an", "the", "with"), ("is", "are")
 
 # A phrase marks a cluster that holds this share of its homes, this many standard deviations more
 # than chance would give.
-_MARKING_SHARE, _MARKING_DEVIATIONS = 0.4, 3
+_MARKING_SHARE, _MARKING_DEVIATIONS = 0.3, 5
 
 _MARKUP = r"<[^<>]*>|&#?\w+;"
 _FEATURE_SLOTS = 2**15
@@ -36,7 +36,7 @@ _FEATURE_SLOTS = 2**15
 def description_themes(spark: SparkSession, source: Source, themes: int = 16) -> DataFrame:
     """Tag each current home with the selling themes in its description, and the phrases used.
 
-    Phrases are the runs of English words between stop words and punctuation, if they recur and name
+    Phrases end the runs of English words between stop words and punctuation, recur, and name
     things. Whole descriptions are clustered by k-means on the TF-IDF of all those phrases, which
     are hashed so that there is no vocabulary to limit. A cluster's theme is the phrases that stand
     out in it, named after the commonest, and a home is tagged only if it uses one of them. The list
@@ -66,26 +66,47 @@ def description_themes(spark: SparkSession, source: Source, themes: int = 16) ->
 
 
 def _mentions(homes: DataFrame) -> DataFrame:
-    """Each home's phrases, except names of places and sellers, and how they are used."""
+    """Each home's phrases and how it uses them.
+
+    A run's phrase is its last word, or its last two if they mostly go together, as in "bus stop".
+    """
+    runs = materialize(_runs(homes))
+    endings = materialize(runs.groupBy("head", "ending").count())
+    heads = endings.groupBy("head").agg(F.sum("count").alias("all"))
+    together = F.when(2 * F.col("count") > F.col("all"), F.col("ending"))
+    phrases = attach(endings, heads, ["head"]).select("ending", F.coalesce(together, "head"))
+    return (
+        attach(runs, phrases.toDF("ending", "phrase"), ["ending"])
+        .groupBy(CODE, "phrase")
+        .agg(F.count("*").alias("mentions"), F.avg("as_thing").alias("as_thing"))
+    )
+
+
+def _runs(homes: DataFrame) -> DataFrame:
+    """The ends of every run of words in every description, except names of places and sellers."""
     stop_words = "|".join(map(re.escape, StopWordsRemover.loadDefaultStopWords("english")))
     letter = r"[\p{L}\p{M}]"
     word = rf"(?!(?:{stop_words})(?!{letter})){letter}{{3,}}+"
     text = single_line(F.regexp_replace(F.lower("description"), _MARKUP, " "))
-    token = rf"{word}(?: {word})?|{letter}+|\S"
+    token = rf"{word}(?: {word})*+|{letter}+|\S"
     in_context = F.arrays_zip(
         F.concat(F.lit([".", "."]), "tokens").alias("left"),
-        F.concat(F.lit(["."]), "tokens").alias("phrase"),
+        F.concat(F.lit(["."]), "tokens").alias("run"),
         F.col("tokens").alias("right"),
     )
-    as_thing = indicator(F.col("left").isin(*_BEFORE_THINGS) | F.col("right").isin(*_AFTER_THINGS))
+    words = F.split("run", " ")
+    framed = F.col("left").isin(*_BEFORE_THINGS) | F.col("right").isin(*_AFTER_THINGS)
     return (
         homes.withColumn("tokens", F.regexp_extract_all(text, F.lit(token), 0))
         .select(CODE, lower_words("names").alias("names"), "tokens")
         .select(CODE, "names", F.inline(in_context))
-        .where(F.col("phrase").rlike(f"^{word}"))
-        .where(~F.arrays_overlap(F.split("phrase", " "), "names"))
-        .groupBy(CODE, "phrase")
-        .agg(F.count("*").alias("mentions"), F.max(as_thing).alias("as_thing"))
+        .where(F.col("run").rlike(f"^{word}") & ~F.arrays_overlap(words, "names"))
+        .select(
+            CODE,
+            F.substring_index("run", " ", -1).alias("head"),
+            F.substring_index("run", " ", -2).alias("ending"),
+            indicator(framed & (F.size(words) <= 2)).alias("as_thing"),
+        )
     )
 
 
@@ -101,7 +122,8 @@ def _cluster_homes(uses: DataFrame, clusters: int) -> DataFrame:
     # One more home without phrases keeps the weight of a phrase that all others use above zero.
     blank = homes.limit(1).withColumn("phrases", F.slice("phrases", 1, 0))
     weights = Pipeline(stages=stages).fit(homes.union(blank))
-    points = materialize(weights.transform(homes).select(CODE, "features").sortWithinPartitions(CODE))
+    points = weights.transform(homes).select(CODE, "features")
+    points = materialize(points.sortWithinPartitions(CODE))
 
     def fit(seed: int) -> KMeansModel:
         return KMeans(k=clusters, seed=seed, maxIter=12, distanceMeasure="cosine").fit(points)
@@ -117,8 +139,9 @@ def _marking_phrases(uses: DataFrame, clustered: DataFrame) -> DataFrame:
     counts = uses.join(clustered, CODE).groupBy("phrase", "homes", "cluster").count()
     by_chance = F.col("homes") * F.col("share")
     deviation = F.sqrt(by_chance * (1 - F.col("share")))
+    leading = keep_one_per_key(counts, ["phrase"], [F.desc("count"), "cluster"])
     return (
-        attach(keep_one_per_key(counts, ["phrase"], [F.desc("count"), "cluster"]), shares, ["cluster"])
+        attach(leading, shares, ["cluster"])
         .where(F.col("count") >= _MARKING_SHARE * F.col("homes"))
         .where(F.col("count") >= by_chance + _MARKING_DEVIATIONS * deviation)
     )
