@@ -8,6 +8,8 @@ Null ids, languages and texts, repeated rows and further columns are all allowed
 that the stages call say what becomes of them. No documents give no rows.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +18,7 @@ from homeledger.llm.quality import keep_quality_documents
 from homeledger.llm.queries import packing_plan, read_table
 from homeledger.llm.simhash import drop_near_duplicates
 from homeledger.llm.substrings import remove_repeated_passages
-from homeledger.sources.scratch import materialize
+from homeledger.sources.scratch import materialize_outcome
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,7 +59,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the ``documents`` table in a folder."""
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        docs = materialize_outcome(spark, partial(stage, spark, docs, sf_dir))
     return docs
 
 
