@@ -1,7 +1,7 @@
 """Working space in the cluster's shared folder, where results outlive any one executor."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import cache
@@ -42,10 +42,24 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts lineage in a way that survives lost executors. Unlike a checkpoint, the copy is
     columnar and has a known size, so later steps prune it and pick their joins on real numbers.
     """
-    spark, scope = rows.sparkSession, _scope_folder.get()
-    path = f"{scope}/{uuid4().hex}" if scope else fresh_folder(spark, "step")
+    return _stored(rows, _step_folder(rows.sparkSession))
+
+
+def materialize_outcome(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what ``build`` returns, and then remove the copies that it made on the way."""
+    path = _step_folder(spark)
+    with scratch_scope(spark):
+        return _stored(build(), path)
+
+
+def _step_folder(spark: SparkSession) -> str:
+    scope = _scope_folder.get()
+    return f"{scope}/{uuid4().hex}" if scope else fresh_folder(spark, "step")
+
+
+def _stored(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 @contextmanager
