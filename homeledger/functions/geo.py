@@ -25,7 +25,7 @@ def wrapped_position() -> dict[str, Column]:
         "latitude": 90 - F.abs(from_south_pole - 180),
         "longitude": F.pmod(F.col("longitude") + far_side + 180, F.lit(360)) - 180,
     }
-    return {name: F.when(valid_position(), F.col(name)).otherwise(wrapped[name]) for name in wrapped}
+    return {key: F.when(valid_position(), F.col(key)).otherwise(wrapped[key]) for key in wrapped}
 
 
 def haversine_km(lat1: str, lon1: str, lat2: str, lon2: str) -> Column:

@@ -20,8 +20,8 @@ HORIZON_DAYS = 7
 def removal_risk(spark: SparkSession, source: Source) -> DataFrame:
     """Give each advert of a week ago its chance of being gone now, beside whether it is.
 
-    The model learns from the history up to that cutoff alone, so the last week is a fair test. Every
-    date takes part, and a label weighs less the more of its scrape's announced adverts are missing.
+    The model learns from the history up to that cutoff alone, so the last week is a fair test.
+    Every date takes part; a label weighs less the more adverts its scrape announced but lacks.
     """
     market = Market.open(spark, source)
     past = market.calendar.earlier_by(HORIZON_DAYS)

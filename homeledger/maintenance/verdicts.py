@@ -14,7 +14,6 @@ from homeledger.plans.market import Market, Source
 from homeledger.plans.memberships import unordered_pairs
 from homeledger.plans.review_queue import MATCH_COLUMNS, review_queue
 from homeledger.plans.staging import MEMBERSHIP_FEEDS, VERDICT_FEEDS
-from homeledger.sources.scratch import materialize
 
 _ROW_KEY = ["feed", ROW_ID]
 

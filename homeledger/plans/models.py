@@ -27,8 +27,10 @@ class Model:
     partition_by: str | None = None
 
     def table(self, market: Market) -> StoredTable:
-        follow = SqlName(self.layer, self.name).follow
-        return market.table(self.layer, self.name, partition_by=self.partition_by, on_publish=follow)
+        sql_name = SqlName(self.layer, self.name)
+        return market.table(
+            self.layer, self.name, partition_by=self.partition_by, on_publish=sql_name.follow
+        )
 
     def publish(self, market: Market, label: str | None = None) -> DataFrame:
         """Build the table, replace the stored one, and return it as read back."""
@@ -96,6 +98,6 @@ MODELS = (SNAPSHOTS, DISTINCT_PAIRS, STATUS, QUEUE, DAILY_STOCK, LATEST_STOCK, A
 
 
 def offer_to_sql(market: Market) -> None:
-    """Make the nine stored tables readable as ``<layer>.<name>``. Later writes keep them current."""
+    """Let SQL read the nine stored tables as ``<layer>.<name>``, now and after later writes."""
     for model in MODELS:
         SqlName(model.layer, model.name).register(model.table(market))

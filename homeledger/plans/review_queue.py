@@ -126,11 +126,12 @@ def _leading_pairs(adverts: DataFrame, crowd_rows: int) -> DataFrame:
         return F.struct(F.min(f"{name}.least").alias("least"), F.max(f"{name}.most").alias("most"))
 
     unjudged = ~(F.col("first_judged") & F.col("second_judged"))
-    apart = F.expr(f"first_agency <> second_agency AND (first_{GROUP} = second_{GROUP}) IS NOT TRUE")
+    other_group = F.expr(f"(first_{GROUP} = second_{GROUP}) IS NOT TRUE")
+    is_open = F.expr("first_agency <> second_agency") & other_group & unjudged
     own_code = F.struct(F.col(CODE).alias("least"), F.col(CODE).alias("most"))
     partners = adverts.withColumn("value", own_code).drop(CODE)
     reach = materialize(
-        gather_nearby(adverts, partners, MATCH_KM, extremes, ["price"], apart & unjudged, crowd_rows)
+        gather_nearby(adverts, partners, MATCH_KM, extremes, ["price"], is_open, crowd_rows)
         .groupBy(_FIRST_CODE, f"first_{GROUP}")
         .agg(extremes("second_value").alias("partner"))
     )

@@ -27,7 +27,7 @@ class SqlName:
     def register(self, table: StoredTable) -> None:
         """Point the name at the table's current version."""
         schema = table.read().schema
-        columns = ", ".join(_described(name, COLUMN_DESCRIPTIONS.get(name)) for name in schema.names)
+        columns = ", ".join(map(_described, schema.names))
         table.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {self.layer}")
         table.spark.sql(
             f"CREATE OR REPLACE VIEW {self} ({columns})"
@@ -66,7 +66,8 @@ def _typed(field: StructField, present: bool) -> str:
     return f"CAST({name if present else 'NULL'} AS {field.dataType.simpleString()}) AS {name}"
 
 
-def _described(name: str, description: str | None) -> str:
+def _described(name: str) -> str:
+    description = COLUMN_DESCRIPTIONS.get(name)
     return f"{_quoted(name)} COMMENT {_literal(description)}" if description else _quoted(name)
 
 

@@ -96,9 +96,8 @@ def scrape_trust(market: Market, until: Column) -> DataFrame:
         .groupBy("alert_name", DATE)
         .agg(F.max(received).alias("received"), F.max("expected_adverts").alias("expected"))
     )
-    due = searches.groupBy("alert_name").agg(
-        F.explode(F.sequence(F.min(DATE), F.max(DATE))).alias(DATE), F.avg("expected").alias("usual")
-    )
+    every_day = F.explode(F.sequence(F.min(DATE), F.max(DATE))).alias(DATE)
+    due = searches.groupBy("alert_name").agg(every_day, F.avg("expected").alias("usual"))
     got, owed = F.sum(default_if_null("received", 0)), F.sum(F.coalesce("expected", "usual"))
     trust = F.pow((got + 1) / (owed + 1), _TRUST_POWER).alias("trust")
     return materialize(attach(due, searches, ["alert_name", DATE]).groupBy(DATE).agg(trust))

@@ -71,8 +71,8 @@ class Sources:
 
     def has_landed(self, name: str) -> bool:
         """False while a source is a folder that still awaits its first file."""
-        location = self.locations[name]
-        return location.startswith(CATALOG_PREFIX) or not files.is_empty_folder(self.spark, location)
+        place = self.locations[name]
+        return place.startswith(CATALOG_PREFIX) or not files.is_empty_folder(self.spark, place)
 
     def _files(self, name: str) -> DataFrame:
         """The files under their own schema: given ours, Spark would read a lost column as nulls."""

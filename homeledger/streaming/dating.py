@@ -63,7 +63,8 @@ class SightingStream:
             redated = loads.subtract(applied).join(applied, LOAD_ID, "left_semi")
             if not redated.isEmpty():
                 pages = now.dated_pages.join(redated, [LOAD_ID, DATE], "left_semi")
-                sightings = sightings.union(date_adverts(self._wanted(now.staged("adverts")), pages))
+                again = date_adverts(self._wanted(now.staged("adverts")), pages)
+                sightings = sightings.unionByName(again)
         merge(sightings)
         self.quarantine.replace(drop_copies(undated_adverts(rows, now.dated_pages), [ROW_ID]))
         self._applied_loads.replace(loads)

@@ -60,8 +60,8 @@ def test_two_large_groups_on_one_site_store_no_more_rows_than_they_have(spark, m
 
 def test_a_position_out_of_range_is_queued_with_the_place_it_leads_to(spark, tmp_path):
     landing = Landing()
-    for code, position in enumerate([(10, 181), (10, -179), (91, 0), (89, 180), (None, 0)]):
-        landing.advert(code, [1], agency=str(code), price=5, latitude=position[0], longitude=position[1])
+    for code, (north, east) in enumerate([(10, 181), (10, -179), (91, 0), (89, 180), (None, 0)]):
+        landing.advert(code, [1], agency=str(code), price=5, latitude=north, longitude=east)
     assert tuples(queued_pairs(spark, landing.write(tmp_path)), *PAIR) == [("0", "1"), ("2", "3")]
 
 
@@ -72,7 +72,7 @@ def test_the_sheet_folder_holds_just_the_latest_export(spark, tmp_path):
 
     landing, here = Landing(), {"latitude": 0, "longitude": 0}
     landing.advert(1, [1], agency="a", price=7, size=90, description=' A "b",\n\tc\\ é ', **here)
-    landing.advert(2, [1], agency="b", price=7, rooms=2, description=" ", latitude=0.001, longitude=0)
+    landing.advert(2, [1], price=7, rooms=2, description=" ", latitude=0.001, longitude=0)
     landing.advert(3, [1], agency="a", price=8, **here).advert(4, [1], agency="b", price=8, **here)
     export(four_day_market(), "earlier")
     link = "https://example.invalid/listing/{}/".format
