@@ -22,6 +22,7 @@ from pyarrow.fs import FileSelector, FileType
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import datasource as ds
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -68,12 +69,14 @@ def read_warc(
 ) -> DataFrame:
     """The records under ``path``; none for an empty folder. Option: ``partition_bytes``.
 
-    Call this once for each way of filtering. Spark 4.1 keeps the filters that were last pushed to
-    a Python source with its DataFrame, and would apply them to an unfiltered use of it as well.
+    If one query uses the records twice under different filters, call this once for each use: Spark
+    4.1 keeps a single set of pushed filters for each loaded Python source.
     """
     register(spark)
-    schema = ", ".join(f"{name} {COLUMNS[name]}" for name in columns)
-    return spark.read.load(qualified(spark, path), "warc", schema, **options)
+    schema = ", ".join(f"{name} {COLUMNS[name]}" for name in sorted({*columns, "content_length"}))
+    records = spark.read.load(qualified(spark, path), "warc", schema, **options)
+    # This always holds. It makes every query push its own filters and not inherit the last one's.
+    return records.where(F.col("content_length") >= 0).select(*columns)
 
 
 def write_warc(records: DataFrame, folder: str, **options: object) -> None:

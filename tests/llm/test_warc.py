@@ -81,6 +81,12 @@ def test_pushed_filters_select_what_spark_would(spark, crawl):
         assert ("Filter (" in plan_of(pushed)) == ("payload" in condition)
 
 
+def test_one_query_s_filter_does_not_stay_for_the_next(spark, crawl):
+    records = read_warc(spark, crawl, ["record_type"])
+    assert records.where("record_type = 'request'").count() == len(LAYOUTS)
+    assert records.count() == len(RECORDS) * len(LAYOUTS)
+
+
 def test_an_unwanted_payload_is_never_inflated(spark, tmp_path):
     large = gzip_member(record("resource", "x:large", random.Random(0).randbytes(10**6)), 1)
     damaged = large[:-9_000] + bytes(9_000)
