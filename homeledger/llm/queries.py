@@ -43,17 +43,16 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
-def packing_plan(docs: DataFrame) -> DataFrame:
-    """Where each piece of each document lies in sequences of 2048 tokens, with its ids' CRC-32."""
+def document_pieces(docs: DataFrame) -> DataFrame:
+    """The documents' ids in pieces of at most 2048, each with its CRC-32."""
     bpe = ByteBpe(docs.sparkSession, tokenizer_path(BYTE_VOCABULARY))
-    pieces = cut_pieces(docs, bpe.encode, PACKING_END_ID)
-    checksum = F.crc32("ids").alias("ids_crc32")
-    return pack(pieces.select("doc_id", "start", "length", checksum, "doc_tokens"))
+    pieces = cut_pieces(docs, bpe.encode, PACKING_END_ID).withColumn("ids_crc32", F.crc32("ids"))
+    return pieces.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "ids")
 
 
 def packed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The packing plan of all documents."""
-    return packing_plan(read_table(spark, sf_dir, "documents"))
+    """Where each piece of each document lies in sequences of 2048 tokens."""
+    return pack(document_pieces(read_table(spark, sf_dir, "documents")).drop("ids"))
 
 
 def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -66,8 +66,9 @@ def test_the_cleaned_texts_are_what_is_packed(stages):
     for row in stages["pii_masking"]:
         ids = [*library_ids(tokenizer, row.text), 1]
         for start in range(0, len(ids), 2048):
-            wanted.add((row.doc_id, start, crc32(packed(ids[start : start + 2048]))))
-    assert {(p.doc_id, p.start, p.ids_crc32) for p in stages["packing"]} == wanted
+            wanted.add((row.doc_id, start, packed(ids[start : start + 2048])))
+    assert {(p.doc_id, p.start, p.ids) for p in stages["packing"]} == wanted
+    assert all(piece.ids_crc32 == crc32(piece.ids) for piece in stages["packing"])
 
 
 def test_an_empty_table_passes_through_all_stages(spark, tmp_path):
