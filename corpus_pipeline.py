@@ -13,9 +13,10 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from homeledger.llm.packing import pack
 from homeledger.llm.pii import mask_personal_data
 from homeledger.llm.quality import keep_quality_documents
-from homeledger.llm.queries import packing_plan, read_table
+from homeledger.llm.queries import document_pieces, read_table
 from homeledger.llm.simhash import drop_near_duplicates
 from homeledger.llm.substrings import remove_repeated_passages
 from homeledger.sources.scratch import materialize_outcome
@@ -42,8 +43,8 @@ def pii_masking(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize the documents, and return each piece's place in sequences of 2048 tokens."""
-    return packing_plan(docs)
+    """Tokenize the documents, and return each piece's ids and place in sequences of 2048."""
+    return pack(document_pieces(docs))
 
 
 STAGES = [
