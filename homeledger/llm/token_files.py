@@ -25,8 +25,9 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from homeledger.llm.expressions import whole_text
 from homeledger.llm.tasks import open_store, prepare_for_text, qualified
-from homeledger.llm.tokens import ID, Encoder, binary_array, byte_view, repeated_id
+from homeledger.llm.tokens import ID, Encoder, binary_array, byte_view
 from homeledger.sources import files
 from homeledger.sources.scratch import materialize
 
@@ -59,8 +60,9 @@ def write_token_files(
     if "manifest" in files.list_names(spark, folder):
         raise FileExistsError(f"{folder} already holds token files")
 
-    def write_shard(documents: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        batches = _sequence_batches(documents, id_type, sequence_length, batch_sequences)
+    def write_shard(blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        documents = ((block["id"], encode.encode_block(block["text"])) for block in blocks)
+        batches = _sequence_batches(documents, end_id, id_type, sequence_length, batch_sequences)
         if first := next(batches, None):
             shard = TaskContext.get().partitionId()
             file = f"shards/{shard:06d}-{uuid4().hex}.arrows"
@@ -73,7 +75,7 @@ def write_token_files(
         docs.select(docs[id_column].cast("long").alias("id"), docs[text_column].alias("text"))
         .repartitionByRange(*order)
         .sortWithinPartitions(*order)
-        .select("id", F.concat(encode(F.col("text")), repeated_id(end_id)).alias("ids"))
+        .withColumn("text", whole_text("text"))
         .mapInArrow(write_shard, _SHARD_SCHEMA)
     )
     # This window is over one row per shuffle partition.
@@ -119,16 +121,21 @@ class TokenSequences:
 
 
 def _sequence_batches(
-    documents: Iterator[pa.RecordBatch], id_type: pa.DataType, length: int, batch_sequences: int
+    documents: Iterator[tuple[pa.Array, pa.Array]],
+    end_id: int,
+    id_type: pa.DataType,
+    length: int,
+    batch_sequences: int,
 ) -> Iterator[pa.RecordBatch]:
-    """Cut a stream of documents into batches of sequences, all full but the last."""
+    """Cut blocks of (doc ids, token ids) into batches of sequences, all full but the last."""
     size = length * batch_sequences
     ids, ends, doc_ids = np.empty(0, ID), np.empty(0, np.int64), pa.array([], pa.int64())
-    for block in documents:
-        data, offsets = byte_view(block["ids"])
-        ends = np.concatenate([ends, len(ids) + offsets[1:] // ID.itemsize])
-        ids = np.concatenate([ids, data.view(ID)])
-        doc_ids = pa.concat_arrays([doc_ids, block["id"]])
+    for more_doc_ids, encoded in documents:
+        data, offsets = byte_view(encoded)
+        text_ends = offsets[1:] // ID.itemsize
+        ends = np.concatenate([ends, len(ids) + text_ends + np.arange(len(text_ends)) + 1])
+        ids = np.concatenate([ids, np.insert(data.view(ID), text_ends, end_id)])
+        doc_ids = pa.concat_arrays([doc_ids, more_doc_ids])
         while len(ids) >= size:
             ended = np.searchsorted(ends, size, side="right")
             yield _sequence_batch(ids[:size], ends[:ended], doc_ids[:ended], id_type, length)
