@@ -4,7 +4,7 @@ import sys
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from hashlib import md5
-from itertools import count
+from itertools import batched, count
 from math import inf
 
 import numpy as np
@@ -14,13 +14,16 @@ from pyspark import cloudpickle
 # Ship these functions with the job, so that executors do not need the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+_BATCHES_PER_SHARE = 200
+
 
 def local_leaders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each node among a partition's edges, the best-ranked node that they connect it to."""
-    batches = list(batches)
-    if not batches:
-        return
-    edges = pa.Table.from_batches(batches)
+    """For each node in a bounded share of edges, the best-ranked node that they connect it to."""
+    for share in batched(batches, _BATCHES_PER_SHARE):
+        yield _leaders(pa.Table.from_batches(share))
+
+
+def _leaders(edges: pa.Table) -> pa.RecordBatch:
     ends = pa.concat_arrays(edges["a"].chunks + edges["b"].chunks).dictionary_encode()
     indices = ends.indices.to_numpy()
     rank = np.empty(len(ends.dictionary), np.int64)
@@ -28,7 +31,7 @@ def local_leaders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     by_rank = np.argsort(rank)
     a, b = np.split(np.argsort(by_rank)[indices], 2)
     nodes = ends.dictionary.take(by_rank)
-    yield pa.record_batch({"node": nodes, "leader": nodes.take(least_reachable(a, b, len(rank)))})
+    return pa.record_batch({"node": nodes, "leader": nodes.take(least_reachable(a, b, len(rank)))})
 
 
 def least_reachable(a: np.ndarray, b: np.ndarray, nodes: int) -> np.ndarray:
