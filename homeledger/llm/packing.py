@@ -19,9 +19,6 @@ from homeledger.sources.scratch import materialize
 
 SEQUENCE_LENGTH = 2048
 
-# The pieces of one length are ranked in this many groups, so that a common length is spread out.
-_SALTS = 4096
-
 
 class Pattern(NamedTuple):
     """``count`` packs of ``used`` tokens, each filled in order by (length, how many) runs."""
@@ -76,15 +73,17 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE_LENGTH) -> DataFrame:
 
     Only ``length`` is looked at, and must be from 1 to ``capacity``. Other columns are carried
     through a shuffle, so pass just those that are needed; any with those two names are replaced.
-    Pieces of equal length are placed in the order of a hash of their rows, whatever the input's
-    partitions, and repeated rows each get a place. No pieces give no rows.
+    Pieces of equal length are placed in the order of a hash of their rows, whatever the number
+    of partitions, and repeated rows each get a place. No pieces give no rows.
     """
     spark = pieces.sparkSession
     prepare_for_text(spark)
+    # The pieces of one length are ranked in this many groups, so a common length is spread out.
+    salts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     salted = materialize(
         pieces.drop("sequence_id", "offset")
         .select(F.struct("*").alias("piece"), F.xxhash64("*").alias("hash"), "length")
-        .withColumn("salt", F.pmod("hash", F.lit(_SALTS)))
+        .withColumn("salt", F.floor(F.col("hash") * (salts / 2**64)))
     )
     valid = F.when(F.col("length").between(1, capacity), F.col("length"))
     histogram = dict(salted.groupBy(valid).count().collect())
@@ -115,8 +114,8 @@ def assemble_sequences(
     ``lengths`` are the pieces' in order, for attention masks. A sequence is padded to ``capacity``
     unless its length is a power of two, which batches well as it is.
     """
-    pieces = F.array_sort(F.collect_list(F.struct("offset", "length", "ids")))
-    sequences = packed.groupBy("sequence_id").agg(pieces.alias("pieces"), F.sum("length").alias("n"))
+    pieces = F.array_sort(F.collect_list(F.struct("offset", "length", "ids"))).alias("pieces")
+    sequences = packed.groupBy("sequence_id").agg(pieces, F.sum("length").alias("n"))
     ids = F.aggregate("pieces.ids", F.lit(b""), lambda so_far, more: F.concat(so_far, more))
     length = F.when(F.bit_count("n") == 1, F.col("n")).otherwise(capacity)
     padded = id_slice(F.concat(ids, repeated_id(pad_id, capacity)), F.lit(0), length)
