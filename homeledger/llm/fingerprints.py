@@ -25,7 +25,7 @@ from homeledger.llm.expressions import (
     tag_position,
     whole_text,
 )
-from homeledger.llm.tasks import prepare_for_text
+from homeledger.session import prepare_session
 
 # Han and kana are written without spaces, so each of their characters counts as a word.
 _UNSPACED = r"[\u2E80-\u9FFF]"
@@ -46,7 +46,7 @@ def with_order_minhash(
     get equal fingerprints. A null text has that of an empty one, and so has one without words. All
     rows and all other columns stay as they are.
     """
-    prepare_for_text(docs.sparkSession)
+    prepare_session(docs.sparkSession)
     text = whole_text(docs[text_column])
     words = split_words(F.regexp_replace(text, _UNSPACED, " $0 "))
     units = F.array_append(F.split(text, "") if by_character else words, "")

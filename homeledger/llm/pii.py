@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from homeledger.llm.expressions import find_all, free_name, let, row_key, splice, whole_text
 from homeledger.llm.mentions import base_mentions, identifier_mentions
-from homeledger.llm.tasks import prepare_for_text
+from homeledger.session import prepare_session
 from homeledger.sources.scratch import materialize
 
 DISCOVERED = "identifier"
@@ -111,7 +111,7 @@ def _mentions_by_row(docs: DataFrame, doc_id: Column, text: Column) -> DataFrame
             _patterns(mention).alias("patterns"),
         )
 
-    prepare_for_text(docs.sparkSession)
+    prepare_session(docs.sparkSession)
     mentions = F.transform(let(whole_text(text), all_mentions), anonymous)
     return materialize(docs.select(row_key(doc_id, text).alias("key"), mentions.alias("mentions")))
 

@@ -23,9 +23,9 @@ from homeledger.llm.expressions import (
     total,
     whole_text,
 )
-from homeledger.llm.tasks import prepare_for_text
 from homeledger.operators.joins import broadcast_if_small
-from homeledger.operators.ranking import top_per_key
+from homeledger.operators.ranking import keep_one_per_key, top_per_key
+from homeledger.session import prepare_session
 from homeledger.sources.scratch import materialize
 
 BASE_COLUMNS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
@@ -103,34 +103,35 @@ def jensen_shannon_distance(one: Column, other: Column) -> Column:
 def _verdicts(
     docs: DataFrame, rules: QualityRules, doc_id: Column, text: Column, language: Column
 ) -> DataFrame:
-    prepare_for_text(docs.sparkSession)
+    prepare_session(docs.sparkSession)
     texts = docs.select(
         row_key(doc_id, text, language).alias("key"),
         whole_text(text).alias("text"),
         language.alias("language"),
     )
     profiles = materialize(_profiles(texts, _common_words(texts, rules.common_words), rules))
-
-    samples = profiles.where(~F.col("base_failed")).select("language", "characters", "words")
-    samples = samples.distinct()
-    enough = F.count("*") >= rules.min_reference_documents
-    usual_characters = F.when(enough, _median_shares("characters", len(_RARER_CLASSES) + 3))
-    usual_words = F.when(enough, _median_shares("words", rules.common_words + 1))
-    references = samples.groupBy("language").agg(
-        usual_characters.alias("usual_characters"), usual_words.alias("usual_words")
-    )
-    of_all_languages = materialize(samples.agg(usual_characters.alias("shares"))).scalar()
-
-    references = broadcast_if_small(materialize(references), _BROADCAST_LANGUAGES)
     return (
-        profiles.join(references, "language", "left")
-        .withColumn("usual_characters", F.coalesce("usual_characters", of_all_languages))
+        _with_references(profiles, rules)
         .withColumn("character_distance", _distance_from_usual("characters"))
         .withColumn("word_distance", _distance_from_usual("words"))
         .withColumn("kept", ~F.col("base_failed") & ~_diverges(rules))
     )
 
 
+def _with_references(profiles: DataFrame, rules: QualityRules) -> DataFrame:
+    """Add the language's median histograms, towards which a family of near copies counts once."""
+    passing = profiles.where(~F.col("base_failed"))
+    originals = materialize(keep_one_per_key(passing, ["language", "family"], ["key"]))
+    enough = F.count("*") >= rules.min_reference_documents
+    characters = F.when(enough, _median_shares("characters", len(_RARER_CLASSES) + 3))
+    words = F.when(enough, _median_shares("words", rules.common_words + 1))
+    medians = characters.alias("usual_characters"), words.alias("usual_words")
+    references = materialize(originals.groupBy("language").agg(*medians))
+    of_all_languages = materialize(originals.agg(medians[0])).scalar()
+    joined = profiles.join(broadcast_if_small(references, _BROADCAST_LANGUAGES), "language", "left")
+    return joined.withColumn("usual_characters", F.coalesce("usual_characters", of_all_languages))
+
+
 def _distance_from_usual(histogram: str) -> Column:
     return jensen_shannon_distance(F.col(histogram), F.col(f"usual_{histogram}"))
 
@@ -195,9 +196,12 @@ def _profiles(texts: DataFrame, common_words: DataFrame, rules: QualityRules) ->
     characters = F.concat(F.array(lower_case, spaces, symbols), "by_class")
     words = F.array_append("by_word", F.col("n_words") - total(F.col("by_word")))
     repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")
+    # A MinHash of the text: near copies mostly agree on the two windows with the least hashes.
+    least = F.transform(F.slice("windows", 1, 2), lambda w: F.slice(split, tag_position(w) + 1, 3))
     return measured.select(
         "key",
         "language",
+        F.xxhash64(least).alias("family"),
         "n_chars",
         *BASE_COLUMNS,
         ((F.col("n_words") < rules.min_words) | repetitive).alias("base_failed"),

@@ -37,6 +37,7 @@ def jumble(seed):
 
 ROWS = [*CLEAN, *((doc_id, text, "en") for doc_id, text in JUNK.items()), (None, JUNK[201], None)]
 ROWS += [(300 + n, JUNK[200], "en") for n in range(100)]
+ROWS += [(800 + n, f"{JUNK[200]} {n}", "de") for n in range(100)]
 ROWS += [(500 + n, text, "en") for n, text in enumerate(ODD_TEXTS)]
 ROWS += [(600 + n, jumble(n), "jumble") for n in range(15)]
 ROWS += [(700, prose(7, 60_000), "en"), (701, "buy now " * 20_000, "en")]
