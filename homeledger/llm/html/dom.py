@@ -75,7 +75,8 @@ class Element:
 def parse(html: str) -> Element:
     """The page's tree, with character references decoded and white space collapsed."""
     builder = _TreeBuilder()
-    builder.feed(html)
+    # Python refuses to convert a number of thousands of digits. Eight are already out of range.
+    builder.feed(re.sub(r"&#0*(\d{1,8})\d*", r"&#\1", html, flags=re.ASCII))
     builder.close()
     builder.end_run()
     _unmark_page_frames(builder.root)

@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+from hypothesis import HealthCheck, settings
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -11,6 +12,11 @@ from tests.compare import table
 
 DOCUMENT_SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 
+# The same examples on every run, however busy the machine is.
+repeatable = settings(
+    max_examples=300, derandomize=True, deadline=None, suppress_health_check=[HealthCheck.too_slow]
+)
+
 _COMMON_WORDS = {
     "en": "the of and to a in is that for it".split(),
     "de": "der die und in den von zu das mit sich".split(),

@@ -7,7 +7,7 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from hypothesis import given, settings
+from hypothesis import given
 from hypothesis import strategies as st
 from tokenizers import Tokenizer, models
 
@@ -22,6 +22,7 @@ from tests.llm.corpus import (
     library_tokenizer,
     packed,
     prose,
+    repeatable,
     unpacked,
     with_clashes,
 )
@@ -49,7 +50,7 @@ def bpe(spark):
     return ByteBpe(spark, tokenizer_path(BYTE_VOCABULARY))
 
 
-@settings(max_examples=300, deadline=None)
+@repeatable
 @given(st.lists(st.text() | st.lists(st.sampled_from(FRAGMENTS), max_size=30).map("".join)))
 def test_any_block_encodes_like_the_library_and_decodes_to_itself(vocabulary, library, texts):
     encoded = vocabulary.encode(pa.array(texts, pa.string()))
@@ -57,7 +58,7 @@ def test_any_block_encodes_like_the_library_and_decodes_to_itself(vocabulary, li
     assert vocabulary.decode(encoded).to_pylist() == texts
 
 
-@settings(deadline=None)
+@repeatable
 @given(st.lists(st.integers(0, 300) | st.integers(0, 50_300)))
 def test_any_ids_decode_like_the_library(vocabulary, library, ids):
     (text,) = vocabulary.decode(pa.array([packed(ids)])).to_pylist()

@@ -8,7 +8,7 @@ from homeledger.llm.html.dom import parse
 from homeledger.llm.html.extraction import extract_main_text
 from homeledger.llm.html.wrapper import main_texts
 from tests.compare import table, tuples
-from tests.llm.corpus import prose, with_clashes
+from tests.llm.corpus import prose, repeatable, with_clashes
 
 PAGE_SCHEMA = "page_id long, url string, html string"
 NOTICE = prose(9_000, 150)
@@ -82,6 +82,7 @@ def test_copies_and_a_popular_paragraph_are_not_template():
     assert extracted(*pages[:2]) == ["\n\n".join(article(3))] * 2
 
 
+@repeatable
 @given(st.lists(st.lists(st.sampled_from(MARKUP)).map("".join), min_size=1, max_size=4))
 def test_broken_markup_gives_trimmed_blocks(pages):
     for text in extracted(*pages):
@@ -89,6 +90,10 @@ def test_broken_markup_gives_trimmed_blocks(pages):
         assert all(block == " ".join(block.split()) != "" for block in blocks)
 
 
+def test_character_references_of_any_length():
+    assert extracted(f"&#{'0' * 5_000}65;&#{'9' * 5_000};") == ["A\ufffd"]
+
+
 def test_very_deep_and_very_wide_pages():
     deep = "<div>" * 20_000 + "Deep text"
     wide = "".join(f"<div class=w{chr(0x4E00 + n)}>Line {n}</div>" for n in range(5_000))

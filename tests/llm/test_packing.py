@@ -18,6 +18,7 @@ from tests.llm.corpus import (
     library_tokenizer,
     packed,
     prose,
+    repeatable,
     unpacked,
     with_clashes,
 )
@@ -52,6 +53,7 @@ def test_a_piece_goes_into_the_shortest_pack_with_room():
     ]
 
 
+@repeatable
 @given(st.dictionaries(st.integers(1, 40), st.integers(1, 30)))
 def test_patterns_equal_placing_the_pieces_one_by_one(histogram):
     patterns = shortest_pack_first(histogram, 40)

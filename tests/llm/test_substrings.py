@@ -6,7 +6,7 @@ from hypothesis import strategies as st
 
 from homeledger.llm.substrings import chunk_bounds, remove_repeated_passages
 from tests.compare import tuples
-from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashes
+from tests.llm.corpus import ODD_TEXTS, documents, prose, repeatable, with_clashes
 
 PASSAGE, PHRASE = prose(1_000, 55), prose(1_001, 12)
 UNSPACED = "".join(chr(0x4E00 + n * 37 % 2_000) for n in range(300))
@@ -38,6 +38,7 @@ def cleaned(docs):
     return remove_repeated_passages(docs, with_report=True)
 
 
+@repeatable
 @given(st.text(max_size=400) | st.text("ab é\n", max_size=400))
 def test_chunks_are_whole_characters_and_make_up_the_text(text):
     assert "".join(chunks(text)) == text and all(chunks(text))
