@@ -120,7 +120,7 @@ def _cluster_homes(uses: DataFrame, clusters: int) -> DataFrame:
         IDF(inputCol="uses", outputCol="features"),
     ]
     # One more home without phrases keeps the weight of a phrase that all others use above zero.
-    blank = homes.limit(1).withColumn("phrases", F.slice("phrases", 1, 0))
+    blank = homes.sparkSession.range(0, 1, 1, 1).select(F.lit(""), F.array())
     weights = Pipeline(stages=stages).fit(homes.union(blank))
     points = weights.transform(homes).select(CODE, "features")
     points = materialize(points.sortWithinPartitions(CODE))
