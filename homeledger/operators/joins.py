@@ -41,9 +41,13 @@ def attach(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "le
     return rows.join(lookup.withColumnsRenamed(keys), matches, how).drop(*keys.values())
 
 
-def broadcast_if_small(rows: DataFrame, most_rows: int) -> DataFrame:
-    """``rows``, marked for broadcast if a count shows that they are few. They are read twice."""
-    return F.broadcast(rows) if rows.count() <= most_rows else rows
+def broadcast_if_small(rows: DataFrame, most_rows: int, nested: str | None = None) -> DataFrame:
+    """``rows``, marked for broadcast if a count shows that they are few. They are read twice.
+
+    Each element of the array column ``nested`` counts as a row of its own.
+    """
+    counted = rows.select(F.explode_outer(nested)) if nested else rows
+    return F.broadcast(rows) if counted.count() <= most_rows else rows
 
 
 def flag_presence(rows: DataFrame, keys: DataFrame, on: Sequence[str], flag: str) -> DataFrame:
