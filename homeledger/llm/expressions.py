@@ -5,6 +5,9 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# Up to this many decisions, of under 100 bytes each, are sent to the texts. More take a shuffle.
+BROADCAST_DECISIONS = 500_000
+
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with ``value`` computed once.

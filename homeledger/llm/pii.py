@@ -14,8 +14,17 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from homeledger.llm.expressions import find_all, free_name, let, row_key, splice, whole_text
+from homeledger.llm.expressions import (
+    BROADCAST_DECISIONS,
+    find_all,
+    free_name,
+    let,
+    row_key,
+    splice,
+    whole_text,
+)
 from homeledger.llm.mentions import base_mentions, identifier_mentions
+from homeledger.operators.joins import broadcast_if_small
 from homeledger.session import prepare_session
 from homeledger.sources.scratch import materialize
 
@@ -66,6 +75,7 @@ def mask_personal_data(
     """
     doc_id, text, name = docs[id_column], docs[text_column], free_name(docs, "found")
     spans = materialize(_spans(_mentions_by_row(docs, doc_id, text), bootstrap))
+    spans = broadcast_if_small(spans, BROADCAST_DECISIONS, "spans")
     spans = spans.select(F.struct("*").alias(name))
     masked = splice(text, spans[name]["spans"], _mask)
     joined = docs.join(spans, row_key(doc_id, text) == spans[name]["key"], "left")

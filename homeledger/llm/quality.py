@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from homeledger.llm.expressions import (
+    BROADCAST_DECISIONS,
     let,
     row_key,
     sorted_ngrams,
@@ -84,6 +85,7 @@ def keep_quality_documents(
     """The rows that ``judge_documents`` keeps, with all their columns. Ids may be null or equal."""
     columns = docs[id_column], docs[text_column], docs[language_column]
     rejected = materialize(_verdicts(docs, rules, *columns).where(~F.col("kept")).select("key"))
+    rejected = broadcast_if_small(rejected, BROADCAST_DECISIONS)
     return docs.join(rejected, row_key(*columns) == rejected["key"], "left_anti")
 
 

@@ -16,9 +16,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from homeledger.llm.expressions import free_name, let, row_key, splice, total, whole_text
+from homeledger.llm.expressions import (
+    BROADCAST_DECISIONS,
+    free_name,
+    let,
+    row_key,
+    splice,
+    total,
+    whole_text,
+)
 from homeledger.llm.tasks import prepare_for_text
-from homeledger.operators.joins import attach
+from homeledger.operators.joins import attach, broadcast_if_small
 from homeledger.sources.scratch import materialize
 
 CHUNK_BYTES = 40
@@ -60,7 +68,9 @@ def remove_repeated_passages(
     chunks = materialize(texts.mapInArrow(partial(_chunk_texts, chunk_bytes), schema))
 
     name = free_name(docs, "passages")
-    passages = materialize(_passages(chunks, min_passage_bytes)).select(F.struct("*").alias(name))
+    passages = materialize(_passages(chunks, min_passage_bytes))
+    passages = broadcast_if_small(passages, BROADCAST_DECISIONS, "removed")
+    passages = passages.select(F.struct("*").alias(name))
     found = passages[name]
     changes = {text_column: splice(text, found["removed"], lambda span: F.lit(""))}
     if with_report:
