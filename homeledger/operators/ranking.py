@@ -9,6 +9,7 @@ from homeledger.sources.scratch import materialize
 
 Order = Sequence[Column | str]
 
+_FEW_COPIES = 100
 _REPEAT_CHUNK = 10_000
 
 
@@ -52,17 +53,22 @@ def number_rows(rows: DataFrame, order: Order, name: str) -> DataFrame:
     )
 
 
-def repeat_rows(rows: DataFrame, copies: str) -> DataFrame:
+def repeat_rows(rows: DataFrame, copies: str, at_most: int | None = None) -> DataFrame:
     """Emit each row ``copies`` times, in chunks that are dealt over all shuffle partitions.
 
     Their number is stated, because adaptive execution would judge the chunks by their few bytes.
+    If the caller knows that no row has over ``at_most`` copies, and that is few, nothing is dealt.
     """
+    rows = rows.where(F.col(copies) > 0)
+    if at_most is not None and at_most <= _FEW_COPIES:
+        numbers = F.sequence(F.lit(1), F.col(copies))
+        return rows.withColumn("_copy", F.explode(numbers)).drop(copies, "_copy")
+
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     starts = F.sequence(F.lit(1), F.col(copies), F.lit(_REPEAT_CHUNK))
     chunk = F.sequence("_start", F.least(F.col("_start") + (_REPEAT_CHUNK - 1), F.col(copies)))
     return (
-        rows.where(F.col(copies) > 0)
-        .withColumn("_start", F.explode(starts))
+        rows.withColumn("_start", F.explode(starts))
         .repartition(partitions, *rows.columns, "_start")
         .withColumn("_copy", F.explode(chunk))
         .drop(copies, "_start", "_copy")

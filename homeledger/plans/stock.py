@@ -31,8 +31,9 @@ def daily_stock(snapshots: DataFrame, presence: DataFrame, memberships: DataFram
     pass through a single join.
     """
     exceptions = materialize(_member_copies(presence, memberships).where(F.col("copies") != 1))
+    (most_copies,) = exceptions.agg(default_if_null(F.max("copies"), 1)).first()
     counted = snapshots.join(exceptions, [CODE, DATE], "left").fillna({"copies": 1})
-    return repeat_rows(counted, "copies").selectExpr(*snapshots.columns)
+    return repeat_rows(counted, "copies", most_copies).selectExpr(*snapshots.columns)
 
 
 def followers(presence: DataFrame, memberships: DataFrame) -> DataFrame:

@@ -6,6 +6,8 @@ import pytest
 
 from homeledger.catalog import jobs
 from homeledger.history.changes import price_changes
+from homeledger.plans.market import Market
+from homeledger.plans.models import DAILY_STOCK, SNAPSHOTS
 from tests.compare import plan_of
 
 PAIRING_JOBS = [
@@ -43,6 +45,12 @@ def test_all_joins_are_equi_joins(name, spark, awkward, configure, written_plans
     assert not re.findall("CartesianProduct|NestedLoopJoin|BatchEvalPython", plans)
 
 
+def test_the_daily_stock_shuffles_wide_rows_no_more_than_the_fact_table(spark, awkward):
+    market = Market.open(spark, awkward)
+    facts, stock = (plan_of(model.build(market)) for model in (SNAPSHOTS, DAILY_STOCK))
+    assert stock.count("hashpartitioning") == facts.count("hashpartitioning") == 1
+
+
 def test_a_job_scans_only_the_advert_columns_that_it_needs(spark, awkward, configure):
     configure({"spark.sql.maxMetadataStringLength": "5000"})
     (scanned,) = re.findall(r"struct<(property_code.*?)>", plan_of(price_changes(spark, awkward)))
