@@ -3,6 +3,7 @@
 Spark's ``percentile`` holds a whole group's values in one task's memory, so it is used only for
 groups that were counted and found small. The values of a large group are counted into narrow bands,
 the band totals tell which band holds each wanted rank, and only those bands are put in order.
+One that is still crowded is first cut into bands of its own, as often as it takes.
 """
 
 from collections.abc import Mapping, Sequence
@@ -17,6 +18,7 @@ SMALL_GROUP_ROWS = 100_000
 
 # Each band spans about 0.4% of its values' magnitude, so all doubles fit in 400,000 bands.
 _BANDS_PER_E_FOLD = 256
+_CUTS_PER_BAND = 65_536
 
 
 def quantiles(
@@ -42,7 +44,7 @@ def quantiles(
     if large.isEmpty():
         return in_memory(rows)
     large = materialize(large)
-    banded = _by_bands(attach(rows, large, keys, "left_semi"), keys, fractions)
+    banded = _by_bands(attach(rows, large, keys, "left_semi"), keys, fractions, small_rows)
     return in_memory(attach(rows, large, keys, "left_anti")).unionByName(banded)
 
 
@@ -51,40 +53,57 @@ def medians(rows: DataFrame, keys: Sequence[str], **values: Column) -> DataFrame
     return quantiles(rows, keys, {name: (value, 0.5) for name, value in values.items()})
 
 
-def _by_bands(rows: DataFrame, keys: Sequence[str], fractions: Mapping[str, float]) -> DataFrame:
+def _by_bands(
+    rows: DataFrame, keys: Sequence[str], fractions: Mapping[str, float], most_values: int
+) -> DataFrame:
     series = [*keys, "_name"]
-    band = F.floor(F.signum("_value") * F.log1p(F.abs("_value")) * _BANDS_PER_E_FOLD)
-    values = (
+    magnitude = F.floor(F.signum("_value") * F.log1p(F.abs("_value")) * _BANDS_PER_E_FOLD)
+    values = materialize(
         rows.unpivot(list(keys), list(fractions), "_name", "_value")
         .dropna(subset="_value")
         .groupBy(*series, "_value")
         .agg(F.count("*").alias("_rows"))
-        .withColumn("_band", band)
+        .withColumns({"_band": F.array(magnitude), "_before": F.lit(0)})
     )
     fraction = F.coalesce(*(F.when(F.col("_name") == name, f) for name, f in fractions.items()))
-    total = F.sum("_rows").over(Window.partitionBy(*series))
-
-    def rows_before(partition: Sequence[str], order: str) -> Column:
-        return F.sum("_rows").over(Window.partitionBy(*partition).orderBy(order)) - F.col("_rows")
-
-    def holds(rank: Column) -> Column:
-        return (F.col("_before") <= rank) & (rank < F.col("_before") + F.col("_rows"))
+    ranks = values.groupBy(*series).agg(((F.sum("_rows") - 1) * fraction).alias("_rank"))
+    near = _near_ranks(attach(values, ranks, series), series, max(most_values, 1))
 
-    holds_low, holds_high = holds(F.floor("_rank")), holds(F.ceil("_rank"))
-    bands = (
-        values.groupBy(*series, "_band")
-        .agg(F.sum("_rows").alias("_rows"))
-        .withColumns({"_before": rows_before(series, "_band"), "_rank": (total - 1) * fraction})
-        .where(holds_low | holds_high)
-        .drop("_rows")
-    )
-    low, high = (F.max(F.when(held, F.col("_value"))) for held in (holds_low, holds_high))
+    low, high = (F.max(F.when(_holds(end("_rank")), F.col("_value"))) for end in (F.floor, F.ceil))
     weight = F.max(F.col("_rank") % 1)
     between = F.when(low == high, low).otherwise(low * (1 - weight) + high * weight)
-    return (
-        attach(values, bands, [*series, "_band"], "inner")
-        .withColumn("_before", F.col("_before") + rows_before([*series, "_band"], "_value"))
-        .groupBy(*keys)
-        .pivot("_name", list(fractions))
-        .agg(between)
-    )
+    ordered = _placed(near, series, "_value")
+    return ordered.groupBy(*keys).pivot("_name", list(fractions)).agg(between)
+
+
+def _near_ranks(values: DataFrame, series: Sequence[str], most_values: int) -> DataFrame:
+    """The values of the one or two narrow bands at each series' rank, and the rows before them."""
+    while True:
+        bands = values.groupBy(*series, "_band", "_before", "_rank").agg(
+            F.sum("_rows").alias("_rows"),
+            F.count("*").alias("_values"),
+            F.min("_value").alias("_least"),
+            F.max("_value").alias("_most"),
+        )
+        bands = materialize(
+            _placed(bands, series, "_band")
+            .where(_holds(F.floor("_rank")) | _holds(F.ceil("_rank")))
+            .withColumn("_before", F.min("_before").over(Window.partitionBy(*series)))
+        )
+        bounds = bands.select(*series, "_band", "_before", "_least", "_most")
+        values = attach(values.drop("_before"), bounds, [*series, "_band"], "inner")
+        if bands.where(F.col("_values") > most_values).isEmpty():
+            return values
+        share = F.try_divide(F.col("_value") - F.col("_least"), F.col("_most") - F.col("_least"))
+        finer = F.array_append("_band", F.floor(share * _CUTS_PER_BAND))
+        values = materialize(values.withColumn("_band", finer).drop("_least", "_most"))
+
+
+def _placed(counts: DataFrame, series: Sequence[str], order: str) -> DataFrame:
+    """Raise ``_before`` by the ``_rows`` of all that come earlier in the series."""
+    so_far = F.sum("_rows").over(Window.partitionBy(*series).orderBy(order))
+    return counts.withColumn("_before", F.col("_before") + so_far - F.col("_rows"))
+
+
+def _holds(rank: Column) -> Column:
+    return (F.col("_before") <= rank) & (rank < F.col("_before") + F.col("_rows"))
