@@ -1,8 +1,9 @@
 """How well variants of the match rule agree with the verdicts given so far.
 
-The pairs inside a duplicate group are never listed. They are counted group by group, and the few
-that this gets wrong are listed with a weight that puts the count right: pairs that share several
-groups, and pairs that were also judged different and so say nothing.
+The pairs inside a duplicate group are never listed. They are counted group by group, less those
+in each overlap with a larger group. The few that this gets wrong are listed with a weight that puts
+the count right: other pairs that share several groups, and pairs that were also judged different
+and so say nothing.
 """
 
 from itertools import product
@@ -15,7 +16,7 @@ from homeledger.functions.adverts import default_if_null, price_difference
 from homeledger.functions.geo import ROUNDING_MARGIN, pair_distance_km
 from homeledger.matching.candidates import close_price_pairs
 from homeledger.operators.joins import union_all, with_both_sides
-from homeledger.operators.sets import pairs_in_several_sets
+from homeledger.operators.sets import pairs_in_several_sets, with_largest_set
 from homeledger.plans.market import Market, Source
 from homeledger.plans.memberships import with_verdict
 from homeledger.plans.review_queue import MATCH_COLUMNS, offers
@@ -25,6 +26,7 @@ DISTANCES_KM = (0.25, 0.5, 1.0, 2.0)
 PRICE_PERCENTS = (0, 2, 5)
 
 _EVIDENCE = ("first_price", "second_price", "distance_km")
+_BLOCK = (GROUP, "largest")
 _PAIRS_AMONG = "count * (count - 1) DIV 2"
 
 
@@ -42,7 +44,8 @@ def match_rule_evaluation(spark: SparkSession, source: Source) -> DataFrame:
     judged = with_verdict(different, members, different).select(
         *PAIR, (-conflict).alias("same"), (1 - conflict).alias("different")
     )
-    recounted = pairs_in_several_sets(members).toDF(*PAIR, "sets")
+    seats = materialize(with_largest_set(members))
+    recounted = pairs_in_several_sets(seats).toDF(*PAIR, "sets")
     recounted = recounted.select(*PAIR, (1 - F.col("sets")).alias("same"))
     listed = materialize(union_all([judged, recounted]))
     listed_matches = (
@@ -51,32 +54,42 @@ def match_rule_evaluation(spark: SparkSession, source: Source) -> DataFrame:
         .withColumn("distance_km", pair_distance_km())
         .select(*_EVIDENCE, "same", "different")
     )
+    blocks = _signed_blocks(seats)
+    block_sizes = blocks.groupBy(*_BLOCK, "sign").count()
     evidence = [
-        _grouped_matches(offers(latest).join(members, CODE)),
+        _grouped_matches(offers(latest).join(blocks, CODE)),
         listed_matches,
-        members.groupBy(GROUP).count().select(F.expr(_PAIRS_AMONG).alias("all_same")),
+        block_sizes.select((F.col("sign") * F.expr(_PAIRS_AMONG)).alias("all_same")),
         listed.select(F.col("same").alias("all_same")),
     ]
     return _score_rules(union_all(evidence))
 
 
+def _signed_blocks(seats: DataFrame) -> DataFrame:
+    """The members of each whole group, whose pairs count, and of each overlap, which take away."""
+    whole = seats.withColumns({"largest": F.col(GROUP), "sign": F.lit(1)})
+    overlaps = seats.where(F.col(GROUP) != F.col("largest")).withColumn("sign", F.lit(-1))
+    return whole.unionByName(overlaps)
+
+
 def _grouped_matches(seats: DataFrame) -> DataFrame:
-    """Weighted rows that add up to each group's pairs within the loosest rule.
+    """Weighted rows that add up to each block's pairs within the loosest rule, with its sign.
 
     Pairs of different agencies are all pairs less those of one agency. Counted that way, adverts
     with one price on one spot are a single pile, however many agencies they come from.
     """
     scopes = F.array(F.lit("all"), F.concat(F.lit("only "), "agency"))
+    circle = [*_BLOCK, "sign", "scope"]
     piles = materialize(
         seats.withColumn("scope", F.explode(scopes))
-        .groupBy(GROUP, "scope", "price", *POSITION)
+        .groupBy(*circle, "price", *POSITION)
         .agg(F.min(CODE).alias(CODE), F.count("*").alias("count"))
     )
     percent = max(PRICE_PERCENTS) * ROUNDING_MARGIN
-    between = close_price_pairs(piles, percent, max(DISTANCES_KM), [GROUP, "scope"])
-    between = between.select(*_EVIDENCE, "scope", F.expr("first_count * second_count AS pairs"))
-    within = piles.select("price", "price", F.lit(0.0), "scope", F.expr(_PAIRS_AMONG))
-    sign = F.when(F.col("scope") == "all", 1).otherwise(-1)
+    between = close_price_pairs(piles, percent, max(DISTANCES_KM), circle)
+    between = between.select(*_EVIDENCE, *circle, F.expr("first_count * second_count AS pairs"))
+    within = piles.select("price", "price", F.lit(0.0), *circle, F.expr(_PAIRS_AMONG))
+    sign = F.col("sign") * F.when(F.col("scope") == "all", 1).otherwise(-1)
     return between.union(within).select(*_EVIDENCE, (sign * F.col("pairs")).alias("same"))
 
 

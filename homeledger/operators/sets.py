@@ -55,13 +55,32 @@ def pairs_by_set(rows: DataFrame, item: str, group: str, tile_rows: int = TILE_R
     return pairs.where(F.col(f"first_{item}") < F.col(f"second_{item}"))
 
 
-def pairs_in_several_sets(members: DataFrame) -> DataFrame:
-    """(lesser item, greater item, sets) for the pairs that share more than one set.
+def with_largest_set(members: DataFrame) -> DataFrame:
+    """Add ``largest`` to each (item, set): the ``largest_set`` of that item."""
+    item, _ = members.columns
+    return attach(members, largest_set(members).toDF(item, "largest"), [item])
 
-    Such a pair shares a set that is the largest of neither item, so the largest are not searched.
+
+def pairs_in_several_sets(seats: DataFrame) -> DataFrame:
+    """(lesser item, greater item, sets) for pairs that share several sets but not their largest.
+
+    ``seats`` are stored rows of ``with_largest_set``. The items of one set that have one largest
+    set form a block, whose pairs all share both and can be counted from its size. So only pairs
+    from two blocks are listed, and the overlap of two huge sets costs none. Such a pair shares a
+    set that is the largest of neither item, so the largest are not searched.
     """
-    item, group = members.columns
-    lesser = materialize(members.join(largest_set(members), [item, group], "left_anti"))
-    suspects = pairs_by_set(lesser, item, group).drop(group).distinct()
-    shared = shared_sets(suspects, members).groupBy(suspects.columns).count()
+    item, group, largest = seats.columns
+    lesser = seats.where(F.col(group) != F.col(largest))
+    blocks = materialize(lesser.select(group, largest).distinct())
+    block_pairs = materialize(pairs_by_set(blocks, largest, group))
+    first, second = (prefixed(lesser, side, [group]) for side in ("first_", "second_"))
+    facing = materialize(tiled_join(first, block_pairs, [group, f"first_{largest}"]))
+    items = f"first_{item}", f"second_{item}"
+    suspects = (
+        tiled_join(facing, second, [group, f"second_{largest}"])
+        .select(F.least(*items), F.greatest(*items))
+        .toDF(*items)
+        .distinct()
+    )
+    shared = shared_sets(suspects, seats.drop(largest)).groupBy(*items).count()
     return shared.where(F.col("count") > 1).withColumnRenamed("count", "sets")

@@ -16,6 +16,7 @@ from homeledger.operators.sets import (
     pairs_by_set,
     pairs_in_several_sets,
     shared_sets,
+    with_largest_set,
 )
 from homeledger.sources.scratch import materialize
 from tests.compare import plan_of, table, tuples
@@ -88,6 +89,14 @@ def test_rows_are_repeated_any_number_of_times(spark):
     assert tuples(repeated.groupBy("n").count()) == [(n, n) for n in counts[1:]]
 
 
+@pytest.mark.parametrize(("most", "shuffles"), [(3, 0), (5_000, 1)])
+def test_rows_known_to_have_few_copies_are_repeated_in_place(spark, most, shuffles):
+    rows = spark.range(3).withColumn("copies", F.lit([0, 1, most])[F.col("id")])
+    repeated = repeat_rows(rows, "copies", at_most=most)
+    assert plan_of(repeated).count("hashpartitioning") == shuffles
+    assert Counter(tuples(repeated)) == {(1,): 1, (2,): most}
+
+
 VALUES = st.one_of(st.none(), st.floats(-1e12, 1e12), st.sampled_from([0.0, -0.0, 1000.0, 1000.5]))
 
 
@@ -109,6 +118,15 @@ def test_quantiles_agree_with_numpy(spark, small_rows, rows):
     }
 
 
+def test_quantiles_of_values_that_crowd_into_one_band_are_exact(spark):
+    values = [1000 + n * 1e-11 for n in range(3_000)] + [1001 - n * 1e-11 for n in range(3_000)]
+    fractions = {"least": 0.0, "p10": 0.1, "median": 0.5, "p75": 0.75}
+    frame = table(spark, [(None, value) for value in values * 2], "key string, value double")
+    wanted = {name: (F.col("value"), fraction) for name, fraction in fractions.items()}
+    ((_, *found),) = quantiles(frame, ["key"], wanted, small_rows=20).collect()
+    assert found == pytest.approx(np.quantile(values, list(fractions.values())), abs=1e-12, rel=0)
+
+
 def test_several_medians_skip_their_own_nulls(spark):
     rows = table(spark, [(1, 1, None), (1, 2, 7), (2, 5, None)], "key long, a double, b double")
     assert tuples(medians(rows, ["key"], a=F.col("a"), b=F.col("b"))) == [(1, 1.5, 7), (2, 5, None)]
@@ -126,7 +144,27 @@ def test_set_questions_agree_with_brute_force(spark):
     listed = pairs_by_set(members, "item", "home", tile_rows=4)
     assert tuples(listed, "first_item", "second_item", "home") == shared
     counts = Counter((a, b) for a, b, _ in shared)
-    assert tuples(pairs_in_several_sets(members)) == [(*p, n) for p, n in counts.items() if n > 1]
+    assert surplus_sets(members) == {pair: n - 1 for pair, n in counts.items() if n > 1}
+
+
+def surplus_sets(members):
+    """How many sets beyond the first each pair shares, from the blocks and the listed pairs."""
+    seats = materialize(with_largest_set(members))
+    lesser = [(item, block) for item, *block in tuples(seats) if block[0] != block[1]]
+    in_blocks = Counter((a, b) for (a, one), (b, other) in combinations(lesser, 2) if one == other)
+    return in_blocks + Counter({(a, b): n - 1 for a, b, n in tuples(pairs_in_several_sets(seats))})
+
+
+def test_a_pair_with_different_largest_sets_is_listed(spark):
+    sets = {0: [1, 10, 11, 12], 1: [2, 20, 21, 22], 2: [1, 2], 3: [1, 2, 20], 4: [10, 21]}
+    seats = [(item, home) for home, items in sets.items() for item in items]
+    assert surplus_sets(table(spark, seats, "item long, home long")) == {(1, 2): 1, (2, 20): 1}
+
+
+def test_the_overlap_of_two_huge_sets_lists_no_pairs(spark):
+    one, other = spark.range(0, 150_000), spark.range(50_000, 190_000)
+    members = one.withColumn("home", F.lit(1)).union(other.withColumn("home", F.lit(2)))
+    assert pairs_in_several_sets(materialize(with_largest_set(members))).isEmpty()
 
 
 def test_the_repeats_of_one_small_group_are_written_by_many_tasks(spark):
