@@ -83,9 +83,9 @@ def archive_inventory(spark: SparkSession, folder: str) -> DataFrame:
     page_id = F.col("headers")[_PAGE_ID.lower()].try_cast("long").alias("page_id")
 
     def records(record_type: str, *columns: str) -> DataFrame:
-        rows = read_warc(spark, folder, ["record_type", "headers", *columns])
-        of_type = rows.where(F.col("record_type") == record_type)
-        return of_type.select(page_id, "record_type", *columns)
+        of_type = F.col("record_type") == record_type
+        rows = read_warc(spark, folder, ["record_type", "headers", *columns], where=of_type)
+        return rows.select(page_id, "record_type", *columns)
 
     measures = {
         "payload_bytes": F.length("payload").cast("long"),

@@ -20,7 +20,7 @@ from uuid import uuid4
 import pyarrow as pa
 from pyarrow.fs import FileSelector, FileType
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import datasource as ds
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -65,18 +65,24 @@ _BATCH_ROWS = 4096
 
 
 def read_warc(
-    spark: SparkSession, path: str, columns: Sequence[str] = tuple(COLUMNS), **options: object
+    spark: SparkSession,
+    path: str,
+    columns: Sequence[str] = tuple(COLUMNS),
+    where: Column | str = "true",
+    **options: object,
 ) -> DataFrame:
-    """The records under ``path``; none for an empty folder. Option: ``partition_bytes``.
+    """The records under ``path`` that meet ``where``, if any. Option: ``partition_bytes``.
 
-    If one query uses the records twice under different filters, call this once for each use: Spark
-    4.1 keeps a single set of pushed filters for each loaded Python source.
+    ``where`` is a condition on ``columns``, and its tests of headers are pushed into the reader.
+    Spark 4.1 keeps one set of pushed filters for all uses of a loaded Python source, so that one
+    use would get another's rows. Filters added later are therefore not pushed, and the result can
+    be used any number of times. ``spark.read.format("warc")`` pushes all, and suits a single use.
     """
     register(spark)
-    schema = ", ".join(f"{name} {COLUMNS[name]}" for name in sorted({*columns, "content_length"}))
+    schema = ", ".join(f"{name} {COLUMNS[name]}" for name in columns)
     records = spark.read.load(qualified(spark, path), "warc", schema, **options)
-    # This always holds. It makes every query push its own filters and not inherit the last one's.
-    return records.where(F.col("content_length") >= 0).select(*columns)
+    # This always holds, but Spark takes it to be non-deterministic and moves no filter past it.
+    return records.where(where).where(F.spark_partition_id() >= 0)
 
 
 def write_warc(records: DataFrame, folder: str, **options: object) -> None:

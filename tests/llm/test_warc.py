@@ -76,8 +76,9 @@ def test_pushed_filters_select_what_spark_would(spark, crawl):
         "http_status <> 404 AND content_length > 10 AND length(payload) > 5",
         "NOT (http_status <=> 200) AND target_uri NOT LIKE '%gone' AND refers_to IS NULL",
     ]:
-        pushed = read_warc(spark, crawl).where(condition).drop("headers")
-        assert tuples(pushed) == tuples(everything.where(condition)) != []
+        pushed = spark.read.load(crawl, "warc").where(condition).drop("headers")
+        asked = read_warc(spark, crawl, where=condition).drop("headers")
+        assert tuples(pushed) == tuples(asked) == tuples(everything.where(condition)) != []
         assert ("Filter (" in plan_of(pushed)) == ("payload" in condition)
 
 
@@ -87,11 +88,20 @@ def test_one_query_s_filter_does_not_stay_for_the_next(spark, crawl):
     assert records.count() == len(RECORDS) * len(LAYOUTS)
 
 
+def test_two_uses_in_one_query_keep_their_own_filters(spark, crawl):
+    records = read_warc(spark, crawl, ["record_type", "target_uri"], "target_uri LIKE 'http://a%'")
+    asked, answered = (records.where(records.record_type == t) for t in ("request", "response"))
+    both = Counter(tuples(asked.union(answered), "record_type"))
+    assert both == {("request",): len(LAYOUTS), ("response",): len(LAYOUTS)}
+    exchanges = asked.join(answered.toDF("reply_type", "target_uri"), "target_uri").distinct()
+    assert tuples(exchanges) == [("http://a.example/", "request", "response")]
+
+
 def test_an_unwanted_payload_is_never_inflated(spark, tmp_path):
     large = gzip_member(record("resource", "x:large", random.Random(0).randbytes(10**6)), 1)
     damaged = large[:-9_000] + bytes(9_000)
     (tmp_path / "a.warc.gz").write_bytes(damaged + LAYOUTS["sized.warc.gz"])
-    responses = read_warc(spark, str(tmp_path)).where("record_type = 'response'")
+    responses = read_warc(spark, str(tmp_path), where="record_type = 'response'")
     assert Counter(tuples(responses, "payload")) == Counter((each,) for each in PAYLOADS[2:])
     with pytest.raises(Exception, match="Cannot read .*a.warc.gz"):
         read_warc(spark, str(tmp_path)).collect()
