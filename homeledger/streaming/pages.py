@@ -10,26 +10,32 @@ from homeledger.plans.market import Market, Source
 from homeledger.sources.scratch import materialize
 from homeledger.streaming.running import run_batches
 
-# The stored arrivals are laid out by a hash of their page, so this must not change once they exist.
-_PAGE_BUCKETS = 16
+BATCHES_PER_PERIOD = 16
 
 
 def stream_page_arrivals(
-    spark: SparkSession, source: Source, every: str | None = None
+    spark: SparkSession,
+    source: Source,
+    every: str | None = None,
+    batches_per_period: int = BATCHES_PER_PERIOD,
 ) -> DataFrame:
     """Keep each page's state current: full, short of adverts, empty, or itself still missing.
 
     The ids that have arrived on either side are kept in a table, not in stream state. A batch
-    combines its own copies before any shuffle, and recounts just the pages that it touches.
+    combines its own copies before any shuffle, and recounts just the pages that it touches. All
+    ids of a page are stored under the period in which it was first heard of. So a batch reads those
+    of an old period only if it brings a straggler, and its cost does not follow the ids' history.
     """
     market = Market.open(spark, source)
-    arrived = market.table("streaming", "page_arrivals", partition_by="bucket")
+    arrived = market.table("streaming", "page_arrivals", partition_by="period")
     states = KeyedTable(market.table("streaming", "page_states"), ["page_id"])
 
     def update(batch: DataFrame) -> None:
-        rows = materialize(batch.distinct())
-        buckets = [bucket for (bucket,) in rows.select("bucket").distinct().collect()]
-        stored = arrived.read(or_empty=rows.schema).where(F.col("bucket").isin(buckets))
+        begun = states.read(or_empty=state_schema).select("page_id", "period")
+        current = arrived.version().number // batches_per_period
+        rows = materialize(attach(batch.distinct(), begun, ["page_id"]).fillna({"period": current}))
+        periods = [period for (period,) in rows.select("period").distinct().collect()]
+        stored = arrived.read(or_empty=rows.schema).where(F.col("period").isin(periods))
         known = attach(stored, rows.select("page_id").distinct(), ["page_id"], "left_semi")
         new = materialize(attach(rows, known, ["page_id", "advert_id"], "left_anti"))
         states.upsert(_page_states(known.unionByName(new)))
@@ -43,10 +49,10 @@ def stream_page_arrivals(
         F.col(UPLOAD_ID).alias(LOAD_ID),
         (F.col("upper_range_position") - F.col("lower_range_position")).alias("expected"),
     )
-    bucket = F.pmod(F.xxhash64("page_id"), F.lit(_PAGE_BUCKETS))
-    both = adverts.unionByName(pages, allowMissingColumns=True).withColumn("bucket", bucket)
+    both = adverts.unionByName(pages, allowMissingColumns=True)
+    state_schema = _page_states(both.withColumn("period", F.lit(0))).schema
     run_batches(both, update, market, "page_states", every)
-    return states.read(or_empty=_page_states(both).schema)
+    return states.read(or_empty=state_schema).drop("period")
 
 
 def _page_states(arrivals: DataFrame) -> DataFrame:
@@ -56,7 +62,7 @@ def _page_states(arrivals: DataFrame) -> DataFrame:
         .when(F.col("received") < F.col("expected"), "short")
         .otherwise("full")
     )
-    counted = arrivals.groupBy("page_id").agg(
+    counted = arrivals.groupBy("page_id", "period").agg(
         F.max(LOAD_ID).alias(LOAD_ID),
         F.max("expected").alias("expected"),
         F.count("advert_id").alias("received"),

@@ -18,6 +18,7 @@ from homeledger.streaming.adverts import (
     stream_market_flow,
     stream_price_drop_alerts,
 )
+from homeledger.streaming.pages import stream_page_arrivals
 from homeledger.streaming.triggers import triggered_refresh
 from homeledger.streaming.verdicts import stream_review_queue
 from tests.compare import assert_same_rows, defined_rows, tuples
@@ -204,3 +205,16 @@ def test_a_failed_refresh_is_noticed_and_tried_again_after_a_restart(spark, tmp_
     ]
     assert stored("refresh_notices", "status") == [("failure",), ("success",)]
     assert "go now" in caplog.text
+
+
+def test_a_page_s_stragglers_are_stored_under_the_period_of_its_first_row(spark, tmp_path):
+    landing = Landing().advert(1, [1]).advert(2, [2]).advert(3, [1])
+    arrivals = Arrivals(spark, landing, STREAMED["stream_page_arrivals"], tmp_path)
+    first, second, straggler = landing.rows["adverts"]
+    for rows in ([first], [second], [straggler, first]):
+        arrivals.land("adverts", rows)
+        states = stream_page_arrivals(spark, arrivals.market(), batches_per_period=1)
+    old, new = landing.page(1), landing.page(2)
+    assert dict(tuples(states, "page_id", "received")) == {old: 2, new: 1}
+    stored = arrivals.market().table("streaming", "page_arrivals").read()
+    assert tuples(stored, "period", "page_id") == [(0, old), (0, old), (1, new)]
