@@ -39,8 +39,9 @@ def description_themes(spark: SparkSession, source: Source, themes: int = 16) ->
     Phrases end the runs of English words between stop words and punctuation, recur, and name
     things. Whole descriptions are clustered by k-means on the TF-IDF of all those phrases, which
     are hashed so that there is no vocabulary to limit. A cluster's theme is the phrases that stand
-    out in it, named after the commonest, and a home is tagged only if it uses one of them. The list
-    of themes and phrases is stored for the dashboard's filters.
+    out in it, named after the commonest; every other phrase is a theme of its own. A home is tagged
+    with a theme if it uses one of its phrases. The list of themes and phrases is stored for the
+    dashboard's filters.
     """
     market = Market.open(spark, source)
     names = F.concat_ws(" ", "province", "municipality", "contact_info__commercial_name")
@@ -53,7 +54,10 @@ def description_themes(spark: SparkSession, source: Source, themes: int = 16) ->
         .where(F.col("as_thing") >= _THING_SHARE)
     )
     uses = materialize(attach(mentions, telling.drop("as_thing"), ["phrase"], "inner"))
-    catalogue = _name_themes(_marking_phrases(uses, _cluster_homes(uses, themes)))
+    named = _name_themes(_marking_phrases(uses, _cluster_homes(uses, themes)))
+    catalogue = attach(uses.select("phrase", "homes").distinct(), named, ["phrase"]).select(
+        F.coalesce("theme", "phrase").alias("theme"), "phrase", "homes"
+    )
     catalogue = market.table("models", "description_themes").replace(catalogue).read()
     return (
         uses.join(catalogue, "phrase")
@@ -151,4 +155,4 @@ def _name_themes(marking: DataFrame) -> DataFrame:
     commonest = top_per_key(marking, ["cluster"], [F.desc("count"), "phrase"], 3)
     in_order = F.sort_array(F.collect_list(F.struct("position", "phrase")))["phrase"]
     names = commonest.groupBy("cluster").agg(F.array_join(in_order, " / ").alias("theme"))
-    return attach(marking, names, ["cluster"]).select("theme", "phrase", "homes")
+    return attach(marking, names, ["cluster"]).select("theme", "phrase")

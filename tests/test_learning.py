@@ -235,6 +235,29 @@ def test_planted_themes_are_recovered_from_under_shared_boilerplate(spark, tmp_p
         assert {phrase for name, phrase in catalogue if name == theme} == planted[int(code) % 3]
 
 
+def test_selling_points_that_mark_no_cluster_tag_their_homes_too(spark, tmp_path):
+    settings = [
+        "It has a marina, a promenade and a sandy beach.",
+        "It has a playground, a nursery and a primary school.",
+        "It has a vineyard, an orchard and an olive grove.",
+    ]
+    extras = {
+        "private terrace": {code for code in range(105) if code % 7 < 3},
+        "air conditioning": {code for code in range(105) if code % 5 < 2},
+        "sauna": {0, 1, 2},
+    }
+    landing = Landing()
+    for code in range(105):
+        offers = [f"It comes with {extra}." for extra, codes in extras.items() if code in codes]
+        landing.advert(code, [1], description=" ".join([settings[code % 3], *offers]))
+    market = Market.open(spark, landing.write(tmp_path))
+    tags = tuples(description_themes(spark, market, themes=3), CODE, "phrases")
+    for extra, codes in extras.items():
+        assert {int(code) for code, phrases in tags if extra in phrases.split(", ")} == codes
+    catalogue = tuples(market.table("models", "description_themes").read())
+    assert {(extra, extra, len(codes)) for extra, codes in extras.items()} <= set(catalogue)
+
+
 def test_no_theme_tags_most_homes(spark, sample):
     market = Market.open(spark, sample)
     tagged = description_themes(spark, market).toPandas().theme.value_counts()
