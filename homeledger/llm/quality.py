@@ -4,7 +4,8 @@ Each document gets two histograms, of its character classes and of its language'
 language's references are their medians over the corpus, and the Jensen-Shannon distances to them
 decide. Symbol soup and shouting show in the first histogram, keyword lists in the second.
 
-Everything is built-in Spark expressions. Judging scans the texts but never shuffles them.
+Everything is built-in Spark expressions. Judging scans the texts, and shuffles them once only if
+there are too many groups of exact copies to broadcast their sizes.
 """
 
 from collections.abc import Callable
@@ -153,12 +154,12 @@ def _diverges(rules: QualityRules) -> Column:
 
 
 def _common_words(texts: DataFrame, count: int) -> DataFrame:
-    """For each language, the hashes of the words that most of its documents use."""
-    # Copies that make up over a thousandth of the rows count once; there are under 1,000 such.
+    """For each language, the hashes of the words that most of its different texts use."""
+    # Each of a text's n copies weighs 1/n. No key could single one out, since ids may be equal.
     texts = texts.withColumn("digest", F.xxhash64("language", "text"))
     copies = texts.groupBy("digest").agg(F.count("*").alias("copies"))
-    crowds = F.broadcast(materialize(copies.where(F.col("copies") > texts.count() / 1_000)))
-    uses = texts.join(crowds, "digest", "left").select(
+    copied = broadcast_if_small(materialize(copies.where(F.col("copies") > 1)), BROADCAST_DECISIONS)
+    uses = texts.join(copied, "digest", "left").select(
         "language", "copies", F.explode(F.array_distinct(split_words(F.col("text")))).alias("word")
     )
     users = F.round(F.sum(1 / F.coalesce("copies", F.lit(1)))).alias("count")

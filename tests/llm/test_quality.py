@@ -77,6 +77,24 @@ def test_junk_diverges_and_clean_text_stays_even_when_copies_of_junk_outnumber_i
     assert by_id[60].word_distance is by_id[61].word_distance is None
 
 
+@pytest.mark.parametrize("broadcast", [True, False])
+def test_rows_of_other_languages_change_no_verdict(spark, configure, monkeypatch, broadcast):
+    if not broadcast:
+        monkeypatch.setattr("homeledger.llm.quality.BROADCAST_DECISIONS", 0)
+        configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    rows = [*CLEAN[:30], *((doc_id, JUNK[doc_id], "en") for doc_id in (202, 203))]
+    rows += [(doc_id, JUNK[204], "en") for doc_id in [300, 301, None, *[302] * 37]]
+    others = [(1_000 + n, f"wort {n}", "de") for n in range(45_000)]
+
+    def judged(corpus):
+        found = judge_documents(documents(spark, corpus)).where("doc_id < 1000")
+        return {row.doc_id: row for row in found.collect()}
+
+    alone = judged(rows)
+    assert {doc_id for doc_id, row in alone.items() if row.kept} == set(range(30))
+    assert judged(rows + others) == alone
+
+
 def test_filtering_keeps_whole_rows_and_tells_null_ids_apart(spark):
     docs = with_clashes(documents(spark, ROWS[: len(CLEAN) + len(JUNK) + 1]))
     assert tuples(keep_quality_documents(docs)) == tuples(with_clashes(documents(spark, CLEAN)))
