@@ -2,6 +2,10 @@
 
 A mention is a struct of ``start`` and ``end`` in code points, the same in UTF-8 bytes, ``kind``,
 ``value``, and the text just ``before`` and ``after`` it. Mentions sort by start and then by kind.
+
+A value that is assigned to a credential word, or listed as personal, may have any length and form.
+Any other string is a candidate only if it looks like an identifier: it has 7 or more characters,
+a digit or an @ among them, and is no date, range of years, decimal or version number.
 """
 
 from collections.abc import Callable
@@ -70,8 +74,26 @@ _IDENTIFIER = _Format(
     r"\w++(?:[@.+/-]\w++|(?<=\d)\x20\d++)*+",
     lambda value: (F.length(value) >= 7) & value.rlike("[0-9@]") & ~value.rlike(_EVERYDAY_NUMBER),
 )
-# An identifier that is assigned to one of these words is a secret.
-_CREDENTIAL_CUE = r"""(?i)(?:password|passwd|pwd|secret|token|api[_-]?key)["']?\s*[=:]\s*["']?\z"""
+
+_CREDENTIAL = r"(?i:password|passwd|pwd|secret|token|api[_-]?key)"
+_ASSIGNMENT = rf"""(?=["'\s=:])(?<={_CREDENTIAL})["']?\s*+[=:][=>]?+\s*+"""
+_QUOTED_VALUE = "|".join(rf"{quote}(?:\\.|[^{quote}\\\n])++(?={quote})" for quote in "\"'")
+# Without quotes, a value ends at white space, unless that parts groups of digits, or at the next
+# field, as in "&user=". Closing punctuation at its end belongs to the sentence.
+_CLOSING = r""".,;:)\]}"'"""
+_BARE_VALUE = (
+    rf"""(?:(?!{_ASSIGNMENT}|[&;,]["']?\w++["']?[=:])[{_CLOSING}]*+[^\s{_CLOSING}]"""
+    r"|(?<=\d)\)?\x20(?=\d))++"
+)
+_ASSIGNED_SECRET = _Format(
+    "[=:]",
+    rf"""{_ASSIGNMENT}(?:{_QUOTED_VALUE}|(?!""[^"]|''[^'])["']?{_BARE_VALUE})""",
+    lambda value: F.lit(True),
+)
+
+# A word or any other sign. In scripts without spaces, every character is a token.
+_UNSPACED = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}"
+_TOKEN = _Format(r"\S", rf"[\p{{L}}\p{{M}}\p{{N}}&&[^{_UNSPACED}]]++|\S", lambda value: F.lit(True))
 
 
 def base_mentions(text: Column) -> Column:
@@ -80,24 +102,89 @@ def base_mentions(text: Column) -> Column:
     return F.sort_array(F.concat(*found))
 
 
-def identifier_mentions(text: Column, known: Column) -> Column:
-    """Identifier-like strings outside the sorted ``known`` mentions.
+def certain_mentions(text: Column) -> Column:
+    """The base mentions and, as ``secret``, each credential's value that none of them covers."""
 
-    Their kind is ``secret`` after a credential's name, and otherwise null.
-    """
+    def without_assignment(mention: Column) -> Column:
+        lead = F.regexp_extract(mention["value"], r"""^["']?\s*[=:][=>]?\s*["']?""", 0)
+        return (
+            mention.withField("start", mention["start"] + F.length(lead))
+            .withField("byte_start", mention["byte_start"] + F.octet_length(lead))
+            .withField("kind", F.lit("secret"))
+            .withField("value", F.substr(mention["value"], F.length(lead) + 1))
+        )
 
-    def outside(starts: Column, reach: Column) -> Column:
-        def is_free(mention: Column) -> Column:
-            return reach[count_below(starts, mention["end"])] <= mention["start"]
+    def with_secrets(base: Column) -> Column:
+        secrets = F.transform(_mentions(text, None, _ASSIGNED_SECRET), without_assignment)
+        return F.sort_array(F.concat(base, _outside(secrets, base, wholly=False)))
+
+    return let(base_mentions(text), with_secrets)
+
+
+def identifier_mentions(text: Column, certain: Column) -> Column:
+    """Identifier-like strings outside the sorted ``certain`` mentions. Their kind is null."""
+    return _outside(_mentions(text, None, _IDENTIFIER), certain, wholly=True)
+
+
+def token_count(value: Column) -> Column:
+    return F.regexp_count(value, F.lit(_TOKEN.pattern))
+
+
+def token_runs(text: Column, length: Column) -> Column:
+    """Every run of ``length`` tokens, as its ``place`` in the text and the ``digest`` of it."""
 
-        return F.filter(_mentions(text, None, _IDENTIFIER), is_free)
+    def runs(data: Column, tokens: Column) -> Column:
+        def run(last: Column, at: Column) -> Column:
+            place = F.struct(
+                *(tokens[at][field].alias(field) for field in ("start", "byte_start")),
+                *(last[field].alias(field) for field in ("end", "byte_end")),
+            )
+            value = _between(data, tokens[at]["byte_start"], last["byte_end"])
+            return F.struct(place.alias("place"), F.xxhash64(value).alias("digest"))
+
+        return F.transform(F.slice(tokens, length, F.size(tokens)), run)
+
+    found = _mentions(text, None, _TOKEN)
+    return let(text.cast("binary"), lambda data: let(found, lambda tokens: runs(data, tokens)))
+
+
+def mentions_at(text: Column, places: Column, certain: Column) -> Column:
+    """Mentions of null kind at the ``places`` that no sorted ``certain`` mention covers."""
+
+    def mention(data: Column, place: Column) -> Column:
+        start, end, most_bytes = place["byte_start"], place["byte_end"], 4 * _CONTEXT_CHARS
+        before = _between(data, F.greatest(start - most_bytes, F.lit(0)), start)
+        return F.struct(
+            place["start"].alias("start"),
+            F.lit(len(BASE_KINDS)).alias("precedence"),
+            *(place[field].alias(field) for field in ("end", "byte_start", "byte_end")),
+            F.lit(None).cast("string").alias("kind"),
+            _between(data, start, end).alias("value"),
+            F.right(before, F.lit(_CONTEXT_CHARS)).alias("before"),
+            F.left(_between(data, end, end + most_bytes), F.lit(_CONTEXT_CHARS)).alias("after"),
+        )
+
+    free = _outside(places, certain, wholly=False)
+    return let(text.cast("binary"), lambda data: F.transform(free, lambda at: mention(data, at)))
+
+
+def _between(data: Column, start: Column, end: Column) -> Column:
+    return F.make_valid_utf8(F.substring(data, start + 1, end - start).cast("string"))
+
+
+def _outside(mentions: Column, others: Column, wholly: bool) -> Column:
+    """The mentions that lie wholly, or else at least partly, outside each of sorted ``others``."""
+
+    def kept(starts: Column, reach: Column) -> Column:
+        def is_free(mention: Column) -> Column:
+            if wholly:
+                return reach[count_below(starts, mention["end"])] <= mention["start"]
+            return reach[count_below(starts, mention["start"] + 1)] < mention["end"]
 
-    def labelled(mention: Column) -> Column:
-        return mention.withField("kind", F.when(mention["before"].rlike(_CREDENTIAL_CUE), "secret"))
+        return F.filter(mentions, is_free)
 
-    ends = F.array_prepend(running(known["end"], F.greatest), 0)
-    free = let(known["start"], lambda starts: let(ends, lambda reach: outside(starts, reach)))
-    return F.transform(free, labelled)
+    ends = F.array_prepend(running(others["end"], F.greatest), 0)
+    return let(others["start"], lambda starts: let(ends, lambda reach: kept(starts, reach)))
 
 
 def _mentions(text: Column, kind: str | None, form: _Format) -> Column:

@@ -1,7 +1,8 @@
 """Finding and masking personal data by bootstrapping from the cases that are certain.
 
-Seeds are the identifiers whose form or label proves what they are. Every identifier-like string is
-an instance, and the words around it and its shape are its lexical patterns. On that bipartite
+Seeds are the values that their form, a credential word or a list proves personal; the last two may
+have any length and form. Seeds and identifier-like strings (7 or more characters with a digit or an
+@) are instances, and the words around one and its shape are its lexical patterns. On that bipartite
 graph, patterns are scored by the instances they frame and instances by their patterns, in turns.
 A pattern that mostly frames personal data, such as "call me at _", so reveals identifiers of forms
 that no rule describes, and those in turn vouch for further patterns.
@@ -23,7 +24,13 @@ from homeledger.llm.expressions import (
     splice,
     whole_text,
 )
-from homeledger.llm.mentions import base_mentions, identifier_mentions
+from homeledger.llm.mentions import (
+    certain_mentions,
+    identifier_mentions,
+    mentions_at,
+    token_count,
+    token_runs,
+)
 from homeledger.operators.joins import broadcast_if_small
 from homeledger.session import prepare_session
 from homeledger.sources.scratch import materialize
@@ -40,7 +47,8 @@ class Bootstrap:
     iterations: int = 3
     min_confidence: float = 0.7
     min_known_instances: int = 3
-    # A column of further values that are known to be personal, such as customer numbers.
+    # A column of further values that are known to be personal, such as customer numbers. Each is
+    # found wherever it stands in exactly that spelling, except inside a longer word or number.
     known_values: DataFrame | None = None
 
 
@@ -57,7 +65,7 @@ def find_personal_data(
     empty texts have no spans. A value counts once however often it is repeated, and rows with null
     or equal ids each get the spans of their own text.
     """
-    texts = _mentions_by_row(docs, docs[id_column], docs[text_column])
+    texts = _mentions_by_row(docs, docs[id_column], docs[text_column], bootstrap)
     rows = texts.select("key").join(_spans(texts, bootstrap), "key", "left")
     spans = F.coalesce("spans", F.array()).alias("spans")
     return rows.select(F.col("key.id").alias(id_column), spans)
@@ -74,7 +82,7 @@ def mask_personal_data(
     Overlapping spans become one mask. Texts without spans, null ones among them, stay as they are.
     """
     doc_id, text, name = docs[id_column], docs[text_column], free_name(docs, "found")
-    spans = materialize(_spans(_mentions_by_row(docs, doc_id, text), bootstrap))
+    spans = materialize(_spans(_mentions_by_row(docs, doc_id, text, bootstrap), bootstrap))
     spans = broadcast_if_small(spans, BROADCAST_DECISIONS, "spans")
     spans = spans.select(F.struct("*").alias(name))
     masked = splice(text, spans[name]["spans"], _mask)
@@ -109,10 +117,17 @@ def _mask(span: Column) -> Column:
     return F.concat(F.lit("["), F.upper(span["kind"]), F.lit("]"))
 
 
-def _mentions_by_row(docs: DataFrame, doc_id: Column, text: Column) -> DataFrame:
+def _mentions_by_row(
+    docs: DataFrame, doc_id: Column, text: Column, bootstrap: Bootstrap
+) -> DataFrame:
+    def with_candidates(whole: Column, certain: Column) -> Column:
+        found = [certain, identifier_mentions(whole, certain)]
+        if bootstrap.known_values is not None:
+            found.append(mentions_at(whole, F.coalesce("places", F.array()), certain))
+        return F.concat(*found)
+
     def all_mentions(whole: Column) -> Column:
-        base = base_mentions(whole)
-        return let(base, lambda known: F.concat(known, identifier_mentions(whole, known)))
+        return let(certain_mentions(whole), lambda certain: with_candidates(whole, certain))
 
     def anonymous(mention: Column) -> Column:
         return F.struct(
@@ -122,8 +137,33 @@ def _mentions_by_row(docs: DataFrame, doc_id: Column, text: Column) -> DataFrame
         )
 
     prepare_session(docs.sparkSession)
-    mentions = F.transform(let(whole_text(text), all_mentions), anonymous)
-    return materialize(docs.select(row_key(doc_id, text).alias("key"), mentions.alias("mentions")))
+    texts = docs.select(row_key(doc_id, text).alias("key"), whole_text(text).alias("text"))
+    if bootstrap.known_values is not None:
+        texts = texts.join(_places_of(bootstrap.known_values, texts), "key", "left")
+    mentions = F.transform(let(F.col("text"), all_mentions), anonymous)
+    return materialize(texts.select("key", mentions.alias("mentions")))
+
+
+def _digests(values: DataFrame) -> DataFrame:
+    """Each value's ``digest`` and its ``length`` in tokens, without the white space around it."""
+    value = F.btrim(whole_text(F.col("value").cast("string")), F.lit(" \t\n\v\f\r"))
+    measures = F.xxhash64(value).alias("digest"), token_count(value).alias("length")
+    return values.toDF("value").select(*measures).where(F.col("length") > 0)
+
+
+def _places_of(values: DataFrame, texts: DataFrame) -> DataFrame:
+    """(key, places) for the texts that hold any of the values, by looking up runs of tokens."""
+    known = materialize(_digests(values).distinct())
+    lengths = F.broadcast(known.select("length").distinct())
+    runs = token_runs(F.col("text"), F.col("length"))
+    places = (
+        texts.crossJoin(lengths)
+        .select("key", F.inline_outer(runs))
+        .join(broadcast_if_small(known, BROADCAST_DECISIONS), "digest", "left_semi")
+        .groupBy("key")
+        .agg(F.collect_set("place").alias("places"))
+    )
+    return broadcast_if_small(materialize(places), BROADCAST_DECISIONS, "places")
 
 
 def _patterns(mention: Column) -> Column:
@@ -159,8 +199,8 @@ def _spans(texts: DataFrame, bootstrap: Bootstrap) -> DataFrame:
     certain = mentions.where(F.col("kind").isNotNull())
     open_mentions = mentions.where(F.col("kind").isNull()).withColumn("kind", F.lit(DISCOVERED))
     if bootstrap.known_values is not None:
-        known = bootstrap.known_values.toDF("value").select(F.col("value").cast("string"))
-        is_known = F.col("instance") == F.xxhash64("value")
+        known = _digests(bootstrap.known_values)
+        is_known = F.col("instance") == F.col("digest")
         certain = certain.union(open_mentions.join(known, is_known, "left_semi"))
 
     pattern = F.explode("patterns").alias("pattern")

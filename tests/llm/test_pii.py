@@ -71,6 +71,41 @@ def test_masking_handles_overlaps_odd_rows_and_very_long_runs(spark):
     assert tuples(masked) == tuples(with_clashes(documents(spark, after)).drop("n_chars"))
 
 
+def test_any_value_assigned_to_a_credential_word_is_masked_whole(spark):
+    # These credentials are made up for the test.
+    cases = [
+        ("é🏠 pwd=abc123", "é🏠 pwd=[SECRET]"),
+        ("Use password=correcthorse.", "Use password=[SECRET]."),
+        ("(DB_PASSWD: p$ß,w#rd!) next", "(DB_PASSWD: [SECRET]) next"),
+        ('{"secret": "two \\" words"}', '{"secret": "[SECRET]"}'),
+        ('{"token":7,"a":1}', '{"token":[SECRET],"a":1}'),
+        ("?token=a&user=b&api-key=c", "?token=[SECRET]&user=b&api-key=[SECRET]"),
+        ("secret: pwd => 'x y'", "secret: [SECRET] => '[SECRET]'"),
+        ("pwd=1234 5678 or pwd='open", "pwd=[SECRET] or pwd='[SECRET]"),
+        ("pwd=ana@mail.example pwd=x!10.0.0.1!y", "pwd=[EMAIL] pwd=[SECRET]"),
+        ("pwd=" + "x." * 100_000, "pwd=[SECRET]."),
+        *((text, text) for text in ("a password is needed", "pwd=", '{"pwd":"","a":"b"}')),
+    ]
+    docs = documents(spark, enumerate(text for text, _ in cases))
+    masked = dict(tuples(mask_personal_data(docs), "doc_id", "text"))
+    assert masked == dict(enumerate(wanted for _, wanted in cases))
+
+
+def test_known_values_of_any_form_are_masked_but_not_inside_longer_words(spark):
+    # These names and numbers are made up for the test.
+    values = ["482913", " Zoë O'Vale ", "kestrel", "#7", "山田", "a@b.example", "", None]
+    cases = [
+        ("🏠 Customer 482913, not 4829130", "🏠 Customer [IDENTIFIER], not 4829130"),
+        ("Zoë O'Vale (kestrel) saw kestrels", "[IDENTIFIER] ([IDENTIFIER]) saw kestrels"),
+        ("山田さん #71 a@b.example #7", "[IDENTIFIER]さん #71 [EMAIL] [IDENTIFIER]"),
+        *((text, text) for text in ODD_TEXTS),
+    ]
+    known = Bootstrap(1, known_values=table(spark, [(value,) for value in values], "member string"))
+    before, after = ([(None, case[side]) for case in [*cases, cases[0]]] for side in (0, 1))
+    masked = mask_personal_data(with_clashes(documents(spark, before)).drop("n_chars"), known)
+    assert tuples(masked) == tuples(with_clashes(documents(spark, after)).drop("n_chars"))
+
+
 class TestBootstrapping:
     """Seeds teach "call _"; the local numbers found so teach "pager _", which frames no seed."""
 
