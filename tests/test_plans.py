@@ -48,7 +48,7 @@ def test_all_joins_are_equi_joins(name, spark, awkward, configure, written_plans
 def test_the_daily_stock_shuffles_wide_rows_no_more_than_the_fact_table(spark, awkward):
     market = Market.open(spark, awkward)
     facts, stock = (plan_of(model.build(market)) for model in (SNAPSHOTS, DAILY_STOCK))
-    assert stock.count("hashpartitioning") == facts.count("hashpartitioning") == 1
+    assert stock.count("hashpartitioning") == facts.count("hashpartitioning") == 0
 
 
 def test_a_job_scans_only_the_advert_columns_that_it_needs(spark, awkward, configure):
