@@ -10,9 +10,17 @@ from tests.shuffles import LATEST_STOCK_SHUFFLES, shuffles_of, text_shuffles
 
 JOBS = [
     "daily_snapshots",
+    "unique_homes_daily",
 ]
 
 
 @pytest.mark.parametrize("name", JOBS)
 def test_a_job_shuffles_no_texts(name, spark, awkward):
     assert text_shuffles(spark, lambda: jobs()[name](spark, awkward)) == 0
+
+
+def test_an_advert_with_very_many_copies_stands_beside_the_others(spark, tmp_path):
+    landing = Landing().advert(1, [1, 2]).advert(2, [1]).advert(3, [1]).advert(4, [2])
+    folder = landing.group(None, *[1] * 150).group(7, 2, 3).write(tmp_path)
+    homes = jobs()["unique_homes_daily"](spark, folder)
+    assert_same_rows(homes, defined_rows(folder, "unique_homes_daily"))
