@@ -8,13 +8,20 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from homeledger.columns import CODE, DATE, LOAD_ID, ROW_ID
+from homeledger.operators.joins import union_all
 from homeledger.operators.ranking import keep_one_per_key
 from homeledger.operators.series import Calendar, count_by_date, date_literal
+from homeledger.operators.wide import WideRows
 from homeledger.plans.market import Market, Source
 from homeledger.plans.models import SNAPSHOTS
 from homeledger.plans.snapshots import keep_winners, winner_order
+from homeledger.sources.scratch import materialize, scratch_scope
 from homeledger.sources.stored import StoredTable
 
+Sightings = DataFrame | WideRows
+
+_RANKED_BY = (CODE, DATE, LOAD_ID, ROW_ID)
+
 
 def update_snapshots(spark: SparkSession, source: Source, since: str | None = None) -> DataFrame:
     """Rebuild only the recent dates of the warehouse's fact table, and count its rows by date.
@@ -31,7 +38,7 @@ def update_snapshots(spark: SparkSession, source: Source, since: str | None = No
     return count_by_date(table.read(), "adverts").withColumn("rebuilt", F.col(DATE) >= start)
 
 
-def merge_loads(table: StoredTable, sightings: DataFrame) -> None:
+def merge_loads(table: StoredTable, sightings: Sightings) -> None:
     """Merge the sightings of whole loads, in any order. Only a later load replaces a stored row.
 
     The table keeps each row's load id, so the raw rows of earlier loads are not needed again.
@@ -39,22 +46,28 @@ def merge_loads(table: StoredTable, sightings: DataFrame) -> None:
     _merge(table, sightings, [F.desc(LOAD_ID), F.desc("_stored"), ROW_ID])
 
 
-def merge_sightings(table: StoredTable, sightings: DataFrame) -> None:
+def merge_sightings(table: StoredTable, sightings: Sightings) -> None:
     """Merge any share of any loads. The table ends as if all rows had come at once."""
     _merge(table, sightings, [*winner_order(), F.desc("_stored")])
 
 
-def _merge(table: StoredTable, sightings: DataFrame, order: Sequence[Column | str]) -> None:
-    """Rewrite the dates on which a new row wins, and no others."""
-    if not table.exists():
-        table.replace(keep_winners(sightings))
-        return
-    stored = table.read().where(Calendar.of(sightings).covers()).withColumn("_stored", F.lit(True))
-    contenders = stored.unionByName(sightings.withColumn("_stored", F.lit(False)))
-    winners = keep_one_per_key(contenders, [CODE, DATE], order)
-    changed = Calendar.of(winners.where(~F.col("_stored")))
-    if changed.dates:
-        table.replace_partitions(winners.where(changed.covers()).drop("_stored"))
+def _merge(table: StoredTable, sightings: Sightings, order: Sequence[Column | str]) -> None:
+    """Rewrite the dates on which a new row wins, and no others. Only keys are ranked."""
+    with scratch_scope(table.spark):
+        if isinstance(sightings, DataFrame):
+            sightings = WideRows.of(materialize(sightings), *_RANKED_BY)
+        if not table.exists():
+            table.replace(sightings.transform(keep_winners).whole())
+            return
+        arrived = materialize(sightings.keys).withColumn("_stored", F.lit(False))
+        stored = WideRows.of(table.read().where(Calendar.of(arrived).covers()), *_RANKED_BY)
+        contenders = union_all([stored.keys.withColumn("_stored", F.lit(True)), arrived])
+        winners = materialize(keep_one_per_key(contenders, [CODE, DATE], order))
+        new = winners.where(~F.col("_stored")).select(sightings.keys.columns)
+        changed = Calendar.of(new)
+        if changed.dates:
+            kept = winners.where(F.col("_stored") & changed.covers()).select(stored.keys.columns)
+            table.replace_partitions(stored.whole(kept).unionByName(sightings.whole(new)))
 
 
 @dataclass(frozen=True)
