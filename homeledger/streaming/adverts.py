@@ -29,7 +29,7 @@ def stream_daily_snapshots(
 ) -> DataFrame:
     """Keep the fact table current as adverts land, quarantining rows until they can be dated."""
     market = Market.open(spark, source)
-    snapshots = market.table("streaming", "daily_snapshots", partition_by=DATE)
+    snapshots = market.table("streaming", "daily_snapshots", partition_by=DATE, rebalance=False)
     sightings = SightingStream(market, "daily_snapshots")
     sightings.run(lambda batch: merge_sightings(snapshots, batch), every)
     return snapshots.read(or_empty=_STATE_SCHEMA).select(DATE, CODE, LOAD_ID, ROW_ID, "price")

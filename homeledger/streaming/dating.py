@@ -8,10 +8,12 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from homeledger.columns import CODE, DATE, LOAD_ID, PARENT_ID, ROW_ID
+from homeledger.columns import DATE, LOAD_ID, ROW_ID
+from homeledger.maintenance.snapshots import Sightings
 from homeledger.operators.joins import union_all
 from homeledger.operators.ranking import drop_copies
-from homeledger.plans.market import Market
+from homeledger.operators.wide import ADDRESS, WideRows, with_address
+from homeledger.plans.market import ADVERT_KEYS, Market
 from homeledger.plans.snapshots import date_adverts, undated_adverts
 from homeledger.plans.staging import stage
 from homeledger.streaming.running import run_batches
@@ -24,6 +26,7 @@ class SightingStream:
 
     Rows that cannot be dated yet wait in the ``quarantine`` table, and are tried again whenever
     anything lands. A load that is recorded again on another date has its rows read once more.
+    With all their columns, the rows come as ``WideRows``.
     """
 
     def __init__(self, market: Market, name: str, *columns: Column | str):
@@ -31,17 +34,19 @@ class SightingStream:
         self.quarantine = market.table("streaming", f"{name}_undated")
         self._applied_loads = market.table("streaming", f"{name}_loads")
 
-    def run(self, merge: Callable[[DataFrame], object], every: str | None) -> None:
+    def run(self, merge: Callable[[Sightings], object], every: str | None) -> None:
         """Pass each batch of sightings to ``merge``, which must not mind getting some twice."""
         sources, had_batch = self.market.sources, False
         adverts = self._wanted(stage("adverts", sources.stream("adverts")))
+        adverts = adverts if self.columns else with_address(adverts)
         # These add no rows. They are watched so that a page or load that lands starts a batch too.
         alarms = [sources.stream(name).select().where(F.lit(False)) for name in _DATING_SOURCES]
 
         def handle(batch: DataFrame) -> None:
             nonlocal had_batch
             had_batch = True
-            self._take_in(batch.unionByName(self.quarantine.read(or_empty=batch.schema)), merge)
+            waiting = with_address(self.quarantine.read(or_empty=batch.drop(*ADDRESS).schema))
+            self._take_in(batch.union(waiting.select(batch.columns)), merge)
 
         run_batches(union_all([adverts, *alarms]), handle, self.market, self.name, every)
         if not had_batch and self.quarantine.exists():
@@ -49,22 +54,28 @@ class SightingStream:
             self._take_in(self.quarantine.read(), merge)
 
     def _wanted(self, adverts: DataFrame) -> DataFrame:
-        return adverts.select(CODE, PARENT_ID, ROW_ID, *self.columns) if self.columns else adverts
+        return adverts.select(*ADVERT_KEYS, *self.columns) if self.columns else adverts
 
-    def _take_in(self, rows: DataFrame, merge: Callable[[DataFrame], object]) -> None:
-        now = self.market.renewed()
+    def _to_choose_from(self, rows: DataFrame) -> DataFrame | WideRows:
+        return rows if self.columns else WideRows.of(rows, *ADVERT_KEYS)
+
+    def _set_aside(self, rows: DataFrame | WideRows) -> None:
+        distinct = rows.transform(drop_copies, [ROW_ID])
+        self.quarantine.replace(distinct if self.columns else distinct.whole())
+
+    def _take_in(self, arrived: DataFrame, merge: Callable[[Sightings], object]) -> None:
+        now, rows = self.market.renewed(), self._to_choose_from(arrived)
         if not all(map(now.sources.has_landed, _DATING_SOURCES)):
-            self.quarantine.replace(drop_copies(rows, [ROW_ID]))
+            self._set_aside(rows)
             return
-        sightings = date_adverts(rows, now.dated_pages)
+        merge(rows.transform(date_adverts, now.dated_pages))
         loads = now.staged("loads").select(LOAD_ID, DATE).dropna()
         if self._applied_loads.exists() and now.sources.has_landed("adverts"):
             applied = self._applied_loads.read()
             redated = loads.subtract(applied).join(applied, LOAD_ID, "left_semi")
             if not redated.isEmpty():
                 pages = now.dated_pages.join(redated, [LOAD_ID, DATE], "left_semi")
-                again = date_adverts(self._wanted(now.staged("adverts")), pages)
-                sightings = sightings.unionByName(again)
-        merge(sightings)
-        self.quarantine.replace(drop_copies(undated_adverts(rows, now.dated_pages), [ROW_ID]))
+                again = self._to_choose_from(self._wanted(now.staged("adverts")))
+                merge(again.transform(date_adverts, pages))
+        self._set_aside(rows.transform(undated_adverts, now.dated_pages))
         self._applied_loads.replace(loads)
