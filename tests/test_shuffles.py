@@ -25,6 +25,11 @@ def test_a_refresh_shuffles_no_texts_but_those_of_the_latest_stock(spark, awkwar
     assert shuffles == LATEST_STOCK_SHUFFLES
 
 
+def test_a_triggered_refresh_shuffles_no_texts_but_those_of_the_latest_stock(spark, awkward):
+    shuffles = text_shuffles(spark, lambda: jobs()["triggered_refresh"](spark, awkward))
+    assert shuffles == LATEST_STOCK_SHUFFLES
+
+
 def test_an_advert_with_very_many_copies_stands_beside_the_others(spark, tmp_path):
     landing = Landing().advert(1, [1, 2]).advert(2, [1]).advert(3, [1]).advert(4, [2])
     folder = landing.group(None, *[1] * 150).group(7, 2, 3).write(tmp_path)
