@@ -3,12 +3,13 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from homeledger.columns import CODE, DATE, LOAD_ID, PARENT_ID, ROW_ID
+from homeledger.columns import CODE, DATE, LOAD_ID, PARENT_ID, POSITION, ROW_ID
 from homeledger.functions.adverts import asking_price, default_if_null, positive
 from homeledger.functions.geo import valid_position
 from homeledger.operators.joins import attach, flag_presence
 from homeledger.operators.ranking import drop_copies
-from homeledger.plans.market import Market, Source
+from homeledger.operators.wide import ADDRESS, WideRows
+from homeledger.plans.market import ADVERT_KEYS, Market, Source
 from homeledger.plans.snapshots import keep_winners, page_loads
 from homeledger.sources.schemas import ADVERTS
 from homeledger.sources.scratch import materialize
@@ -35,13 +36,16 @@ def validate_adverts(spark: SparkSession, source: Source) -> DataFrame:
     whole, with their rules, so that they can be repaired and loaded again.
     """
     market = Market.open(spark, source)
-    dated = flag_presence(market.staged("adverts"), market.dated_pages, [PARENT_ID], "dated")
-    checked = dated.withColumn("broken_rules", broken_rules())
-    clean = checked.where(F.size("broken_rules") == 0).drop("dated", "broken_rules")
-    broken = checked.where(F.size("broken_rules") > 0).drop("dated")
-    market.table("quality", "clean_adverts").replace(drop_copies(clean, [ROW_ID]))
+    adverts = WideRows.of(market.staged("adverts"), *ADVERT_KEYS, "price", "size", *POSITION)
+    dated = flag_presence(adverts.keys, market.dated_pages, [PARENT_ID], "dated")
+    checked = dated.select(ROW_ID, *ADDRESS, broken_rules().alias("broken_rules"))
+    checked = checked.withColumn("clean", F.size("broken_rules") == 0)
+    checked = materialize(drop_copies(checked, [ROW_ID, "clean"]).drop(ROW_ID))
+    clean = checked.where("clean").drop("clean", "broken_rules")
+    broken = checked.where(~F.col("clean")).drop("clean")
+    market.table("quality", "clean_adverts").replace(adverts.whole(clean))
     quarantine = market.table("quality", "quarantined_adverts")
-    set_aside = quarantine.replace(drop_copies(broken, [ROW_ID])).read()
+    set_aside = quarantine.replace(adverts.whole(broken)).read()
     return set_aside.select(ROW_ID, F.explode("broken_rules").alias("rule"), CODE)
 
 

@@ -12,7 +12,7 @@ JOBS = [
     "daily_snapshots",
     "stream_daily_snapshots",
     "unique_homes_daily",
-    "update_snapshots",
+    "validate_adverts",
 ]
 
 
