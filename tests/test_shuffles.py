@@ -13,6 +13,7 @@ JOBS = [
     "stream_daily_snapshots",
     "unique_homes_daily",
     "validate_adverts",
+    "column_fill_by_date",
 ]
 
 
