@@ -37,3 +37,7 @@ def test_an_advert_with_very_many_copies_stands_beside_the_others(spark, tmp_pat
     folder = landing.group(None, *[1] * 150).group(7, 2, 3).write(tmp_path)
     homes = jobs()["unique_homes_daily"](spark, folder)
     assert_same_rows(homes, defined_rows(folder, "unique_homes_daily"))
+
+
+def test_pair_scores_shuffle_only_each_advert_s_latest_description(spark, awkward):
+    assert text_shuffles(spark, lambda: jobs()["duplicate_pair_scores"](spark, awkward)) == 1
