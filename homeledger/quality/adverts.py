@@ -84,7 +84,8 @@ def same_day_conflicts(spark: SparkSession, source: Source) -> DataFrame:
     # The hash skips nulls, so their places are hashed as well.
     compared = [F.col(name) for name in ("price", "size", "description")]
     content = F.xxhash64(*compared, *(value.isNull() for value in compared))
-    disputes = sightings.groupBy(*day).agg((F.min(content) != F.max(content)).alias("disputed"))
+    hashed = market.sighted(content.alias("content")).where(F.col(CODE).isNotNull())
+    disputes = hashed.groupBy(*day).agg((F.min("content") != F.max("content")).alias("disputed"))
     disputed = attach(sightings, materialize(disputes.where("disputed")), day, "left_semi")
     disputed = materialize(disputed.select(*day, LOAD_ID, ROW_ID, "price").distinct())
     summary = disputed.groupBy(*day).agg(

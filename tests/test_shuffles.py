@@ -14,6 +14,7 @@ JOBS = [
     "unique_homes_daily",
     "validate_adverts",
     "column_fill_by_date",
+    "same_day_conflicts",
 ]
 
 
