@@ -9,6 +9,7 @@ from homeledger.functions.text import digest
 from homeledger.operators.joins import tiled_join
 from homeledger.operators.ranking import keep_one_per_key
 from homeledger.operators.sets import pairs_by_set
+from homeledger.operators.wide import WideRows
 from homeledger.sources.scratch import materialize
 
 _HASHES_PER_BAND = 7
@@ -27,18 +28,21 @@ def similar_pairs(sets: DataFrame, threshold: float) -> DataFrame:
     """(first, second, similarity) for the (id, sorted non-empty array of hashes) rows of ``sets``.
 
     Every pair returned reaches the threshold, and every pair of equal sets is returned. Equal sets
-    are searched for once, so mass copies add nothing but their rows in the result.
+    are searched for once, so mass copies add nothing but their rows in the result. The search
+    runs on band keys, and only the sets of its candidates are fetched and shuffled.
     """
     sets = sets.toDF("id", "hashes")
     sets = materialize(sets.withColumn("content", digest(F.col("hashes").cast("string"))))
     bands = int(np.ceil(np.log(_MISS_CHANCE) / np.log1p(-min(threshold, 0.99) ** _HASHES_PER_BAND)))
-    originals = materialize(
-        keep_one_per_key(sets, ["content"], ["id"]).withColumn("keys", _band_keys("hashes", bands))
-    )
+    keyed = sets.select("id", "content", _band_keys("hashes", bands).alias("keys"))
+    originals = materialize(keep_one_per_key(keyed, ["content"], ["id"]))
     buckets = originals.select("id", F.explode("keys").alias("bucket"))
-    candidates = pairs_by_set(buckets, "id", "bucket").drop("bucket").distinct()
+    candidates = materialize(pairs_by_set(buckets, "id", "bucket").drop("bucket").distinct())
+    suspects = candidates.select(F.explode(F.array("first_id", "second_id")).alias("id")).distinct()
+    by_id = WideRows.of(sets, "id")
+    compared = materialize(by_id.whole(by_id.keys.join(suspects, "id", "left_semi")))
     for side in ("first", "second"):
-        details = originals.drop("keys").toDF(f"{side}_id", f"{side}_hashes", f"{side}_content")
+        details = compared.toDF(f"{side}_id", f"{side}_hashes", f"{side}_content")
         candidates = candidates.join(details, f"{side}_id")
 
     similarity = jaccard("first_hashes", "second_hashes")
