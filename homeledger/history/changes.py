@@ -7,14 +7,20 @@ from homeledger.columns import CODE, DATE
 from homeledger.functions.adverts import asking_price, price_difference
 from homeledger.functions.text import digest
 from homeledger.operators.series import advert_history, differs_from_previous, previous
+from homeledger.operators.wide import ADDRESS, WideRows
 from homeledger.plans.market import Market, Source
 
 VERSIONED = ("price", "size", "rooms", "bathrooms", "status", "num_photos", "description")
 WATCHED = ("price", "size", "status", "num_photos", "description")
 
 
-def versions(snapshots: DataFrame, tracked: tuple[str, ...] = VERSIONED) -> DataFrame:
-    """One row per run of an advert's snapshots that agree in the ``tracked`` columns."""
+def versions(
+    snapshots: DataFrame, tracked: tuple[str, ...] = VERSIONED, carried: tuple[str, ...] = ()
+) -> DataFrame:
+    """One row per run of an advert's snapshots that agree in the ``tracked`` columns.
+
+    The ``carried`` columns come from the run's first snapshot.
+    """
     history = advert_history()
     whole_life = history.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     starts = snapshots.withColumns(
@@ -35,16 +41,29 @@ def versions(snapshots: DataFrame, tracked: tuple[str, ...] = VERSIONED) -> Data
         F.coalesce(F.lead("date_before").over(history), "final_date").alias("last_seen"),
         (next_place - F.col("place")).alias("dates_seen"),
         *tracked,
+        *carried,
     )
 
 
 def advert_version_history(spark: SparkSession, source: Source) -> DataFrame:
-    """Store one row per version of each advert, with the dates between which it was valid."""
+    """Store one row per version of each advert, with the dates between which it was valid.
+
+    Snapshots are compared by a digest, and the values are fetched once per version.
+    """
     market = Market.open(spark, source)
-    history = versions(market.snapshots(*VERSIONED).dropna(subset=CODE))
+    snapshots = market.wide_snapshots(VERSIONED, _content().alias("content"))
+    runs = versions(snapshots.keys.dropna(subset=CODE), ("content",), ADDRESS).drop("content")
+    history = snapshots.whole(runs).select(*runs.drop(*ADDRESS).columns, *VERSIONED)
     return market.table("history", "advert_versions").replace(history).read()
 
 
+def _content() -> Column:
+    """A digest of the versioned values. Adding zero writes -0.0 as 0.0, which it equals."""
+    forms = {name: F.col(name) + 0.0 for name in ("price", "size")}
+    forms["description"] = digest("description")
+    return digest(F.to_json(F.struct(*(forms.get(n, F.col(n)).alias(n) for n in VERSIONED))))
+
+
 def advert_change_feed(spark: SparkSession, source: Source) -> DataFrame:
     """List, for each scrape, the adverts that are new, returned, changed or gone since the last."""
     market = Market.open(spark, source)

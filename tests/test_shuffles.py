@@ -16,6 +16,7 @@ JOBS = [
     "column_fill_by_date",
     "same_day_conflicts",
     "similar_descriptions",
+    "advert_version_history",
 ]
 
 
@@ -41,5 +42,12 @@ def test_an_advert_with_very_many_copies_stands_beside_the_others(spark, tmp_pat
     assert_same_rows(homes, defined_rows(folder, "unique_homes_daily"))
 
 
+def test_versions_tell_null_from_empty_but_not_one_zero_from_the_other(spark, tmp_path):
+    landing = Landing().advert(1, [1], price=0.0).advert(1, [2], price=-0.0)
+    landing.advert(1, [3], size=0.0).advert(1, [4], size=0.0, description="")
+    history = jobs()["advert_version_history"](spark, landing.write(tmp_path))
+    assert tuples(history, "version", "dates_seen") == [(1, 2), (2, 1), (3, 1)]
+
+
 def test_pair_scores_shuffle_only_each_advert_s_latest_description(spark, awkward):
     assert text_shuffles(spark, lambda: jobs()["duplicate_pair_scores"](spark, awkward)) == 1
