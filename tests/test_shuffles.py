@@ -49,5 +49,12 @@ def test_versions_tell_null_from_empty_but_not_one_zero_from_the_other(spark, tm
     assert tuples(history, "version", "dates_seen") == [(1, 2), (2, 1), (3, 1)]
 
 
+def test_the_change_feed_digests_descriptions_before_any_shuffle(spark, awkward, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    plan = plan_of(jobs()["advert_change_feed"](spark, awkward))
+    assert "Exchange" not in plan.partition("sha2(")[2].partition("FileScan")[0]
+    assert "sha2(" in plan
+
+
 def test_pair_scores_shuffle_only_each_advert_s_latest_description(spark, awkward):
     assert text_shuffles(spark, lambda: jobs()["duplicate_pair_scores"](spark, awkward)) == 1
