@@ -1,6 +1,6 @@
 """Predicting which adverts will have left the market a week later."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from homeledger.columns import AGENCY, CODE, DATE
@@ -25,10 +25,10 @@ def removal_risk(spark: SparkSession, source: Source) -> DataFrame:
     """
     market = Market.open(spark, source)
     past = market.calendar.earlier_by(HORIZON_DAYS)
-    details = ("operation", "price", "size", "num_photos", "price_drop_value", AGENCY)
+    details = ("price", "size", "num_photos", *_flags())
     snapshots = past.number(market.snapshots(*details).where(F.col(DATE) <= past.last))
-    history = materialize(_features(snapshots.dropna(subset=CODE)))
-    features = [name for name in history.columns if name not in (CODE, DATE)]
+    history = materialize(_features(snapshots.dropna(subset=CODE), _stayed().alias("stayed")))
+    features = [name for name in history.columns if name not in (CODE, DATE, "stayed")]
     examples = _examples(history, past, scrape_trust(market, past.last))
     model = training.fit_classifier(examples, features, weight=default_if_null("trust", 1.0))
 
@@ -49,7 +49,22 @@ def removal_risk(spark: SparkSession, source: Source) -> DataFrame:
     return tested
 
 
-def _features(snapshots: DataFrame) -> DataFrame:
+def _flags() -> list[Column]:
+    """What matters of three columns, in less space than they would take in the shuffles."""
+    return [
+        (F.col("price_drop_value") > 0).alias("advertises_drop"),
+        (F.col("operation") == "rent").alias("rent"),
+        F.col(AGENCY).isNull().alias("private_seller"),
+    ]
+
+
+def _stayed() -> Column:
+    """Whether the advert has a snapshot exactly a week later."""
+    days = Window.partitionBy(CODE).orderBy(F.unix_date(DATE))
+    return F.count("*").over(days.rangeBetween(HORIZON_DAYS, HORIZON_DAYS)) > 0
+
+
+def _features(snapshots: DataFrame, *beside: Column) -> DataFrame:
     """What was known about an advert on each of its dates, from that date and earlier ones."""
     so_far = advert_history()
     first_no = F.min("scrape_no").over(so_far)
@@ -62,18 +77,16 @@ def _features(snapshots: DataFrame) -> DataFrame:
         (age_known * F.log1p(F.datediff(DATE, F.min(DATE).over(so_far)))).alias("log_age"),
         indicator(F.col("scrape_no") - first_no >= F.count("*").over(so_far)).alias("has_paused"),
         indicator(log_price < F.max(log_price).over(so_far)).alias("below_top_price"),
-        indicator(F.col("price_drop_value") > 0).alias("advertises_drop"),
-        indicator(F.col("operation") == "rent").alias("rent"),
-        indicator(F.col(AGENCY).isNull()).alias("private_seller"),
+        *(indicator(name).alias(name) for name in ("advertises_drop", "rent", "private_seller")),
         clipped(F.log(F.col("size") / 100), -2, 2).alias("log_size"),
         F.log1p(clipped(F.col("num_photos"), 0, 100)).alias("log_photos"),
+        *beside,
     )
 
 
 def _examples(history: DataFrame, scrapes: Calendar, trust: DataFrame) -> DataFrame:
     """Snapshots that had a scrape exactly a week later, labelled 1 if they were not in it."""
     dated = history.withColumn("check_date", F.date_add(DATE, HORIZON_DAYS))
-    stayed = history.select(CODE, F.col(DATE).alias("check_date"), F.lit(0.0).alias("label"))
-    checked = dated.where(scrapes.covers("check_date")).join(stayed, [CODE, "check_date"], "left")
+    checked = dated.where(scrapes.covers("check_date"))
     weighed = checked.join(trust.withColumnRenamed(DATE, "check_date"), "check_date", "left")
-    return weighed.fillna({"label": 1.0})
+    return weighed.withColumn("label", indicator(~F.col("stayed")))

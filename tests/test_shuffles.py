@@ -58,3 +58,8 @@ def test_the_change_feed_digests_descriptions_before_any_shuffle(spark, awkward,
 
 def test_pair_scores_shuffle_only_each_advert_s_latest_description(spark, awkward):
     assert text_shuffles(spark, lambda: jobs()["duplicate_pair_scores"](spark, awkward)) == 1
+
+
+def test_removal_risk_shuffles_flags_in_place_of_names(spark, awkward):
+    shuffles = shuffles_of(spark, lambda: jobs()["removal_risk"](spark, awkward))
+    assert shuffles and not [names for names in shuffles if names & {AGENCY, "operation"}]
