@@ -12,6 +12,7 @@ JOBS = [
     "daily_snapshots",
     "stream_daily_snapshots",
     "unique_homes_daily",
+    "update_snapshots",
     "validate_adverts",
     "column_fill_by_date",
     "same_day_conflicts",
