@@ -4,12 +4,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from homeledger.catalog import jobs
+from homeledger.columns import CODE, DATE, LOAD_ID, PARENT_ID, ROW_ID
 from homeledger.operators.wide import WideRows
 from homeledger.plans.market import Market
 from homeledger.plans.models import MODELS
 from homeledger.sources.scratch import materialize
-from tests.compare import assert_same_rows, defined_rows, plan_of, table
-from tests.shuffles import recorded_writes
+from tests.compare import assert_same_rows, defined_rows, plan_of, table, tuples
+from tests.markets import Landing, day
+from tests.shuffles import recorded_writes, shuffles_of
 
 
 @pytest.fixture(autouse=True)
@@ -36,3 +38,20 @@ def test_a_refresh_writes_the_history_without_moving_its_rows(spark, awkward):
     for model in MODELS:
         expected = defined_rows(awkward, model.name)
         assert_same_rows(model.table(market).read().select(expected.column_names), expected)
+
+
+def test_an_update_dates_and_ranks_sightings_without_their_row_ids(spark, awkward):
+    shuffles = shuffles_of(spark, lambda: jobs()["update_snapshots"](spark, awkward))
+    of_sightings = [names for names in shuffles if CODE in names and names & {PARENT_ID, LOAD_ID}]
+    assert of_sightings and not [names for names in of_sightings if ROW_ID in names]
+
+
+def test_the_least_row_id_of_the_latest_load_wins(spark, tmp_path):
+    landing, codes = Landing(), [None, *range(100, 200)]
+    for code in codes:
+        for row_id, number, hour in zip("amcxz", (1, 1, 1, 1, 2), (6, 9, 9, 9, 6), strict=True):
+            landing.advert(code, [number], hour, _dlt_id=f"{row_id}{code}")
+    market = Market.open(spark, landing.write(tmp_path))
+    expected = [(day(n), f"{row_id}{code}") for code in codes for n, row_id in ((1, "c"), (2, "z"))]
+    assert market.is_large
+    assert tuples(market.snapshots(), DATE, ROW_ID) == sorted(expected)
