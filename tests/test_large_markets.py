@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from homeledger.catalog import jobs
 from homeledger.columns import CODE, DATE, LOAD_ID, PARENT_ID, ROW_ID
 from homeledger.operators.wide import WideRows
-from homeledger.plans.market import Market
-from homeledger.plans.models import MODELS
+from homeledger.plans.market import Market, RefreshedMarket
+from homeledger.plans.models import MODELS, SNAPSHOTS
 from homeledger.sources.scratch import materialize
 from tests.compare import assert_same_rows, defined_rows, plan_of, table, tuples
 from tests.markets import Landing, day
@@ -55,3 +55,12 @@ def test_the_least_row_id_of_the_latest_load_wins(spark, tmp_path):
     expected = [(day(n), f"{row_id}{code}") for code in codes for n, row_id in ((1, "c"), (2, "z"))]
     assert market.is_large
     assert tuples(market.snapshots(), DATE, ROW_ID) == sorted(expected)
+
+
+def test_first_and_last_stored_snapshots_are_found_without_ranking_the_history(spark, awkward):
+    market = Market.open(spark, awkward)
+    SNAPSHOTS.publish(market)
+    stored = market.fork(RefreshedMarket)
+    for found, expected in ((stored.earliest, market.earliest), (stored.latest, market.latest)):
+        assert "Window" not in plan_of(found(ROW_ID))
+        assert_same_rows(found(ROW_ID), expected(ROW_ID))
