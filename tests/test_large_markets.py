@@ -8,9 +8,10 @@ from homeledger.columns import CODE, DATE, LOAD_ID, PARENT_ID, ROW_ID
 from homeledger.operators.wide import WideRows
 from homeledger.plans.market import Market, RefreshedMarket
 from homeledger.plans.models import MODELS, SNAPSHOTS
+from homeledger.plans.refresh import refresh
 from homeledger.sources.scratch import materialize
 from tests.compare import assert_same_rows, defined_rows, plan_of, table, tuples
-from tests.markets import Landing, day
+from tests.markets import Landing, day, four_day_market
 from tests.shuffles import recorded_writes, shuffles_of
 
 
@@ -64,3 +65,14 @@ def test_first_and_last_stored_snapshots_are_found_without_ranking_the_history(s
     for found, expected in ((stored.earliest, market.earliest), (stored.latest, market.latest)):
         assert "Window" not in plan_of(found(ROW_ID))
         assert_same_rows(found(ROW_ID), expected(ROW_ID))
+
+
+def test_repeated_refreshes_delete_their_own_old_files_and_no_others(spark, tmp_path):
+    other_job = Market.open(spark, four_day_market().write(tmp_path))
+    refresh(other_job, models=[SNAPSHOTS])
+    market = Market(other_job.sources, other_job.output)
+    for _ in range(3):
+        refresh(market.renewed(), models=[SNAPSHOTS])
+    (kept,) = SNAPSHOTS.table(market).superseded_folders()
+    assert kept.endswith("00000002")
+    assert SNAPSHOTS.table(market).read().count() == 40
