@@ -17,7 +17,7 @@ from homeledger.plans.models import MODELS, Model
 from homeledger.plans.staging import STAGED_SOURCES
 from homeledger.session import for_other_thread
 from homeledger.sources import files
-from homeledger.sources.scratch import scratch_scope
+from homeledger.sources.scratch import release_shuffles, scratch_scope
 from homeledger.sources.stored import StoredTable
 
 log = logging.getLogger(__name__)
@@ -82,6 +82,7 @@ def refresh(
     with scratch_scope(market.spark), ThreadPoolExecutor(len(models)) as pool:
         for model in models:
             attempts[model.name] = pool.submit(for_other_thread(market.spark, attempt), model)
+    release_shuffles(market.spark)
 
     outcomes = [done.result() for done in attempts.values()]
     _log_outcomes(market, label, outcomes)
