@@ -76,3 +76,12 @@ def test_repeated_refreshes_delete_their_own_old_files_and_no_others(spark, tmp_
     (kept,) = SNAPSHOTS.table(market).superseded_folders()
     assert kept.endswith("00000002")
     assert SNAPSHOTS.table(market).read().count() == 40
+
+
+def test_fill_patterns_are_counted_before_they_are_shuffled(spark, awkward):
+    def fill():
+        return jobs()["column_fill_by_date"](spark, awkward)
+
+    with_patterns = [names for names in shuffles_of(spark, fill) if "pattern" in names]
+    assert with_patterns == [{DATE, "pattern", "count"}]
+    assert_same_rows(fill(), defined_rows(awkward, "column_fill_by_date"))
