@@ -13,6 +13,9 @@ from homeledger.plans.market import Market, Source
 VERSIONED = ("price", "size", "rooms", "bathrooms", "status", "num_photos", "description")
 WATCHED = ("price", "size", "status", "num_photos", "description")
 
+# As many bits as a long can hold and still have one added to it.
+_PERIOD_SCRAPES = 62
+
 
 def versions(
     snapshots: DataFrame, tracked: tuple[str, ...] = VERSIONED, carried: tuple[str, ...] = ()
@@ -69,11 +72,14 @@ def advert_change_feed(spark: SparkSession, source: Source) -> DataFrame:
     market = Market.open(spark, source)
     compared = [digest(name).alias(name) if name == "description" else name for name in WATCHED]
     snapshots = market.calendar.number(market.snapshots(*compared).dropna(subset=CODE))
-    scrape_no = F.col("scrape_no")
-    steps = snapshots.select(
+    scrape_no, last_no, dates = F.col("scrape_no"), F.col("last_no"), market.calendar.array
+    stays = _stays(snapshots).withColumns(
+        {DATE: F.get(dates, scrape_no), "next_scrape_date": F.get(dates, last_no + 1)}
+    )
+    steps = stays.select(
         "*",
-        (scrape_no - previous("scrape_no")).alias("step_in"),
-        (F.lead("scrape_no").over(advert_history()) - scrape_no).alias("step_out"),
+        (scrape_no - previous("last_no")).alias("step_in"),
+        (F.lead("scrape_no").over(advert_history()) - last_no).alias("step_out"),
         previous("price").alias("old_price"),
         F.concat_ws(",", *(F.when(differs_from_previous(c), c) for c in WATCHED)).alias("edits"),
     )
@@ -95,6 +101,25 @@ def advert_change_feed(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def _stays(snapshots: DataFrame) -> DataFrame:
+    """Runs of scrapes, ``scrape_no`` to ``last_no``, in which an advert was there and unchanged.
+
+    Adverts rarely change, so the scrapes of a period are packed into the bits of one row before
+    any shuffle. A run that outlasts its period comes back in pieces.
+    """
+    period = F.expr(f"scrape_no - scrape_no % {_PERIOD_SCRAPES} AS period")
+    seen = F.expr(f"bit_or(shiftleft(1L, scrape_no % {_PERIOD_SCRAPES})) AS seen")
+    length = F.expr("bit_count(shiftright(seen, bit) ^ (shiftright(seen, bit) + 1)) - 1")
+    start = F.col("period") + F.col("bit")
+    return (
+        snapshots.groupBy(CODE, *WATCHED, period)
+        .agg(seen)
+        .withColumn("bit", F.explode(F.sequence(F.lit(0), F.lit(_PERIOD_SCRAPES - 1))))
+        .where("getbit(seen & ~shiftleft(seen, 1), bit) = 1")
+        .select(CODE, *WATCHED, start.alias("scrape_no"), (start + length - 1).alias("last_no"))
+    )
+
+
 def _event(
     day: str,
     change: str,

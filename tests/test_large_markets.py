@@ -85,3 +85,16 @@ def test_fill_patterns_are_counted_before_they_are_shuffled(spark, awkward):
     with_patterns = [names for names in shuffles_of(spark, fill) if "pattern" in names]
     assert with_patterns == [{DATE, "pattern", "count"}]
     assert_same_rows(fill(), defined_rows(awkward, "column_fill_by_date"))
+
+
+def test_the_change_feed_packs_unchanged_days_over_a_long_history(spark, tmp_path):
+    landing = Landing().advert(1, range(1, 131), price=1).advert(2, [61, 62, 64, 124], price=2)
+    landing.advert(3, range(2, 63), price=3).advert(3, [63], price=4).advert(3, [64, 65], price=3)
+    folder = landing.advert(4, [5, 7]).advert(4, [6], description="").write(tmp_path)
+
+    def feed():
+        return jobs()["advert_change_feed"](spark, folder)
+
+    with_values = [names for names in shuffles_of(spark, feed) if "price" in names]
+    assert with_values and all("last_no" in names or DATE not in names for names in with_values)
+    assert_same_rows(feed(), defined_rows(folder, "advert_change_feed"))
