@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from homeledger.catalog import jobs
 from homeledger.columns import CODE, DATE, LOAD_ID, PARENT_ID, ROW_ID
-from homeledger.operators.wide import WideRows
+from homeledger.operators.wide import ADDRESS, WideRows
 from homeledger.plans.market import Market, RefreshedMarket
 from homeledger.plans.models import MODELS, SNAPSHOTS
 from homeledger.plans.refresh import refresh
@@ -98,3 +98,16 @@ def test_the_change_feed_packs_unchanged_days_over_a_long_history(spark, tmp_pat
     with_values = [names for names in shuffles_of(spark, feed) if "price" in names]
     assert with_values and all("last_no" in names or DATE not in names for names in with_values)
     assert_same_rows(feed(), defined_rows(folder, "advert_change_feed"))
+
+
+def test_pair_scores_rank_the_sightings_once(spark, awkward):
+    shuffles = shuffles_of(spark, lambda: jobs()["duplicate_pair_scores"](spark, awkward))
+    assert [names for names in shuffles if {CODE, PARENT_ID} <= names] == [
+        {CODE, PARENT_ID, *ADDRESS}
+    ]
+
+
+@pytest.mark.parametrize("name", ["homes_added", "advert_change_feed", "candidate_pair_history"])
+def test_a_job_with_too_many_masks_matches_its_definition(name, spark, awkward, monkeypatch):
+    monkeypatch.setattr("homeledger.operators.wide._MOST_BROADCAST_ROWS", 0)
+    assert_same_rows(jobs()[name](spark, awkward), defined_rows(awkward, name))
